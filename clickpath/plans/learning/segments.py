@@ -53,7 +53,8 @@ def visitor_segments(
             SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
             VectorAssembler(inputCols=[f"log_{name}" for name in measures], outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment"),
+            # The default solver fails when there are fewer distinct points than segments.
+            KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment"),
         ]
     ).fit(visitors)
     save_model(spark, model, f"{output_folder(spark, out_dir)}/segment_model")

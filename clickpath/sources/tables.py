@@ -58,10 +58,15 @@ class Table:
         if latest := files.last_match(spark, f"{path}/commits/*.json"):
             self._state = json.loads(files.read_text(spark, latest))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
     @property
     def exists(self) -> bool:
         """Whether anything was ever published."""
-        return self._state["version"] > 0
+        return self.version > 0
 
     @property
     def notes(self) -> dict:
@@ -191,7 +196,7 @@ class Table:
 
     def _commit(self, folders: list[str], schema: StructType, notes: dict) -> Table:
         state = {
-            "version": self._state["version"] + 1,
+            "version": self.version + 1,
             "schema": schema.jsonValue(),
             "folders": folders,
             "notes": {**self.notes, **notes},
