@@ -13,11 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+VALUE_FIELDS = ("string_value", "int_value", "float_value", "double_value")
+
 # Which numeric field of an entry counts when several are filled. The event table and the
 # session table differ in this.
 FLOAT_FIRST = ("int_value", "float_value", "double_value")
 DOUBLE_FIRST = ("int_value", "double_value", "float_value")
 
+_REPEATS_A_KEY = "size(array_distinct(event_params.key)) < size(event_params)"
+
+
+def repeats_a_key() -> Column:
+    """Whether some key occurs more than once in the event."""
+    return F.expr(_REPEATS_A_KEY)
+
 
 def string_param(key: str) -> Column:
     """The largest ``string_value`` under ``key``, by code point."""
@@ -39,10 +48,9 @@ def _largest(key: str, fields: Sequence[str]) -> Column:
         return f"coalesce({', '.join(f'{entry}.value.{field}' for field in fields)})"
 
     name = _sql_string(key)
-    has_repeats = "size(array_distinct(event_params.key)) < size(event_params)"
     only_entry = f"get(event_params, int(array_position(event_params.key, {name})) - 1)"
     all_values = f"transform(filter(event_params, p -> p.key = {name}), p -> {value_of('p')})"
-    return F.expr(f"if({has_repeats}, array_max({all_values}), {value_of(only_entry)})")
+    return F.expr(f"if({_REPEATS_A_KEY}, array_max({all_values}), {value_of(only_entry)})")
 
 
 def _sql_string(text: str) -> str:

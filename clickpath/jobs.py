@@ -19,7 +19,18 @@ from clickpath.plans import (
     upkeep,
 )
 
-AREAS = [models, upkeep, quality, journeys, traffic, commerce, graphs, sketches, learning, streaming]
+AREAS = [
+    models,
+    upkeep,
+    quality,
+    journeys,
+    traffic,
+    commerce,
+    graphs,
+    sketches,
+    learning,
+    streaming,
+]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(area, name) for area in AREAS for name in area.__all__

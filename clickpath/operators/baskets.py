@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.operators.joins import attach
 from clickpath.sources.scratch import stage
 
 
@@ -33,7 +34,7 @@ def association_rules(held: DataFrame, min_support: float, min_baskets: int) ->
 
     singles = frequent(held.withColumn("weight", F.lit(1)), "item")
     contents = stage(
-        held.join(singles, "item", "semi")
+        attach(held, singles, ["item"], "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
@@ -45,7 +46,7 @@ def association_rules(held: DataFrame, min_support: float, min_baskets: int) ->
     )
     pairs = stage(frequent(occurrences, "a", "b"))
     third = F.explode(F.array_intersect("items", "extensions"))
-    extended = occurrences.join(_extensions(pairs), ["a", "b"]).withColumn("c", third)
+    extended = occurrences.join(stage(_extensions(pairs)), ["a", "b"]).withColumn("c", third)
 
     def as_sets(counts: DataFrame) -> DataFrame:
         return counts.select(F.array(*counts.columns[:-1]).alias("set"), "baskets")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickpath.operators.joins import attach
 from clickpath.operators.sessions import CAMPAIGN
 from clickpath.sources.scratch import stage
 
@@ -25,7 +26,7 @@ _ANCHOR_LENGTH = 4
 def with_channel(
     sessions: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
 ) -> DataFrame:
-    """``sessions`` with the ``rule_id`` and ``channel`` for their ``ep_source`` and ``ep_medium``."""
+    """``sessions`` with the ``rule_id`` and ``channel`` for their source and medium."""
     rules = rules.withColumns({name: F.lower(name) for name in ("source_text", "medium_text")})
     few = rules.select(F.to_json(F.struct("*"))).take(max_inline_rules + 1)
     if len(few) <= max_inline_rules:
@@ -62,13 +63,12 @@ def _match_by_join(sessions: DataFrame, rules: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.length(both) + 1),
         lambda at: F.array(*(both.substr(at, F.lit(n)) for n in range(_ANCHOR_LENGTH + 1))),
     )
-    tags = F.struct(*CAMPAIGN).alias("tags")
     best = (
         sessions.select(*CAMPAIGN)
         .distinct()
         .withColumn("anchor", F.explode(F.array_distinct(F.flatten(pieces))))
         .join(anchored, "anchor")
-        .groupBy(tags)
+        .groupBy(*CAMPAIGN)
         .agg(F.min(_offer(F.col("rule"))).alias("best"))
     )
-    return sessions.select("*", tags).join(best, "tags", "left")
+    return attach(sessions, best, CAMPAIGN, "left")

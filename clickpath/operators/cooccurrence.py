@@ -18,17 +18,15 @@ MAX_SMALL_GROUP = 64
 
 
 def top_partners(held: DataFrame, top: int, max_small_group: int = MAX_SMALL_GROUP) -> DataFrame:
-    """From rows of ``group`` and ``item`` to ``item``, ``rank``, ``other``, ``shared`` and ``lift``.
+    """From ``group`` and ``item`` to ``item``, ``rank``, ``other``, ``shared`` and ``lift``.
 
     Partners rank by the number of shared groups, then by their name.
     """
     held = stage(held.distinct())
-    sizes = held.groupBy("group").count()
-    large = stage(held.join(sizes.where(F.col("count") > max_small_group), "group", "semi"))
-    small = held.join(large.select("group").distinct(), "group", "anti")
-    pairs = _small_group_pairs(small)
+    large = stage(held.groupBy("group").count().where(F.col("count") > max_small_group))
+    pairs = _small_group_pairs(held.join(large, "group", "anti"))
     if not large.isEmpty():
-        pairs = _add_large_groups(pairs, large, top)
+        pairs = _add_large_groups(pairs, held.join(large, "group", "semi"), top)
     best = top_rows(pairs, top, ["item"], [F.desc("shared"), "other"])
     own = held.groupBy("item").agg(F.count("*").cast("double").alias("own"))
     groups = held.agg(F.count_distinct("group").cast("double")).scalar()

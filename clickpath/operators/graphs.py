@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.operators.joins import attach
 from clickpath.sources.scratch import RollingStage, stage
 
 ITERATIONS_PER_STAGE = 8
@@ -56,7 +57,7 @@ def weighted_page_rank(links: DataFrame, damping: float, tolerance: float) -> Da
         scores = state.select("id", score)
         for _ in range(ITERATIONS_PER_STAGE):
             scores = (
-                scores.join(edges, "id")
+                attach(edges, scores, ["id"])
                 .groupBy(F.col("to").alias("id"))
                 .agg((jumps + F.sum(score * F.col("chance"))).alias("score"))
             )
@@ -83,7 +84,7 @@ def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
     keep = RollingStage()
     for level in count(1):
         reached = (
-            reached.join(steps, "node")
+            attach(steps, reached, ["node"])
             .where(~moves | (depth == level - 1))
             .groupBy("target")
             .agg(F.min(route).alias("route"))
@@ -115,14 +116,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
+    joined = attach(edges, _lowest_neighbours(edges).toDF("low", "lowest"), ["low"], "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges), "high")
+    joined = attach(edges, _lowest_neighbours(edges), ["high"])
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -1,24 +1,33 @@
-"""Semi and anti joins in which null keys equal each other."""
+"""Joins against one row per key, in which null keys equal each other and hot keys are split.
+
+Spark splits the hot partitions of a join only if both sides come straight from a shuffle. A side
+that was just aggregated by the join key does not, so a plain join to it leaves a hot key in one
+task. The null-safe condition used here gives that side a shuffle of its own. As always, Spark
+broadcasts a side instead if it finds it small enough.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``rows`` with the other columns of ``per_key``, which must hold each key once."""
+    renamed = {name: f"_key_{name}" for name in keys}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all of its columns."""
-    return _filter_by(rows, keys, "left_semi")
+    return attach(rows, keys.distinct(), keys.columns, "semi")
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys`` in all of its columns."""
-    return _filter_by(rows, keys, "left_anti")
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    # Spark can split a hot key only on the left side of these joins, so the right side
-    # holds each key once.
-    wanted = keys.distinct().toDF(*(f"_key_{name}" for name in keys.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(wanted, same, how)
+    return attach(rows, keys.distinct(), keys.columns, "anti")

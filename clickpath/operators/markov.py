@@ -7,7 +7,7 @@ It begins in ``START`` and ends in ``SUCCESS`` or ``FAILURE``.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +43,10 @@ def _by_inversion(moves: DataFrame) -> DataFrame:
     succeeds = visits @ matrix[:, -1]
     start = states.index(START)
     through = visits[start] / np.diag(visits) * succeeds
-    chances = pd.DataFrame({"without": succeeds[start] - through, "through": through}, states)
-    chances = chances.where(chances > _NOISE * succeeds[start], 0.0).drop(START).reset_index()
-    return moves.sparkSession.createDataFrame(
-        chances, "state string, without double, through double"
-    )
+    chances = np.array([succeeds[start] - through, through])
+    without, through = np.where(chances > _NOISE * succeeds[start], chances, 0.0)
+    result = pa.table({"state": states, "without": without, "through": through})
+    return moves.sparkSession.createDataFrame(result).where(F.col("state") != START)
 
 
 def _by_propagation(moves: DataFrame) -> DataFrame:

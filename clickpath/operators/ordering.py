@@ -27,8 +27,9 @@ from clickpath.sources.scratch import stage
 # Session setting: a key with more rows than this is always sliced.
 MAX_GROUP_ROWS_SETTING = "spark.clickpath.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
-# Below that, a key is sliced if it exceeds one core's share of the rows and this many.
-MIN_HOT_ROWS = 50_000
+# Below that, slicing pays for keys with more than this many rows and this many cores' shares.
+MIN_HOT_ROWS = 100_000
+MIN_HOT_SHARES = 2
 # With more hot keys than this, all rows are sliced instead of listing the keys in a filter.
 MAX_LISTED_KEYS = 1_000
 
@@ -61,10 +62,6 @@ class Ordered:
         """Add ordinary columns."""
         return replace(self, frame=self.frame.withColumns(columns))
 
-    def where(self, condition: Column) -> Ordered:
-        """Keep some rows; later scans see only those."""
-        return replace(self, frame=self.frame.where(condition))
-
 
 class Sliced(Ordered):
     """``Ordered`` for groups that are cut into slices, numbered by the column ``_slice``."""
@@ -167,8 +164,8 @@ def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
     if not sizes:
         return least, []
     everything, *largest = sizes
-    share = int(everything["_size"] / spark.sparkContext.defaultParallelism)
-    limit = min(most, max(least, share))
+    share = everything["_size"] / spark.sparkContext.defaultParallelism
+    limit = min(most, max(least, int(MIN_HOT_SHARES * share)))
     return limit, [row[key] for row in largest if row["_size"] > limit]
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions.urls import clean_url, variant_id
-from clickpath.functions.values import flag, in_session, is_event
+from clickpath.functions.values import flag, is_event
 from clickpath.operators import scans
-from clickpath.operators.events import NUMBERING
+from clickpath.operators.events import NUMBERING, in_sessions
 from clickpath.operators.ordering import Ordered, Sort
 from clickpath.schemas import SESSION_KEY
 
@@ -135,8 +135,10 @@ def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
     session's ``last_purchase_ts``. Each visit is its closing row, told about its opening row,
     so a single sort does it all and the events need no counter.
     """
-    page = F.struct("page_location", "page_type", "event_ts")
-    opens = differs_from("before.page_location")
+    has_page = F.col("has_page")
+    page = F.when(has_page, F.struct("page_location", "page_type", "event_ts"))
+    purchase_ts = F.when(is_event("purchase"), F.col("event_ts"))
+    opens = has_page & differs_from("before.page_location")
     opening = F.struct(
         "position",
         "event",
@@ -153,19 +155,18 @@ def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
     closing_rows = (
         _in_time_order(events, sort)
         .scan(
-            last_purchase_ts=scans.overall(
-                scans.MAX, F.when(is_event("purchase"), F.col("event_ts"))
-            )
+            position=scans.position(),
+            before=scans.previous(page),
+            after=scans.following(page),
+            last_purchase_ts=scans.overall(scans.MAX, purchase_ts),
         )
-        .where(F.col("page_location").isNotNull())
-        .scan(position=scans.position(), before=scans.previous(page), after=scans.following(page))
         .scan(
             visit_num=scans.so_far(scans.SUM, flag(opens)),
             first=scans.last_known(F.when(opens, opening)),
             page_view_at=latest("page_view"),
             cart_addition_at=latest("add_to_cart"),
         )
-        .rows.where(differs_from("after.page_location"))
+        .rows.where(has_page & differs_from("after.page_location"))
     )
     start, left_at = F.col("first.position"), F.coalesce("after.event_ts", "event_ts")
     return closing_rows.select(
@@ -196,10 +197,14 @@ def differs_from(neighbour: str) -> Column:
 
 
 def _in_time_order(events: DataFrame, sort: Sort) -> Ordered:
-    """Sessions in the order of ``BY_TIME``, stated by the columns that decide the counter."""
-    cleaned = _with_clean_location(events.where(in_session()).select(*PAGE_EVENT))
-    order = ["event_ts", "event", "page_location_og", "page_referrer_og"]
-    return sort(cleaned.drop("date_ist"), SESSION_KEY, order)
+    """Sessions in the order of ``BY_TIME``, stated by the columns that decide the counter.
+
+    Events without a URL come first, where they can tell of a purchase but interrupt no visit.
+    """
+    cleaned = _with_clean_location(in_sessions(events).select(*PAGE_EVENT).drop("date_ist"))
+    marked = cleaned.withColumn("has_page", F.col("page_location").isNotNull())
+    order = ["has_page", "event_ts", "event", "page_location_og", "page_referrer_og"]
+    return sort(marked, SESSION_KEY, order)
 
 
 def _with_clean_location(events: DataFrame) -> DataFrame:

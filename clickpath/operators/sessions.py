@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from clickpath import schemas
 from clickpath.functions.channels import session_type
 from clickpath.functions.times import local_date, period
-from clickpath.functions.values import fields, flag, in_session, is_event, total
-from clickpath.operators.events import NUMBERING, detail_columns, number_events
+from clickpath.functions.values import fields, flag, is_event, total
+from clickpath.operators.events import NUMBERING, detail_columns, in_sessions, number_events
 from clickpath.operators.joins import rows_without_keys
 from clickpath.operators.ordering import by_visitor
 from clickpath.schemas import SESSION_KEY
@@ -85,7 +85,7 @@ def summarise(
     if from_first:
         first = dict.fromkeys([*_FIRST_EVENT_ORDER, *from_first])
         aggregates.append(F.min(F.struct(*first)).alias("first"))
-    return details.where(in_session()).groupBy(*by).agg(*aggregates, *measures)
+    return in_sessions(details).groupBy(*by).agg(*aggregates, *measures)
 
 
 def combine_summaries(parts: DataFrame, by: Sequence[str] = SESSION_KEY) -> DataFrame:

@@ -106,9 +106,10 @@ def _credits(timeline: DataFrame, sort: Sort, look_back: int, half_life: int) ->
         credit("last", F.col("last"), whole, amount),
         credit("last_non_direct", F.coalesce("non_direct", "last"), whole, amount),
     )
+    decayed = [weight * F.col(name) for name in ("decay_orders", "decay_revenue")]
     of_session = F.array(
         credit("linear", touch, F.col("linear_orders"), F.col("linear_revenue")),
-        credit("time_decay", touch, weight * F.col("decay_orders"), weight * F.col("decay_revenue")),
+        credit("time_decay", touch, *decayed),
     )
     credits = rows.rows.select(F.inline(F.when(is_order, of_order).otherwise(of_session)))
     return credits.where(F.col("orders") > 0)
@@ -125,7 +126,7 @@ def _tell_orders(rows: Ordered, **folds: tuple[scans.Fold, Column]) -> Ordered:
 
 
 def _tell_sessions(rows: Ordered, **values: Column) -> Ordered:
-    """Add columns that, on a session's row, sum a value over the period's orders that it touches."""
+    """Add columns that, on a session's row, sum a value over the orders that it touches."""
     role, sides, chosen = F.col("role"), {}, {}
     for name, value in values.items():
         sides[f"{name}_before"] = scans.before(scans.SUM, F.when(role == _ORDER, value))

@@ -22,7 +22,7 @@ FUNNEL_STEPS = ["view_item", "add_to_cart", "begin_checkout", "purchase"]
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
-    """Count, per channel type, the sessions that reach each funnel step having made all before it."""
+    """Count, per channel type, the sessions that reach each step of the funnel in order."""
     details = session_events(load_events(spark, data_dir, shop), shop)
     sessions = by_visitor(
         details.select("user_id", *EVENT_ORDER, *CAMPAIGN, "value"), time_funnel_steps
@@ -45,9 +45,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_
 def time_funnel_steps(details: DataFrame, sort: Sort) -> DataFrame:
     """Step from events to session summaries with a column per funnel step: when it was reached."""
     step = F.array_position(F.lit(FUNNEL_STEPS), F.col("event"))
-    sessions = sort(
-        details.where(in_session()).withColumn("step", step), SESSION_KEY, ["event_ts", "step"]
-    )
+    sessions = sort(details.withColumn("step", step), SESSION_KEY, ["event_ts", "step"])
     is_due = F.lit(True)
     for event in FUNNEL_STEPS:
         reached = scans.so_far(scans.MIN, F.when(is_due & is_event(event), F.col("event_ts")))
@@ -99,12 +97,15 @@ def settle_additions(lines: DataFrame, sort: Sort, within: int) -> DataFrame:
     )
 
 
-def site_search_terms(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def site_search_terms(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Report each search term, and in how many sessions a cart addition or purchase follows it."""
     searches = ("search", "view_search_results")
     spaced = F.regexp_replace(F.lower(string_param("search_term")), r"\s+", " ")
     term = F.when(is_event(*searches), F.trim(spaced)).alias("term")
-    events = load_events(spark, data_dir, shop).where(is_event(*searches, "add_to_cart", "purchase"))
+    matters = is_event(*searches, "add_to_cart", "purchase")
+    events = load_events(spark, data_dir, shop).where(matters)
     searched = by_visitor(events.select(*SESSION_KEY, "event", "event_ts", term), _session_terms)
     return searched.groupBy("term").agg(
         F.sum("searches").alias("search_events"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.functions import urls
+from clickpath.functions.urls import checkout_token, clean_url
 from clickpath.functions.values import fields, flag, is_event, is_usable_id, nulls_last, total
 from clickpath.operators import scans
+from clickpath.operators.events import where_extracted
 from clickpath.operators.ordering import Sort, by_key
 from clickpath.plans.common import load_events, load_session_history
 from clickpath.schemas import SESSION_KEY
@@ -59,19 +60,20 @@ def orders_of(reports: DataFrame) -> DataFrame:
     )
 
 
-def checkout_progress(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def checkout_progress(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Fold the many pages of each checkout into one row, with the furthest step reached."""
     url, steps = F.col("page_location"), F.lit(CHECKOUT_STEPS)
     furthest = F.max(F.array_position(steps, F.col("event"))).cast("int")
+    events = load_events(spark, data_dir, shop).withColumn("checkout_token", checkout_token(url))
     return (
-        load_events(spark, data_dir, shop)
-        .withColumn("checkout_token", urls.checkout_token(url))
-        .where(F.col("checkout_token").isNotNull())
+        where_extracted(events, F.col("checkout_token").isNotNull())
         .groupBy("checkout_token")
         .agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
-            F.count_distinct(urls.clean_url(url)).alias("pages"),
+            F.count_distinct(clean_url(url)).alias("pages"),
             F.get(steps, furthest - 1).alias("furthest_step"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.graphs import component_roots
+from clickpath.operators.joins import attach
 from clickpath.sources.inputs import read_export
 from clickpath.sources.scratch import stage
 
@@ -29,7 +30,7 @@ def cluster_cookies(sign_ins: DataFrame) -> DataFrame:
     links = stage(sign_ins.distinct())
     signed_in = links.where(F.col("account").isNotNull())
     accounts = signed_in.groupBy("account").agg(F.min("cookie").alias("low"))
-    edges = signed_in.join(accounts, "account").select(F.col("cookie").alias("high"), "low")
+    edges = attach(signed_in, accounts, ["account"]).select(F.col("cookie").alias("high"), "low")
     roots = component_roots(edges.where(F.col("high") > F.col("low")))
     cookies = stage(
         links.select("cookie", F.lit(0).alias("stands_for"))
@@ -42,4 +43,4 @@ def cluster_cookies(sign_ins: DataFrame) -> DataFrame:
     sizes = cookies.groupBy("cluster_id").agg(
         F.count("*").alias("cookies"), F.sum("stands_for").alias("accounts")
     )
-    return cookies.join(sizes, "cluster_id").select("cookie", "cluster_id", "cookies", "accounts")
+    return attach(cookies.drop("stands_for"), sizes, ["cluster_id"])

@@ -50,15 +50,17 @@ def find_parents(visits: DataFrame, sort: Sort) -> DataFrame:
 
 
 def trace_within_blocks(visits: DataFrame, sort: Sort, length: int) -> DataFrame:
-    """Step that adds each visit's ``trail`` up to its root or to its first ancestor in another block."""
+    """Step that adds each visit's ``trail``, up to its root or until it leaves the block."""
     first = F.col("block") * length + 1
 
     def add_trail(trails: Column, visit: Column) -> Column:
         parent = visit["parent"]
         of_parent = F.get(trails, (parent - first).cast("int"))
+        at_root = F.struct(visit["visit_num"], F.lit(0), F.lit(True)).cast(_TRAIL)
+        leaving = F.struct(parent, F.lit(1), F.lit(False)).cast(_TRAIL)
         trail = (
-            F.when(parent.isNull(), F.struct(visit["visit_num"], F.lit(0), F.lit(True)).cast(_TRAIL))
-            .when(parent < first, F.struct(parent, F.lit(1), F.lit(False)).cast(_TRAIL))
+            F.when(parent.isNull(), at_root)
+            .when(parent < first, leaving)
             .otherwise(of_parent.withField("depth", of_parent["depth"] + 1))
         )
         return F.concat(trails, F.array(trail))

@@ -9,6 +9,7 @@ from clickpath.functions.times import SECOND
 from clickpath.functions.urls import clean_url
 from clickpath.functions.values import is_event
 from clickpath.operators import scans
+from clickpath.operators.joins import attach
 from clickpath.operators.ordering import Sort, by_key
 from clickpath.operators.sessions import CAMPAIGN, describe, sales, session_events, summarise
 from clickpath.plans.common import load_events, load_visits
@@ -17,7 +18,9 @@ from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.scratch import stage
 
 
-def page_type_traffic(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def page_type_traffic(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Report each page type's events, page views, self-referrals and visitors per day."""
     return (
         load_events(spark, data_dir, shop)
@@ -54,9 +57,9 @@ def page_transitions(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT
     """Count the moves from page to page. Entrances come from null and exits go to null."""
     moves = stage(count_moves(load_visits(spark, data_dir, shop)))
     # A join rather than a window: one page can lead to as many pages as there are checkouts.
-    leaving = moves.groupBy(F.col("from_page").alias("origin")).agg(F.sum("moves").alias("out"))
-    joined = moves.join(leaving, F.col("from_page").eqNullSafe(F.col("origin")))
-    return joined.select(*moves.columns, (F.col("moves") / F.col("out")).alias("share"))
+    leaving = moves.groupBy("from_page").agg(F.sum("moves").alias("out"))
+    share = (F.col("moves") / F.col("out")).alias("share")
+    return attach(moves, leaving, ["from_page"]).select(*moves.columns, share)
 
 
 def count_moves(visits: DataFrame) -> DataFrame:

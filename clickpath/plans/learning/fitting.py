@@ -31,7 +31,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineMode
         rate = (positives + 1) / (count + 2)
         constant = SQLTransformer(statement=f"SELECT *, double({rate}) AS score FROM __THIS__")
         return PipelineModel([constant])
-    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=[*features], outputCol="features", numFeatures=_HASHED_FEATURES
+    )
     regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

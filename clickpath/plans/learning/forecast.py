@@ -53,7 +53,8 @@ def hourly_sessions(
     """Each type's sessions in every hour of the days around the cutoff, empty hours included."""
     first, last = -24 * days_before, 24 * days_from - 1
     hour = F.col("hour")
-    starts = 24 * F.datediff("date_ist", F.lit(cutoff)) + local_hour(F.col("session_start_ts"), shop)
+    day = F.datediff("date_ist", F.lit(cutoff))
+    starts = 24 * day + local_hour(F.col("session_start_ts"), shop)
     return (
         sessions.groupBy("session_type", starts.alias("hour"))
         .count()

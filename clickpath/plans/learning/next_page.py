@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.times import day_start
+from clickpath.functions.values import total
 from clickpath.plans.common import load_visits
 from clickpath.plans.learning.fitting import DEFAULT_CUTOFF
 from clickpath.schemas import SESSION_KEY
@@ -53,7 +54,7 @@ def fit_chain(visits: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """One row per ``context`` of length 0, 1 or 2 seen, with its ``chances`` by outcome."""
     counts = visits.groupBy("context", "actual").count()
     prefixes = F.transform(F.lit([0, 1, 2]), lambda length: F.slice("context", 1, length))
-    seen = [F.sum(F.when(F.col("actual") == name, F.col("count")).otherwise(0)) for name in outcomes]
+    seen = [total(F.when(F.col("actual") == name, F.col("count"))) for name in outcomes]
     tallies = stage(
         counts.withColumn("context", F.explode(prefixes))
         .groupBy("context")

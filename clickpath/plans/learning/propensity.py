@@ -44,7 +44,7 @@ def purchase_propensity(
     shop: Shop = DEFAULT_SHOP,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Learn from sessions before the cutoff which ones buy, and score the later ones at their start."""
+    """Learn which sessions before the cutoff buy, and score later sessions as they start."""
     examples = stage(session_examples(load_events(spark, data_dir, shop), shop))
     features = [c for c in examples.columns if c not in (*SESSION_KEY, "date_ist", "label")]
     is_past = F.col("date_ist") < cutoff

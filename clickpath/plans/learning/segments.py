@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.times import MINUTE, SECOND
-from clickpath.functions.values import in_session, is_event, total
+from clickpath.functions.values import is_event, total
+from clickpath.operators.events import in_sessions
 from clickpath.plans.common import load_events, load_sessions
 from clickpath.plans.learning.fitting import save_model
 from clickpath.schemas import SESSION_KEY
@@ -92,7 +93,7 @@ def session_traits(events: DataFrame) -> DataFrame:
     length = F.max("event_ts") - F.min("event_ts")
     count, page_views = F.count("*"), F.count_if(is_event("page_view"))
     return (
-        events.where(in_session())
+        in_sessions(events)
         .groupBy(*SESSION_KEY)
         .agg(
             count.alias("events"),

@@ -8,7 +8,13 @@ from clickpath.plans.models.pages import (
     unique_pages,
     unique_pages_by_time,
 )
-from clickpath.plans.models.sessions import new_sessions, session_details, user_details
+from clickpath.plans.models.sessions import (
+    new_sessions,
+    session_details,
+    session_first_event,
+    session_key_events,
+    user_details,
+)
 
 __all__ = [
     "all_pages",
@@ -19,6 +25,8 @@ __all__ = [
     "events_mapped",
     "new_sessions",
     "session_details",
+    "session_first_event",
+    "session_key_events",
     "unique_pages",
     "unique_pages_by_time",
     "user_details",

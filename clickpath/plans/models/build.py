@@ -47,7 +47,7 @@ def build_models(
     """Build the models in dependency order, yielding each as soon as it is published."""
     export = read_export(spark, data_dir, check=True)
     stored = read_input(spark, data_dir, "stored_sessions", check=True)
-    run = _fingerprint(run_date, shop, sorted(export.inputFiles() + stored.inputFiles()))
+    run = _name_of_run(run_date, shop, export, stored)
     built: dict[str, DataFrame] = {}
 
     def sessions() -> DataFrame:
@@ -72,8 +72,12 @@ def build_models(
         yield name, table
 
 
-def _fingerprint(*parts) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
+def _name_of_run(run_date: date, shop: Shop, *inputs: DataFrame) -> str:
+    """A digest of the date, the settings and the inputs' files, for which no column is read."""
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    files = reduce(DataFrame.union, (rows.select(file.alias("file")) for rows in inputs))
+    (digest,) = files.distinct().agg(F.bit_xor("file")).first()
+    return hashlib.sha256(repr((run_date, shop, digest)).encode()).hexdigest()
 
 
 def _measure(model: str, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.operators.sessions import (
+    FIRST_EVENT_DETAILS,
     LOOK_BACK_DAYS,
+    OUTCOMES,
     REBUILT_DAYS,
     build_sessions,
     carry_over,
@@ -15,7 +17,7 @@ from clickpath.operators.sessions import (
     session_facts,
 )
 from clickpath.operators.users import ACQUISITION, build_users
-from clickpath.plans.common import load_events
+from clickpath.plans.common import load_events, load_sessions
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_input
@@ -25,6 +27,21 @@ from clickpath.sources.tables import publish
 DEFAULT_RUN_DATE = date(2025, 3, 6)
 
 
+def session_first_event(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
+    """List how each session began: its first event's name, URLs, device, place and sources."""
+    opening = ["session_start_ts", "event", "landing_page", "page_referrer", *FIRST_EVENT_DETAILS]
+    return load_sessions(spark, data_dir, shop, *FIRST_EVENT_DETAILS).select(*SESSION_KEY, *opening)
+
+
+def session_key_events(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
+    """List what each session came to: its end, its key events and their largest values."""
+    return load_sessions(spark, data_dir, shop).select(*SESSION_KEY, "session_end_ts", *OUTCOMES)
+
+
 def new_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checks on the export and the models, and repairs."""
 
+from clickpath.plans.quality.daily_runs import carry_over_losses, late_arrivals
 from clickpath.plans.quality.sessions import (
     midnight_session_audit,
     session_checks,
@@ -10,6 +11,8 @@ from clickpath.plans.quality.tagging import page_type_after_cleaning, param_prof
 from clickpath.plans.quality.visitors import robot_visitors, user_first_visit_cases
 
 __all__ = [
+    "carry_over_losses",
+    "late_arrivals",
     "midnight_session_audit",
     "page_type_after_cleaning",
     "param_profile",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.times import DAY, MINUTE, period
 from clickpath.functions.urls import clean_url
-from clickpath.functions.values import in_session, is_event, names_where
+from clickpath.functions.values import is_event, names_where
 from clickpath.operators import scans
-from clickpath.operators.events import NUMBERING, number_events
+from clickpath.operators.events import NUMBERING, in_sessions, number_events
 from clickpath.operators.ordering import Sort, by_visitor
 from clickpath.operators.pages import BY_COUNTER, BY_TIME, differs_from
 from clickpath.operators.sessions import duration
@@ -65,7 +65,7 @@ def _spans(events: DataFrame) -> DataFrame:
     """Sessions with their times. A long pause can lie only between half-hours, not within one."""
     start_event = F.when(is_event("session_start"), F.col("event_ts"))
     half_hours = (
-        events.where(in_session())
+        in_sessions(events)
         .groupBy(*SESSION_KEY, period(F.col("event_ts"), SESSION_TIMEOUT))
         .agg(
             F.min("event_ts").alias("first_ts"),
@@ -88,7 +88,9 @@ def _spans(events: DataFrame) -> DataFrame:
     )
 
 
-def session_id_repair(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def session_id_repair(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Give each event without a session id the session of its visitor's nearest event.
 
     Only events within the session timeout count. Of two equally near, the earlier wins, and
@@ -138,7 +140,7 @@ def midnight_session_audit(
 def count_visits_across_midnight(events: DataFrame, sort: Sort) -> DataFrame:
     """Step from numbered events to the audit's rows."""
     page = clean_url(F.col("page_location")).alias("page_location")
-    pages = events.where(in_session()).select(*SESSION_KEY, "date_ist", *BY_TIME, page)
+    pages = in_sessions(events).select(*SESSION_KEY, "date_ist", *BY_TIME, page)
     crossing = (
         sort(pages, SESSION_KEY, BY_TIME)
         .scan(

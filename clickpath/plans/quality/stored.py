@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickpath import schemas
 from clickpath.functions.times import local_date
 from clickpath.functions.values import names_where
+from clickpath.operators.joins import attach
 from clickpath.operators.sessions import KEY_EVENTS, duration
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -65,7 +66,7 @@ def failing_sessions(sessions: DataFrame, shop: Shop) -> DataFrame:
         wrong_date=F.col("date_ist") != local_date(F.col("session_start_ts"), shop),
         value_without_flag=F.greatest(*stray_values),
     )
-    return sessions.join(repeated, SESSION_KEY, "left").select(failed, *schemas.SESSIONS)
+    return attach(sessions, repeated, SESSION_KEY, "left").select(failed, *schemas.SESSIONS)
 
 
 def failing_users(users: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def failing_users(users: DataFrame, sessions: DataFrame) -> DataFrame:
     failed = _failed(
         user_repeated=F.col("count") > 1, user_without_session=F.col("has_session").isNull()
     )
-    linked = users.join(repeated, "user_id", "left").join(known, SESSION_KEY, "left")
+    linked = attach(attach(users, repeated, ["user_id"], "left"), known, SESSION_KEY, "left")
     return linked.select(failed, *schemas.USERS)
 
 

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions import urls
+from clickpath.functions.params import VALUE_FIELDS, repeats_a_key
 from clickpath.plans.common import load_events
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_export
 
-_VALUE_FIELDS = ("string_value", "int_value", "float_value", "double_value")
-
 
 def param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per event name and parameter key, how often the key comes and in which types."""
     key, index = F.col("entry.key"), F.col("index")
-    # Entries of events that repeat a key carry their siblings along, which saves a shuffle by event.
-    keys = F.col("event_params.key")
-    siblings = F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.col("event_params"))
+    # Where a key repeats, entries carry their siblings along, which saves a shuffle by event.
+    siblings = F.when(repeats_a_key(), F.col("event_params"))
     places = F.array_compact(
         F.transform("siblings", lambda p, i: F.when(p.isNotNull() & p["key"].eqNullSafe(key), i))
     )
@@ -29,7 +27,7 @@ def param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("entry").isNotNull())
     )
     occurrence = F.coalesce(F.array_position(places, index), F.lit(1))
-    values = {name: F.col(f"entry.value.{name}") for name in _VALUE_FIELDS}
+    values = {name: F.col(f"entry.value.{name}") for name in VALUE_FIELDS}
     is_empty = F.least(*(value.isNull() for value in values.values()))
     return (
         entries.withColumn("occurrence", occurrence)
@@ -67,7 +65,7 @@ def url_cleaning(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHO
 def page_type_after_cleaning(
     spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
-    """Set the type of each raw URL against that of its cleaned form, to see what queries distort."""
+    """Compare the page types of raw and cleaned URLs, to see what query strings distort."""
     raw, clean = F.col("page_location"), F.col("clean_url")
     raw_urls = load_events(spark, data_dir, shop).groupBy(raw).count()
     return (

@@ -16,7 +16,9 @@ from clickpath.sources.scratch import stage
 PLACE_LEVELS = ["country", "region", "city"]
 
 
-def device_geo_rollup(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def device_geo_rollup(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
+) -> DataFrame:
     """Report sessions and sales at every level of place, overall and per device category.
 
     ``geo_level`` and ``by_device`` tell a subtotal's nulls from nulls in the data.

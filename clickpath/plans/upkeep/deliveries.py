@@ -1,4 +1,8 @@
-"""Taking in what the collector delivers: validation, copies, the live feed, samples."""
+"""Taking in what the collector delivers: validation, copies, the live feed, samples.
+
+Each job stores an export table in a folder of its own within ``out_dir``: ``accepted``,
+``deduplicated``, ``current`` or ``sample``. That folder can be the ``data_dir`` of other jobs.
+"""
 
 from __future__ import annotations
 
@@ -46,7 +50,7 @@ def ingest_shards(
         {"date_ist": local_date(F.col("event_timestamp"), shop), "status": _status()}
     )
     usable = F.col("status") == "accepted"
-    accepted = Table(spark, f"{out_dir}/export", ["date_ist", "shard_date"])
+    accepted = Table(spark, f"{out_dir}/accepted/ga4_events", ["date_ist", "shard_date"])
     quarantine = Table(spark, f"{out_dir}/export_quarantine", ["shard_date"])
     loading = tuple(f"shard_date={day}" for day in shards)
     for table, part in [
@@ -81,7 +85,7 @@ def export_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None =
             F.count("*").alias("copies"),
         )
     )
-    return publish(events, out_dir, "export_deduplicated", ["shard_date"]).select(
+    return publish(events, out_dir, "deduplicated/ga4_events", ["shard_date"]).select(
         "user_pseudo_id",
         "event_timestamp",
         "event_name",
@@ -115,7 +119,7 @@ def intraday_merge(
         .withColumn("origin", F.when(is_live, "intraday").otherwise("daily"))
         .drop("winner", "is_live")
     )
-    stored = publish(events, out_dir, "current_export", ["date_ist"])
+    stored = publish(events, out_dir, "current/ga4_events", ["date_ist"])
     return stored.select(*EVENT_IDENTITY, "origin", "shard_date", "daily_rows", "intraday_rows")
 
 
@@ -136,7 +140,7 @@ def visitor_sample(
     visitor = F.col("user_pseudo_id")
     bucket = F.pmod(F.xxhash64(F.lit(salt), visitor), F.lit(_SAMPLE_BUCKETS))
     chosen = visitor.isNotNull() & (bucket < rate * _SAMPLE_BUCKETS)
-    stored = publish(read_export(spark, data_dir).where(chosen), out_dir, "visitor_sample")
+    stored = publish(read_export(spark, data_dir).where(chosen), out_dir, "sample/ga4_events")
     return stored.groupBy(visitor).agg(
         F.count("*").alias("events"),
         F.min("event_timestamp").alias("first_ts"),

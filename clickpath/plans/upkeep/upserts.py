@@ -65,29 +65,42 @@ def sessions_backfill(
     last_run: date = date(2025, 3, 31),
     runs_per_commit: int = 31,
 ) -> DataFrame:
-    """Catch up on missed daily runs, going on after the last run date that the table records.
+    """Catch up on missed daily runs, each building on the one before.
 
     The table is the one that a run per day would leave, but ``runs_per_commit`` dates share
-    one pass over the events and one write.
+    one pass over the events and one write. Started again with the same first run date, the
+    job goes on after the last date that it finished.
     """
     if runs_per_commit < 1:
         raise ValueError("runs_per_commit must be at least 1")
     table = _session_table(spark, data_dir, out_dir)
     events = load_events(spark, data_dir, shop)
-    start = max(first_run, _last_run(table) + timedelta(1))
+    start = first_run
+    if table.notes.get("first_run_date") == first_run.isoformat():
+        start = date.fromisoformat(table.notes["last_run_date"]) + timedelta(1)
     while start <= last_run:
         end = min(last_run, start + timedelta(runs_per_commit - 1))
-        apply_daily_runs(table, events, shop, start, end)
+        apply_daily_runs(table, events, shop, start, end, series_from=first_run)
         start = end + timedelta(1)
     return table.read()
 
 
 @temporary_stages()
-def apply_daily_runs(table: Table, events: DataFrame, shop: Shop, first: date, last: date) -> None:
-    """Upsert what the daily runs from ``first`` through ``last`` change, and record ``last``."""
+def apply_daily_runs(
+    table: Table,
+    events: DataFrame,
+    shop: Shop,
+    first: date,
+    last: date,
+    series_from: date | None = None,
+) -> None:
+    """Upsert what the daily runs from ``first`` through ``last`` change.
+
+    The table notes the unbroken series of run dates that it has now seen.
+    """
     within_reach = F.col("date_ist").between(first - timedelta(LOOK_BACK_DAYS), last)
     changed = changes_of_runs(events, table.read().where(within_reach), shop, first, last)
-    table.upsert(stage(changed), last_run_date=max(last, _last_run(table)).isoformat())
+    table.upsert(stage(changed), first_run_date=str(series_from or first), last_run_date=str(last))
 
 
 def changes_of_runs(
@@ -148,10 +161,6 @@ def _session_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> T
     return table
 
 
-def _last_run(table: Table) -> date:
-    return date.fromisoformat(table.notes.get("last_run_date", date.min.isoformat()))
-
-
 def sessions_merge_combined(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:

@@ -10,7 +10,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.functions.params import int_param, number_param, string_param
+from clickpath.functions.params import (
+    VALUE_FIELDS,
+    int_param,
+    number_param,
+    repeats_a_key,
+    string_param,
+)
 from clickpath.functions.times import local_date
 from clickpath.plans.upkeep.loads import (
     DEFAULT_PUBLISH_AFTER,
@@ -95,18 +101,16 @@ def _column_name(key: str, taken: set[str]) -> str:
 
 
 def _leftovers(kinds: dict[str, str]) -> Column:
+    """As JSON, the entries with a value that their column does not show or a repeated key."""
     keys = F.col("event_params.key")
 
-    def is_left_over(entry: Column) -> Column:
-        key, value = entry["key"], entry["value"]
+    def hides_a_value(entry: Column) -> Column:
         text, whole, *fractions = (
-            value[field].isNotNull().cast("int")
-            for field in ("string_value", "int_value", "float_value", "double_value")
+            entry["value"][field].isNotNull().cast("int") for field in VALUE_FIELDS
         )
-        filled = text + whole + sum(fractions)
 
         def has_type(kind: str) -> Column:
-            return key.isin([name for name, its_kind in kinds.items() if its_kind == kind])
+            return entry["key"].isin([key for key, its_kind in kinds.items() if its_kind == kind])
 
         shown = (
             F.when(has_type("string"), text)
@@ -114,6 +118,12 @@ def _leftovers(kinds: dict[str, str]) -> Column:
             .when(has_type("double"), F.greatest(whole, *fractions))
             .otherwise(0)
         )
-        return (filled > shown) | (F.size(F.array_remove(keys, key)) < F.size(keys) - 1)
+        return text + whole + sum(fractions) > shown
+
+    def is_repeated(entry: Column) -> Column:
+        return F.size(F.array_remove(keys, entry["key"])) < F.size(keys) - 1
 
-    return F.nullif(F.to_json(F.filter("event_params", is_left_over)), F.lit("[]"))
+    entries = F.when(
+        repeats_a_key(), F.filter("event_params", lambda p: hides_a_value(p) | is_repeated(p))
+    ).otherwise(F.filter("event_params", hides_a_value))
+    return F.nullif(F.to_json(entries), F.lit("[]"))

@@ -20,6 +20,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    """Whether a path is a file rather than a folder or missing."""
+    system, path = _locate(spark, name)
+    return system.exists(path) and system.getFileStatus(path).isFile()
+
+
 def read_text(spark: SparkSession, name: str) -> str:
     """The content of a small text file."""
     system, path = _locate(spark, name)

@@ -1,10 +1,15 @@
-"""The input tables. Each is a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables.
+
+Each is a Parquet file or folder named ``<table>.parquet``, or a table named ``<table>`` that
+another job has published, such as a validated or deduplicated export.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath import schemas
+from clickpath.sources.tables import Table
 
 LAYOUTS = {
     "ga4_events": schemas.EXPORT,
@@ -27,6 +32,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str, *, check: bool =
     Under a declared schema a missing column reads as nulls. With ``check`` the schema in the
     files is looked at first, and a table that does not fit is refused.
     """
+    published = Table(spark, f"{data_dir}/{table}")
+    if published.exists:
+        return schemas.require(published.read(), LAYOUTS[table], table)
     path = input_path(data_dir, table)
     if check:
         schemas.require(spark.read.parquet(path), LAYOUTS[table], table)

@@ -13,6 +13,7 @@ from clickpath.operators import scans
 from clickpath.operators.joins import rows_with_keys
 from clickpath.operators.ordering import Ordered, Sort, by_visitor
 from clickpath.sources.inputs import read_input
+from clickpath.sources.scratch import output_folder
 from clickpath.streaming.feed import DEFAULT_BATCHES, is_applied, open_feed
 
 
@@ -29,11 +30,12 @@ def stream_cart_to_purchase(
     Additions and purchases are kept by day. Each batch has its visitors' additions settled
     anew, on the days that it can affect, so either side may arrive first.
     """
-    feed = open_feed(spark, data_dir, "ga4_events", out_dir, "stream_cart_to_purchase", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_cart_to_purchase"
+    columns = ["user_pseudo_id", "event_name", "event_timestamp"]
+    feed = open_feed(spark, data_dir, "ga4_events", folder, batches, columns)
     within, now, day = within_minutes * MINUTE, F.col("event_ts"), F.col("day")
     actions = (
-        feed.rows.select("user_pseudo_id", "event_name", "event_timestamp")
-        .toDF("user_id", "event", "event_ts")
+        feed.rows.toDF("user_id", "event", "event_ts")
         .where(F.col("user_id").isNotNull() & is_event("add_to_cart", "purchase"))
         .withColumn("day", period(now, DAY))
     )
@@ -84,7 +86,9 @@ def stream_product_revenue(
     An order may be reported again at any time, so the lines seen are kept in the stream's
     state, which grows with the orders. Lines of unknown variants add up under a null product.
     """
-    feed = open_feed(spark, data_dir, "ga4_events", out_dir, "stream_product_revenue", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_product_revenue"
+    columns = ["event_name", "ecommerce", "items"]
+    feed = open_feed(spark, data_dir, "ga4_events", folder, batches, columns)
     totals = product_totals(feed.rows, read_input(spark, data_dir, "product_variants"))
     table = feed.table("product_revenue").create(totals.schema)
 

@@ -11,6 +11,7 @@ from clickpath.functions.values import is_event
 from clickpath.operators.events import EVENT_IDENTITY, typed_events, with_identity
 from clickpath.operators.joins import rows_with_keys, rows_without_keys
 from clickpath.settings import DEFAULT_SHOP, Shop
+from clickpath.sources.scratch import output_folder
 from clickpath.streaming.feed import DEFAULT_BATCHES, is_applied, open_feed
 
 # Windows begin at every pane and last this many panes.
@@ -30,7 +31,8 @@ def stream_events_load(
 
     It is the event table without ``event_counter``, which is not final while rows arrive.
     """
-    feed = open_feed(spark, data_dir, "ga4_intraday", out_dir, "stream_events_load", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_events_load"
+    feed = open_feed(spark, data_dir, "ga4_intraday", folder, batches)
     events, path = typed_events(feed.rows, shop).drop("shard_date"), f"{feed.folder}/events"
     feed.drain(events.writeStream.format("parquet").partitionBy("date_ist").option("path", path))
     stored = spark.read.schema(events.schema).parquet(path)
@@ -49,7 +51,8 @@ def stream_deduplicate(
 
     Copies share their timestamp, so a batch is checked only against the days that it touches.
     """
-    feed = open_feed(spark, data_dir, "ga4_intraday", out_dir, "stream_deduplicate", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_deduplicate"
+    feed = open_feed(spark, data_dir, "ga4_intraday", folder, batches)
     events = with_identity(feed.rows, shop)
     table = feed.table("events", ["date_ist"]).create(events.schema)
 
@@ -76,7 +79,8 @@ def stream_traffic_windows(
     Each batch is added to a table of counts per visitor and ten-minute pane. The windows that
     it touches are then recounted from their panes.
     """
-    feed = open_feed(spark, data_dir, "ga4_intraday", out_dir, "stream_traffic_windows", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_traffic_windows"
+    feed = open_feed(spark, data_dir, "ga4_intraday", folder, batches)
     pane = period(F.col("event_ts"), PANE).alias("pane")
     events = typed_events(feed.rows, shop).select(pane, "user_id", "event")
     panes, windows = feed.table("panes", ["day"]), feed.table("windows", ["day"])

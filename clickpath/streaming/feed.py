@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickpath import schemas
-from clickpath.sources.inputs import input_path, read_input
-from clickpath.sources.scratch import output_folder, stage, temporary_stages
+from clickpath.sources import files
+from clickpath.sources.inputs import input_path
+from clickpath.sources.scratch import stage, temporary_stages
 from clickpath.sources.tables import Table
 
 DEFAULT_BATCHES = 3
+# A long backlog takes more batches, so that a stop loses little work.
+MAX_FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,21 +60,33 @@ def is_applied(table: Table, batch: int) -> bool:
 
 
 def open_feed(
-    spark: SparkSession, data_dir: str, table: str, out_dir: str | None, job: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    batches: int,
+    columns: Sequence[str] = tuple(schemas.EXPORT),
 ) -> Feed:
-    """An export table as a stream that takes about ``batches`` batches to catch up.
+    """Columns of an export table as a stream that takes about ``batches`` batches to catch up.
 
     A folder is followed where it lies, so a later run picks up the files added to it. A single
     file cannot be read bit by bit, and is split once into the job's folder.
     """
-    folder = f"{output_folder(spark, out_dir)}/{job}"
-    path, export = input_path(data_dir, table), read_input(spark, data_dir, table)
-    if any(file.endswith(f"/{table}.parquet") for file in export.inputFiles()):
-        copy = Table(spark, f"{folder}/feed")
-        if not copy.exists:
-            files = batches * spark.sparkContext.defaultParallelism
-            copy.overwrite(export.repartitionByRange(files, "shard_date", "event_timestamp"))
-        path, export = f"{copy.path}/data/{copy.folders[0]}", copy.read()
-    reader = spark.readStream.schema(schemas.struct_type(schemas.EXPORT))
-    per_batch = max(1, math.ceil(len(export.inputFiles()) / batches))
-    return Feed(reader.option("maxFilesPerTrigger", per_batch).parquet(path), folder)
+    path = input_path(data_dir, table)
+    schema = schemas.struct_type(schemas.subset(schemas.EXPORT, columns))
+    if files.is_file(spark, path):
+        path = _split(spark.read.schema(schema).parquet(path), folder, batches)
+    waiting = len(spark.read.schema(schema).parquet(path).inputFiles())
+    per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(waiting / batches)))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return Feed(reader.parquet(path), folder)
+
+
+def _split(rows: DataFrame, folder: str, batches: int) -> str:
+    spark, path = rows.sparkSession, f"{folder}/feed"
+    if not files.glob(spark, path):
+        draft = files.TemporaryFolder(spark, folder).path
+        per_file = math.ceil(rows.count() / batches / spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", per_file).mode("append").parquet(draft)
+        files.rename(spark, draft, path)
+    return path

@@ -9,7 +9,6 @@ from clickpath import schemas
 from clickpath.functions.times import DAY, MINUTE, period
 from clickpath.functions.values import in_session, is_event
 from clickpath.operators.events import EVENT_ORDER, typed_events
-from clickpath.operators.joins import rows_with_keys
 from clickpath.operators.ordering import Ordered, by_visitor
 from clickpath.operators.pages import PAGE_EVENT, TIMED_VISIT, timed_visits
 from clickpath.operators.sessions import (
@@ -22,6 +21,7 @@ from clickpath.operators.sessions import (
 )
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
+from clickpath.sources.scratch import output_folder
 from clickpath.streaming.feed import DEFAULT_BATCHES, is_applied, open_feed
 
 _PLACED_SESSION = ["session_bucket", *SESSION_KEY]
@@ -40,7 +40,8 @@ def stream_sessions(
     Each stored session keeps its first event in the column ``first``. That is all it takes to
     fold a batch into it, also one that moves its start.
     """
-    feed = open_feed(spark, data_dir, "ga4_events", out_dir, "stream_sessions", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_sessions"
+    feed = open_feed(spark, data_dir, "ga4_events", folder, batches)
     columns = [name for name in schemas.SESSIONS if name != "event_counter"]
     events = (
         session_events(typed_events(feed.rows, shop), shop)
@@ -84,7 +85,8 @@ def stream_page_visits(
     A late event can split any visit, so the page events are kept too, and the sessions in a
     batch are rebuilt from them.
     """
-    feed = open_feed(spark, data_dir, "ga4_intraday", out_dir, "stream_page_visits", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_page_visits"
+    feed = open_feed(spark, data_dir, "ga4_intraday", folder, batches)
     events = (
         typed_events(feed.rows, shop)
         .where(in_session() & F.col("page_location").isNotNull())
@@ -124,7 +126,8 @@ def stream_inactivity_sessions(
     A batch is merged with its visitors' stored sessions that it could reach, so a late event
     can join two sessions into one.
     """
-    feed = open_feed(spark, data_dir, "ga4_events", out_dir, "stream_inactivity_sessions", batches)
+    folder = f"{output_folder(spark, out_dir)}/stream_inactivity_sessions"
+    feed = open_feed(spark, data_dir, "ga4_events", folder, batches)
     pause = pause_minutes * MINUTE
     events = typed_events(feed.rows, shop).where(F.col("user_id").isNotNull())
     events = events.select("user_id", "event", "event_ts")

@@ -217,7 +217,8 @@ def _odd_event(rng: random.Random, user, ts, name, session, page, referrer) -> d
 
 
 def _odd_session(rng: random.Random, *key) -> dict:
-    fault = rng.choice([{}, {}, {}, {"session_duration_micros": -1}, {"date_ist": date(2025, 3, 3)}])
+    faults = [{"session_duration_micros": -1}, {"date_ist": date(2025, 3, 3)}]
+    fault = rng.choice([{}, {}, {}, *faults])
     return stored_session(
         *key,
         ep_source=rng.choice(_SOURCES),

@@ -29,7 +29,7 @@ def test_options_reach_the_job(spark, inputs, out):
     folders = ["--data-dir", inputs(ga4_events=[event()]), "--out-dir", out]
     cli.main(["sessions_daily_upsert", *folders, "--run-date", "2025-03-05"])
     table = Table(spark, f"{out}/sessions")
-    assert table.notes == {"last_run_date": "2025-03-05"}
+    assert table.notes["last_run_date"] == "2025-03-05"
     assert table.read().select("date_ist").collect() == [(date(2025, 3, 4),)]
 
 

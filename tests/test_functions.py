@@ -118,7 +118,8 @@ def test_any_text_can_be_a_key(spark, key):
 
 def test_days_turn_at_the_shops_midnight(spark):
     midnight = at("2025-03-09 00:00")
-    days = {midnight - 1: date(2025, 3, 8), midnight: date(2025, 3, 9), -6 * HOUR: date(1969, 12, 31)}
+    days = {midnight - 1: date(2025, 3, 8), midnight: date(2025, 3, 9)}
+    days[-6 * HOUR] = date(1969, 12, 31)
     assert evaluate(spark, lambda ts: local_date(ts, DEFAULT_SHOP), days, "bigint") == days
     hours = {midnight - 1: 23, midnight: 0}
     assert evaluate(spark, lambda ts: local_hour(ts, DEFAULT_SHOP), hours, "bigint") == hours

@@ -68,7 +68,8 @@ def test_markov_attribution_equals_removing_each_channel(spark, request, data):
     for row in sorted(sessions, key=lambda row: (row["session_start_ts"], row["ga_session_id"])):
         path = paths[row["user_id"]]
         if path[-1] != SUCCESS:
-            path += [(row["ep_medium"] or "(none)").lower()] + [SUCCESS] * row["session_with_purchase"]
+            path.append((row["ep_medium"] or "(none)").lower())
+            path += [SUCCESS] * row["session_with_purchase"]
     ended = [path if path[-1] == SUCCESS else [*path, FAILURE] for path in paths.values()]
     steps = Counter(step for path in ended for step in pairwise(path))
     touches = Counter(channel for path in ended for channel in path[1:-1])
@@ -114,7 +115,8 @@ def test_a_long_chain_of_accounts_is_one_cluster(spark):
 
 def test_routes_are_followed_to_any_depth(spark):
     pages = [f"{number:02d}" for number in range(18)]
-    edges = spark.createDataFrame([*pairwise(pages), ("17", "00"), ("x", "05")], ["source", "target"])
+    links = [*pairwise(pages), ("17", "00"), ("x", "05")]
+    edges = spark.createDataFrame(links, ["source", "target"])
     found = shortest_routes(edges, spark.createDataFrame([("00",), ("alone",)], ["node"]))
     expected = zip(pages, range(18), [None, *pages])
     assert_same_rows(found.collect(), [*expected, ("alone", 0, None)])

@@ -56,7 +56,10 @@ def test_later_events_change_labels_but_no_score(spark, inputs, job):
     past = [row for row in odd_tables(seed=1)["ga4_events"] if row["event_timestamp"] < CUTOFF_TS]
     past.append(event(CUTOFF_TS - 9 * DAY, user="rare"))
     opening = event(CUTOFF_TS, user="a", session=99, params={"medium": "never seen"})
-    later = [event(CUTOFF_TS + MINUTE, "purchase", "a", 99), event(CUTOFF_TS, user="rare", session=None)]
+    later = [
+        event(CUTOFF_TS + MINUTE, "purchase", user="a", session=99),
+        event(CUTOFF_TS, user="rare", session=None),
+    ]
     without, with_later = (
         job(spark, inputs(ga4_events=[*past, opening, *more])).toPandas().sort_values("user_id")
         for more in ([], later)

@@ -78,7 +78,8 @@ def test_a_purchase_after_midnight_survives_only_the_combined_merge(spark, input
 def test_another_shops_settings_apply_and_nested_columns_are_stored(spark, inputs, out):
     shop = Shop.from_json(
         """{"name": "teahouse", "time_zone": "Pacific/Honolulu", "tracked_events": ["tap"],
-            "page_rules": [["/a", "article"]], "paid_mediums": ["ad"], "traffic_basis": "collected"}"""
+            "page_rules": [["/a", "article"]], "paid_mediums": ["ad"],
+            "traffic_basis": "collected"}"""
     )
     tap = event(
         name="tap",

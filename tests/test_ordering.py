@@ -40,8 +40,9 @@ def scanned_in_python(rows):
         known = [value for value in values if value is not None]
         return reduce(function, known) if known else None
 
+    group_of = operator.itemgetter("key", "part")
     for row in rows:
-        group = [other for other in rows if (other["key"], other["part"]) == (row["key"], row["part"])]
+        group = [other for other in rows if group_of(other) == group_of(row)]
         earlier = [other["value"] for other in group if other["at"] < row["at"]]
         later = [other["value"] for other in group if other["at"] > row["at"]]
         own = [row["value"]]
@@ -74,20 +75,21 @@ def scanned_in_python(rows):
     limit=st.sampled_from([6, 15, 1000]),
 )
 def test_scans_do_not_depend_on_slicing(spark, max_group_rows, drawn, limit):
-    rows = [dict(zip(LAYOUT, (key, part, at, value))) for at, (key, part, value) in enumerate(drawn)]
+    rows = [dict(zip(LAYOUT, (*group, at, value))) for at, (*group, value) in enumerate(drawn)]
     max_group_rows(limit)
     found = by_key(frame(spark, rows, LAYOUT), "key", all_scans)
     assert_same_rows(found.collect(), scanned_in_python(rows))
 
 
-def test_scans_reach_across_slices_that_a_filter_emptied(spark, max_group_rows):
-    def ends(rows, sort):
-        kept = sort(rows, ["key"], ["id"]).where(F.col("id").isin(0, 99))
-        return kept.scan(before=scans.previous("id"), after=scans.following("id")).rows
+def test_a_later_scan_builds_on_an_earlier_one_across_many_slices(spark, max_group_rows):
+    def chained(rows, sort):
+        ends = F.when(F.col("id").isin(0, 99), F.col("id"))
+        filled = sort(rows, ["key"], ["id"]).scan(end=scans.next_known(ends))
+        return filled.scan(total=scans.so_far(scans.SUM, "end")).rows
 
     max_group_rows(40)
-    found = by_key(spark.range(100).withColumn("key", F.lit("k")), "key", ends)
-    assert_same_rows(found.collect(), [(0, "k", None, 99), (99, "k", 0, None)])
+    found = by_key(spark.range(100).withColumn("key", F.lit("k")), "key", chained)
+    assert_same_rows(found.collect(), [(n, "k", 99 if n else 0, 99 * n) for n in range(100)])
 
 
 @pytest.mark.parametrize("hot_key", ["robot", None])

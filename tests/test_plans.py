@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpath import DEFAULT_SHOP
+from clickpath.operators.joins import attach
 from clickpath.operators.ordering import top_rows
 from clickpath.operators.pages import map_to_visits, page_path, page_visits
 from clickpath.operators.sessions import build_sessions, look_back
 from clickpath.plans import journeys, models, quality, traffic
 from clickpath.plans.common import load_events
 from clickpath.plans.models.pages import from_numbered_events
+from clickpath.sources.scratch import stage
 
 
 @pytest.fixture
@@ -65,6 +67,17 @@ def test_the_look_back_reads_only_its_days(spark, odd_data, plan):
     assert re.search(r"PartitionFilters: .*2025-03-02.*2025-03-03", text)
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = stage(session.range(50_000, numPartitions=8).withColumn("key", F.least("id", F.lit(99))))
+    joined = attach(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 50_000
+    assert "SortMergeJoin(skew=true)" in plan(joined)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan):
     text = plan(top_rows(spark.range(100).withColumn("key", F.col("id") % 2), 10, ["key"], ["id"]))
     assert text.index("10, Partial") < text.index("hashpartitioning")

@@ -75,13 +75,20 @@ def test_backfill_equals_a_run_per_day(spark, small_data):
 def test_a_stopped_backfill_resumes_after_its_last_run(spark, odd_data, out):
     with stopping_at_commit(4):
         upkeep.sessions_backfill(spark, odd_data, out, runs_per_commit=1)
-    assert Table(spark, f"{out}/sessions").notes == {"last_run_date": "2025-03-05"}
+    assert Table(spark, f"{out}/sessions").notes["last_run_date"] == "2025-03-05"
     expected = run_day_by_day(odd_data, date(2025, 3, 4), date(2025, 3, 31))
     assert_same_rows(upkeep.sessions_backfill(spark, odd_data, out).collect(), expected)
 
 
+def test_a_later_daily_run_does_not_hide_the_gap_from_a_backfill(spark, inputs, out):
+    data = inputs(ga4_events=[event(NOON)])
+    assert upkeep.sessions_daily_upsert(spark, data, out, run_date=date(2025, 3, 31)).isEmpty()
+    assert upkeep.sessions_backfill(spark, data, out).count() == 1
+
+
 @pytest.mark.parametrize(
-    ("job", "table"), [("sessions_merge_combined", "sessions_combined"), ("users_incremental", "users")]
+    ("job", "table"),
+    [("sessions_merge_combined", "sessions_combined"), ("users_incremental", "users")],
 )
 def test_merging_in_two_runs_equals_one_and_a_third_changes_nothing(spark, inputs, out, job, table):
     early = [event(session=2**22), event(user="other")]
@@ -141,21 +148,27 @@ def test_loading_a_shard_again_replaces_only_its_rows(spark, tmp_path, out):
 
 
 @pytest.mark.parametrize(
-    "layout", [{**schemas.SHARD, "login_id": "bigint"}, schemas.subset(schemas.SHARD, ["event_name"])]
+    "layout", [{**schemas.SHARD, "login_id": "bigint"}, {"event_name": "string"}]
 )
 def test_a_shard_of_the_wrong_shape_is_refused(spark, tmp_path, out, layout):
     write_file(tmp_path / "events_20250304" / "part.parquet", [event()], schemas.SHARD)
     write_file(tmp_path / "events_20250305" / "part.parquet", [event()], layout)
     with pytest.raises(schemas.SchemaError, match="events_20250305.*login_id"):
         upkeep.export_ingest(spark, str(tmp_path), out)
-    assert not Table(spark, f"{out}/export").exists
+    assert not Table(spark, f"{out}/accepted/ga4_events").exists
 
 
 def test_the_daily_row_of_the_earliest_shard_supersedes_the_live_one(spark, inputs, out):
     daily = [event(shard_date=date(2025, 3, day), geo={"city": str(day)}) for day in (6, 5)]
     upkeep.intraday_merge(spark, inputs(ga4_events=daily, ga4_intraday=[event()]), out)
-    stored = schemas.require(Table(spark, f"{out}/current_export").read(), schemas.EXPORT, "stored")
-    assert stored.select("geo.city").collect() == [("5",)]
+    assert read_export(spark, f"{out}/current").select("geo.city").collect() == [("5",)]
+
+
+def test_a_stored_export_feeds_the_next_job(spark, inputs, out):
+    upkeep.export_ingest(spark, inputs(ga4_events=[event(), event(), event(user=None)]), out)
+    upkeep.export_deduplicate(spark, f"{out}/accepted", out)
+    activity = traffic.user_activity(spark, f"{out}/deduplicated")
+    assert activity.select("user_id", "events").collect() == [("u", 1)]
 
 
 def test_a_sample_holds_whole_visitors_and_grows_with_the_rate(spark, small_data):
@@ -204,4 +217,5 @@ def test_side_tables_hold_the_rows_set_aside(spark, inputs, out):
     traffic.new_and_returning_users(spark, data, out)
     assert stored("new_users", "user_id") == [("new",)]
     quality.stored_tables_checks(spark, data, out)
-    assert stored("stored_table_faults", "check_name", "ga_session_id") == [("value_without_flag", 2)]
+    faults = stored("stored_table_faults", "check_name", "ga_session_id")
+    assert faults == [("value_without_flag", 2)]
