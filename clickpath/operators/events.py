@@ -98,7 +98,7 @@ def number_events(events: DataFrame, sort: Sort) -> DataFrame:
     """
     others = [name for name in events.columns if name not in NUMBERING]
     tied = events.withColumn("_content", F.xxhash64(F.lit(0), *others))
-    days = sort(tied, ["user_id", "date_ist"], [*EVENT_ORDER, "_content"])
+    days = sort(tied, ["user_id", "date_ist"], [*EVENT_ORDER, "_content"], counting_only=True)
     return days.scan(event_counter=position()).rows.drop("_content")
 
 

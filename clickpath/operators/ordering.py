@@ -5,7 +5,7 @@ copied to a fleet of robots, nor the rows without a cookie. ``by_key`` finds suc
 sample and runs the same steps in two ways:
 
 * Ordinary keys are shuffled once, and every step uses plain windows on that partitioning.
-* The rows of hot keys are cut by range into slices of bounded size. Each slice gets its own
+* The rows of hot keys are cut into consecutive slices of bounded size. Each slice gets its own
   window, and a table with one row per slice carries results across the cuts.
 
 Both ways give the same rows, so the sample affects only how evenly the work is spread.
@@ -17,9 +17,11 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickpath.operators.scans import Scan
 from clickpath.sources.scratch import stage
@@ -34,7 +36,9 @@ MIN_HOT_SHARES = 2
 MAX_LISTED_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 500
-_SLICES_PER_LIMIT = 4
+# Slices are made much smaller than the limit, so that uneven ones still fit.
+_EVEN_SLICES_PER_LIMIT = 64
+_RANGE_SLICES_PER_LIMIT = 4
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class Ordered:
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.frame
+        return self.frame.drop("_part", "_slice", "_row")
 
     def scan(self, **scans: Scan) -> Ordered:
         """Add a column for each scan. A scan sees the columns of earlier calls."""
@@ -64,25 +68,26 @@ class Ordered:
 
 
 class Sliced(Ordered):
-    """``Ordered`` for groups that are cut into slices, numbered by the column ``_slice``."""
+    """``Ordered`` for groups that are cut up. The struct ``_part`` names each row's slice."""
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.frame.drop("_slice", "_row")
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+        """From rows whose column ``_slice`` never falls along the order."""
+        return cls(rows.withColumn("_part", F.struct(*keys, "_slice")), keys, order)
 
     def scan(self, **scans: Scan) -> Ordered:
-        rows = self.frame.withColumn("_part", F.struct(*self.keys, "_slice"))
-        columns = {}
-        for name, scan in scans.items():
-            own = scan.within(_window(["_part"], self.order, scan))
-            columns[name] = scan.finish(scan.merged(own, F.col("_inherited")[name]))
-        joined = rows.join(self._inheritance(scans), "_part", "left").withColumns(columns)
-        return replace(self, frame=joined.drop("_part", "_inherited"))
+        own = {name: s.within(_window(["_part"], self.order, s)) for name, s in scans.items()}
+        joined = self.frame.withColumns(own).join(self._inheritance(scans), "_part", "left")
+        merged = {
+            name: scan.finish(scan.merged(F.col(name), F.col("_inherited")[name]))
+            for name, scan in scans.items()
+        }
+        return replace(self, frame=joined.withColumns(merged).drop("_inherited"))
 
     def _inheritance(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice of a cut group inherits: at most two rows per cut."""
+        """What each slice of a cut group inherits from the group's other slices."""
         order = F.struct(*self.order)
-        summaries = self.frame.groupBy(*self.keys, "_slice").agg(
+        summaries = self.frame.groupBy("_slice", *self.keys).agg(
             *(scan.summary(order).alias(name) for name, scan in scans.items())
         )
         inherited = [
@@ -97,7 +102,25 @@ class Sliced(Ordered):
         return stage(parts.where(F.col("_slices") > 1).drop("_slices"))
 
 
-Sort = Callable[[DataFrame, Sequence[str], Sequence[str]], Ordered]
+class Sort(Protocol):
+    """How a step gets its groups in order.
+
+    A step that only asks for ``position`` may say so by ``counting_only``. Counting reads few
+    columns, which makes reading the rows again cheaper than writing them out.
+    """
+
+    def __call__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], counting_only=False
+    ) -> Ordered: ...
+
+
+def in_whole_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counting_only=False
+) -> Ordered:
+    """The ``Sort`` for groups that each fit a task."""
+    return Ordered(rows, keys, order)
+
+
 Step = Callable[[DataFrame, Sort], DataFrame]
 
 
@@ -116,13 +139,13 @@ def by_key(rows: DataFrame, key: str, *steps: Step) -> DataFrame:
 
     limit, hot_keys = _find_hot_keys(rows, key)
     if not hot_keys:
-        return run(rows.repartition(key), Ordered)
+        return run(rows.repartition(key), in_whole_groups)
     in_slices = partial(_in_slices, limit=limit)
     if len(hot_keys) > MAX_LISTED_KEYS:
         return run(rows, in_slices)
     named = [value for value in hot_keys if value is not None]
     is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(named))
-    ordinary = run(rows.where(~is_hot).repartition(key), Ordered)
+    ordinary = run(rows.where(~is_hot).repartition(key), in_whole_groups)
     return ordinary.unionByName(run(rows.where(is_hot), in_slices))
 
 
@@ -169,17 +192,35 @@ def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
     return limit, [row[key] for row in largest if row["_size"] > limit]
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> Ordered:
-    # Row ids let a cut fall between equal rows. Ids and slices are each written before use,
-    # since a retried task could otherwise give them out differently.
-    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
-    count = numbered.count()
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counting_only=False, *, limit: int
+) -> Ordered:
+    """The ``Sort`` for hot keys.
+
+    Even steps of the first order column, usually time, make slices at no cost. Where rows bunch
+    too much for that, as in a burst or a heap of copies, Spark's range partitioning cuts them.
+    """
+    if not counting_only:
+        rows, order = _with_row_ids(rows, order)
+    is_number = isinstance(rows.schema[order[0]].dataType, IntegralType)
+    lead = F.col(order[0]).cast("double") if is_number else F.lit(0.0)
+    count, low, high = rows.agg(F.count("*"), F.min(lead), F.max(lead) + 1).first()
     if count <= limit:
-        return Ordered(numbered.drop("_row"), keys, order)
-    order = [*order, "_row"]
-    slices = math.ceil(_SLICES_PER_LIMIT * count / limit)
-    ranges = numbered.repartitionByRange(slices, *keys, *order)
-    return Sliced(stage(ranges.withColumn("_slice", F.spark_partition_id())), keys, order)
+        return Ordered(rows, keys, order)
+    limits = math.ceil(count / limit)
+    steps = F.width_bucket(lead, F.lit(low), F.lit(high), limits * _EVEN_SLICES_PER_LIMIT)
+    even = rows.withColumn("_slice", steps)
+    if even.groupBy(*keys, "_slice").count().where(F.col("count") > limit).isEmpty():
+        return Sliced.of(even, keys, order)
+    if counting_only:
+        rows, order = _with_row_ids(rows, order)
+    ranges = rows.repartitionByRange(limits * _RANGE_SLICES_PER_LIMIT, *keys, *order)
+    return Sliced.of(stage(ranges.withColumn("_slice", F.spark_partition_id())), keys, order)
+
+
+def _with_row_ids(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Break ties for good. The ids are written before use, as a retry could change them."""
+    return stage(rows.withColumn("_row", F.monotonically_increasing_id())), [*order, "_row"]
 
 
 def _window(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:

@@ -135,7 +135,7 @@ def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
     session's ``last_purchase_ts``. Each visit is its closing row, told about its opening row,
     so a single sort does it all and the events need no counter.
     """
-    has_page = F.col("has_page")
+    has_page = F.col("page_location").isNotNull()
     page = F.when(has_page, F.struct("page_location", "page_type", "event_ts"))
     purchase_ts = F.when(is_event("purchase"), F.col("event_ts"))
     opens = has_page & differs_from("before.page_location")
@@ -202,9 +202,9 @@ def _in_time_order(events: DataFrame, sort: Sort) -> Ordered:
     Events without a URL come first, where they can tell of a purchase but interrupt no visit.
     """
     cleaned = _with_clean_location(in_sessions(events).select(*PAGE_EVENT).drop("date_ist"))
-    marked = cleaned.withColumn("has_page", F.col("page_location").isNotNull())
-    order = ["has_page", "event_ts", "event", "page_location_og", "page_referrer_og"]
-    return sort(marked, SESSION_KEY, order)
+    page_ts = F.when(F.col("page_location").isNotNull(), F.col("event_ts"))
+    order = ["page_ts", "event", "page_location_og", "page_referrer_og"]
+    return sort(cleaned.withColumn("page_ts", page_ts), SESSION_KEY, order)
 
 
 def _with_clean_location(events: DataFrame) -> DataFrame:

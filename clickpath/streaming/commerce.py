@@ -11,7 +11,7 @@ from clickpath.functions.times import DAY, MINUTE, period
 from clickpath.functions.values import is_event, is_usable_id, total
 from clickpath.operators import scans
 from clickpath.operators.joins import rows_with_keys
-from clickpath.operators.ordering import Ordered, Sort, by_visitor
+from clickpath.operators.ordering import Sort, by_visitor, in_whole_groups
 from clickpath.sources.inputs import read_input
 from clickpath.sources.scratch import output_folder
 from clickpath.streaming.feed import DEFAULT_BATCHES, is_applied, open_feed
@@ -41,7 +41,7 @@ def stream_cart_to_purchase(
     )
     settle = partial(match_purchases, within=within)
     history = feed.table("cart_actions", ["day"])
-    outcomes = feed.table("cart_outcomes", ["day"]).create(settle(actions, Ordered).schema)
+    outcomes = feed.table("cart_outcomes", ["day"]).create(settle(actions, in_whole_groups).schema)
 
     def resettle(rows: DataFrame, batch: int) -> None:
         if not is_applied(history, batch):

@@ -9,7 +9,7 @@ from clickpath import schemas
 from clickpath.functions.times import DAY, MINUTE, period
 from clickpath.functions.values import in_session, is_event
 from clickpath.operators.events import EVENT_ORDER, typed_events
-from clickpath.operators.ordering import Ordered, by_visitor
+from clickpath.operators.ordering import by_visitor, in_whole_groups
 from clickpath.operators.pages import PAGE_EVENT, TIMED_VISIT, timed_visits
 from clickpath.operators.sessions import (
     FIRST_EVENT_DETAILS,
@@ -98,7 +98,7 @@ def stream_page_visits(
 
     history = feed.table("page_events", ["session_bucket"])
     visits = feed.table("page_visits", ["session_bucket"])
-    visits.create(placed(timed_visits(events, Ordered)).schema)
+    visits.create(placed(timed_visits(events, in_whole_groups)).schema)
 
     def rebuild(rows: DataFrame, batch: int) -> None:
         if not is_applied(history, batch):

@@ -61,6 +61,7 @@ def scanned_in_python(rows):
         )
 
 
+@pytest.mark.parametrize("last_at", [50, 10**9], ids=["spread", "bunched"])
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(
     drawn=st.lists(
@@ -74,8 +75,9 @@ def scanned_in_python(rows):
     ),
     limit=st.sampled_from([6, 15, 1000]),
 )
-def test_scans_do_not_depend_on_slicing(spark, max_group_rows, drawn, limit):
+def test_scans_do_not_depend_on_slicing(spark, max_group_rows, last_at, drawn, limit):
     rows = [dict(zip(LAYOUT, (*group, at, value))) for at, (*group, value) in enumerate(drawn)]
+    rows.append(dict(zip(LAYOUT, ("hot", 1, last_at, 1))))
     max_group_rows(limit)
     found = by_key(frame(spark, rows, LAYOUT), "key", all_scans)
     assert_same_rows(found.collect(), scanned_in_python(rows))
