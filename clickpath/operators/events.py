@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +15,7 @@ from clickpath.functions.channels import campaign_tags
 from clickpath.functions.params import DOUBLE_FIRST, int_param, number_param, string_param
 from clickpath.functions.times import local_date
 from clickpath.functions.values import in_session
-from clickpath.operators.ordering import Sort, by_visitor
+from clickpath.operators.ordering import Sort, by_key
 from clickpath.operators.scans import position
 from clickpath.settings import Shop
 
@@ -47,6 +51,8 @@ EVENT_IDENTITY = [
     "page_location",
 ]
 
+EVENTS_PER_FILE = 1_000_000
+
 _PARAMETER_READERS = {"bigint": int_param, "double": number_param, "string": string_param}
 
 
@@ -90,21 +96,34 @@ def in_sessions(events: DataFrame) -> DataFrame:
     return where_extracted(events.where(F.col("user_id").isNotNull()), in_session())
 
 
-def number_events(events: DataFrame, sort: Sort) -> DataFrame:
+def number_events(events: DataFrame, sort: Sort, within: Sequence[str] = ()) -> DataFrame:
     """Step that adds ``event_counter``, the event's number in its visitor's day.
 
     Events that tie in ``EVENT_ORDER`` go by a hash of their other columns, so that a rerun
-    numbers them alike.
+    numbers them alike. ``within`` names the key of ``by_key`` if that is not the visitor.
     """
-    others = [name for name in events.columns if name not in NUMBERING]
+    others = [name for name in events.columns if name not in (*NUMBERING, *within)]
     tied = events.withColumn("_content", F.xxhash64(F.lit(0), *others))
-    days = sort(tied, ["user_id", "date_ist"], [*EVENT_ORDER, "_content"], counting_only=True)
+    order = [*EVENT_ORDER, "_content"]
+    days = sort(tied, ["user_id", "date_ist", *within], order, counting_only=True)
     return days.scan(event_counter=position()).rows.drop("_content")
 
 
+def number_by_day(events: DataFrame, rows_per_file: int = EVENTS_PER_FILE) -> DataFrame:
+    """Number events and leave them gathered by day, so that storing them needs no second shuffle.
+
+    Each day's visitors are dealt into lanes of about one file's size, and lanes are shuffled.
+    """
+    (busiest_day,) = events.groupBy("date_ist").count().agg(F.max("count")).first()
+    lanes = math.ceil((busiest_day or 1) / rows_per_file)
+    lane = F.unix_date("date_ist").cast("long") * lanes + F.pmod(F.hash("user_id"), F.lit(lanes))
+    number = partial(number_events, within=["_lane"])
+    return by_key(events.withColumn("_lane", lane), "_lane", number).drop("_lane")
+
+
 def base_events(export: DataFrame, shop: Shop) -> DataFrame:
-    """The whole event table, nested columns included."""
-    return by_visitor(typed_events(export, shop).drop("shard_date"), number_events)
+    """The whole event table, nested columns included, gathered by day."""
+    return number_by_day(typed_events(export, shop).drop("shard_date"))
 
 
 def detail_columns(shop: Shop) -> dict[str, Column]:

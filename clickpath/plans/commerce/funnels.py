@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.channels import session_type
 from clickpath.functions.params import int_param, string_param
 from clickpath.functions.times import HOUR, SECOND
 from clickpath.functions.values import in_session, is_event, is_usable_id
 from clickpath.operators import scans
-from clickpath.operators.events import EVENT_ORDER
 from clickpath.operators.ordering import Sort, by_visitor
-from clickpath.operators.sessions import CAMPAIGN, describe, session_events, summarise
+from clickpath.operators.sessions import CAMPAIGN, session_events, summarise
 from clickpath.plans.common import load_events, load_item_lines
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
+from clickpath.sources.scratch import stage
 
 FUNNEL_STEPS = ["view_item", "add_to_cart", "begin_checkout", "purchase"]
 
@@ -24,10 +25,8 @@ FUNNEL_STEPS = ["view_item", "add_to_cart", "begin_checkout", "purchase"]
 def purchase_funnel(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Count, per channel type, the sessions that reach each step of the funnel in order."""
     details = session_events(load_events(spark, data_dir, shop), shop)
-    sessions = by_visitor(
-        details.select("user_id", *EVENT_ORDER, *CAMPAIGN, "value"), time_funnel_steps
-    )
-    times = [F.col("session_start_ts"), *map(F.col, FUNNEL_STEPS)]
+    sessions = by_visitor(stage(funnel_moments(details)), time_funnel_steps)
+    times = [F.col("first.event_ts"), *map(F.col, FUNNEL_STEPS)]
     steps = [
         F.struct(
             F.lit(number).alias("step"),
@@ -38,20 +37,33 @@ def purchase_funnel(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_
         )
         for number, (event, before, reached) in enumerate(zip(FUNNEL_STEPS, times, times[1:]), 1)
     ]
-    per_type = describe(sessions, shop).groupBy("session_type").agg(F.array(*steps).alias("steps"))
+    kind = session_type(F.col("first.ep_source"), F.col("first.ep_medium"), shop)
+    per_type = sessions.groupBy(kind.alias("session_type")).agg(F.array(*steps).alias("steps"))
     return per_type.select("session_type", F.inline("steps"))
 
 
-def time_funnel_steps(details: DataFrame, sort: Sort) -> DataFrame:
-    """Step from events to session summaries with a column per funnel step: when it was reached."""
-    step = F.array_position(F.lit(FUNNEL_STEPS), F.col("event"))
-    sessions = sort(details.withColumn("step", step), SESSION_KEY, ["event_ts", "step"])
+def funnel_moments(details: DataFrame) -> DataFrame:
+    """The few moments of a session that matter, each with its ``step``.
+
+    These are every event of the later steps, the first of the first step and, as step 0, the
+    first of all other events.
+    """
+    marked = details.withColumn("step", F.array_position(F.lit(FUNNEL_STEPS), F.col("event")))
+    marked = marked.withColumn("at", F.when(F.col("step") > 1, F.col("event_ts")))
+    moments = summarise(marked, CAMPAIGN, by=[*SESSION_KEY, "step", "at"])
+    return moments.select(*SESSION_KEY, "step", "first.event_ts", "first")
+
+
+def time_funnel_steps(moments: DataFrame, sort: Sort) -> DataFrame:
+    """Step from moments to sessions with a column per funnel step: when it was reached."""
+    sessions = sort(moments, SESSION_KEY, ["event_ts", "step"])
     is_due = F.lit(True)
-    for event in FUNNEL_STEPS:
-        reached = scans.so_far(scans.MIN, F.when(is_due & is_event(event), F.col("event_ts")))
-        sessions = sessions.scan(**{event: reached})
+    for step, event in enumerate(FUNNEL_STEPS, 1):
+        reached = F.when(is_due & (F.col("step") == step), F.col("event_ts"))
+        sessions = sessions.scan(**{event: scans.so_far(scans.MIN, reached)})
         is_due = F.col(event).isNotNull()
-    return summarise(sessions.rows, CAMPAIGN, *(F.min(name).alias(name) for name in FUNNEL_STEPS))
+    earliest = (F.min(name).alias(name) for name in ["first", *FUNNEL_STEPS])
+    return sessions.rows.groupBy(*SESSION_KEY).agg(*earliest)
 
 
 def cart_abandonment(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from clickpath.operators.ordering import by_visitor
 from clickpath.operators.pages import map_to_visits, page_path, page_visits
 from clickpath.operators.sessions import build_sessions, carry_over, look_back
 from clickpath.operators.users import build_users
+from clickpath.plans.models.events import event_table
 from clickpath.plans.models.sessions import DEFAULT_RUN_DATE
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -54,17 +55,17 @@ def build_models(
         new = stage(build_sessions(built["events_all"], shop))
         return carry_over(new, look_back(stored, run_date))
 
-    by_day = ["date_ist"]
-    models: list[tuple[str, list[str], Callable[[], DataFrame]]] = [
-        ("events_all", by_day, lambda: base_events(export, shop)),
-        ("all_pages", [], lambda: by_visitor(built["events_all"], page_path)),
-        ("events_mapped", [], lambda: by_visitor(built["all_pages"], map_to_visits)),
+    by_day = partial(Table, partition_by=["date_ist"])
+    models: list[tuple[str, Callable[..., Table], Callable[[], DataFrame]]] = [
+        ("events_all", event_table, lambda: base_events(export, shop)),
+        ("all_pages", Table, lambda: by_visitor(built["events_all"], page_path)),
+        ("events_mapped", Table, lambda: by_visitor(built["all_pages"], map_to_visits)),
         ("unique_pages", by_day, lambda: page_visits(built["events_mapped"])),
         ("session_details", by_day, sessions),
-        ("user_details", [], lambda: build_users(built["events_all"], built["session_details"])),
+        ("user_details", Table, lambda: build_users(built["events_all"], built["session_details"])),
     ]
-    for name, partition_by, rows in models:
-        table = Table(spark, f"{out_dir}/{name}", partition_by)
+    for name, open_table, rows in models:
+        table = open_table(spark, f"{out_dir}/{name}")
         if table.notes.get("run") != run:
             with temporary_stages():
                 table.overwrite(rows(), run=run)

@@ -18,7 +18,8 @@ from clickpath.plans.common import load_events
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_export
-from clickpath.sources.tables import publish
+from clickpath.sources.scratch import output_folder
+from clickpath.sources.tables import Table, publish
 
 
 def events_all(
@@ -28,8 +29,14 @@ def events_all(
 
     The stored table keeps the export's nested columns; the returned rows leave them out.
     """
-    events = base_events(read_export(spark, data_dir), shop)
-    return publish(events, out_dir, "events_all", ["date_ist"]).drop(*schemas.NESTED)
+    table = event_table(spark, f"{output_folder(spark, out_dir)}/events_all")
+    table.overwrite(base_events(read_export(spark, data_dir), shop))
+    return table.read().drop(*schemas.NESTED)
+
+
+def event_table(spark: SparkSession, path: str, **options) -> Table:
+    """A table by day for events that come from ``number_by_day``."""
+    return Table(spark, path, ["date_ist"], rebalance=False, **options)
 
 
 def event_details(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:

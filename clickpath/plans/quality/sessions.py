@@ -16,6 +16,7 @@ from clickpath.operators.sessions import duration
 from clickpath.plans.common import load_events
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
+from clickpath.sources.scratch import stage
 from clickpath.sources.tables import publish
 
 # The pause after which the collector should begin a new session.
@@ -30,18 +31,18 @@ def session_checks(
     The reasons are ``no_start_event``, ``repeated_start``, ``events_before_start``,
     ``zero_duration``, ``over_one_day``, ``long_pause`` and ``overlaps_session``.
     """
-    events = load_events(spark, data_dir, shop).select(*SESSION_KEY, "event", "event_ts")
-    return publish(by_visitor(events, find_problems), out_dir, "session_audit")
+    sessions = stage(session_times(load_events(spark, data_dir, shop)))
+    return publish(by_visitor(sessions, find_problems), out_dir, "session_audit")
 
 
-def find_problems(events: DataFrame, sort: Sort) -> DataFrame:
-    """Step from events to findings.
+def find_problems(times: DataFrame, sort: Sort) -> DataFrame:
+    """Step from ``session_times`` to findings.
 
     In order of start, a session overlaps another if an earlier one ends after its start or the
     next one starts before its end; no two sessions need to be paired.
     """
     start, end = F.col("session_start_ts"), F.col("session_end_ts")
-    sessions = sort(_spans(events), ["user_id"], ["session_start_ts", "ga_session_id"]).scan(
+    sessions = sort(times, ["user_id"], ["session_start_ts", "ga_session_id"]).scan(
         earlier_end=scans.before(scans.MAX, end), next_start=scans.following(start)
     )
     problems = names_where(
@@ -61,7 +62,7 @@ def find_problems(events: DataFrame, sort: Sort) -> DataFrame:
     )
 
 
-def _spans(events: DataFrame) -> DataFrame:
+def session_times(events: DataFrame) -> DataFrame:
     """Sessions with their times. A long pause can lie only between half-hours, not within one."""
     start_event = F.when(is_event("session_start"), F.col("event_ts"))
     half_hours = (

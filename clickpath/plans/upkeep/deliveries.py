@@ -50,7 +50,9 @@ def ingest_shards(
         {"date_ist": local_date(F.col("event_timestamp"), shop), "status": _status()}
     )
     usable = F.col("status") == "accepted"
-    accepted = Table(spark, f"{out_dir}/accepted/ga4_events", ["date_ist", "shard_date"])
+    # Nearly all rows of a shard belong to one day, so they are written without a shuffle.
+    by_day_and_shard = ["date_ist", "shard_date"]
+    accepted = Table(spark, f"{out_dir}/accepted/ga4_events", by_day_and_shard, rebalance=False)
     quarantine = Table(spark, f"{out_dir}/export_quarantine", ["shard_date"])
     loading = tuple(f"shard_date={day}" for day in shards)
     for table, part in [

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions.times import local_date
-from clickpath.operators.events import number_events, typed_events
+from clickpath.operators.events import number_by_day, typed_events
 from clickpath.operators.joins import rows_with_keys
 from clickpath.operators.ordering import by_visitor
 from clickpath.operators.pages import PAGE_EVENT, map_to_visits, page_path, page_visits
 from clickpath.operators.sessions import session_bucket
+from clickpath.plans.models.events import event_table
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_export
@@ -36,7 +37,7 @@ def events_incremental_load(
     publish_after: Sequence[date] = DEFAULT_PUBLISH_AFTER,
 ) -> DataFrame:
     """Load the shards that the event table lacks, renumbering the days that they touch."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/events", ["date_ist"])
+    table = event_table(spark, f"{output_folder(spark, out_dir)}/events")
     for export in growing_exports(read_export(spark, data_dir), publish_after):
         load_new_shards(table, export, shop)
     return table.read().drop(*schemas.NESTED)
@@ -55,7 +56,7 @@ def page_visits_incremental(
     A narrow event table is kept beside it, so that old shards are never read again.
     """
     folder = output_folder(spark, out_dir)
-    events = Table(spark, f"{folder}/page_events", ["date_ist"], sort_by=["ga_session_id"])
+    events = event_table(spark, f"{folder}/page_events", sort_by=["ga_session_id"])
     visits = Table(spark, f"{folder}/page_visits", ["session_bucket"])
     for export in growing_exports(read_export(spark, data_dir), publish_after):
         load_new_shards(events, export, shop, [*PAGE_EVENT, "shard_date"])
@@ -96,7 +97,7 @@ def load_new_shards(
     if table.exists:
         events = events.unionByName(table.read(days).select(*columns))
     shards = with_loaded(table, [row.shard_date for row in deliveries])
-    table.swap(days, by_visitor(events, number_events), shards=shards)
+    table.swap(days, number_by_day(events), shards=shards)
 
 
 @temporary_stages()

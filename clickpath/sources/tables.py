@@ -37,8 +37,9 @@ class Table:
 
     Partitions go by their folder names, such as ``date_ist=2025-03-04``. If ``key`` is given,
     each write is checked for repeated keys before it is published. Files are sorted by
-    ``sort_by``, so that filters on those columns skip most of each file. Every writing method
-    takes progress notes as keyword arguments; notes that are not given again are kept.
+    ``sort_by``, so that filters on those columns skip most of each file. Switch ``rebalance``
+    off for rows that already lie together by partition. Every writing method takes progress
+    notes as keyword arguments; notes that are not given again are kept.
     """
 
     def __init__(
@@ -48,12 +49,14 @@ class Table:
         partition_by: Sequence[str] = (),
         key: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self.key = list(key)
         self.sort_by = list(sort_by)
+        self.rebalance = rebalance
         self._state = {"version": 0, "folders": [], "notes": {}}
         if latest := files.last_match(spark, f"{path}/commits/*.json"):
             self._state = json.loads(files.read_text(spark, latest))
@@ -168,7 +171,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={uuid.uuid4().hex}"
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             # Gathers each partition into few files, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:

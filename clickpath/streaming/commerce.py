@@ -14,7 +14,7 @@ from clickpath.operators.joins import rows_with_keys
 from clickpath.operators.ordering import Sort, by_visitor, in_whole_groups
 from clickpath.sources.inputs import read_input
 from clickpath.sources.scratch import output_folder
-from clickpath.streaming.feed import DEFAULT_BATCHES, is_applied, open_feed
+from clickpath.streaming.feed import ACTION_COLUMNS, DEFAULT_BATCHES, is_applied, open_feed
 
 
 def stream_cart_to_purchase(
@@ -31,11 +31,10 @@ def stream_cart_to_purchase(
     anew, on the days that it can affect, so either side may arrive first.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_cart_to_purchase"
-    columns = ["user_pseudo_id", "event_name", "event_timestamp"]
-    feed = open_feed(spark, data_dir, "ga4_events", folder, batches, columns)
+    feed = open_feed(spark, data_dir, "ga4_events", folder, batches, ACTION_COLUMNS)
     within, now, day = within_minutes * MINUTE, F.col("event_ts"), F.col("day")
     actions = (
-        feed.rows.toDF("user_id", "event", "event_ts")
+        feed.rows.withColumnsRenamed(ACTION_COLUMNS)
         .where(F.col("user_id").isNotNull() & is_event("add_to_cart", "purchase"))
         .withColumn("day", period(now, DAY))
     )

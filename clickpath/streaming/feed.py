@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ DEFAULT_BATCHES = 3
 # A long backlog takes more batches, so that a stop loses little work.
 MAX_FILES_PER_BATCH = 10_000
 
+# The export's columns for who did what and when, and their names in the event table.
+ACTION_COLUMNS = {"user_pseudo_id": "user_id", "event_name": "event", "event_timestamp": "event_ts"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -65,7 +68,7 @@ def open_feed(
     table: str,
     folder: str,
     batches: int,
-    columns: Sequence[str] = tuple(schemas.EXPORT),
+    columns: Iterable[str] = tuple(schemas.EXPORT),
 ) -> Feed:
     """Columns of an export table as a stream that takes about ``batches`` batches to catch up.
 

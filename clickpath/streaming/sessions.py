@@ -22,7 +22,7 @@ from clickpath.operators.sessions import (
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.scratch import output_folder
-from clickpath.streaming.feed import DEFAULT_BATCHES, is_applied, open_feed
+from clickpath.streaming.feed import ACTION_COLUMNS, DEFAULT_BATCHES, is_applied, open_feed
 
 _PLACED_SESSION = ["session_bucket", *SESSION_KEY]
 
@@ -127,10 +127,10 @@ def stream_inactivity_sessions(
     can join two sessions into one.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_inactivity_sessions"
-    feed = open_feed(spark, data_dir, "ga4_events", folder, batches)
+    feed = open_feed(spark, data_dir, "ga4_events", folder, batches, ACTION_COLUMNS)
     pause = pause_minutes * MINUTE
-    events = typed_events(feed.rows, shop).where(F.col("user_id").isNotNull())
-    events = events.select("user_id", "event", "event_ts")
+    counts = F.col("user_id").isNotNull() & is_event(*shop.tracked_events)
+    events = feed.rows.withColumnsRenamed(ACTION_COLUMNS).where(counts)
     table = feed.table("sessions", ["end_day"])
     table.create(join_spans(active_spans(events, pause), pause).schema)
 

@@ -9,10 +9,11 @@ import pytest
 
 from clickpath import DEFAULT_SHOP, Shop, schemas
 from clickpath.functions.times import HOUR, MINUTE
-from clickpath.operators.events import base_events
+from clickpath.operators.events import base_events, number_by_day
 from clickpath.operators.ordering import by_visitor
 from clickpath.operators.pages import page_path
 from clickpath.plans import journeys, models, upkeep
+from clickpath.plans.common import load_events
 from clickpath.plans.models.build import build_models
 from clickpath.sources.tables import Table
 from tests.compare import assert_as_stated
@@ -108,6 +109,11 @@ def test_tied_events_are_numbered_alike_in_any_input_order(spark):
     assert first == second
 
 
+def test_counters_do_not_depend_on_the_size_of_files(spark, odd_data):
+    events = load_events(spark, odd_data, DEFAULT_SHOP).drop("shard_date", *schemas.NESTED)
+    assert_as_stated(number_by_day(events, rows_per_file=20), "events_all", odd_data)
+
+
 def test_a_model_refuses_an_input_of_the_wrong_shape(spark):
     events = base_events(frame(spark, [event()]), DEFAULT_SHOP).drop("page_referrer")
     with pytest.raises(schemas.SchemaError, match="event table: page_referrer is missing"):

@@ -15,6 +15,7 @@ STATED = [name for name in JOBS if sql.has_statement(name)]
 
 # One job for each step that sorts within a key.
 WITH_ORDERED_STEPS = [
+    "events_all",
     "events_mapped",
     "new_sessions",
     "midnight_session_audit",
