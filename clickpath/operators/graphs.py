@@ -17,6 +17,9 @@ from clickpath.sources.scratch import RollingStage, stage
 
 ITERATIONS_PER_STAGE = 8
 
+# Only links on a ring that nothing leads into grow this long; they would double for ever.
+_MAX_DEPTH = 2**31
+
 
 def weighted_page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """From ``source``, ``target`` and ``weight`` to each ``node`` with its ``score``.
@@ -65,35 +68,62 @@ def weighted_page_rank(links: DataFrame, damping: float, tolerance: float) -> Da
 
 
 def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Breadth-first search over ``source`` and ``target`` from the ``node`` rows of ``starts``.
+    """The fewest steps along ``source`` and ``target`` from any ``node`` of ``starts``.
 
     Gives each ``node`` that can be reached with its ``depth`` and ``via``, the lowest node one
-    step nearer to a start.
+    step nearer to a start. Distances spread until none improves. If that takes long, as on the
+    trail of a crawler, unbranched stretches are halved after every stage.
     """
-    # A step from each node to itself carries along what is already known.
+    # A link of length 0 from each node to itself carries along what is already known.
     nodes = edges.select("target").union(starts).distinct()
-    steps = stage(
-        edges.select(F.col("source").alias("node"), "target", F.lit(True).alias("moves")).union(
-            nodes.select("target", "target", F.lit(False))
-        )
+    stays = nodes.select("target", "target", F.lit(0), F.lit(None))
+    moves = edges.select("source", "target", F.lit(1).cast("long"), "source")
+    keep_links, keep_routes = RollingStage(), RollingStage()
+    links = keep_links(moves.union(stays).toDF("node", "target", "length", "last_stop"))
+    routes = starts.withColumns({"depth": F.lit(0), "via": F.lit(None).cast("string")})
+    for stages in count(1):
+        routes = routes.withColumn("is_new", F.lit(True))
+        for _ in range(ITERATIONS_PER_STAGE):
+            routes = _spread(routes, links)
+        routes = keep_routes(routes)
+        if routes.where("is_new").isEmpty():
+            return routes.select("node", F.col("depth").cast("int"), "via")
+        if stages > 1:
+            links = keep_links(_bypass(links, starts))
+
+
+def _spread(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """Offer each new route to the node's neighbours; every node keeps its best."""
+    depth, stays = F.col("depth") + F.col("length"), F.col("length") == 0
+    via = F.when(stays, F.col("via")).otherwise(F.col("last_stop"))
+    offer = F.struct(depth.alias("depth"), via.alias("via"), (~stays).alias("is_new"))
+    return (
+        attach(links, routes, ["node"])
+        .where(stays | F.col("is_new"))
+        .groupBy("target")
+        .agg(F.min(offer).alias("best"))
+        .select(F.col("target").alias("node"), "best.*")
+    )
+
+
+def _bypass(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Let the links out of a node that has only one way in begin where that way begins."""
+    length = F.col("length")
+    only_ways = (
+        links.where(length > 0)
+        .groupBy("target")
+        .agg(F.count("*").alias("ways"), F.min("node").alias("origin"), F.min(length).alias("lead"))
+        .where(F.col("ways") == 1)
+        .withColumnRenamed("target", "node")
+        .join(starts, "node", "anti")
+    )
+    skips = F.col("origin").isNotNull() & length.between(1, _MAX_DEPTH)
+    return attach(links, only_ways, ["node"], "left").select(
+        F.when(skips, F.col("origin")).otherwise(F.col("node")).alias("node"),
+        "target",
+        F.when(skips, length + F.col("lead")).otherwise(length).alias("length"),
+        "last_stop",
     )
-    depth, moves = F.col("depth"), F.col("moves")
-    onward = F.struct((depth + 1).alias("depth"), F.col("node").alias("via"))
-    route = F.when(moves, onward).otherwise(F.struct(depth, "via"))
-    reached = starts.withColumns({"depth": F.lit(0), "via": F.lit(None).cast("string")})
-    keep = RollingStage()
-    for level in count(1):
-        reached = (
-            attach(steps, reached, ["node"])
-            .where(~moves | (depth == level - 1))
-            .groupBy("target")
-            .agg(F.min(route).alias("route"))
-            .select(F.col("target").alias("node"), "route.*")
-        )
-        if level % ITERATIONS_PER_STAGE == 0:
-            reached = keep(reached)
-            if reached.where(depth == level).isEmpty():
-                return reached
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

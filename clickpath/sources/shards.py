@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ def read_shards(spark: SparkSession, shards: Mapping[date, str]) -> DataFrame:
     A shard that lacks a needed column, or holds one in another type, raises ``SchemaError``.
     """
 
+    @inheritable_thread_target(spark)
     def check(path: str) -> None:
         found = spark.read.option("mergeSchema", True).parquet(path)
         schemas.require(found, schemas.SHARD, path)

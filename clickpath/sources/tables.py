@@ -185,10 +185,10 @@ class Table:
         return ["/".join(path.split("/")[-len(levels) :]) for path in found]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         root = f"{self.path}/data"
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        if not folders:
-            return reader.parquet().drop("write").limit(0)
         rows = reader.option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
         return rows.select(*schema.names)
 

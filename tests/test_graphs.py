@@ -113,13 +113,22 @@ def test_a_long_chain_of_accounts_is_one_cluster(spark):
     assert_same_rows(found.collect(), [*expected, ("a0", "a0", 1, 0), ("x", "x", 1, 1)])
 
 
-def test_routes_are_followed_to_any_depth(spark):
-    pages = [f"{number:02d}" for number in range(18)]
-    links = [*pairwise(pages), ("17", "00"), ("x", "05")]
-    edges = spark.createDataFrame(links, ["source", "target"])
-    found = shortest_routes(edges, spark.createDataFrame([("00",), ("alone",)], ["node"]))
-    expected = zip(pages, range(18), [None, *pages])
-    assert_same_rows(found.collect(), [*expected, ("alone", 0, None)])
+def test_routes_are_followed_along_a_crawlers_trail(spark):
+    rng, trail = random.Random(3), [f"{number:04d}" for number in range(3000)]
+    ring = [("x", "y"), ("y", "z"), ("z", "x"), ("z", trail[5])]
+    links = {*pairwise(trail), *ring, *(tuple(rng.sample(trail, 2)) for _ in range(6))}
+    starts = [trail[0], trail[700], "alone"]
+    expected = level = dict.fromkeys(starts, (0, None))
+    while level:
+        onward = sorted((link for link in links if link[0] in level), reverse=True)
+        level = {to: (level[via][0] + 1, via) for via, to in onward if to not in expected}
+        expected = expected | level
+
+    found = shortest_routes(
+        spark.createDataFrame(sorted(links), ["source", "target"]),
+        spark.createDataFrame([(start,) for start in starts], ["node"]),
+    )
+    assert {row.node: (row.depth, row.via) for row in found.collect()} == expected
 
 
 def test_trees_do_not_depend_on_the_block_length(spark, odd_data):
