@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clickpath.operators.scans import Scan
+from clickpath.operators.scans import Scan, position
 from clickpath.sources.scratch import stage
 
 # Session setting: a key with more rows than this is always sliced.
@@ -154,6 +154,15 @@ def by_visitor(rows: DataFrame, *steps: Step) -> DataFrame:
     return by_key(rows, "user_id", *steps)
 
 
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the column ``name``. They form one group, sliced if it is large."""
+
+    def number(everything: DataFrame, sort: Sort) -> DataFrame:
+        return sort(everything, ["_all"], order).scan(**{name: position()}).rows.drop("_all")
+
+    return by_key(stage(rows.withColumn("_all", F.lit(0))), "_all", number)
+
+
 def top_rows(
     rows: DataFrame,
     count: int,

@@ -1,10 +1,11 @@
 """Models that are learnt from the past and applied to what follows."""
 
+from clickpath.plans.learning.anomalies import unusual_sessions
 from clickpath.plans.learning.forecast import traffic_forecast
 from clickpath.plans.learning.next_page import next_page_model
 from clickpath.plans.learning.propensity import purchase_propensity, return_prediction
 from clickpath.plans.learning.recommendations import product_recommendations
-from clickpath.plans.learning.segments import unusual_sessions, visitor_segments
+from clickpath.plans.learning.segments import visitor_segments
 
 __all__ = [
     "next_page_model",

@@ -1,24 +1,18 @@
-"""Groups of visitors who shop alike, and sessions that are like no others."""
+"""Groups of visitors who shop alike."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.functions.times import MINUTE, SECOND
-from clickpath.functions.values import is_event, total
-from clickpath.operators.events import in_sessions
-from clickpath.plans.common import load_events, load_sessions
+from clickpath.functions.times import SECOND
+from clickpath.plans.common import load_sessions
 from clickpath.plans.learning.fitting import save_model
-from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.scratch import output_folder, stage
-from clickpath.sources.tables import publish
 
 
 def visitor_segments(
@@ -60,72 +54,3 @@ def visitor_segments(
     ).fit(visitors)
     save_model(spark, model, f"{output_folder(spark, out_dir)}/segment_model")
     return model.transform(visitors).select(*visitors.columns, "segment")
-
-
-def unusual_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    shop: Shop = DEFAULT_SHOP,
-    top: int = 100,
-) -> DataFrame:
-    """Score every session by how rare its traits are, store the scores, and rank the ``top``.
-
-    The model is a histogram per trait on a doubling scale, which outliers cannot distort as
-    they do a mean. ``score`` sums the surprise of a session's bins, in bits, and
-    ``rarest_trait`` names the largest part, which hints at a robot or a broken tag.
-    """
-    folder = output_folder(spark, out_dir)
-    sessions = stage(session_traits(load_events(spark, data_dir, shop)))
-    traits = sessions.columns[len(SESSION_KEY) :]
-    bins = F.map_from_arrays(F.lit(traits), F.array(*map(_bin, traits)))
-    counts = sessions.select(F.explode(bins).alias("trait", "bin")).groupBy("trait", "bin").count()
-    histograms = publish(counts, folder, "session_trait_histograms")
-    scored = publish(with_surprise(sessions, traits, histograms), folder, "session_scores")
-    order = [F.desc("score"), *SESSION_KEY]
-    rank = F.row_number().over(Window.orderBy(*order))
-    return scored.orderBy(*order).limit(top).select(rank.alias("unusual_rank"), "*")
-
-
-def session_traits(events: DataFrame) -> DataFrame:
-    """Measures of each session's size, pace and completeness."""
-    length = F.max("event_ts") - F.min("event_ts")
-    count, page_views = F.count("*"), F.count_if(is_event("page_view"))
-    return (
-        in_sessions(events)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            count.alias("events"),
-            (length / MINUTE).alias("minutes"),
-            (count / (1 + length / MINUTE)).alias("events_per_minute"),
-            (count / (1 + page_views)).alias("events_per_page_view"),
-            (page_views / (1 + F.count("engagement_time_msec"))).alias("views_per_engagement"),
-            total(F.array_size("items")).alias("item_lines"),
-            F.count_if(is_event("session_start")).alias("start_events"),
-            F.count_if(is_event("purchase")).alias("purchases"),
-            F.count_if(F.col("page_location").isNull()).alias("events_without_url"),
-        )
-    )
-
-
-def with_surprise(sessions: DataFrame, traits: list[str], histograms: DataFrame) -> DataFrame:
-    """Add ``score`` and ``rarest_trait``. A doubling scale has at most 64 bins per trait."""
-    counts = {trait: [0] * 64 for trait in traits}
-    for trait, number, count in histograms.collect():
-        counts[trait][number] = count
-
-    def surprise(trait: str) -> Column:
-        everything = sum(counts[trait]) + 1
-        bits = ", ".join(f"{math.log2(everything / (n + 1))}D" for n in counts[trait])
-        return F.get(F.expr(f"array({bits})"), _bin(trait))
-
-    parts = {trait: surprise(trait) for trait in traits}
-    named = [F.struct(bits.alias("bits"), F.lit(t).alias("trait")) for t, bits in parts.items()]
-    return sessions.withColumns(
-        {"score": sum(parts.values()), "rarest_trait": F.greatest(*named)["trait"]}
-    )
-
-
-def _bin(trait: str) -> Column:
-    return F.floor(F.log2(F.col(trait) + 1)).cast("int")

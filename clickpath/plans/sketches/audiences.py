@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators import scans
-from clickpath.operators.ordering import Sort, by_key
+from clickpath.operators.ordering import number_rows
 from clickpath.plans.common import load_events, load_item_lines
 from clickpath.settings import DEFAULT_SHOP, Shop
-from clickpath.sources.scratch import stage
 from clickpath.sources.tables import publish
 
 # Sketches have 2 to this power buckets or entries, for a standard error of 0.8%.
@@ -62,7 +60,7 @@ def approx_audience_overlap(
         .groupBy("item_category")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("audience"))
     )
-    numbered = by_key(stage(audiences.withColumn("all", F.lit(0))), "all", _number_categories)
+    numbered = number_rows(audiences, ["item_category"], "number")
     lower = numbered.where(F.col("number") > 1).select(
         F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
         F.col("item_category").alias("category_b"),
@@ -76,7 +74,3 @@ def approx_audience_overlap(
         either.alias("users_either"),
         F.least(both, either).alias("users_both"),
     )
-
-
-def _number_categories(audiences: DataFrame, sort: Sort) -> DataFrame:
-    return sort(audiences, ["all"], ["item_category"]).scan(number=scans.position()).rows

@@ -166,7 +166,9 @@ def test_a_scraper_and_a_broken_tag_are_the_most_unusual(spark, inputs):
 
     usual = [row for n in range(60) for row in session(str(n), 2 + n % 5)]
     odd = session("scraper", 400, pause=1000) + session("untagged", 4, page=None)
-    found = learning.unusual_sessions(spark, inputs(ga4_events=usual + odd), top=2).collect()
+    ranked = learning.unusual_sessions(spark, inputs(ga4_events=usual + odd), unusual_share=0.03)
+    assert sorted(row.unusual_rank for row in ranked.collect()) == list(range(1, 63))
+    found = ranked.where("is_unusual").orderBy("unusual_rank").collect()
     assert [(row.unusual_rank, row.user_id) for row in found] == [(1, "scraper"), (2, "untagged")]
     assert found[1].rarest_trait == "events_without_url"
 
