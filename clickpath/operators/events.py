@@ -14,7 +14,6 @@ from clickpath.functions import urls
 from clickpath.functions.channels import campaign_tags
 from clickpath.functions.params import DOUBLE_FIRST, int_param, number_param, string_param
 from clickpath.functions.times import local_date
-from clickpath.functions.values import in_session
 from clickpath.operators.ordering import Sort, by_key
 from clickpath.operators.scans import position
 from clickpath.settings import Shop
@@ -83,19 +82,6 @@ def typed_events(export: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
-def where_extracted(events: DataFrame, condition: Column) -> DataFrame:
-    """Filter on parameter columns after they are extracted.
-
-    Spark would push a plain filter down to the scan, and so extract its parameters twice.
-    """
-    return events.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
-
-
-def in_sessions(events: DataFrame) -> DataFrame:
-    """The events that name both their visitor and their session."""
-    return where_extracted(events.where(F.col("user_id").isNotNull()), in_session())
-
-
 def number_events(events: DataFrame, sort: Sort, within: Sequence[str] = ()) -> DataFrame:
     """Step that adds ``event_counter``, the event's number in its visitor's day.
 

@@ -1,4 +1,4 @@
-"""Page paths and page visits. Every public function is a step for ``by_visitor``."""
+"""Page paths and page visits, as steps for ``by_visitor``."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from clickpath import schemas
 from clickpath.functions.urls import clean_url, variant_id
 from clickpath.functions.values import flag, is_event
 from clickpath.operators import scans
-from clickpath.operators.events import NUMBERING, in_sessions
+from clickpath.operators.events import NUMBERING
+from clickpath.operators.filters import in_sessions
 from clickpath.operators.ordering import Ordered, Sort
 from clickpath.schemas import SESSION_KEY
 
@@ -107,8 +108,8 @@ def map_to_visits(path: DataFrame, sort: Sort, order: Sequence[str] = BY_COUNTER
 def page_visits(mapped: DataFrame, sort: Sort | None = None) -> DataFrame:
     """One row per visit of the mapped events: its first. Needs no ordered groups."""
     key = [*SESSION_KEY, "page_num"]
-    rest = [name for name in schemas.MAPPED_EVENTS if name not in (*key, "event_counter")]
-    rest.remove("page_referrer")
+    left_out = (*key, "event_counter", "page_referrer", "first_event", "first_event_ts")
+    rest = [name for name in schemas.MAPPED_EVENTS if name not in left_out]
     return (
         schemas.require(mapped, schemas.MAPPED_EVENTS, "mapped event table")
         .where(F.col("event_ts") == F.col("first_event_ts"))

@@ -12,7 +12,8 @@ from clickpath import schemas
 from clickpath.functions.channels import session_type
 from clickpath.functions.times import local_date, period
 from clickpath.functions.values import fields, flag, is_event, total
-from clickpath.operators.events import NUMBERING, detail_columns, in_sessions, number_events
+from clickpath.operators.events import NUMBERING, detail_columns, number_events
+from clickpath.operators.filters import in_sessions
 from clickpath.operators.joins import rows_without_keys
 from clickpath.operators.ordering import by_visitor
 from clickpath.schemas import SESSION_KEY

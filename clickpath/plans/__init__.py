@@ -1,5 +1,6 @@
 """Batch jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
 ``data_dir`` holds the input tables. Jobs that keep tables or models also take ``out_dir``;
-without it they start afresh in a new folder under ``spark.checkpoint.dir``.
+without it they start afresh in a folder under ``spark.checkpoint.dir`` that lasts as long as
+the Spark application.
 """

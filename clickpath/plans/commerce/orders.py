@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.urls import checkout_token, clean_url
 from clickpath.functions.values import fields, flag, is_event, is_usable_id, nulls_last, total
 from clickpath.operators import scans
-from clickpath.operators.events import where_extracted
+from clickpath.operators.filters import where_computed
 from clickpath.operators.ordering import Sort, by_key
 from clickpath.plans.common import load_events, load_session_history
 from clickpath.schemas import SESSION_KEY
@@ -68,7 +68,7 @@ def checkout_progress(
     furthest = F.max(F.array_position(steps, F.col("event"))).cast("int")
     events = load_events(spark, data_dir, shop).withColumn("checkout_token", checkout_token(url))
     return (
-        where_extracted(events, F.col("checkout_token").isNotNull())
+        where_computed(events, F.col("checkout_token").isNotNull())
         .groupBy("checkout_token")
         .agg(
             F.min("event_ts").alias("first_ts"),

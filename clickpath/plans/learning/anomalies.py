@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.times import MINUTE
 from clickpath.functions.values import is_event, total
-from clickpath.operators.events import in_sessions
+from clickpath.operators.filters import in_sessions
 from clickpath.operators.ordering import number_rows
 from clickpath.plans.common import load_events
 from clickpath.schemas import SESSION_KEY

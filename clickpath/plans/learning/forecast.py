@@ -29,6 +29,7 @@ def traffic_forecast(
     """Forecast hourly sessions per channel type from the cutoff on, beside what really came.
 
     The forecast is the type's mean for that hour of the day, times a factor for the weekday.
+    It is worked out by windows over the hourly counts, which are a few hundred rows per type.
     """
     sessions = load_sessions(spark, data_dir, shop, *CAMPAIGN)
     hours = hourly_sessions(sessions, shop, cutoff, training_days, forecast_days)

@@ -9,7 +9,8 @@ from clickpath.functions.times import DAY, MINUTE, period
 from clickpath.functions.urls import clean_url
 from clickpath.functions.values import is_event, names_where
 from clickpath.operators import scans
-from clickpath.operators.events import NUMBERING, in_sessions, number_events
+from clickpath.operators.events import NUMBERING, number_events
+from clickpath.operators.filters import in_sessions
 from clickpath.operators.ordering import Sort, by_visitor
 from clickpath.operators.pages import BY_COUNTER, BY_TIME, differs_from
 from clickpath.operators.sessions import duration
@@ -63,7 +64,11 @@ def find_problems(times: DataFrame, sort: Sort) -> DataFrame:
 
 
 def session_times(events: DataFrame) -> DataFrame:
-    """Sessions with their times. A long pause can lie only between half-hours, not within one."""
+    """Sessions with their times.
+
+    A long pause can lie only between half-hours, not within one. So the window holds one row
+    per half-hour of a session, however many events it has.
+    """
     start_event = F.when(is_event("session_start"), F.col("event_ts"))
     half_hours = (
         in_sessions(events)

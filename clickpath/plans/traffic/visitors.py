@@ -84,7 +84,7 @@ def rolling_active_users(
     """Count exactly, for every day, the visitors active in the last 1, 7 and 28 days.
 
     A visitor's active day stands for them until their next one, so each is counted once per
-    day without any distinct count over a window.
+    day without a distinct count. The window holds one row per active day of a visitor.
     """
     day, longest = F.col("date_ist"), max(ACTIVE_WINDOWS)
     events = load_events(spark, data_dir, shop).where(F.col("user_id").isNotNull())
@@ -113,7 +113,11 @@ def rolling_active_users(
 
 
 def weekly_retention(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
-    """Follow each week's new visitors through all later weeks: who is back, and what they spend."""
+    """Follow each week's new visitors through all later weeks: who is back, and what they spend.
+
+    Stored sessions count too. Sessions are reduced to one row per visitor and week before a
+    window finds the visitor's first week.
+    """
     cohort, week = F.col("cohort_week"), F.col("week")
 
     def offset(to: Column) -> Column:

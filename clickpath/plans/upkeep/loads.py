@@ -89,6 +89,7 @@ def load_new_shards(
     fresh = unloaded(export, table)
     is_tracked = F.col("event_name").isin(*shop.tracked_events)
     day = F.when(is_tracked, local_date(F.col("event_timestamp"), shop))
+    # One row per shard and day, so the calendar bounds what is collected.
     deliveries = fresh.select("shard_date", day.alias("day")).distinct().collect()
     if table.exists and not deliveries:
         return

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions.times import day_start
+from clickpath.operators.filters import where_computed
 from clickpath.operators.joins import rows_with_keys, rows_without_keys
 from clickpath.operators.sessions import (
     CARRIED,
@@ -125,14 +126,13 @@ def changes_of_runs(
 
     whole_row = F.struct(*schemas.SESSIONS)
     before = stored.select(*SESSION_KEY, F.struct(*CARRIED).alias("kept"), whole_row.alias("old"))
-    return (
+    after = (
         runs.join(before, SESSION_KEY, "left")
         .withColumn("carried", F.aggregate("runs", "kept", after_run))
         .select(*SESSION_KEY, "renewed.*", "carried.*", "old")
         .withColumn("session_duration_micros", duration())
-        .where(~whole_row.eqNullSafe(F.col("old")))
-        .select(*schemas.SESSIONS)
     )
+    return where_computed(after, ~whole_row.eqNullSafe(F.col("old"))).select(*schemas.SESSIONS)
 
 
 def _rebuilt_per_run(events: DataFrame, shop: Shop, first: date, last: date) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -28,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job keeps its tables: ``out_dir``, or else a new folder in the shared one."""
-    return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """Where a job keeps its tables: ``out_dir``, or else a new folder for this application."""
+    return out_dir or files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def stream_cart_to_purchase(
             settled = rows_with_keys(by_visitor(known, settle), affected)
             outcomes.replace(affected, settled, batch=batch)
 
-    feed.for_each_batch(actions, resettle)
+    feed.for_each_batch(actions, resettle, condense=lambda rows: rows.distinct())
     return outcomes.read().drop("day")
 
 

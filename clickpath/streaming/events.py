@@ -88,7 +88,7 @@ def stream_traffic_windows(
 
     def recount(rows: DataFrame, batch: int) -> None:
         if not is_applied(panes, batch):
-            panes.append(_count_panes(rows), batch=batch)
+            panes.append(rows, batch=batch)
         if not is_applied(windows, batch):
             touched = _into_windows(rows.select("pane").distinct()).select("day", "window")
             near = touched.select(_spread("window", 0, PANES_PER_WINDOW - 1).alias("pane"))
@@ -96,7 +96,7 @@ def stream_traffic_windows(
             counts = _count_windows(rows_with_keys(_into_windows(stored), touched))
             windows.replace(touched, counts, batch=batch)
 
-    feed.for_each_batch(events, recount)
+    feed.for_each_batch(events, recount, condense=_count_panes)
     start = (F.col("window") * PANE).alias("window_start_ts")
     return windows.read().select(start, "events", "page_views", "purchases", "users")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,9 @@ class Feed:
     rows: DataFrame
     folder: str
 
-    def table(self, name: str, partition_by=(), **options) -> Table:
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """One of the job's tables."""
-        return Table(self.rows.sparkSession, f"{self.folder}/{name}", partition_by, **options)
+        return Table(self.rows.sparkSession, f"{self.folder}/{name}", partition_by)
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Process the files that have arrived since the last run, and then stop."""
@@ -40,19 +40,22 @@ class Feed:
         writer.trigger(availableNow=True).start().awaitTermination()
 
     def for_each_batch(
-        self, changes: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        changes: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        mode: str = "append",
     ) -> None:
-        """Drain a stream derived from this feed into ``apply(rows, batch)``.
+        """Drain a stream derived from this feed into ``apply(condense(rows), batch)``.
 
-        Each batch is staged, so ``apply`` may read it often, and with adaptive execution, which
-        Spark switches off in a stream's own session. After a stop Spark repeats the last batch;
-        ``apply`` tells by ``is_applied``.
+        Each condensed batch is staged, so ``apply`` may read it often and outside the stream's
+        own session. After a stop Spark repeats the last batch; ``apply`` tells by ``is_applied``.
         """
         spark = self.rows.sparkSession
 
         def handle(rows: DataFrame, batch: int) -> None:
             with temporary_stages():
-                apply(stage(rows, spark), batch)
+                apply(stage(condense(rows), spark), batch)
 
         self.drain(changes.writeStream.outputMode(mode).foreachBatch(handle))
 
@@ -82,7 +85,7 @@ def open_feed(
     waiting = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(waiting / batches)))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return Feed(reader.parquet(path), folder)
+    return Feed(reader.parquet(path).select(*schema.names), folder)
 
 
 def _split(rows: DataFrame, folder: str, batches: int) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +61,15 @@ def stream_sessions(
 
     table = feed.table("sessions", ["session_bucket"]).create(as_sessions(summaries(events)).schema)
 
-    def upsert(rows: DataFrame, batch: int) -> None:
+    def upsert(new: DataFrame, batch: int) -> None:
         def fold_in(old: DataFrame) -> DataFrame:
-            new = summaries(rows)
             halves = new.union(old.select(*new.columns))
             return as_sessions(combine_summaries(halves, _PLACED_SESSION))
 
         if not is_applied(table, batch):
-            table.update(rows.select(*_PLACED_SESSION), fold_in, batch=batch)
+            table.update(new.select(*_PLACED_SESSION), fold_in, batch=batch)
 
-    feed.for_each_batch(events, upsert)
+    feed.for_each_batch(events, upsert, condense=summaries)
     return table.read().select(*columns)
 
 
@@ -134,23 +135,25 @@ def stream_inactivity_sessions(
     table = feed.table("sessions", ["end_day"])
     table.create(join_spans(active_spans(events, pause), pause).schema)
 
-    def merge(rows: DataFrame, batch: int) -> None:
+    def merge(spans: DataFrame, batch: int) -> None:
+        def fold_in(old: DataFrame) -> DataFrame:
+            return join_spans(spans.unionByName(old.drop("end_day")), pause)
+
         if not is_applied(table, batch):
-            (since,) = rows.agg(period(F.min("event_ts") - pause, DAY)).first()
-            recent = table.read().where(F.col("end_day") >= since)
-            reach = rows.groupBy("user_id").agg(period(F.min("event_ts") - pause, DAY).alias("day"))
-            scope = recent.join(reach, "user_id").where(F.col("end_day") >= F.col("day"))
-            new = active_spans(rows, pause)
-            table.update(
-                scope.select("end_day", "user_id"),
-                lambda old: join_spans(new.unionByName(old.drop("end_day")), pause),
-                batch=batch,
-            )
-
-    feed.for_each_batch(events, merge)
+            table.update(_within_reach(table.read(), spans, pause), fold_in, batch=batch)
+
+    feed.for_each_batch(events, merge, condense=partial(active_spans, pause=pause))
     return table.read().drop("end_day")
 
 
+def _within_reach(stored: DataFrame, spans: DataFrame, pause: int) -> DataFrame:
+    """The visitors and end days of the stored sessions that new spans could extend."""
+    first_day = period(F.min("session_start_ts") - pause, DAY).alias("first_day")
+    recent = stored.where(F.col("end_day") >= spans.agg(first_day).first().first_day)
+    paired = recent.join(spans.groupBy("user_id").agg(first_day), "user_id")
+    return paired.where(F.col("end_day") >= F.col("first_day")).select("end_day", "user_id")
+
+
 def active_spans(events: DataFrame, pause: int) -> DataFrame:
     """Each visitor's events per period of one pause, within which no session can end."""
     return (
