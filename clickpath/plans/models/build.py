@@ -76,9 +76,12 @@ def build_models(
 def _name_of_run(run_date: date, shop: Shop, *inputs: DataFrame) -> str:
     """A digest of the date, the settings and the inputs' files, for which no column is read."""
     file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
-    files = reduce(DataFrame.union, (rows.select(file.alias("file")) for rows in inputs))
-    (digest,) = files.distinct().agg(F.bit_xor("file")).first()
-    return hashlib.sha256(repr((run_date, shop, digest)).encode()).hexdigest()
+    digests = [
+        rows.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+        for rows in inputs
+        if not rows.isEmpty()
+    ]
+    return hashlib.sha256(repr((run_date, shop, digests)).encode()).hexdigest()
 
 
 def _measure(model: str, rows: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ another job has published, such as a validated or deduplicated export.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath import schemas
+from clickpath.sources import files
 from clickpath.sources.tables import Table
 
 LAYOUTS = {
@@ -20,6 +23,9 @@ LAYOUTS = {
     "channel_rules": schemas.CHANNEL_RULES,
 }
 
+# Tables that do not exist yet on a shop's first run.
+HISTORY = ("stored_sessions", "stored_users")
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -35,10 +41,13 @@ def read_input(spark: SparkSession, data_dir: str, table: str, *, check: bool =
     published = Table(spark, f"{data_dir}/{table}")
     if published.exists:
         return schemas.require(published.read(), LAYOUTS[table], table)
-    path = input_path(data_dir, table)
+    path, schema = input_path(data_dir, table), schemas.struct_type(LAYOUTS[table])
+    if table in HISTORY and not files.glob(spark, path):
+        warnings.warn(f"{path} does not exist; starting without that history", stacklevel=2)
+        return spark.createDataFrame([], schema).limit(0)
     if check:
         schemas.require(spark.read.parquet(path), LAYOUTS[table], table)
-    return spark.read.schema(schemas.struct_type(LAYOUTS[table])).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_export(spark: SparkSession, data_dir: str, *, check: bool = False) -> DataFrame:

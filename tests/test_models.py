@@ -134,6 +134,13 @@ def test_a_stopped_build_resumes_and_a_new_run_date_rebuilds(spark, inputs, out)
     assert versions(date(2025, 3, 7), 1) == [2]
 
 
+def test_a_first_build_needs_no_history(spark, inputs, out):
+    upkeep.export_deduplicate(spark, inputs(ga4_events=[event()] * 2), out)
+    with pytest.warns(UserWarning, match="stored_sessions"):
+        built = models.build_all_models(spark, f"{out}/deduplicated")
+    assert [row.row_count for row in built.collect()] == [1] * 6
+
+
 def test_the_completed_page_path_gives_every_visit_a_page_view(spark, inputs, out):
     rows = [event(name="scroll"), event(NOON + 1), event(NOON + 2, "click", page="/b")]
     journeys.missing_page_views(spark, inputs(ga4_events=[*rows, event(NOON + 3, user=None)]), out)
