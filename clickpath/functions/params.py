@@ -20,7 +20,7 @@ VALUE_FIELDS = ("string_value", "int_value", "float_value", "double_value")
 FLOAT_FIRST = ("int_value", "float_value", "double_value")
 DOUBLE_FIRST = ("int_value", "double_value", "float_value")
 
-_REPEATS_A_KEY = "size(array_distinct(event_params.key)) < size(event_params)"
+_REPEATS_A_KEY = "size(array_distinct(event_params.key)) < size(event_params.key)"
 
 
 def repeats_a_key() -> Column:
@@ -44,13 +44,20 @@ def number_param(key: str, fields: Sequence[str] = FLOAT_FIRST) -> Column:
 
 
 def _largest(key: str, fields: Sequence[str]) -> Column:
-    def value_of(entry: str) -> str:
-        return f"coalesce({', '.join(f'{entry}.value.{field}' for field in fields)})"
+    def value_at(index: str) -> str:
+        return f"coalesce({', '.join(_field_at(field, index) for field in fields)})"
 
     name = _sql_string(key)
-    only_entry = f"get(event_params, int(array_position(event_params.key, {name})) - 1)"
-    all_values = f"transform(filter(event_params, p -> p.key = {name}), p -> {value_of('p')})"
-    return F.expr(f"if({_REPEATS_A_KEY}, array_max({all_values}), {value_of(only_entry)})")
+    only_value = value_at(f"int(array_position(event_params.key, {name})) - 1")
+    all_values = f"transform(event_params.key, (k, i) -> if(k = {name}, {value_at('i')}, null))"
+    return F.expr(f"if({_REPEATS_A_KEY}, array_max({all_values}), {only_value})")
+
+
+def _field_at(field: str, index: str) -> str:
+    """Numbers are named so that the scan can skip the texts, which are most of the export."""
+    if field == "string_value":
+        return f"get(event_params, {index}).value.{field}"
+    return f"get(event_params.value.{field}, {index})"
 
 
 def _sql_string(text: str) -> str:

@@ -52,7 +52,7 @@ def _by_inversion(moves: DataFrame) -> DataFrame:
 def _by_propagation(moves: DataFrame) -> DataFrame:
     """Let probability flow from the start, marked for each state by whether it has passed it."""
     at, mass = F.col("origin"), F.col("mass")
-    resting = moves.limit(1).select(F.lit(SUCCESS), F.lit(SUCCESS), F.lit(1.0))
+    resting = moves.sparkSession.range(1).select(F.lit(SUCCESS), F.lit(SUCCESS), F.lit(1.0))
     onward = stage(moves.where(F.col("target") != FAILURE).union(resting))
     states = moves.select(at.alias("state")).distinct().where(F.col("state") != START)
     flow = states.withColumns({"passed": F.lit(False), "origin": F.lit(START), "mass": F.lit(1.0)})

@@ -33,7 +33,7 @@ DEFAULT_MAX_GROUP_ROWS = 2_000_000
 MIN_HOT_ROWS = 100_000
 MIN_HOT_SHARES = 2
 # With more hot keys than this, all rows are sliced instead of listing the keys in a filter.
-MAX_LISTED_KEYS = 1_000
+MAX_LISTED_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 # Slices are made much smaller than the limit, so that uneven ones still fit.

@@ -62,6 +62,12 @@ def test_parameters_are_not_read_unless_needed(spark, small_data, plan):
     assert "event_params" not in plan(quality.user_first_visit_cases(spark, small_data))
 
 
+@pytest.mark.parametrize("job", [traffic.user_activity, models.session_key_events])
+def test_texts_are_not_read_for_number_parameters(spark, small_data, plan, job):
+    (read,) = re.findall("ReadSchema: .*", plan(job(spark, small_data)))
+    assert "int_value" in read and "string_value" not in read
+
+
 def test_the_look_back_reads_only_its_days(spark, odd_data, plan):
     text = plan(look_back(models.new_sessions(spark, odd_data), date(2025, 3, 6)))
     assert re.search(r"PartitionFilters: .*2025-03-02.*2025-03-03", text)

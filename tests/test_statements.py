@@ -1,52 +1,53 @@
-"""Every job that has an SQL statement returns exactly its columns, types and rows."""
+"""Every job that has an SQL statement returns exactly its columns, types and rows.
+
+The other jobs return nothing for empty tables, and the same rows with and without slicing.
+"""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from clickpath import sql
 from clickpath.jobs import JOBS
-from clickpath.operators.ordering import MAX_GROUP_ROWS_SETTING
-from tests.compare import assert_as_stated
+from clickpath.operators.ordering import MAX_GROUP_ROWS_SETTING, Sliced
+from tests.compare import assert_as_stated, assert_same_rows
 
 STATED = [name for name in JOBS if sql.has_statement(name)]
 
-# One job for each step that sorts within a key.
-WITH_ORDERED_STEPS = [
-    "events_all",
-    "events_mapped",
-    "new_sessions",
-    "midnight_session_audit",
-    "robot_visitors",
-    "session_checks",
-    "session_id_repair",
-    "frequent_page_sequences",
-    "landing_page_performance",
-    "missing_page_views",
-    "time_on_page",
-    "top_session_paths",
-    "peak_concurrent_sessions",
-    "buyer_value_scores",
-    "cart_abandonment",
-    "multi_touch_attribution",
-    "purchase_funnel",
-    "site_search_terms",
-    "navigation_trees",
-]
-# These sort sessions or buyers, which are few, so they need a lower limit to be sliced.
-SORTING_FEW_ROWS = {
-    "session_checks",
-    "landing_page_performance",
-    "peak_concurrent_sessions",
-    "buyer_value_scores",
-    "site_search_terms",
+# A job for each step that sorts within a key, and a limit low enough to have its groups sliced.
+HOT_FROM_ROWS = {
+    "events_all": 40,
+    "events_mapped": 60,
+    "new_sessions": 60,
+    "midnight_session_audit": 60,
+    "robot_visitors": 60,
+    "session_checks": 4,
+    "session_id_repair": 60,
+    "frequent_page_sequences": 60,
+    "landing_page_performance": 4,
+    "missing_page_views": 60,
+    "time_on_page": 60,
+    "top_session_paths": 60,
+    "peak_concurrent_sessions": 40,
+    "buyer_value_scores": 4,
+    "cart_abandonment": 30,
+    "multi_touch_attribution": 10,
+    "purchase_funnel": 30,
+    "site_search_terms": 8,
+    "navigation_trees": 60,
+    "markov_attribution": 4,
+    "approx_audience_overlap": 2,
+    "product_recommendations": 2,
+    "unusual_sessions": 10,
+    "stream_cart_to_purchase": 30,
 }
 
 CASES = [
     *((data, name) for data in ("supplied", "odd") for name in STATED),
-    *(("hot", name) for name in WITH_ORDERED_STEPS),
+    *(("hot", name) for name in HOT_FROM_ROWS),
     *(("empty", name) for name in JOBS),
 ]
 
@@ -56,13 +57,22 @@ def outcomes(request, spark, small_data, odd_data, empty_data):
     """Runs the selected cases side by side, as small jobs mostly wait for the planner."""
     folders = {"supplied": small_data, "odd": odd_data, "hot": odd_data, "empty": empty_data}
 
+    sliced_in, slice_rows = [], Sliced.of
+
+    def note_slicing(rows, keys, order):
+        sliced_in.append(rows.sparkSession)
+        return slice_rows(rows, keys, order)
+
     def check(data: str, name: str) -> None:
         session = spark.newSession()
         if data == "hot":
-            session.conf.set(MAX_GROUP_ROWS_SETTING, "4" if name in SORTING_FEW_ROWS else "60")
+            session.conf.set(MAX_GROUP_ROWS_SETTING, str(HOT_FROM_ROWS[name]))
         result = JOBS[name](session, folders[data])
+        assert (session in sliced_in) == (data == "hot")
         if name in STATED:
             assert_as_stated(result, name, folders[data])
+        elif data == "hot":
+            assert_same_rows(result.collect(), JOBS[name](spark, odd_data).collect())
         else:
             assert result.collect() == []
 
@@ -71,9 +81,10 @@ def outcomes(request, spark, small_data, odd_data, empty_data):
         for item in request.session.items
         if item.function is test_job_matches_its_statement
     ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(check, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(Sliced, "of", note_slicing):
+        pool = ThreadPoolExecutor(4)
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)
