@@ -46,14 +46,16 @@ def association_rules(held: DataFrame, min_support: float, min_baskets: int) ->
     )
     pairs = stage(frequent(occurrences, "a", "b"))
     third = F.explode(F.array_intersect("items", "extensions"))
-    extended = occurrences.join(stage(_extensions(pairs)), ["a", "b"]).withColumn("c", third)
+    # Spark underrates exploded rows; in a left join it cannot choose them for broadcasting.
+    extendable = occurrences.join(stage(_extensions(pairs)), ["a", "b"], "left")
+    triples = frequent(extendable.withColumn("c", third), "a", "b", "c")
 
     def as_sets(counts: DataFrame) -> DataFrame:
         return counts.select(F.array(*counts.columns[:-1]).alias("set"), "baskets")
 
     rules = (
         as_sets(pairs)
-        .union(as_sets(frequent(extended, "a", "b", "c")))
+        .union(as_sets(triples))
         .withColumn("consequent", F.explode("set"))
         .withColumn("antecedent", F.array_remove("set", F.col("consequent")))
         .join(as_sets(singles).union(as_sets(pairs)).toDF("antecedent", "given"), "antecedent")

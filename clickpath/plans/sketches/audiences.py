@@ -61,16 +61,13 @@ def approx_audience_overlap(
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("audience"))
     )
     numbered = number_rows(audiences, ["item_category"], "number")
-    lower = numbered.where(F.col("number") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
-        F.col("item_category").alias("category_b"),
-        F.col("audience").alias("other_audience"),
-    )
-    either = F.theta_sketch_estimate(F.theta_union("audience", "other_audience", SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("audience", "other_audience"))
-    return numbered.join(lower, "number").select(
-        F.col("item_category").alias("category_a"),
-        "category_b",
-        either.alias("users_either"),
-        F.least(both, either).alias("users_both"),
+    pairs = numbered.where(F.col("number") > 1).select(
+        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("a"), F.col("number").alias("b")
     )
+    # Spark underrates exploded rows; in a left join it cannot choose them for broadcasting.
+    for side in "ab":
+        pairs = pairs.join(numbered.toDF(f"category_{side}", f"of_{side}", side), side, "left")
+    either = F.theta_sketch_estimate(F.theta_union("of_a", "of_b", SKETCH_BITS))
+    both = F.theta_sketch_estimate(F.theta_intersection("of_a", "of_b"))
+    estimates = [either.alias("users_either"), F.least(both, either).alias("users_both")]
+    return pairs.select("category_a", "category_b", *estimates)
