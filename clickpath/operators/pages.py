@@ -131,10 +131,9 @@ def page_visits(mapped: DataFrame, sort: Sort | None = None) -> DataFrame:
 def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
     """Visits in true time order, from the events that have a visitor, a session and a URL.
 
-    Beside ``TIMED_VISIT`` it gives the visit's ``first_event``, ``prev_page``,
-    ``prev_page_type``, ``next_page_type``, ``has_page_view`` and ``has_cart_addition``, and the
-    session's ``last_purchase_ts``. Each visit is its closing row, told about its opening row,
-    so a single sort does it all and the events need no counter.
+    Beside ``TIMED_VISIT`` it gives the visit's ``prev_page_type``, ``next_page_type`` and
+    ``has_cart_addition``, and the session's ``last_purchase_ts``. Each visit is its closing row,
+    told about its opening row, so a single sort does it all and the events need no counter.
     """
     has_page = F.col("page_location").isNotNull()
     page = F.when(has_page, F.struct("page_location", "page_type", "event_ts"))
@@ -142,17 +141,13 @@ def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
     opens = has_page & differs_from("before.page_location")
     opening = F.struct(
         "position",
-        "event",
         "event_ts",
         "page_type",
         "page_location_og",
         "page_referrer_og",
-        "before",
+        F.col("before.page_type").alias("prev_page_type"),
     )
-
-    def latest(event: str) -> scans.Scan:
-        return scans.so_far(scans.MAX, F.when(is_event(event), F.col("position")).otherwise(0))
-
+    addition = F.when(is_event("add_to_cart"), F.col("position")).otherwise(0)
     closing_rows = (
         _in_time_order(events, sort)
         .scan(
@@ -164,8 +159,7 @@ def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
         .scan(
             visit_num=scans.so_far(scans.SUM, flag(opens)),
             first=scans.last_known(F.when(opens, opening)),
-            page_view_at=latest("page_view"),
-            cart_addition_at=latest("add_to_cart"),
+            latest_addition=scans.so_far(scans.MAX, addition),
         )
         .rows.where(has_page & differs_from("after.page_location"))
     )
@@ -182,12 +176,9 @@ def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
         (F.col("position") - start + 1).alias("events"),
         F.col("after.page_location").alias("next_page_location"),
         (left_at - F.col("first.event_ts")).alias("time_on_page_micros"),
-        F.col("first.event").alias("first_event"),
-        F.col("first.before.page_location").alias("prev_page"),
-        F.col("first.before.page_type").alias("prev_page_type"),
+        "first.prev_page_type",
         F.col("after.page_type").alias("next_page_type"),
-        (F.col("page_view_at") >= start).alias("has_page_view"),
-        (F.col("cart_addition_at") >= start).alias("has_cart_addition"),
+        (F.col("latest_addition") >= start).alias("has_cart_addition"),
         "last_purchase_ts",
     )
 

@@ -15,6 +15,9 @@ from clickpath.sources.inputs import input_path
 from clickpath.sources.scratch import stage, temporary_stages
 from clickpath.sources.tables import Table
 
+# Session setting: with an interval such as "5 minutes", jobs keep running until they are stopped.
+TRIGGER_INTERVAL_SETTING = "spark.clickpath.triggerInterval"
+
 DEFAULT_BATCHES = 3
 # A long backlog takes more batches, so that a stop loses little work.
 MAX_FILES_PER_BATCH = 10_000
@@ -29,15 +32,17 @@ class Feed:
 
     rows: DataFrame
     folder: str
+    interval: str | None = None
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """One of the job's tables."""
         return Table(self.rows.sparkSession, f"{self.folder}/{name}", partition_by)
 
     def drain(self, writer: DataStreamWriter) -> None:
-        """Process the files that have arrived since the last run, and then stop."""
+        """Process the files that have arrived since the last run, once or at every interval."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer.trigger(**trigger).start().awaitTermination()
 
     def for_each_batch(
         self,
@@ -82,10 +87,12 @@ def open_feed(
     schema = schemas.struct_type(schemas.subset(schemas.EXPORT, columns))
     if files.is_file(spark, path):
         path = _split(spark.read.schema(schema).parquet(path), folder, batches)
-    waiting = len(spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(waiting / batches)))
+    interval, per_batch = spark.conf.get(TRIGGER_INTERVAL_SETTING, None), MAX_FILES_PER_BATCH
+    if not interval:
+        present = len(spark.read.schema(schema).parquet(path).inputFiles())
+        per_batch = min(per_batch, max(1, math.ceil(present / batches)))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return Feed(reader.parquet(path).select(*schema.names), folder)
+    return Feed(reader.parquet(path).select(*schema.names), folder, interval)
 
 
 def _split(rows: DataFrame, folder: str, batches: int) -> str:

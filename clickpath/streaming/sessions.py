@@ -47,7 +47,6 @@ def stream_sessions(
     columns = [name for name in schemas.SESSIONS if name != "event_counter"]
     events = (
         session_events(typed_events(feed.rows, shop), shop)
-        .where(in_session())
         .select("user_id", *EVENT_ORDER, "value", *FIRST_EVENT_DETAILS)
         .withColumn("session_bucket", session_bucket())
     )

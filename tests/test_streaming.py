@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickpath import streaming
 from clickpath.functions.times import HOUR, MINUTE
 from clickpath.sources.inputs import LAYOUTS
 from clickpath.sources.tables import Table
+from clickpath.streaming.feed import TRIGGER_INTERVAL_SETTING
 from tests.compare import assert_as_stated
 from tests.made_up import at, event, write_file
 from tests.stops import stopping_at_commit
@@ -58,7 +62,9 @@ def deliver(spark, tmp_path):
 
     def add(name, rows):
         for table in ("ga4_events", "ga4_intraday"):
-            write_file(tmp_path / f"{table}.parquet" / f"{name}.parquet", rows)
+            draft = tmp_path / f"{table}.parquet" / "_draft"
+            write_file(draft, rows)
+            draft.rename(draft.with_name(f"{name}.parquet"))
         return str(tmp_path)
 
     return add
@@ -92,6 +98,23 @@ def test_a_batch_leaves_older_days_untouched(spark, deliver, out, name):
     assert len(folders_after(deliver("first", FIRST)) & folders_after(deliver("late", LATE))) == 1
 
 
+def test_with_an_interval_a_job_follows_its_feed_until_stopped(spark, deliver, out):
+    session = spark.newSession()
+    session.conf.set(TRIGGER_INTERVAL_SETTING, "100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_deduplicate, session, deliver("first", FIRST), out)
+        while not session.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            deliver("late", LATE)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert running.result().count() == len(FIRST + LATE) - 1
+
+
 def test_a_single_file_is_read_in_several_batches(spark, small_data, out):
     streaming.stream_deduplicate(spark, small_data, out, batches=2)
     assert Table(spark, f"{out}/stream_deduplicate/events").notes == {"batch": 1}
