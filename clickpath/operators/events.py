@@ -50,7 +50,9 @@ EVENT_IDENTITY = [
     "page_location",
 ]
 
+# Files of the event table hold at most about this many rows, and fewer to keep all cores busy.
 EVENTS_PER_FILE = 1_000_000
+_EVENTS_WORTH_A_CORE = 20_000
 
 _PARAMETER_READERS = {"bigint": int_param, "double": number_param, "string": string_param}
 
@@ -100,8 +102,10 @@ def number_by_day(events: DataFrame, rows_per_file: int = EVENTS_PER_FILE) -> Da
 
     Each day's visitors are dealt into lanes of about one file's size, and lanes are shuffled.
     """
-    (busiest_day,) = events.groupBy("date_ist").count().agg(F.max("count")).first()
-    lanes = math.ceil((busiest_day or 1) / rows_per_file)
+    busiest_day = events.groupBy("date_ist").count().agg(F.max("count")).first()[0] or 1
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(busiest_day / _EVENTS_WORTH_A_CORE))
+    lanes = max(busy_cores, math.ceil(busiest_day / rows_per_file))
     lane = F.unix_date("date_ist").cast("long") * lanes + F.pmod(F.hash("user_id"), F.lit(lanes))
     number = partial(number_events, within=["_lane"])
     return by_key(events.withColumn("_lane", lane), "_lane", number).drop("_lane")
