@@ -2,6 +2,7 @@
 
 from clickpath.plans.traffic.channels import (
     daily_channel_report,
+    daily_engagement,
     referrer_hosts,
     session_attribution_sources,
     session_channel_by_rules,
@@ -17,6 +18,7 @@ from clickpath.plans.traffic.visitors import (
 
 __all__ = [
     "daily_channel_report",
+    "daily_engagement",
     "device_geo_rollup",
     "new_and_returning_users",
     "peak_concurrent_sessions",

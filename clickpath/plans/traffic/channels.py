@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from clickpath.functions import urls
 from clickpath.functions.channels import TRAFFIC_BASES, campaign_tags, session_type
 from clickpath.functions.times import SECOND
+from clickpath.functions.values import is_event, total
 from clickpath.operators.channel_rules import with_channel
-from clickpath.operators.sessions import CAMPAIGN, sales, summarise
+from clickpath.operators.events import EVENT_ORDER
+from clickpath.operators.sessions import CAMPAIGN, describe, sales, session_events, summarise
 from clickpath.plans.common import load_events, load_sessions
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -70,6 +72,33 @@ def daily_channel_report(
     )
 
 
+def daily_engagement(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP, min_seconds: int = 10
+) -> DataFrame:
+    """Report engaged sessions and the time that pages were in view, per day and channel type.
+
+    A session is engaged if it had a page in view for ``min_seconds``, viewed two pages or
+    bought. Unlike a session's duration, this time leaves out idle tabs. Events that were
+    delivered again count once.
+    """
+    details = session_events(load_events(spark, data_dir, shop), shop)
+    measured = details.select("user_id", *EVENT_ORDER, *CAMPAIGN, "value", "engagement_time_msec")
+    seconds = total("engagement_time_msec") / 1000
+    is_engaged = (
+        (seconds >= min_seconds)
+        | (F.count_if(is_event("page_view")) >= 2)
+        | F.bool_or(is_event("purchase"))
+    )
+    measures = [seconds.alias("seconds"), is_engaged.alias("is_engaged")]
+    sessions = describe(summarise(measured.distinct(), CAMPAIGN, *measures), shop)
+    return sessions.groupBy("date_ist", "session_type").agg(
+        F.count("*").alias("sessions"),
+        F.count_if("is_engaged").alias("engaged_sessions"),
+        (F.count_if("is_engaged") / F.count("*")).alias("engagement_rate"),
+        F.avg("seconds").alias("mean_engaged_seconds"),
+    )
+
+
 def referrer_hosts(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Report sessions, self-referrals and sales per host that referred a session's first event."""
     referrer = F.col("page_referrer")
