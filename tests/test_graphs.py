@@ -1,24 +1,17 @@
-"""Graph and pattern algorithms against brute force, on shapes that are hard for them."""
+"""Graph algorithms against brute force, on shapes that are hard for them."""
 
 from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise, permutations
+from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
-from clickpath.operators.baskets import association_rules
-from clickpath.operators.channel_rules import with_channel
-from clickpath.operators.cooccurrence import top_partners
 from clickpath.operators.graphs import shortest_routes
 from clickpath.operators.markov import FAILURE, START, SUCCESS, removal_chances
-from clickpath.plans import graphs, journeys
-from clickpath.plans.common import load_sessions
+from clickpath.plans import graphs
 from clickpath.plans.graphs.identity import cluster_cookies
-from clickpath.settings import DEFAULT_SHOP
-from clickpath.sources.inputs import read_input
 from tests.compare import assert_as_stated, assert_same_rows, stated_rows
 
 
@@ -134,50 +127,3 @@ def test_routes_are_followed_along_a_crawlers_trail(spark):
 def test_trees_do_not_depend_on_the_block_length(spark, odd_data):
     found = graphs.navigation_trees(spark, odd_data, block_length=2)
     assert_as_stated(found, "navigation_trees", odd_data)
-
-
-@pytest.mark.parametrize("data", ["small_data", "odd_data"])
-def test_paths_do_not_depend_on_the_piece_length(spark, request, data):
-    data = request.getfixturevalue(data)
-    found = journeys.top_session_paths(spark, data, piece_length=2)
-    assert_as_stated(found, "top_session_paths", data)
-
-
-@pytest.mark.parametrize("max_small_group", [0, 5])
-def test_top_partners_are_exact_with_large_groups(spark, max_small_group):
-    rng, items = random.Random(2), [f"i{number}" for number in range(40)]
-    groups = [items, items[10:], *(rng.sample(items, rng.choice([1, 2, 4, 9])) for _ in range(14))]
-    shared = Counter(pair for group in groups for pair in permutations(group, 2))
-    own = Counter(item for group in groups for item in group)
-    expected = [
-        (item, rank, other, -count, -count * len(groups) / own[item] / own[other])
-        for item in items
-        for rank, (count, other) in enumerate(
-            sorted((-shared[item, other], other) for other in items if other != item)[:3], 1
-        )
-    ]
-    held = [(number, item) for number, group in enumerate(groups) for item in group] * 2
-    found = top_partners(spark.createDataFrame(held, ["group", "item"]), 3, max_small_group)
-    assert_same_rows(found.collect(), expected)
-
-
-def test_a_group_with_every_item_is_not_paired_out(spark):
-    held = spark.range(100_000).select(F.lit("robot").alias("group"), F.col("id").alias("item"))
-    partners = top_partners(held, 2)
-    assert partners.agg(F.count("*"), F.max("other")).first() == (200_000, 2)
-
-
-def test_wholesale_baskets_give_rules_of_at_most_three_items(spark):
-    common = [f"i{number:02d}" for number in range(30)]
-    held = spark.createDataFrame([(b, item) for b in "ab" for item in common], ["basket", "item"])
-    rare = spark.range(100_000).select(F.lit("a"), F.col("id").cast("string"))
-    rules = association_rules(held.union(rare), 0.003, 2)
-    assert rules.count() == sum(size * len(list(combinations(common, size))) for size in (2, 3))
-
-
-def test_many_channel_rules_are_matched_by_a_join_with_the_same_result(spark, odd_data):
-    tags = ["ep_source", "ep_medium"]
-    sessions = load_sessions(spark, odd_data, DEFAULT_SHOP, *tags)
-    rules = read_input(spark, odd_data, "channel_rules")
-    found = with_channel(sessions.select("user_id", "ga_session_id", *tags), rules, 0)
-    assert_as_stated(found.drop(*tags), "session_channel_by_rules", odd_data)
