@@ -37,12 +37,17 @@ def read_text(spark: SparkSession, name: str) -> str:
 
 
 def create_text(spark: SparkSession, name: str, text: str) -> None:
+    """``create_file`` for text, which is stored as UTF-8."""
+    create_file(spark, name, text.encode())
+
+
+def create_file(spark: SparkSession, name: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. An existing file is never replaced."""
     draft = f"{name}.{uuid.uuid4().hex}.draft"
     system, path = _locate(spark, draft)
     stream = system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename(spark, draft, name)
@@ -56,6 +61,21 @@ def rename(spark: SparkSession, draft: str, name: str) -> None:
         raise FileExistsError(name)
 
 
+def full_name(spark: SparkSession, name: str) -> str:
+    """A path with its scheme and host, so that it means the same on every machine."""
+    system, path = _locate(spark, name)
+    return system.makeQualified(path).toString()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Make a folder, unless it is there and empty, and return its full name."""
+    system, path = _locate(spark, name)
+    if system.exists(path) and system.listStatusIterator(path).hasNext():
+        raise FileExistsError(name)
+    system.mkdirs(path)
+    return full_name(spark, name)
+
+
 class TemporaryFolder:
     """A new folder under ``parent`` that goes away when the Spark application ends, or earlier."""
 
