@@ -37,17 +37,21 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     That cuts the lineage like a checkpoint. Unlike one, it keeps column pruning and tells the
     optimizer the true size, so that Spark broadcasts the result only if it is really small.
     """
-    return _write(rows, spark or rows.sparkSession)[0]
+    return _write(rows, spark or rows.sparkSession, _scope.get([]))[0]
 
 
 class RollingStage:
-    """``stage`` for the state of a loop: each call frees what the call before it wrote."""
+    """``stage`` for the state of a loop: each call frees what the call before it wrote.
+
+    The state outlives any ``temporary_stages`` block that is opened within the loop.
+    """
 
     def __init__(self):
         self._folder: files.TemporaryFolder | None = None
+        self._scope = _scope.get([])
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        staged, folder = _write(rows, rows.sparkSession)
+        staged, folder = _write(rows, rows.sparkSession, self._scope)
         if self._folder:
             self._folder.remove()
         self._folder = folder
@@ -67,8 +71,10 @@ def temporary_stages() -> Iterator[None]:
             folder.remove()
 
 
-def _write(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, files.TemporaryFolder]:
+def _write(
+    rows: DataFrame, spark: SparkSession, scope: list[files.TemporaryFolder]
+) -> tuple[DataFrame, files.TemporaryFolder]:
     folder = files.TemporaryFolder(spark, shared_folder(spark))
-    _scope.get([]).append(folder)
+    scope.append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder
