@@ -7,6 +7,7 @@ texts are cut where no token can span the cut, and only new words go to the libr
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +20,12 @@ from clickpath.llm import arrays
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 1 << 22
 
-_MAX_KNOWN_WORDS = 500_000
-_MAX_KNOWN_WORD_BYTES = 64
+_MAX_KNOWN_WORDS = 1_000_000
+_MAX_KNOWN_WORD_BYTES = 40
 _WORDS_PER_CALL = 4096
 # The first bytes, in UTF-8, of all characters that count as white space.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _PROBE = "It's a test.\nOf the  cuts:\n\n 1 2\t'll é \n(x), in the end. "
 
 
@@ -47,14 +49,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
+        marks = set(string.punctuation).difference("'", *(token.content for token in self._added))
+        self._ends_word = np.isin(np.arange(256), list(map(ord, marks)))
         self.by_word = self._words_stand_alone()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets that bound each."""
         data, bounds = arrays.flat_bytes(texts)
-        cuts = _word_bounds(data, bounds) if self.by_word else np.unique(bounds)
+        cuts = self._word_bounds(data, bounds) if self.by_word else np.unique(bounds)
         words = arrays.cut_bytes(data, cuts).dictionary_encode()
-        per_word = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
+        per_word = pa.array(self._recall(_as_list(words.dictionary)), pa.large_binary())
         ids, word_offsets = arrays.flat_bytes(per_word.take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -76,15 +81,27 @@ class Encoder:
         for start in range(0, len(words), _WORDS_PER_CALL):
             texts = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
             encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            found += [np.array(each.ids, ID_TYPE).tobytes() for each in encoded]
+            ids = pa.array([each.ids for each in encoded], pa.large_list(pa.uint32()))
+            found += _as_list(arrays.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy()))
         return found
 
+    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut before a space that leads a word, around such a newline, and before punctuation."""
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        leading = blanks[~_MAY_BE_BLANK[data[blanks + 1]]]
+        before_marks = np.flatnonzero(self._ends_word[data[1:]])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[leading] = True
+        is_cut[leading[data[leading] == ord("\n")] + 1] = True
+        is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
     def _words_stand_alone(self) -> bool:
-        for token in self._tokenizer.get_added_tokens_decoder().values():
+        for token in self._added:
             if token.lstrip or token.rstrip or any(map(str.isspace, token.content)):
                 return False
         data, bounds = arrays.flat_bytes(pa.array([_PROBE]))
-        words = arrays.cut_bytes(data, _word_bounds(data, bounds)).to_pylist()
+        words = _as_list(arrays.cut_bytes(data, self._word_bounds(data, bounds)))
         return [b"".join(self._tokenize(words))] == self._tokenize([_PROBE.encode()])
 
 
@@ -95,10 +112,6 @@ def task_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a space that leads a word, and around a newline that does."""
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    leading = blanks[~_MAY_BE_BLANK[data[blanks + 1]]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = is_cut[leading] = is_cut[leading[data[leading] == ord("\n")] + 1] = True
-    return np.flatnonzero(is_cut)
+def _as_list(values: pa.Array) -> list[bytes]:
+    """Several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
