@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import boilerplate, packing, quality, repeats, token_store, warc
+from clickpath.llm import (
+    boilerplate,
+    decontamination,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    token_store,
+    toxicity,
+    warc,
+)
 from clickpath.llm.encoding import tokenizer_file
 from clickpath.sources.inputs import input_path
 from clickpath.sources.scratch import output_folder
@@ -39,6 +50,13 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 2
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it contains a benchmark item, and how closely."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark).drop("text")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages under ``warc``, and list the captures that are read back from there."""
     folder = f"{output_folder(spark, out_dir)}/warc"
@@ -46,6 +64,25 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warc.list_captures(warc.read_warc(spark, folder))
 
 
+def simhash_near_dedup(
+    spark: SparkSession, data_dir: str, *, max_distance: int = simhash.MAX_DISTANCE
+) -> DataFrame:
+    """Give every document its SimHash and the smallest id in its group of near duplicates."""
+    docs = read_table(spark, data_dir, "documents")
+    return simhash.near_duplicates(docs, max_distance=max_distance).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, *, limit: int = 1024, tokenizer_dir: str = ""
+) -> DataFrame:
+    """Count every document's bytes and tokens, and mark those with more tokens than the limit."""
+    docs = read_table(spark, data_dir, "documents")
+    counts = token_counts.count_tokens(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    return counts.drop("prefix_tokens").withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; list each piece's place and checksum."""
     docs = read_table(spark, data_dir, "documents")
@@ -93,3 +130,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (~base_failed & F.col("quality.kept")).alias("kept"),
         F.array_join("quality.failed_rules", ",").alias("failed_rules"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+    """Learn toxicity from the labels and score every document.
+
+    A quarter of the ids is ``held_out``: their labels are never read, so they can test the model.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
