@@ -1,8 +1,9 @@
 """Line deduplication by site: drop the lines that a large share of a host's pages contain.
 
 Only built-in functions are used. Lines are counted as hashes and summed within each task, so a
-huge host or a ubiquitous line is reduced before the shuffle. The texts move at most once, by
-document and never by host, and not at all if Spark finds the list of edits small enough to send.
+huge host or a ubiquitous line is reduced before the shuffle. If the lists of boilerplate prove
+small, they are sent to the texts, which then never move. Otherwise the texts are shuffled once, by
+document and not by host. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -10,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.columns import indices, keyed, let, row_key, unkeyed, whole_text
+from clickpath.functions.values import total
+from clickpath.llm.columns import attach_per_row, indices, keyed, let, row_key, unkeyed, whole_text
 from clickpath.llm.runtime import stage
 from clickpath.operators.joins import attach
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
 
+# The most line hashes that are broadcast in all, and that a line is compared with one by one.
+MAX_SENT_LINES = 1_000_000
+MAX_SENT_LINES_PER_HOST = 1_000
+
 _BLANKS = " \t\v\f\r"
 
 
@@ -57,14 +63,9 @@ def remove_boilerplate(
     and a line at exactly the ratio stays. An empty table stays empty.
     """
     boilerplate = stage(boilerplate_lines(docs, host, max_ratio, min_pages))
-    lines = docs.select(row_key(host).alias("key"), F.col(host).alias("host"), "text").select(
-        "key", "host", F.posexplode(_line_hashes()).alias("number", "line_hash")
-    )
-    edits = stage(
-        attach(lines.dropna(subset="line_hash"), boilerplate, ["host", "line_hash"], "semi")
-        .groupBy("key")
-        .agg(F.collect_set("number").alias("dropped"))
-    )
+    lines, longest = boilerplate.groupBy("host").count().agg(total("count"), F.max("count")).first()
+    is_small = lines <= MAX_SENT_LINES and (longest or 0) <= MAX_SENT_LINES_PER_HOST
+    marked = (_mark_in_place if is_small else _mark_by_joins)(docs, host, boilerplate)
     text, dropped = F.col("doc.text"), F.col("dropped")
 
     def without_dropped(all_lines: Column) -> Column:
@@ -72,13 +73,39 @@ def remove_boilerplate(
         return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
     edited = let(F.split(text, "\n"), without_dropped)
-    results = {"text": F.when(dropped.isNull(), text).otherwise(edited)}
+    results = {"text": F.when(F.size(dropped) == 0, text).otherwise(edited)}
     if count_as:
-        results[count_as] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
-    return unkeyed(attach(keyed(docs, host), edits, ["key"], "left"), **results)
+        results[count_as] = F.size(dropped).cast("long")
+    return unkeyed(marked, **results)
+
+
+def _mark_in_place(docs: DataFrame, host: str, boilerplate: DataFrame) -> DataFrame:
+    """Each ``doc`` with the numbers of its ``dropped`` lines, from its host's list."""
+    lists = boilerplate.groupBy("host").agg(F.collect_list("line_hash").alias("listed"))
+    pages = docs.select(F.col(host).alias("host"), F.struct("*").alias("doc"))
+    numbers = F.transform(
+        _line_hashes("doc.text"),
+        lambda line_hash, number: F.when(F.array_contains("listed", line_hash), number),
+    )
+    listed = attach(pages, F.broadcast(lists), ["host"], "left")
+    return listed.select("doc", F.array_compact(numbers).alias("dropped"))
+
+
+def _mark_by_joins(docs: DataFrame, host: str, boilerplate: DataFrame) -> DataFrame:
+    """``_mark_in_place`` for lists of any size."""
+    lines = docs.select(row_key(host).alias("key"), F.col(host).alias("host"), "text").select(
+        "key", "host", F.posexplode(_line_hashes()).alias("number", "line_hash")
+    )
+    edits = (
+        attach(lines.dropna(subset="line_hash"), boilerplate, ["host", "line_hash"], "semi")
+        .groupBy("key")
+        .agg(F.collect_set("number").alias("dropped"))
+    )
+    marked = attach_per_row(keyed(docs, host), edits, ["key"], "left")
+    return marked.select("doc", F.coalesce("dropped", F.array()).alias("dropped"))
 
 
-def _line_hashes() -> Column:
+def _line_hashes(text: str = "text") -> Column:
     """A hash for every line of the text, and null for a blank one."""
-    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    lines = F.transform(F.split(whole_text(text), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))

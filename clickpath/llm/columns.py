@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.operators.joins import attach
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -69,6 +71,16 @@ def unkeyed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(doc.alias("doc")).select("doc.*")
 
 
+def attach_per_row(
+    rows: DataFrame, results: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``attach`` for results that grow with the corpus, and so must never be broadcast.
+
+    Spark would judge them by their files, which can be a tenth of their size in memory.
+    """
+    return attach(rows, results.hint("merge"), keys, how)
+
+
 def totals_before(rows: DataFrame, part: str, total: Column, name: str) -> DataFrame:
     """One row per ``part``, with the sum of the aggregate ``total`` over all lower parts.
 

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from clickpath.llm import jobs, sql
+from clickpath.llm import boilerplate, jobs, sql
 from clickpath.llm.boilerplate import remove_boilerplate
 from tests.llm.made_up import bag, documents, odd_rows
 
 
-def test_lines_go_by_their_share_of_their_own_host(spark):
+@pytest.fixture(params=[0, boilerplate.MAX_SENT_LINES], ids=["joined", "sent"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(boilerplate, "MAX_SENT_LINES", request.param)
+
+
+def test_lines_go_by_their_share_of_their_own_host(spark, either_way):
     rows = [
         (1, "a", "menu\none\n\nhalf", "one\n\nhalf"),
         (2, "a", " menu\r\ntwo\n\nhalf\nmenu", "two\n\nhalf"),
@@ -27,7 +33,7 @@ def test_lines_go_by_their_share_of_their_own_host(spark):
     assert bag(found) == bag((doc_id, site, after, after) for doc_id, site, _, after in rows)
 
 
-def test_odd_rows_as_stated(spark, corpus, stated):
+def test_odd_rows_as_stated(spark, corpus, stated, either_way):
     rows = odd_rows() + [(doc_id, f"top\n{text}\ntop \nend{doc_id}") for doc_id, text in odd_rows()]
     source = F.when(F.col("doc_id") % 3 > 0, "big")
     folder = corpus(documents=documents(spark, rows).withColumn("source", source))
@@ -43,11 +49,11 @@ def test_a_page_of_very_many_lines(spark):
     assert bag(found) == bag(documents(spark, [(n, f"own {n}") for n in range(5)]))
 
 
-def test_sample_documents_as_stated_without_python(spark, small_data, stated, capsys):
+def test_sample_documents_as_stated_in_place_and_without_python(spark, small_data, stated, capsys):
     found = jobs.line_dedup(spark, small_data)
     assert bag(found) == bag(stated(sql.LINE_DEDUP, small_data))
     found.explain()
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert not re.search("Python|Arrow|Pandas|SortMergeJoin", capsys.readouterr().out)
 
 
 def test_an_empty_table(spark):
