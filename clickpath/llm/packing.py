@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm import arrays
-from clickpath.llm.columns import readable_text, totals_before, unkeyed
+from clickpath.llm.columns import attach_per_row, readable_text, totals_before, unkeyed
 from clickpath.llm.encoding import ENCODE_BYTES, ID_TYPE, task_encoder
 from clickpath.llm.runtime import Batches, Columns, map_batches, stage
 
@@ -59,7 +59,7 @@ def pack(
     places = stage(map_batches(lengths, _pack_groups, schema, capacity=capacity))
     firsts = totals_before(places, "group", F.max("window") + 1, "first")
     return unkeyed(
-        numbered.join(places.join(firsts, "group"), "piece"),
+        attach_per_row(numbered, places.join(firsts, "group"), ["piece"]),
         sequence_id=F.col("first") + F.col("window"),
         offset=F.col("offset"),
     )

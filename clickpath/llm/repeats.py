@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm import arrays
-from clickpath.llm.columns import KEY_TYPE, keyed, row_key, unkeyed, whole_text
+from clickpath.llm.columns import KEY_TYPE, attach_per_row, keyed, row_key, unkeyed, whole_text
 from clickpath.llm.runtime import Batches, Columns, map_batches, stage
 from clickpath.llm.suffix_array import repeated_prefixes
 from clickpath.operators.joins import attach
@@ -52,7 +52,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket: int = 2000
     Repeated rows are copies of each other, whatever their ids. An empty table stays empty.
     """
     spans = repeated_spans(docs, min_bytes, max_bucket)
-    rows = attach(keyed(docs), spans, ["key"], "left").select(
+    rows = attach_per_row(keyed(docs), spans, ["key"], "left").select(
         "doc",
         whole_text("doc.text").cast("binary").alias("data"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -120,7 +120,7 @@ def _shared_stretches(segments: DataFrame, min_bytes: int, choices: int) -> Data
             _part(place["offset"], place["size"]).alias("data"),
         )
 
-    with_places = attach(segments, wanted, ["key", "start"])
+    with_places = attach_per_row(segments, wanted, ["key", "start"])
     return stage(with_places.select("key", F.inline(F.transform("places", stretch))))
 
 
