@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions import urls
-from clickpath.functions.channels import campaign_tags
+from clickpath.functions.channels import TRAFFIC_BASES, campaign_tags
 from clickpath.functions.params import DOUBLE_FIRST, int_param, number_param, string_param
 from clickpath.functions.times import local_date
 from clickpath.operators.ordering import Sort, by_key
@@ -38,6 +38,31 @@ PARAMETERS = (
 # The order of a visitor's events. Events sent together share their timestamp.
 EVENT_ORDER = ["event_ts", "event", "ga_session_id", "page_location", "page_referrer"]
 
+# What orders events that are equal in all of that. It is the same in every job, so all tables
+# agree on counters and on a session's first event. A job needs the list only up to the last detail
+# that it shows, so those of the narrowest reports come first.
+TIE_ORDER = [
+    "ep_source",
+    "ep_medium",
+    "ep_campaign",
+    "device_category",
+    "country",
+    "region",
+    "city",
+    "traffic_source",
+    "traffic_medium",
+    "traffic_name",
+    "device_web_info_browser",
+    "ep_campaign_id",
+    "other_tags",
+    "device_browser",
+    "ecomm_totalvalue",
+    "value",
+    "has_params",
+    "items",
+    "ecommerce",
+]
+
 # The columns that ``number_events`` needs.
 NUMBERING = ["user_id", "date_ist", *EVENT_ORDER]
 
@@ -49,6 +74,8 @@ EVENT_IDENTITY = [
     "ga_session_id",
     "page_location",
 ]
+# The same, under the names of typed events.
+TYPED_IDENTITY = ["user_id", "event_ts", "event", "ga_session_id", "page_location"]
 
 # Files of the event table hold at most about this many rows, and fewer to keep all cores busy.
 EVENTS_PER_FILE = 1_000_000
@@ -84,20 +111,37 @@ def typed_events(export: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
-def number_events(events: DataFrame, sort: Sort, within: Sequence[str] = ()) -> DataFrame:
+def ties_through(*names: str) -> list[str]:
+    """As much of ``TIE_ORDER`` as settles the named columns."""
+    places = [TIE_ORDER.index(name) + 1 for name in names if name in TIE_ORDER]
+    return TIE_ORDER[: max(places, default=0)]
+
+
+def tie_columns(shop: Shop) -> dict[str, Column]:
+    """The columns of ``TIE_ORDER``, from a typed event."""
+    tags = [tag for basis in TRAFFIC_BASES if basis != "event_params" for tag in campaign_tags(basis)]
+    columns = {
+        **{name.removeprefix("geo_"): value for name, value in detail_columns(shop).items()},
+        "other_tags": F.array(*tags),
+        "has_params": F.coalesce(F.size("event_params") > 0, F.lit(False)),
+    }
+    return {name: columns.get(name, F.col(name)).alias(name) for name in TIE_ORDER}
+
+
+def number_events(
+    events: DataFrame, sort: Sort, ties: Sequence[Column | str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Step that adds ``event_counter``, the event's number in its visitor's day.
 
-    Events that tie in ``EVENT_ORDER`` go by a hash of their other columns, so that a rerun
-    numbers them alike. ``within`` names the key of ``by_key`` if that is not the visitor.
+    A job that shows more of an event than follows from ``NUMBERING`` gives as ``ties`` the part of
+    ``TIE_ORDER`` that it needs. ``within`` names the key of ``by_key`` if that is not the visitor.
     """
-    others = [name for name in events.columns if name not in (*NUMBERING, *within)]
-    tied = events.withColumn("_content", F.xxhash64(F.lit(0), *others))
-    order = [*EVENT_ORDER, "_content"]
-    days = sort(tied, ["user_id", "date_ist", *within], order, counting_only=True)
-    return days.scan(event_counter=position()).rows.drop("_content")
+    tied = events.withColumn("_tie", F.struct(*ties) if ties else F.lit(0))
+    days = sort(tied, ["user_id", "date_ist", *within], [*EVENT_ORDER, "_tie"])
+    return days.scan(event_counter=position()).rows.drop("_tie")
 
 
-def number_by_day(events: DataFrame, rows_per_file: int = EVENTS_PER_FILE) -> DataFrame:
+def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER_FILE) -> DataFrame:
     """Number events and leave them gathered by day, so that storing them needs no second shuffle.
 
     Each day's visitors are dealt into lanes of about one file's size, and lanes are shuffled.
@@ -107,13 +151,16 @@ def number_by_day(events: DataFrame, rows_per_file: int = EVENTS_PER_FILE) -> Da
     busy_cores = min(cores, math.ceil(busiest_day / _EVENTS_WORTH_A_CORE))
     lanes = max(busy_cores, math.ceil(busiest_day / rows_per_file))
     lane = F.unix_date("date_ist").cast("long") * lanes + F.pmod(F.hash("user_id"), F.lit(lanes))
-    number = partial(number_events, within=["_lane"])
+    # What no other table shows goes by a hash, so that a rerun numbers those events alike too.
+    is_whole = set(schemas.NESTED) <= set(events.columns)
+    ties = [*tie_columns(shop).values(), F.xxhash64(*sorted(events.columns))] if is_whole else []
+    number = partial(number_events, ties=ties, within=["_lane"])
     return by_key(events.withColumn("_lane", lane), "_lane", number).drop("_lane")
 
 
 def base_events(export: DataFrame, shop: Shop) -> DataFrame:
     """The whole event table, nested columns included, gathered by day."""
-    return number_by_day(typed_events(export, shop).drop("shard_date"))
+    return number_by_day(typed_events(export, shop).drop("shard_date"), shop)
 
 
 def detail_columns(shop: Shop) -> dict[str, Column]:

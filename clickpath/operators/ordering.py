@@ -17,7 +17,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -102,21 +101,11 @@ class Sliced(Ordered):
         return stage(parts.where(F.col("_slices") > 1).drop("_slices"))
 
 
-class Sort(Protocol):
-    """How a step gets its groups in order.
-
-    A step that only asks for ``position`` may say so by ``counting_only``. Counting reads few
-    columns, which makes reading the rows again cheaper than writing them out.
-    """
-
-    def __call__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], counting_only=False
-    ) -> Ordered: ...
+# How a step gets its groups in order: from the rows, the keys and the order columns.
+Sort = Callable[[DataFrame, Sequence[str], Sequence[str]], Ordered]
 
 
-def in_whole_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counting_only=False
-) -> Ordered:
+def in_whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
     """The ``Sort`` for groups that each fit a task."""
     return Ordered(rows, keys, order)
 
@@ -201,16 +190,14 @@ def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
     return limit, [row[key] for row in largest if row["_size"] > limit]
 
 
-def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counting_only=False, *, limit: int
-) -> Ordered:
-    """The ``Sort`` for hot keys.
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> Ordered:
+    """The ``Sort`` for hot keys. It reads its input once; all further passes read a staged copy.
 
     Even steps of the first order column, usually time, make slices at no cost. Where rows bunch
     too much for that, as in a burst or a heap of copies, Spark's range partitioning cuts them.
     """
-    if not counting_only:
-        rows, order = _with_row_ids(rows, order)
+    # Ids break ties for good. They are written before use, as a retry could change them.
+    rows, order = stage(rows.withColumn("_row", F.monotonically_increasing_id())), [*order, "_row"]
     is_number = isinstance(rows.schema[order[0]].dataType, IntegralType)
     lead = F.col(order[0]).cast("double") if is_number else F.lit(0.0)
     count, low, high = rows.agg(F.count("*"), F.min(lead), F.max(lead) + 1).first()
@@ -221,16 +208,9 @@ def _in_slices(
     even = rows.withColumn("_slice", steps)
     if even.groupBy(*keys, "_slice").count().where(F.col("count") > limit).isEmpty():
         return Sliced.of(even, keys, order)
-    if counting_only:
-        rows, order = _with_row_ids(rows, order)
     ranges = rows.repartitionByRange(limits * _RANGE_SLICES_PER_LIMIT, *keys, *order)
     return Sliced.of(stage(ranges.withColumn("_slice", F.spark_partition_id())), keys, order)
 
 
-def _with_row_ids(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Break ties for good. The ids are written before use, as a retry could change them."""
-    return stage(rows.withColumn("_row", F.monotonically_increasing_id())), [*order, "_row"]
-
-
 def _window(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.desc if scan.backwards else F.asc, order))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from clickpath import schemas
 from clickpath.functions.channels import session_type
 from clickpath.functions.times import local_date, period
 from clickpath.functions.values import fields, flag, is_event, total
-from clickpath.operators.events import NUMBERING, detail_columns, number_events
+from clickpath.operators.events import NUMBERING, number_events, tie_columns, ties_through
 from clickpath.operators.filters import in_sessions
 from clickpath.operators.joins import rows_without_keys
 from clickpath.operators.ordering import by_visitor
@@ -59,8 +60,7 @@ _EVENT_COLUMNS = [*NUMBERING, "event_params", "device", "geo", "traffic_source"]
 def session_events(events: DataFrame, shop: Shop) -> DataFrame:
     """Typed events with their details under the names that sessions use."""
     schemas.require(events, schemas.subset(schemas.EVENTS, _EVENT_COLUMNS), "event table")
-    details = {name.removeprefix("geo_"): value for name, value in detail_columns(shop).items()}
-    return events.withColumns(details)
+    return events.withColumns(tie_columns(shop))
 
 
 def summarise(
@@ -72,8 +72,8 @@ def summarise(
     """Each session's start, end, outcomes and further ``measures``, from ``session_events``.
 
     The columns named in ``from_first`` are taken from the first event, into the struct
-    ``first``. It is all one aggregation, which Spark begins before the shuffle, so a huge
-    session costs one row per task.
+    ``first``, along with those that decide ties. It is all one aggregation, which Spark begins
+    before the shuffle, so a huge session costs one row per task.
     """
     aggregates = [
         F.min("event_ts").alias("session_start_ts"),
@@ -84,17 +84,20 @@ def summarise(
         if largest:
             aggregates.append(F.max(F.when(is_event(event), F.col("value"))).alias(largest))
     if from_first:
-        first = dict.fromkeys([*_FIRST_EVENT_ORDER, *from_first])
+        first = dict.fromkeys([*_FIRST_EVENT_ORDER, *ties_through(*from_first), *from_first])
         aggregates.append(F.min(F.struct(*first)).alias("first"))
     return in_sessions(details).groupBy(*by).agg(*aggregates, *measures)
 
 
-def combine_summaries(parts: DataFrame, by: Sequence[str] = SESSION_KEY) -> DataFrame:
+def combine_summaries(
+    parts: DataFrame, by: Sequence[str] = SESSION_KEY, *measures: Column
+) -> DataFrame:
     """Fold summaries of parts of a session into the summary of their events together."""
     return parts.groupBy(*by).agg(
         F.min("session_start_ts").alias("session_start_ts"),
         *(F.max(name).alias(name) for name in ["session_end_ts", *OUTCOMES]),
         F.min("first").alias("first"),
+        *measures,
     )
 
 
@@ -143,7 +146,7 @@ def numbered_summaries(events: DataFrame, shop: Shop, by: Sequence[str] = SESSIO
         return summarise(details, from_first, by=by)
     return by_visitor(
         details.select(*NUMBERING, "value", *FIRST_EVENT_DETAILS),
-        number_events,
+        partial(number_events, ties=ties_through(*from_first)),
         lambda numbered, sort: summarise(numbered, from_first, by=by),
     )
 
@@ -182,7 +185,9 @@ def merge_without_loss(new: DataFrame, stored: DataFrame) -> DataFrame:
     columns = [name for name in schemas.SESSIONS if name in new.columns]
     largest = ["session_end_ts", *OUTCOMES]
     settled = {*SESSION_KEY, *largest, "session_start_ts", "session_duration_micros"}
-    details = [name for name in columns if name not in settled]
+    # Further ties go first by what reports read, so that they pick the same row as the table does.
+    ranked = dict.fromkeys(["date_ist", *CAMPAIGN, "session_type", *columns])
+    details = [name for name in ranked if name in columns and name not in settled]
     pool = new.select(*columns, F.lit(0).alias("age")).unionByName(
         stored.select(*columns, F.lit(1).alias("age"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions.values import fields, flag, is_event, nulls_last
-from clickpath.operators.events import EVENT_ORDER
+from clickpath.operators.events import EVENT_ORDER, ties_through
 from clickpath.operators.sessions import session_events
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import Shop
@@ -39,8 +39,8 @@ def build_users(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def users_of_events(events: DataFrame, shop: Shop) -> DataFrame:
     """``build_users`` on the events' own sessions, as one aggregation without building those."""
-    order = dict.fromkeys(["ga_session_id", *EVENT_ORDER])
-    opening = F.when(F.col("ga_session_id").isNotNull(), F.struct(*order, *ACQUISITION))
+    order = dict.fromkeys(["ga_session_id", *EVENT_ORDER, *ties_through(*ACQUISITION)])
+    opening = F.when(F.col("ga_session_id").isNotNull(), F.struct(*order))
     return (
         session_events(events, shop)
         .where(F.col("user_id").isNotNull())

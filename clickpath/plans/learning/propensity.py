@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.values import flag, is_event, total
 from clickpath.operators import scans
-from clickpath.operators.events import EVENT_ORDER
+from clickpath.operators.events import EVENT_ORDER, ties_through
 from clickpath.operators.ordering import Sort, by_visitor
 from clickpath.operators.sessions import CAMPAIGN, describe, session_events, summarise
 from clickpath.plans.common import load_events
@@ -56,8 +56,9 @@ def purchase_propensity(
 
 def session_examples(events: DataFrame, shop: Shop) -> DataFrame:
     """Each session's date, label and features. No feature looks past the first event."""
+    opening = dict.fromkeys([*ties_through(*OPENING_FEATURES), *OPENING_FEATURES])
     details = session_events(events, shop).select(
-        "user_id", *EVENT_ORDER, *OPENING_FEATURES, "ga_session_number", "value"
+        "user_id", *EVENT_ORDER, *opening, "ga_session_number", "value"
     )
     per_session = F.col("earlier_sessions") + 2
     return describe(by_visitor(details, _with_history), shop).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from clickpath.operators.events import (
     detail_columns,
     item_lines,
     number_events,
+    tie_columns,
+    ties_through,
 )
 from clickpath.operators.ordering import by_visitor
 from clickpath.plans.common import load_events
@@ -44,22 +48,24 @@ def event_details(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SH
 
     Events without parameters are still counted in ``event_counter``, which so has gaps.
     """
-    details = detail_columns(shop)
-    flat = load_events(spark, data_dir, shop).select(
-        *NUMBERING,
-        *(value.alias(name) for name, value in details.items()),
-        (F.size("event_params") > 0).alias("has_params"),
-    )
-    numbered = by_visitor(flat, number_events).where("has_params")
-    return numbered.select(*SESSION_KEY, "event", "event_counter", "event_ts", *details)
+    numbered = _numbered(load_events(spark, data_dir, shop), shop, "has_params").where("has_params")
+    flat = numbered.withColumnRenamed("page_location", "landing_page")
+    details = [F.col(name.removeprefix("geo_")).alias(name) for name in detail_columns(shop)]
+    return flat.select(*SESSION_KEY, "event", "event_counter", "event_ts", *details)
 
 
 def event_items(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Build the item table: one row per product line of an event."""
-    events = load_events(spark, data_dir, shop).select(*NUMBERING, "items", "ecommerce")
-    numbered = by_visitor(events, number_events).select(
+    numbered = _numbered(load_events(spark, data_dir, shop), shop, "ecommerce").select(
         "date_ist", *SESSION_KEY, "event", "event_ts", "event_counter", "items", "ecommerce"
     )
     return publish(item_lines(numbered), out_dir, "event_items", ["date_ist"])
+
+
+def _numbered(events: DataFrame, shop: Shop, last_shown: str) -> DataFrame:
+    """The events with their counter, and their flat details up to ``last_shown``."""
+    ties = ties_through(last_shown)
+    flat = events.withColumns(tie_columns(shop)).select(*NUMBERING, *ties)
+    return by_visitor(flat, partial(number_events, ties=ties))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickpath import schemas
 from clickpath.operators.sessions import (
     FIRST_EVENT_DETAILS,
     LOOK_BACK_DAYS,
@@ -14,9 +16,8 @@ from clickpath.operators.sessions import (
     build_sessions,
     carry_over,
     look_back,
-    session_facts,
 )
-from clickpath.operators.users import ACQUISITION, build_users
+from clickpath.operators.users import users_of_events
 from clickpath.plans.common import load_events, load_sessions
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -85,7 +86,9 @@ def user_details(
     A visitor without any session id is left out, and one whose earliest session is repeated
     in ``session_details`` is repeated here.
     """
-    events = load_events(spark, data_dir, shop)
-    new = session_facts(events, shop, *ACQUISITION).drop("landing_page", "page_referrer")
+    users = users_of_events(load_events(spark, data_dir, shop), shop)
     existing = look_back(read_input(spark, data_dir, "stored_sessions"), run_date)
-    return publish(build_users(events, carry_over(stage(new), existing)), out_dir, "user_details")
+    # Stored rows give a continued session none of these columns; they only repeat it.
+    stored = users.join(existing.groupBy(*SESSION_KEY).count(), SESSION_KEY, "left")
+    times = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
+    return publish(stored.withColumn("count", times).select(*schemas.USERS), out_dir, "user_details")

@@ -10,8 +10,15 @@ from clickpath.functions.channels import TRAFFIC_BASES, campaign_tags, session_t
 from clickpath.functions.times import SECOND
 from clickpath.functions.values import is_event, total
 from clickpath.operators.channel_rules import with_channel
-from clickpath.operators.events import EVENT_ORDER
-from clickpath.operators.sessions import CAMPAIGN, describe, sales, session_events, summarise
+from clickpath.operators.events import TYPED_IDENTITY
+from clickpath.operators.sessions import (
+    CAMPAIGN,
+    combine_summaries,
+    describe,
+    sales,
+    session_events,
+    summarise,
+)
 from clickpath.plans.common import load_events, load_sessions
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -47,7 +54,7 @@ def session_attribution_sources(
     ]
     events = load_events(spark, data_dir, shop).withColumn("attributions", F.array(*attributions))
     return (
-        summarise(events, ["attributions"])
+        summarise(session_events(events, shop), ["other_tags", "attributions"])
         .select(*SESSION_KEY, F.inline("first.attributions"))
         .withColumn("session_type", session_type(F.col("source"), F.col("medium"), shop))
     )
@@ -78,11 +85,12 @@ def daily_engagement(
     """Report engaged sessions and the time that pages were in view, per day and channel type.
 
     A session is engaged if it had a page in view for ``min_seconds``, viewed two pages or
-    bought. Unlike a session's duration, this time leaves out idle tabs. Events that were
-    delivered again count once.
+    bought. Unlike a session's duration, this time leaves out idle tabs. Deliveries that
+    ``intraday_merge`` takes for the same event count once, with their longest time.
     """
     details = session_events(load_events(spark, data_dir, shop), shop)
-    measured = details.select("user_id", *EVENT_ORDER, *CAMPAIGN, "value", "engagement_time_msec")
+    longest = F.max("engagement_time_msec").alias("engagement_time_msec")
+    once_each = summarise(details, CAMPAIGN, longest, by=TYPED_IDENTITY)
     seconds = total("engagement_time_msec") / 1000
     is_engaged = (
         (seconds >= min_seconds)
@@ -90,7 +98,7 @@ def daily_engagement(
         | F.bool_or(is_event("purchase"))
     )
     measures = [seconds.alias("seconds"), is_engaged.alias("is_engaged")]
-    sessions = describe(summarise(measured.distinct(), CAMPAIGN, *measures), shop)
+    sessions = describe(combine_summaries(once_each, SESSION_KEY, *measures), shop)
     return sessions.groupBy("date_ist", "session_type").agg(
         F.count("*").alias("sessions"),
         F.count_if("is_engaged").alias("engaged_sessions"),

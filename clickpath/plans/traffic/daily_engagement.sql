@@ -1,10 +1,8 @@
--- uses: new_sessions, event_details, events_all
+-- uses: new_sessions, events_all
 WITH delivered_once AS (
-    SELECT DISTINCT
-        user_id, e.ga_session_id, event_ts, e.event, page_location, page_referrer,
-        ep_source, ep_medium, d.value, engagement_time_msec
-    FROM events_all AS e
-    JOIN event_details AS d USING (user_id, event_ts, event_counter)
+    SELECT user_id, ga_session_id, event_ts, event, page_location, max(engagement_time_msec) AS engagement_time_msec
+    FROM events_all
+    GROUP BY ALL
 ),
 attention AS (
     SELECT

@@ -98,7 +98,7 @@ def load_new_shards(
     if table.exists:
         events = events.unionByName(table.read(days).select(*columns))
     shards = with_loaded(table, [row.shard_date for row in deliveries])
-    table.swap(days, number_by_day(events), shards=shards)
+    table.swap(days, number_by_day(events, shop), shards=shards)
 
 
 @temporary_stages()

@@ -111,7 +111,7 @@ def test_tied_events_are_numbered_alike_in_any_input_order(spark):
 
 def test_counters_do_not_depend_on_the_size_of_files(spark, odd_data):
     events = load_events(spark, odd_data, DEFAULT_SHOP).drop("shard_date", *schemas.NESTED)
-    assert_as_stated(number_by_day(events, rows_per_file=20), "events_all", odd_data)
+    assert_as_stated(number_by_day(events, DEFAULT_SHOP, rows_per_file=20), "events_all", odd_data)
 
 
 def test_a_model_refuses_an_input_of_the_wrong_shape(spark):
