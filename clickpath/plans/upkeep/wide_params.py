@@ -24,11 +24,15 @@ from clickpath.plans.upkeep.loads import (
     unloaded,
     with_loaded,
 )
+from clickpath.schemas import SchemaError
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_export
 from clickpath.sources.scratch import output_folder
 from clickpath.sources.tables import Table
 
+# No table is usable with more columns than this, so such a load is refused before it writes.
+RUNAWAY_KEYS = 10_000
+
 _READERS = {"string": string_param, "bigint": int_param, "double": number_param}
 
 
@@ -39,29 +43,28 @@ def params_wide_table(
     *,
     shop: Shop = DEFAULT_SHOP,
     publish_after: Sequence[date] = DEFAULT_PUBLISH_AFTER,
-    max_columns: int = 500,
 ) -> DataFrame:
     """Keep a table of all events with a typed ``param_`` column per key, adding new keys as found.
 
     A key gets its column and type when it is first seen; older files are not rewritten and read
-    it as null. No value is lost: ``other_params`` holds, as JSON, the entries that no column
-    shows in full. Those have a null or repeated key, a value of another type, or a key beyond
-    ``max_columns``, which guards against a broken tag that invents keys without end.
+    it as null. A key that has had no value yet is text. No value is lost: ``other_params`` holds,
+    as JSON, the entries that no column shows in full: those with a null or repeated key, or a
+    value of another type. A broken tag that invents keys without end fails the load instead.
     """
     table = Table(spark, f"{output_folder(spark, out_dir)}/events_wide", ["shard_date"])
     for export in growing_exports(read_export(spark, data_dir), publish_after):
-        load_wide(table, export, shop, max_columns)
+        load_wide(table, export, shop)
     return table.read()
 
 
-def load_wide(table: Table, export: DataFrame, shop: Shop, max_columns: int) -> None:
+def load_wide(table: Table, export: DataFrame, shop: Shop) -> None:
     """Append the unloaded shards. The table's notes map each key to its column and type."""
     fresh = unloaded(export, table)
     shards = [day for (day,) in fresh.select("shard_date").distinct().collect()]
     if table.exists and not shards:
         return
     columns = dict(table.notes.get("columns", {}))
-    for key, kind in _new_keys(fresh, list(columns), max(0, max_columns - len(columns))):
+    for key, kind in _new_keys(fresh, list(columns)):
         columns[key] = (_column_name(key, {name for name, _ in columns.values()}), kind)
     rows = fresh.select(
         "shard_date",
@@ -75,21 +78,23 @@ def load_wide(table: Table, export: DataFrame, shop: Shop, max_columns: int) ->
     table.append(rows, columns=columns, shards=with_loaded(table, shards))
 
 
-def _new_keys(export: DataFrame, known: list[str], room: int) -> list[tuple[str, str]]:
-    """The most used keys that have no column yet, with the type that suits their values."""
+def _new_keys(export: DataFrame, known: list[str]) -> list[tuple[str, str]]:
+    """The keys that have no column yet, with the type that suits their values."""
     entries = export.select(F.inline("event_params")).select("key", "value.*")
     texts = F.count("string_value")
     numbers = F.count(F.coalesce("int_value", "float_value", "double_value"))
     fractions = F.count(F.coalesce("float_value", "double_value"))
-    kind = F.when(texts > numbers, "string").when(fractions > 0, "double").otherwise("bigint")
+    is_text = (texts > numbers) | (numbers == 0)
+    kind = F.when(is_text, "string").when(fractions > 0, "double").otherwise("bigint")
     found = (
         entries.where(F.col("key").isNotNull() & ~F.col("key").isin(known))
         .groupBy("key")
-        .agg(kind.alias("kind"), (texts + numbers).alias("uses"))
-        .where(F.col("uses") > 0)
-        .orderBy(F.desc("uses"), "key")
+        .agg(kind.alias("kind"))
+        .take(RUNAWAY_KEYS + 1)
     )
-    return sorted((row.key, row.kind) for row in found.take(room))
+    if len(known) + len(found) > RUNAWAY_KEYS:
+        raise SchemaError(f"over {RUNAWAY_KEYS} parameter keys; see param_profile for their source")
+    return sorted(map(tuple, found))
 
 
 def _column_name(key: str, taken: set[str]) -> str:

@@ -11,6 +11,7 @@ import pytest
 from clickpath import schemas, sql
 from clickpath.functions.times import DAY, MINUTE
 from clickpath.plans import commerce, quality, traffic, upkeep
+from clickpath.plans.upkeep import wide_params
 from clickpath.sources.inputs import read_export
 from clickpath.sources.shards import list_shards, read_shards, write_shards
 from clickpath.sources.tables import Table
@@ -192,14 +193,31 @@ def test_the_wide_table_gains_columns_and_loses_no_value(spark, inputs, out):
     first = [sent(0, param("size", 1), param("Size", "L"))]
     later = [sent(1, param("size", "big"), param("it's", 0.5), param("it's", 2), param("z", 1))]
     upkeep.params_wide_table(spark, inputs(ga4_events=first), out, publish_after=())
-    wide = upkeep.params_wide_table(spark, inputs(ga4_events=first + later), out, max_columns=3)
+    wide = upkeep.params_wide_table(spark, inputs(ga4_events=first + later), out)
 
     kinds = {name: kind for name, kind in wide.dtypes if name.startswith("param_")}
-    assert kinds == {"param_size_2": "string", "param_size": "bigint", "param_it_s_2": "double"}
+    assert kinds == {
+        "param_size_2": "string",
+        "param_size": "bigint",
+        "param_it_s_2": "double",
+        "param_z": "bigint",
+    }
     old, new = wide.orderBy("shard_date").select(*kinds, "other_params").collect()
-    assert old == ("L", 1, None, None)
-    assert new[:3] == (None, None, 2.0)
-    assert [entry["key"] for entry in json.loads(new.other_params)] == ["size", "it's", "it's", "z"]
+    assert old == ("L", 1, None, None, None)
+    assert new[:4] == (None, None, 2.0, 1)
+    assert [entry["key"] for entry in json.loads(new.other_params)] == ["size", "it's", "it's"]
+
+
+def test_every_key_gets_a_column_unless_the_load_is_refused(spark, inputs, out, monkeypatch):
+    params = [param("unset"), *(param(f"k{number}", number) for number in range(520))]
+    data = inputs(ga4_events=[event(event_params=params)])
+    with monkeypatch.context() as patch, pytest.raises(schemas.SchemaError, match="520"):
+        patch.setattr(wide_params, "RUNAWAY_KEYS", 520)
+        upkeep.params_wide_table(spark, data, out, publish_after=())
+    assert not Table(spark, f"{out}/events_wide").exists
+    (row,) = upkeep.params_wide_table(spark, data, out, publish_after=()).collect()
+    assert [row[f"param_k{number}"] for number in range(520)] == list(range(520))
+    assert row.param_unset is row.other_params is None
 
 
 def test_side_tables_hold_the_rows_set_aside(spark, inputs, out):
