@@ -3,7 +3,8 @@
 Spark's FP-growth has no limit on the size of a set, so a few wholesale baskets that share
 dozens of items would make it list all their subsets. Here a basket is cut down to its frequent
 items, of which there are at most the mean basket size divided by the support, and a triple is
-counted only if all three of its pairs are frequent.
+counted only if its lowest item is frequent with both others. Baskets are dealt out by that lowest
+item, so many tasks share a huge one, and pairs and triples are summed where they are made.
 """
 
 from __future__ import annotations
@@ -14,9 +15,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.functions.values import total
 from clickpath.operators.joins import attach
+from clickpath.session import tasks_for
 from clickpath.sources.scratch import stage
 
+_SETS_PER_TASK = 20_000_000
+# The work is an upper bound, which rare pairs can make far too high.
+_MAX_TASKS = 20_000
+
 
 def association_rules(held: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
     """From rows of ``basket`` and ``item`` to one rule per frequent set and member.
@@ -41,14 +48,13 @@ def association_rules(held: DataFrame, min_support: float, min_baskets: int) ->
         .groupBy("items")
         .agg(F.count("*").alias("weight"))
     )
-    occurrences = contents.select("*", F.posexplode("items").alias("at", "a")).withColumn(
-        "b", F.explode(F.slice("items", F.col("at") + 2, F.size("items")))
-    )
-    pairs = stage(frequent(occurrences, "a", "b"))
-    third = F.explode(F.array_intersect("items", "extensions"))
-    # Spark underrates exploded rows; in a left join it cannot choose them for broadcasting.
-    extendable = occurrences.join(stage(_extensions(pairs)), ["a", "b"], "left")
-    triples = frequent(extendable.withColumn("c", third), "a", "b", "c")
+    size = F.size("items").cast("double")
+    pair_work, triple_work = contents.agg(total(size**2 / 2), total(size**3 / 6)).first()
+    tails = _tails(contents, pair_work)
+    pairs = stage(frequent(tails.withColumn("b", F.explode("items")), "a", "b"))
+    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    tails = _tails(contents, triple_work, partners)
+    triples = frequent(_take_each(tails, "b").withColumn("c", F.explode("items")), "a", "b", "c")
 
     def as_sets(counts: DataFrame) -> DataFrame:
         return counts.select(F.array(*counts.columns[:-1]).alias("set"), "baskets")
@@ -68,12 +74,19 @@ def association_rules(held: DataFrame, min_support: float, min_baskets: int) ->
     )
 
 
-def _extensions(pairs: DataFrame) -> DataFrame:
-    """For each frequent pair, the higher items that form a frequent pair with both."""
-    higher = pairs.groupBy("a").agg(F.collect_list("b"))
-    return (
-        pairs.join(higher.toDF("a", "above_a"), "a")
-        .join(higher.toDF("b", "above_b"), "b")
-        .select("a", "b", F.array_intersect("above_a", "above_b").alias("extensions"))
-        .where(F.size("extensions") > 0)
-    )
+def _tails(contents: DataFrame, work: float, partners: DataFrame | None = None) -> DataFrame:
+    """Each item ``a`` of a basket with the higher ``items``, or only its partners among them."""
+    tasks = tasks_for(contents.sparkSession, work, _SETS_PER_TASK)
+    tails = _take_each(contents, "a")
+    if partners is not None:
+        # Spark underrates exploded rows; in a left join it cannot choose them for broadcasting.
+        paired = attach(tails, partners, ["a"], "left")
+        tails = paired.withColumn("items", F.array_intersect("items", "partners")).drop("partners")
+    return tails.repartition(min(tasks, _MAX_TASKS), "a", "items")
+
+
+def _take_each(rows: DataFrame, name: str) -> DataFrame:
+    """A row for each of the sorted ``items``, under ``name``, with those after it as ``items``."""
+    higher = F.slice("items", F.col("at") + 2, F.size("items"))
+    taken = rows.select("*", F.posexplode("items").alias("at", name))
+    return taken.withColumn("items", higher).drop("at")

@@ -1,20 +1,29 @@
 """Each item's most frequent partners, exactly, although a robot's group may hold every item.
 
-Pairs are listed only within small groups. In large groups, items that lie in exactly the same
-large groups are interchangeable and form one class, and only classes are paired. An item can
-then reach another's top list without a shared small group only if it is among the first few of
-its class. A group that holds the whole catalog thus costs a few rows per item, not its square.
+Pairs are listed only within small groups. Large groups are bits in a bitmap per item, so one step
+compares 64 of them, and items with equal bitmaps form one class. A pair without a shared small
+group shares at most as many groups as the emptier bitmap has, so it is looked at only if that
+could reach an item's top list, and then once per two classes. A group that holds the whole catalog
+thus costs a few rows per item, not its square.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.operators.ordering import top_rows
+from clickpath.functions.values import total
+from clickpath.operators.joins import attach
+from clickpath.operators.ordering import number_rows, top_rows
+from clickpath.session import tasks_for
 from clickpath.sources.scratch import stage
 
 MAX_SMALL_GROUP = 64
+PAIRS_PER_TASK = 5_000_000
+
+_SALTS_PER_TASK = 4
 
 
 def top_partners(held: DataFrame, top: int, max_small_group: int = MAX_SMALL_GROUP) -> DataFrame:
@@ -26,7 +35,8 @@ def top_partners(held: DataFrame, top: int, max_small_group: int = MAX_SMALL_GRO
     large = stage(held.groupBy("group").count().where(F.col("count") > max_small_group))
     pairs = _small_group_pairs(held.join(large, "group", "anti"))
     if not large.isEmpty():
-        pairs = _add_large_groups(pairs, held.join(large, "group", "semi"), top)
+        numbered = number_rows(large.select("group"), ["group"], "number")
+        pairs = _add_large_groups(pairs, attach(held, numbered, ["group"]), top)
     best = top_rows(pairs, top, ["item"], [F.desc("shared"), "other"])
     own = held.groupBy("item").agg(F.count("*").cast("double").alias("own"))
     groups = held.agg(F.count_distinct("group").cast("double")).scalar()
@@ -49,16 +59,30 @@ def _small_group_pairs(small: DataFrame) -> DataFrame:
 def _add_large_groups(pairs: DataFrame, large: DataFrame, top: int) -> DataFrame:
     """Full counts for ``pairs``, and for the other pairs that could be in a top list."""
     # A class is named by a 192-bit digest of its set of groups, so the set is never gathered.
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(3)))
-    classes = stage(large.groupBy("item").agg(digest.alias("class")))
-    other_classes = classes.toDF("other", "other_class")
-    in_common = stage(_class_pairs(large.join(classes, "item").select("group", "class").distinct()))
-    completed = (
-        pairs.join(classes, "item", "left")
-        .join(other_classes, "other", "left")
-        .join(in_common, ["class", "other_class"], "left")
-        .select("item", "other", (F.col("shared") + F.zeroifnull("common")).alias("shared"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "number")) for seed in range(3)))
+    digests = stage(large.groupBy("item").agg(digest.alias("digest"), F.count("*").alias("bits")))
+    names = digests.groupBy("digest").agg(F.min("item").alias("class"))
+    classes = stage(attach(digests, names, ["digest"]).drop("digest"))
+    other_classes = classes.select("item", "class").toDF("other", "other_class")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    bitmaps = stage(
+        large.groupBy("item", F.floor(F.col("number") / 64).alias("word")).agg(
+            F.bit_or(bit).alias("mask")
+        )
+    )
+    completed = stage(
+        pairs.join(bitmaps, "item", "left")
+        .join(bitmaps.toDF("other", "word", "other_mask"), ["other", "word"], "left")
+        .groupBy("item", "other")
+        .agg((F.max("shared") + _common_bits()).alias("shared"))
+    )
+    last_places = top_rows(completed, top, ["item"], [F.desc("shared")]).where(F.col("rank") == top)
+    bars = (
+        classes.join(last_places, "item", "left")
+        .groupBy(F.col("class").alias("item"), "bits")
+        .agg(F.min(F.zeroifnull("shared")).alias("bar"))
     )
+    in_common = _class_pairs(stage(bitmaps.join(bars, "item")), top + 1)
     # One more than ``top`` each time, because an item may find itself among them.
     leaders = top_rows(other_classes, top + 1, ["other_class"], ["other"]).drop("rank")
     offers = in_common.join(leaders, "other_class")
@@ -71,16 +95,36 @@ def _add_large_groups(pairs: DataFrame, large: DataFrame, top: int) -> DataFrame
     return completed.union(suggested).groupBy("item", "other").agg(F.max("shared").alias("shared"))
 
 
-def _class_pairs(members: DataFrame) -> DataFrame:
-    """The groups that each two classes share. A salt spreads every group over all cores."""
-    salts = members.sparkSession.sparkContext.defaultParallelism
-    left = members.withColumn("salt", F.pmod(F.hash("class"), F.lit(salts)))
-    right = members.toDF("group", "other_class").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+def _class_pairs(bitmaps: DataFrame, best: int) -> DataFrame:
+    """For each class, the ``best`` classes by groups in ``common``, of those that reach its bar.
+
+    A class goes by its lowest item. The tasks follow from the number of pairs, and a salt spreads
+    even a single word of the bitmaps over all of them.
+    """
+    seeking = bitmaps.where(F.col("bits") >= F.col("bar"))
+    per_word = bitmaps.groupBy("word").agg(
+        (F.count_if(F.col("bits") >= F.col("bar")).cast("double") * F.count("*")).alias("pairs")
     )
-    return (
-        left.repartition(salts, "group", "salt")
-        .join(right, ["group", "salt"])
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("common"))
+    work, most = per_word.agg(total("pairs"), F.max("pairs")).first()
+    tasks = tasks_for(bitmaps.sparkSession, work, PAIRS_PER_TASK)
+    salts = math.ceil(_SALTS_PER_TASK * tasks * most / work) if work else 1
+    left = seeking.select(F.col("item").alias("class"), "word", "mask", "bar").withColumn(
+        "salt", F.pmod(F.hash("class"), F.lit(salts))
+    )
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    # The hint keeps Spark from broadcasting the side whose partitions spread the work.
+    right = bitmaps.select("item", "word", "mask", "bits", every_salt).hint("merge")
+    common = (
+        left.repartition(tasks, "word", "salt")
+        .join(right.toDF("other_class", "word", "other_mask", "bits", "salt"), ["word", "salt"])
+        .where(F.col("bits") >= F.col("bar"))
+        .where(F.col("mask").bitwiseAND(F.col("other_mask")) != 0)
+        .groupBy("class", "other_class", "bar")
+        .agg(_common_bits().alias("common"))
+        .where(F.col("common") >= F.col("bar"))
     )
+    return top_rows(common, best, ["class"], [F.desc("common"), "other_class"]).drop("rank")
+
+
+def _common_bits() -> Column:
+    return total(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))))

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.ordering import number_rows
 from clickpath.plans.common import load_events, load_item_lines
+from clickpath.session import tasks_for
 from clickpath.settings import DEFAULT_SHOP, Shop
+from clickpath.sources.scratch import stage
 from clickpath.sources.tables import publish
 
 # Sketches have 2 to this power buckets or entries, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_PAIRS_PER_TASK = 5_000
+
 
 def approx_active_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
@@ -60,9 +66,15 @@ def approx_audience_overlap(
         .groupBy("item_category")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS).alias("audience"))
     )
-    numbered = number_rows(audiences, ["item_category"], "number")
-    pairs = numbered.where(F.col("number") > 1).select(
-        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("a"), F.col("number").alias("b")
+    numbered = stage(number_rows(audiences, ["item_category"], "number"))
+    tasks = tasks_for(spark, math.comb(numbered.count(), 2), _PAIRS_PER_TASK)
+    # Numbers are paired and dealt out first, so that every task gets its share of the sketch work.
+    pairs = (
+        numbered.where(F.col("number") > 1)
+        .select(F.col("number").alias("b"))
+        .repartition(tasks, "b")
+        .withColumn("a", F.explode(F.sequence(F.lit(1), F.col("b") - 1)))
+        .repartition(tasks, "a", "b")
     )
     # Spark underrates exploded rows; in a left join it cannot choose them for broadcasting.
     for side in "ab":

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +26,21 @@ def build_session(
     """Start a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own session settings until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def tasks_for(spark: SparkSession, work: float, per_task: int) -> int:
+    """The tasks for work that Spark cannot tell from its input's size; at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
+import uuid
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickpath.operators import baskets, cooccurrence
 from clickpath.operators.baskets import association_rules
 from clickpath.operators.channel_rules import with_channel
 from clickpath.operators.cooccurrence import top_partners
@@ -44,6 +48,46 @@ def test_top_partners_are_exact_with_large_groups(spark, max_small_group):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.fixture
+def widest_stage(spark):
+    """Gives the most tasks that any stage of the test has had so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    tracker = context.statusTracker()
+
+    def tasks() -> int:
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return max(stage.numCompletedTasks for stage in stages if stage)
+
+    yield tasks
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("crawlers", [30, 130])
+def test_differing_crawlers_stay_exact_over_many_tasks(spark, monkeypatch, widest_stage, crawlers):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 3000)
+    rng, items = np.random.default_rng(0), 300
+    shoppers = rng.random((1500, items)) < 0.5 / (1 + np.arange(items) // 4) ** 2
+    holds = np.vstack([rng.random((crawlers, items)) < 0.5, shoppers]).astype(int)
+    shared = holds.T @ holds * (1 - np.eye(items, dtype=int))
+    expected = [
+        (item, rank, other, int(shared[item, other]))
+        for item in range(items)
+        for rank, other in enumerate(np.argsort(-shared[item], kind="stable")[:3].tolist(), 1)
+    ]
+    held = spark.createDataFrame(np.argwhere(holds).tolist(), ["group", "item"])
+    assert_same_rows(top_partners(held, 3).drop("lift").collect(), expected)
+    assert widest_stage() > 25
+
+
+def test_one_huge_basket_is_shared_by_many_tasks(spark, monkeypatch, widest_stage):
+    monkeypatch.setattr(baskets, "_SETS_PER_TASK", 1000)
+    held = spark.range(60).select(F.lit("wholesale").alias("basket"), F.col("id").alias("item"))
+    assert association_rules(held, 0.003, 1).count() == 2 * math.comb(60, 2) + 3 * math.comb(60, 3)
+    assert widest_stage() > 25
+
+
 def test_a_group_with_every_item_is_not_paired_out(spark):
     held = spark.range(100_000).select(F.lit("robot").alias("group"), F.col("id").alias("item"))
     partners = top_partners(held, 2)
