@@ -2,75 +2,195 @@
 
 A chain is a table of ``origin``, ``target`` and ``steps``, the number of such steps observed.
 It begins in ``START`` and ends in ``SUCCESS`` or ``FAILURE``.
+
+All follows from three sums over walks for each state: from the start to it, from it to itself, and
+from it to success. They are found exactly, at any size, by taking the states out of the graph and
+joining the walks that led through them. Rare states, as free text makes in any number, have few
+neighbours and go by joins. The closely knit rest goes by a matrix inversion in tiles.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.operators.graphs import ITERATIONS_PER_STAGE
+from clickpath.operators.joins import attach
+from clickpath.operators.ordering import number_rows
 from clickpath.sources.scratch import RollingStage, stage
 
 START, SUCCESS, FAILURE = "START", "SUCCESS", "FAILURE"
 
-# A chain with up to this many states is a small matrix, solved by one inversion.
-MAX_MATRIX_STATES = 1_000
+TILE_STATES = 1_000
 
-_TOLERANCE = 1e-7
+# A state is rare if taking it out makes at most this many edges.
+_MAX_NEW_EDGES = 400
+# Rare states are taken out again and again while that removes this share, and this number.
+_WORTHWHILE_SHARE = 0.1
+_WORTHWHILE_STATES = 32
 _NOISE = 1e-12
 
 
-def removal_chances(chain: DataFrame, max_matrix_states: int = MAX_MATRIX_STATES) -> DataFrame:
+def removal_chances(chain: DataFrame, tile_states: int = TILE_STATES) -> DataFrame:
     """Each ``state`` with the chances of success ``without`` entering it and ``through`` it."""
-    leaving = chain.groupBy("origin").agg(F.sum("steps").alias("all_steps"))
-    chance = (F.col("steps") / F.col("all_steps")).alias("chance")
-    moves = chain.join(leaving, "origin").select("origin", "target", chance)
-    if leaving.count() <= max_matrix_states:
-        return _by_inversion(moves)
-    return _by_propagation(stage(moves))
-
-
-def _by_inversion(moves: DataFrame) -> DataFrame:
-    """With N the expected visits, state c is reached with chance N[start, c] / N[c, c]."""
-    table = moves.toPandas()
-    states = sorted({START, *table.origin})
-    matrix = table.pivot(index="origin", columns="target", values="chance")
-    matrix = matrix.reindex(index=states, columns=[*states, SUCCESS]).to_numpy(float, na_value=0)
-    visits = np.linalg.inv(np.eye(len(states)) - matrix[:, :-1])
-    succeeds = visits @ matrix[:, -1]
-    start = states.index(START)
-    through = visits[start] / np.diag(visits) * succeeds
-    chances = np.array([succeeds[start] - through, through])
-    without, through = np.where(chances > _NOISE * succeeds[start], chances, 0.0)
-    result = pa.table({"state": states, "without": without, "through": through})
-    return moves.sparkSession.createDataFrame(result).where(F.col("state") != START)
-
-
-def _by_propagation(moves: DataFrame) -> DataFrame:
-    """Let probability flow from the start, marked for each state by whether it has passed it."""
-    at, mass = F.col("origin"), F.col("mass")
-    resting = moves.sparkSession.range(1).select(F.lit(SUCCESS), F.lit(SUCCESS), F.lit(1.0))
-    onward = stage(moves.where(F.col("target") != FAILURE).union(resting))
-    states = moves.select(at.alias("state")).distinct().where(F.col("state") != START)
-    flow = states.withColumns({"passed": F.lit(False), "origin": F.lit(START), "mass": F.lit(1.0)})
-    passed = (F.col("passed") | (F.col("target") == F.col("state"))).alias("passed")
-    arrived = F.when(at == SUCCESS, mass).otherwise(0)
     keep = RollingStage()
-    while True:
-        for _ in range(ITERATIONS_PER_STAGE):
-            flow = (
-                flow.join(onward, "origin")
-                .groupBy("state", passed, F.col("target").alias("origin"))
-                .agg(F.sum(mass * F.col("chance")).alias("mass"))
-            )
-        flow = keep(flow)
-        sums = flow.groupBy("state", "passed").agg(
-            F.sum(arrived).alias("arrived"), F.sum(mass - arrived).alias("under_way")
-        )
-        if sums.where(F.col("under_way") > _TOLERANCE * (F.col("arrived") + _NOISE)).isEmpty():
-            break
-    chances = sums.groupBy("state").pivot("passed", [False, True]).sum("arrived")
-    return states.join(chances.toDF("state", "without", "through"), "state", "left").fillna(0)
+    edges = keep(_edges(chain))
+    while (rare := _rare_states(edges)) is not None:
+        edges = keep(_bypass(edges, rare))
+    walks = stage(_walks(edges, tile_states))
+
+    base = F.zeroifnull(walks.where(F.col("state") == START).select("onward").scalar())
+    through = F.zeroifnull(F.col("arriving") / F.col("returning") * F.col("onward"))
+    chances = {"without": base - through, "through": through}
+    return walks.where(F.col("state") != START).select(
+        "state", *(F.when(c > _NOISE * base, c).otherwise(0.0).alias(n) for n, c in chances.items())
+    )
+
+
+def _node(name: str, is_inner: Column | bool) -> Column:
+    return F.struct(F.col(name).alias("name"), F.lit(is_inner).alias("is_inner"))
+
+
+def _edges(chain: DataFrame) -> DataFrame:
+    """The moves by their chance. Each state also gets an outer twin, where its walks begin and end.
+
+    Only inner nodes are ever taken out; the twins, the start and success stay.
+    """
+    leaving = chain.groupBy("origin").agg(F.sum("steps").alias("all_steps"))
+    moves = attach(chain.where(F.col("target") != FAILURE), leaving, ["origin"]).select(
+        _node("origin", F.col("origin") != START),
+        _node("target", F.col("target") != SUCCESS),
+        F.col("steps") / F.col("all_steps"),
+    )
+    states = leaving.where(F.col("origin") != START)
+    inner, twin, sure = _node("origin", True), _node("origin", False), F.lit(1.0)
+    twinned = moves.union(states.select(twin, inner, sure)).union(states.select(inner, twin, sure))
+    return twinned.toDF("origin", "target", "weight")
+
+
+def _rare_states(edges: DataFrame) -> DataFrame | None:
+    """Rare states of which no two are neighbours, unless they are too few to be worth a pass."""
+    links = edges.where(F.col("origin") != F.col("target"))
+    ends = links.select(F.posexplode(F.array("origin", "target")).alias("side", "node"))
+    made = F.count_if(F.col("side") == 0) * F.count_if(F.col("side") == 1)
+    costs = ends.where("node.is_inner").groupBy("node").agg(made.alias("made"))
+    is_rare = F.col("made") <= _MAX_NEW_EDGES
+    states, candidates = costs.agg(F.count("*"), F.count_if(is_rare)).first()
+    enough = max(_WORTHWHILE_STATES, _WORTHWHILE_SHARE * states)
+    if candidates < enough:
+        return None
+    ranks = stage(costs.where(is_rare).select("node", F.struct("made", F.hash("node"), "node")))
+    rivals = links.join(ranks.toDF("origin", "one"), "origin").join(
+        ranks.toDF("target", "other"), "target"
+    )
+    chosen = stage(ranks.select("node").subtract(rivals.select(F.greatest("one", "other")["node"])))
+    return chosen if chosen.count() >= enough else None
+
+
+def _bypass(edges: DataFrame, rare: DataFrame) -> DataFrame:
+    """Replace rare states by edges from before them to after them, over any stay in them."""
+    origin, target, weight = F.col("origin"), F.col("target"), F.col("weight")
+    links = edges.where(origin != target)
+    stays = edges.where(origin == target).select(origin, weight).toDF("node", "stay")
+    # Of the edges between two twins, only those from a twin to itself are ever read.
+    is_wanted = (
+        origin["is_inner"]
+        | target["is_inner"]
+        | (origin == target)
+        | (origin["name"] == START)
+        | (target["name"] == SUCCESS)
+    )
+    bridges = (
+        rare.join(stays, "node", "left")
+        .join(links.toDF("origin", "node", "before"), "node")
+        .join(links.toDF("node", "target", "after"), "node")
+        .where(is_wanted)
+        .select(origin, target, F.col("before") * F.col("after") / (1 - F.zeroifnull("stay")))
+    )
+    others = edges
+    for end in ("origin", "target"):
+        others = attach(others, rare.toDF(end), [end], "anti")
+    return others.union(bridges).groupBy(origin, target).agg(F.sum(weight).alias("weight"))
+
+
+def _walks(edges: DataFrame, tile_states: int) -> DataFrame:
+    """Per ``state``, the weight of all walks ``arriving``, ``returning`` and ``onward``."""
+    nodes = edges.where("origin.is_inner").select(F.col("origin").alias("node")).distinct()
+    numbers = stage(number_rows(nodes, ["node"], "number"))
+    numbered = stage(
+        attach(edges, numbers.toDF("origin", "row"), ["origin"], "left")
+        .transform(attach, numbers.toDF("target", "column"), ["target"], "left")
+        .select("origin.name", "target.name", "row", "column", "weight")
+        .toDF("origin", "target", "row", "column", "weight")
+    )
+    from_outside, to_outside = F.col("row").isNull(), F.col("column").isNull()
+    within = _all_walks(numbered.dropna().drop("origin", "target"), numbers.count(), tile_states)
+    entering = numbered.where(from_outside & ~to_outside).select("origin", "column", "weight")
+    leaving = numbered.where(~from_outside & to_outside).select("row", "target", "weight")
+    entering, leaving = entering.toDF("origin", "row", "a"), leaving.toDF("column", "target", "b")
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        factors = [F.col(name) for name in ("a", "weight", "b") if name in rows.columns]
+        return rows.groupBy(*keys).agg(F.sum(math.prod(factors)).alias("weight"))
+
+    starts, succeeds = F.col("origin") == START, F.col("target") == SUCCESS
+    returns = F.col("origin") == F.col("target")
+    routes = [
+        summed(entering.where(starts).join(within, "row"), "origin", "column").join(leaving, "column"),
+        summed(leaving.where(succeeds).join(within, "column"), "row", "target").join(
+            entering.where(~starts), "row"
+        ),
+        entering.join(leaving, returns).join(within, ["row", "column"]),
+    ]
+    walks = numbered.where(from_outside & to_outside).select("origin", "target", "weight")
+    for route in routes:
+        walks = walks.union(summed(route, "origin", "target"))
+    kinds = {"arriving": starts & ~succeeds, "returning": returns, "onward": succeeds}
+    state = F.when(succeeds, F.col("origin")).otherwise(F.col("target"))
+    return walks.groupBy(state.alias("state")).agg(
+        *(F.sum(F.when(kind, F.col("weight"))).alias(name) for name, kind in kinds.items())
+    )
+
+
+def _all_walks(moves: DataFrame, states: int, tile_states: int) -> DataFrame:
+    """The inverse of one minus the matrix ``moves``, by Gauss-Jordan elimination on square tiles.
+
+    Each step needs four tiles in a task: its own, the pivot, and the two that link them.
+    """
+    tiles = max(1, math.ceil(states / tile_states))
+    size = max(1, math.ceil(states / tiles))
+
+    def step(key: tuple, entries: pa.Table) -> pa.Table:
+        down, across, pivot = (part.as_py() for part in key)
+        rows, columns = (entries[name].to_numpy() - 1 for name in ("row", "column"))
+        weights = entries["weight"].to_numpy()
+
+        def tile(at_down: int, at_across: int) -> np.ndarray:
+            dense = np.zeros((size, size))
+            its = (rows // size == at_down) & (columns // size == at_across)
+            np.add.at(dense, (rows[its] % size, columns[its] % size), weights[its])
+            return dense
+
+        result = np.linalg.inv(np.eye(size) - tile(pivot, pivot))
+        result = result if down == pivot else tile(down, pivot) @ result
+        result = result if across == pivot else result @ tile(pivot, across)
+        result = result if pivot in (down, across) else result + tile(down, across)
+        row, column = np.nonzero(result)
+        places = {"row": row + down * size + 1, "column": column + across * size + 1}
+        return pa.table({**places, "weight": result[row, column]})
+
+    # A zero on every diagonal tile makes sure that each has its task, even without any move.
+    corners = moves.sparkSession.range(1, states + 1, size, 1).select("id", "id", F.lit(0.0))
+    matrix, keep = moves, RollingStage()
+    for pivot in range(tiles):
+        matrix = matrix.union(corners)
+        for name, number in (("down", "row"), ("across", "column")):
+            own = F.floor((F.col(number) - 1) / size)
+            needing = F.when(own == pivot, F.lit(list(range(tiles)))).otherwise(F.array(own))
+            matrix = matrix.withColumn(name, F.explode(needing))
+        grouped = matrix.withColumn("pivot", F.lit(pivot)).groupBy("down", "across", "pivot")
+        matrix = keep(grouped.applyInArrow(step, "row long, column long, weight double"))
+    return matrix

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from clickpath.operators.graphs import shortest_routes
@@ -75,8 +76,8 @@ def test_markov_attribution_equals_removing_each_channel(spark, request, data):
         assert found[channel] == pytest.approx((count, base, without, 1 - without / base))
 
 
-@pytest.mark.parametrize("max_matrix_states", [100, 0])
-def test_dead_ends_and_bottlenecks_give_exact_zeros(spark, max_matrix_states):
+@pytest.mark.parametrize("tile_states", [100, 1])
+def test_dead_ends_and_bottlenecks_give_exact_zeros(spark, tile_states):
     steps = Counter(
         {
             (START, "ad"): 5,
@@ -91,12 +92,35 @@ def test_dead_ends_and_bottlenecks_give_exact_zeros(spark, max_matrix_states):
     )
     rows = [(*step, count) for step, count in steps.items()]
     chain = spark.createDataFrame(rows, "origin string, target string, steps bigint")
-    found = {row.state: row for row in removal_chances(chain, max_matrix_states).collect()}
+    found = {row.state: row for row in removal_chances(chain, tile_states).collect()}
     assert found["dead end"].through == found["gate"].without == found["ad"].without == 0
     for row in found.values():
         assert row.without + row.through == pytest.approx(chance_of_success(steps))
 
 
+@pytest.mark.parametrize("channels", [999, 2000])
+def test_many_channels_match_a_direct_solution(spark, channels):
+    rng, steps = random.Random(channels), Counter()
+    for rare in range(channels):
+        touches = [rng.randrange(rng.choice([5, channels])) for _ in range(rng.randrange(4))]
+        path = [START, *rng.sample([rare, *touches], len(touches) + 1), rng.choice([SUCCESS, FAILURE])]
+        steps.update(pairwise(path))
+    places = {START: channels, SUCCESS: channels + 1, FAILURE: channels + 2}
+    moves = np.zeros((channels + 1, channels + 3))
+    for (origin, target), count in steps.items():
+        moves[places.get(origin, origin), places.get(target, target)] = count
+    moves /= moves.sum(axis=1, keepdims=True)
+    visits = np.linalg.inv(np.eye(channels + 1) - moves[:, :-2])
+    succeeds = visits @ moves[:, -2]
+    through = (visits[-1] / visits.diagonal() * succeeds)[:-1]
+
+    rows = [(str(origin), str(target), count) for (origin, target), count in steps.items()]
+    chain = spark.createDataFrame(rows, "origin string, target string, steps bigint")
+    found = sorted(removal_chances(chain).collect(), key=lambda row: int(row.state))
+    assert [row.through for row in found] == pytest.approx(through)
+    assert [row.without for row in found] == pytest.approx(succeeds[-1] - through)
+
+
 def test_a_long_chain_of_accounts_is_one_cluster(spark):
     cookies = [f"{number:03d}" for number in random.Random(1).sample(range(300), 300)]
     chain = [(cookie, f"a{n}") for n, pair in enumerate(pairwise(cookies)) for cookie in pair]
