@@ -12,16 +12,23 @@ from datetime import date
 from pathlib import Path
 
 from clickpath.jobs import JOBS
+from clickpath.plans.common import DAYS_SETTING
 from clickpath.session import build_session
 from clickpath.settings import Shop
+from clickpath.sources.inputs import SHARDS_SETTING
 from clickpath.sources.tables import publish
 
+_OPTIONAL_TYPES = {"date | None": date.fromisoformat, "int | None": int}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A job that keeps no table of its own has its result stored under its name."""
     options = vars(build_parser().parse_args(argv))
     name, data_dir, out_dir, show = map(options.pop, ["job", "data_dir", "out_dir", "show"])
     job, spark = JOBS[name], build_session(f"clickpath {name}")
+    for option, setting in {"shards": SHARDS_SETTING, "days": DAYS_SETTING}.items():
+        if dates := options.pop(option):
+            spark.conf.set(setting, dates)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, data_dir, out_dir, **options)
     else:
@@ -40,20 +47,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--out-dir", required=True, help="folder of the job's tables")
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N rows")
+        command.add_argument("--shards", metavar="FIRST..LAST", help="read only these shards")
+        command.add_argument("--days", metavar="FIRST..LAST", help="use only these days' events")
         _add_options(command, job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    kinds = inspect.get_annotations(job)
     for name, default in (job.__kwdefaults__ or {}).items():
         if isinstance(default, Shop):
             form = {"type": _read_shop, "metavar": "FILE", "help": "shop settings as JSON"}
         elif isinstance(default, tuple):
-            dates = " ".join(map(str, default))
-            form = {"type": date.fromisoformat, "nargs": "*", "help": f"default: {dates}"}
+            form = {"type": date.fromisoformat, "nargs": "*", "metavar": "DATE"}
+        elif default is None:
+            form = {"type": _OPTIONAL_TYPES[kinds[name]]}
         else:
-            parse = date.fromisoformat if isinstance(default, date) else type(default)
-            form = {"type": parse, "help": f"default: {default}"}
+            form = {"type": type(default), "help": f"default: {default}"}
         command.add_argument(f"--{name.replace('_', '-')}", default=default, **form)
 
 

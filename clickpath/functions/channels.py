@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickpath.functions.params import string_param
+from clickpath.functions.values import any_of
 from clickpath.settings import Shop
 
 # Export structs that attribute traffic, with their source, medium and campaign fields.
@@ -47,20 +45,16 @@ def campaign_tags(basis: str) -> Tags:
 
 def session_type(source: Column, medium: Column, shop: Shop) -> Column:
     """``paid``, else ``Internal channel``, else ``organic``. A null fails only its own tests."""
-    paid = _any(
+    paid = any_of(
         [
             *((source == s) & (medium == m) for s, m in shop.paid_pairs),
             F.lower(medium).isin(*shop.paid_mediums),
         ]
     )
-    internal = _any(
+    internal = any_of(
         [
             *(F.lower(tag).contains(t) for t in shop.internal_texts for tag in (source, medium)),
             F.lower(medium).isin(*shop.internal_mediums),
         ]
     )
     return F.when(paid, "paid").when(internal, "Internal channel").otherwise("organic")
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +17,53 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+@dataclass(frozen=True)
+class Days:
+    """A range of dates, both ends included. An end that is None is open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> Days:
+        """From ``FIRST..LAST``, where either end may be left out, or from a single date."""
+        first, dots, last = text.partition("..")
+        return cls(*(date.fromisoformat(end) if end else None for end in (first, last if dots else first)))
+
+    def __contains__(self, day: date) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
+    def widened(self, days: int) -> Days:
+        """The range with so many more days at either end."""
+        more = timedelta(days)
+        return Days(self.first and self.first - more, self.last and self.last + more)
+
+    def hold(self, name: str) -> Column:
+        """Whether a date column lies in the range."""
+        return _between(F.col(name), *(end and F.lit(end) for end in (self.first, self.last)))
+
+    def hold_instant(self, name: str, shop: Shop) -> Column:
+        """Whether a column of instants lies in these days of the shop, in a form that scans use."""
+        since = self.first and day_start(F.lit(self.first), shop)
+        until = self.last and day_start(F.lit(self.last + timedelta(1)), shop) - 1
+        return _between(F.col(name), since, until)
+
+
+ALL_DAYS = Days()
+
+
+def runs_of(days: Iterable[date]) -> list[Days]:
+    """The fewest ranges that hold exactly these dates."""
+    days, one = set(days), timedelta(1)
+    firsts = sorted(day for day in days if day - one not in days)
+    return list(map(Days, firsts, sorted(day for day in days if day + one not in days)))
+
+
+def today() -> date:
+    """The date in UTC, which is the run date of a job that is given none."""
+    return datetime.now(timezone.utc).date()
+
+
 def period(micros: Column, length: int) -> Column:
     """The number of the period of ``length`` that holds ``micros``, in exact integers."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
@@ -28,11 +79,15 @@ def local_hour(micros: Column, shop: Shop) -> Column:
     return F.pmod(period(_wall_clock(micros, shop), HOUR), F.lit(24)).cast("int")
 
 
-def day_start(date: Column, shop: Shop) -> Column:
+def day_start(day: Column, shop: Shop) -> Column:
     """The instant at which a date begins for the shop."""
-    midnight = F.timestamp_micros(F.unix_date(date).cast("long") * DAY)
+    midnight = F.timestamp_micros(F.unix_date(day).cast("long") * DAY)
     return F.unix_micros(F.to_utc_timestamp(midnight, shop.time_zone))
 
 
+def _between(value: Column, low: Column | None, high: Column | None) -> Column:
+    return (F.lit(True) if low is None else value >= low) & (high is None or value <= high)
+
+
 def _wall_clock(micros: Column, shop: Shop) -> Column:
     return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), shop.time_zone))

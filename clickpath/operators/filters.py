@@ -1,11 +1,15 @@
-"""Filters on columns that are costly to compute."""
+"""Filters on columns that are costly to compute, and filters that let a scan skip files."""
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.functions.values import in_session
+from clickpath.functions.values import any_of, in_session
+
+_MAX_RANGES = 16
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -19,3 +23,18 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 def in_sessions(events: DataFrame) -> DataFrame:
     """The events that name both their visitor and their session."""
     return where_computed(events.where(F.col("user_id").isNotNull()), in_session())
+
+
+def near_values(rows: DataFrame, name: str, bucket: Column) -> Column:
+    """A few ranges that hold every value of a number column, as a filter that reaches the scan.
+
+    One range is collected for each ``bucket``, of which there must be a bounded number. They are
+    then joined across all but the widest gaps, so a stray value widens no other range.
+    """
+    found = rows.groupBy(bucket).agg(F.min(name).alias("low"), F.max(name).alias("high")).collect()
+    spans = sorted((row.low, row.high) for row in found if row.low is not None)
+    reach = list(accumulate((high for _, high in spans), max))
+    widest = sorted(range(1, len(spans)), key=lambda at: reach[at - 1] - spans[at][0])
+    cuts = sorted({0, *widest[: _MAX_RANGES - 1], len(spans)})
+    ranges = [F.col(name).between(spans[start][0], reach[end - 1]) for start, end in pairwise(cuts)]
+    return any_of(ranges) | (F.isnull(name) & F.lit(len(found) > len(spans)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions.channels import session_type
-from clickpath.functions.times import local_date, period
+from clickpath.functions.times import DAY, SECOND, local_date, period
 from clickpath.functions.values import fields, flag, is_event, total
 from clickpath.operators.events import NUMBERING, number_events, tie_columns, ties_through
 from clickpath.operators.filters import in_sessions
@@ -200,11 +200,12 @@ def merge_without_loss(new: DataFrame, stored: DataFrame) -> DataFrame:
     return flat.withColumn("session_duration_micros", duration()).select(*columns)
 
 
-def session_bucket(days: int = 1) -> Column:
+def session_bucket(span: int = DAY) -> Column:
     """A partition for a session that depends on its key alone, so its rows never move.
 
-    Session ids are start seconds, so a bucket holds the sessions that began within ``days``,
-    and recent sessions lie together. Any other ids work as well, in at most 4,096 partitions
-    and one for null.
+    Session ids are start seconds, so a bucket holds the sessions that began within ``span``
+    microseconds, and recent sessions lie together. Any other ids work as well, in at most 4,096
+    partitions and one for null.
     """
-    return F.pmod(period(F.col("ga_session_id"), days * 86_400), F.lit(4096)).cast("int")
+    bucket = F.pmod(period(F.col("ga_session_id"), span // SECOND), F.lit(4096))
+    return bucket.cast("int").alias("session_bucket")

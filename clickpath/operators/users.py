@@ -24,19 +24,37 @@ def first_contact() -> list[Column]:
     ]
 
 
-def build_users(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The user table: one row per row of ``sessions`` that has a visitor's lowest session id."""
+def contacts_of(events: DataFrame) -> DataFrame:
+    """Each visitor's lowest session id and ``first_contact``."""
     needed = schemas.subset(schemas.EVENTS, [*SESSION_KEY, "event", "user_first_touch_timestamp"])
-    visitors = (
+    return (
         schemas.require(events, needed, "event table")
+        .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.min("ga_session_id").alias("ga_session_id"), *first_contact())
     )
+
+
+def combine_contacts(parts: DataFrame) -> DataFrame:
+    """Fold the ``contacts_of`` parts of a visitor's events into that of all together."""
+    return parts.groupBy("user_id").agg(
+        *(F.min(name).alias(name) for name in ("ga_session_id", "first_touch_ts")),
+        F.max("first_visit_event_flag").alias("first_visit_event_flag"),
+    )
+
+
+def users_of_contacts(contacts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The user table: one row per row of ``sessions`` that has a visitor's lowest session id."""
     needed = schemas.subset(schemas.SESSIONS, [*SESSION_KEY, *ACQUISITION])
-    earliest = schemas.require(sessions, needed, "session table").join(visitors, SESSION_KEY)
+    earliest = schemas.require(sessions, needed, "session table").join(contacts, SESSION_KEY)
     return earliest.select(*schemas.USERS)
 
 
+def build_users(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The user table of an event table and a session table."""
+    return users_of_contacts(contacts_of(events), sessions)
+
+
 def users_of_events(events: DataFrame, shop: Shop) -> DataFrame:
     """``build_users`` on the events' own sessions, as one aggregation without building those."""
     order = dict.fromkeys(["ga_session_id", *EVENT_ORDER, *ties_through(*ACQUISITION)])

@@ -1,9 +1,11 @@
-"""The starting points that many jobs share, straight from the export."""
+"""The starting points that many jobs share, from the export or from a stored event table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpath import schemas
+from clickpath.functions.times import ALL_DAYS, Days
 from clickpath.functions.values import is_event
 from clickpath.operators.events import item_lines, typed_events
 from clickpath.operators.ordering import Step, by_visitor
@@ -11,12 +13,23 @@ from clickpath.operators.pages import PAGE_EVENT, timed_visits
 from clickpath.operators.sessions import merge_without_loss, session_facts
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import Shop
-from clickpath.sources.inputs import read_export, read_input
+from clickpath.sources.inputs import read_export, read_input, stored_model
 
+# Session setting: jobs see only the events of these days, such as "2025-03-04..2025-03-06".
+DAYS_SETTING = "spark.clickpath.days"
 
-def load_events(spark: SparkSession, data_dir: str, shop: Shop) -> DataFrame:
-    """The tracked events, typed but not numbered."""
-    return typed_events(read_export(spark, data_dir), shop)
+
+def load_events(spark: SparkSession, data_dir: str, shop: Shop, days: Days = ALL_DAYS) -> DataFrame:
+    """The tracked, typed events of those ``days`` that the session allows.
+
+    They are numbered only if they come from a stored ``events_all``.
+    """
+    allowed = Days.parse(spark.conf.get(DAYS_SETTING, ""))
+    if (stored := stored_model(spark, data_dir, "events_all")) is not None:
+        schemas.require(stored, schemas.EVENTS, "event table")
+        return stored.where(days.hold("date_ist") & allowed.hold("date_ist"))
+    events = typed_events(read_export(spark, data_dir, allowed if days == ALL_DAYS else days), shop)
+    return events.where(days.hold_instant("event_ts", shop) & allowed.hold_instant("event_ts", shop))
 
 
 def load_visits(spark: SparkSession, data_dir: str, shop: Shop, *steps: Step) -> DataFrame:

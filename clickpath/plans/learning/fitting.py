@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,14 +12,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.times import today
 from clickpath.sources import files
 
-# Models learn from the days before this one and are applied from it on.
-DEFAULT_CUTOFF = date(2025, 3, 24)
-
 _HASHED_FEATURES = 4096
 
 
+def default_cutoff() -> date:
+    """Models learn from the days before a cutoff and are applied from it on: here, a week ago."""
+    return today() - timedelta(weeks=1)
+
+
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """A logistic regression of ``label`` on number and text columns.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.times import local_hour, period
 from clickpath.operators.sessions import CAMPAIGN
 from clickpath.plans.common import load_sessions
-from clickpath.plans.learning.fitting import DEFAULT_CUTOFF
+from clickpath.plans.learning.fitting import default_cutoff
 from clickpath.settings import DEFAULT_SHOP, Shop
 
 # A weekday's factor is drawn towards 1 as if this many more sessions had come as expected.
@@ -22,7 +22,7 @@ def traffic_forecast(
     data_dir: str,
     *,
     shop: Shop = DEFAULT_SHOP,
-    cutoff: date = DEFAULT_CUTOFF,
+    cutoff: date | None = None,
     training_days: int = 21,
     forecast_days: int = 7,
 ) -> DataFrame:
@@ -31,6 +31,7 @@ def traffic_forecast(
     The forecast is the type's mean for that hour of the day, times a factor for the weekday.
     It is worked out by windows over the hourly counts, which are a few hundred rows per type.
     """
+    cutoff = cutoff or default_cutoff()
     sessions = load_sessions(spark, data_dir, shop, *CAMPAIGN)
     hours = hourly_sessions(sessions, shop, cutoff, training_days, forecast_days)
     past = F.when(F.col("date_ist") < cutoff, F.col("actual_sessions"))

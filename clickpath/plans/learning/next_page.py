@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.times import day_start
 from clickpath.functions.values import total
 from clickpath.plans.common import load_visits
-from clickpath.plans.learning.fitting import DEFAULT_CUTOFF
+from clickpath.plans.learning.fitting import default_cutoff
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.scratch import stage
@@ -29,13 +29,14 @@ def next_page_model(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    cutoff: date = DEFAULT_CUTOFF,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Learn from visits before the cutoff what follows a page, and predict it for later visits.
 
     The model is a second-order Markov chain over page types. Rare contexts lean on the first
     order, and that on the overall shares, so every outcome keeps a positive probability.
     """
+    cutoff = cutoff or default_cutoff()
     outcomes = [*shop.page_types, EXIT]
     visits = stage(
         load_visits(spark, data_dir, shop).select(

@@ -14,7 +14,7 @@ from clickpath.operators.ordering import Sort, by_visitor
 from clickpath.operators.sessions import CAMPAIGN, describe, session_events, summarise
 from clickpath.plans.common import load_events
 from clickpath.plans.learning.fitting import (
-    DEFAULT_CUTOFF,
+    default_cutoff,
     fit_classifier,
     load_model,
     save_model,
@@ -42,9 +42,10 @@ def purchase_propensity(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    cutoff: date = DEFAULT_CUTOFF,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Learn which sessions before the cutoff buy, and score later sessions as they start."""
+    cutoff = cutoff or default_cutoff()
     examples = stage(session_examples(load_events(spark, data_dir, shop), shop))
     features = [c for c in examples.columns if c not in (*SESSION_KEY, "date_ist", "label")]
     is_past = F.col("date_ist") < cutoff
@@ -88,13 +89,14 @@ def return_prediction(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    cutoff: date = DEFAULT_CUTOFF,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Score each visitor known before the cutoff for coming back in the week that begins on it.
 
     The model learns the same question as it stood a week earlier, when the answer is known
     without any event from the cutoff on. ``label`` tells what really happened.
     """
+    cutoff = cutoff or default_cutoff()
     week_before = cutoff - timedelta(RETURN_DAYS)
     examples = stage(visitor_examples(load_events(spark, data_dir, shop), [week_before, cutoff]))
     shown = ["user_id", "days_since_last", "label"]

@@ -17,7 +17,7 @@ from clickpath.functions.values import is_usable_id
 from clickpath.operators import scans
 from clickpath.operators.ordering import Sort, by_key, top_rows
 from clickpath.plans.common import load_item_lines
-from clickpath.plans.learning.fitting import DEFAULT_CUTOFF
+from clickpath.plans.learning.fitting import default_cutoff
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.scratch import output_folder, stage
 from clickpath.sources.tables import publish
@@ -35,10 +35,11 @@ def product_recommendations(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    cutoff: date = DEFAULT_CUTOFF,
+    cutoff: date | None = None,
     top: int = 10,
 ) -> DataFrame:
     """Recommend products new to each visitor, learnt from views, additions and purchases."""
+    cutoff = cutoff or default_cutoff()
     folder = output_folder(spark, out_dir)
     lines = load_item_lines(spark, data_dir, shop, "view_item", "add_to_cart", "purchase")
     seen = stage(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial, reduce
@@ -10,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.times import today
 from clickpath.functions.values import in_session, total
 from clickpath.operators.events import base_events
 from clickpath.operators.ordering import by_visitor
@@ -17,10 +17,9 @@ from clickpath.operators.pages import map_to_visits, page_path, page_visits
 from clickpath.operators.sessions import build_sessions, carry_over, look_back
 from clickpath.operators.users import build_users
 from clickpath.plans.models.events import event_table
-from clickpath.plans.models.sessions import DEFAULT_RUN_DATE
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
-from clickpath.sources.inputs import read_export, read_input
+from clickpath.sources.inputs import name_of_run, read_export, read_input
 from clickpath.sources.scratch import output_folder, stage, temporary_stages
 from clickpath.sources.tables import Table
 
@@ -31,14 +30,14 @@ def build_all_models(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Build and store the six model tables, and count each one's rows, users and sessions.
 
     A run is known by its date, settings and input files. Started again, it skips the tables
     that it has finished; any other run rebuilds them all.
     """
-    tables = build_models(spark, data_dir, output_folder(spark, out_dir), shop, run_date)
+    tables = build_models(spark, data_dir, output_folder(spark, out_dir), shop, run_date or today())
     return reduce(DataFrame.union, (_measure(name, table.read()) for name, table in tables))
 
 
@@ -46,9 +45,9 @@ def build_models(
     spark: SparkSession, data_dir: str, out_dir: str, shop: Shop, run_date: date
 ) -> Iterator[tuple[str, Table]]:
     """Build the models in dependency order, yielding each as soon as it is published."""
-    export = read_export(spark, data_dir, check=True)
-    stored = read_input(spark, data_dir, "stored_sessions", check=True)
-    run = _name_of_run(run_date, shop, export, stored)
+    export = read_export(spark, data_dir)
+    stored = read_input(spark, data_dir, "stored_sessions")
+    run = name_of_run((run_date, shop), export, stored)
     built: dict[str, DataFrame] = {}
 
     def sessions() -> DataFrame:
@@ -73,17 +72,6 @@ def build_models(
         yield name, table
 
 
-def _name_of_run(run_date: date, shop: Shop, *inputs: DataFrame) -> str:
-    """A digest of the date, the settings and the inputs' files, for which no column is read."""
-    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
-    digests = [
-        rows.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
-        for rows in inputs
-        if not rows.isEmpty()
-    ]
-    return hashlib.sha256(repr((run_date, shop, digests)).encode()).hexdigest()
-
-
 def _measure(model: str, rows: DataFrame) -> DataFrame:
     sessions = rows.groupBy(*SESSION_KEY).count()
     return sessions.agg(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from clickpath import schemas
 from clickpath.operators.events import (
     NUMBERING,
-    base_events,
     detail_columns,
     item_lines,
+    number_by_day,
     number_events,
     tie_columns,
     ties_through,
@@ -21,7 +21,6 @@ from clickpath.operators.ordering import by_visitor
 from clickpath.plans.common import load_events
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
-from clickpath.sources.inputs import read_export
 from clickpath.sources.scratch import output_folder
 from clickpath.sources.tables import Table, publish
 
@@ -34,7 +33,8 @@ def events_all(
     The stored table keeps the export's nested columns; the returned rows leave them out.
     """
     table = event_table(spark, f"{output_folder(spark, out_dir)}/events_all")
-    table.overwrite(base_events(read_export(spark, data_dir), shop))
+    events = load_events(spark, data_dir, shop).drop("shard_date", "event_counter")
+    table.overwrite(number_by_day(events, shop))
     return table.read().drop(*schemas.NESTED)
 
 
@@ -67,5 +67,7 @@ def event_items(
 def _numbered(events: DataFrame, shop: Shop, last_shown: str) -> DataFrame:
     """The events with their counter, and their flat details up to ``last_shown``."""
     ties = ties_through(last_shown)
-    flat = events.withColumns(tie_columns(shop)).select(*NUMBERING, *ties)
-    return by_visitor(flat, partial(number_events, ties=ties))
+    flat = events.withColumns(tie_columns(shop))
+    if "event_counter" in events.columns:
+        return flat
+    return by_visitor(flat.select(*NUMBERING, *ties), partial(number_events, ties=ties))

@@ -1,4 +1,4 @@
-"""The three page tables, each built from the export in one pass over each visitor's events."""
+"""The three page tables, each from its stored predecessor or in one pass from the export."""
 
 from __future__ import annotations
 
@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpath.operators.events import number_events
 from clickpath.operators.ordering import Step, by_visitor
 from clickpath.operators.pages import BY_TIME, PAGE_EVENT, map_to_visits, page_path, page_visits
-from clickpath.plans.common import load_events
+from clickpath.plans.common import DAYS_SETTING, load_events
 from clickpath.settings import DEFAULT_SHOP, Shop
+from clickpath.sources.inputs import stored_model
 from clickpath.sources.tables import publish
 
+# The page tables in order, with the step that makes each from the one before.
+PAGE_STEPS = {"all_pages": page_path, "events_mapped": map_to_visits, "unique_pages": page_visits}
+
 
 def all_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
@@ -25,15 +29,14 @@ def events_mapped(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Map every event to its page visit, with that visit's first and last values."""
-    mapped = from_numbered_events(spark, data_dir, shop, page_path, map_to_visits)
-    return publish(mapped, out_dir, "events_mapped")
+    return publish(_page_table(spark, data_dir, shop, "events_mapped"), out_dir, "events_mapped")
 
 
 def unique_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Build the page visit table: one row per unbroken stay on a page."""
-    visits = from_numbered_events(spark, data_dir, shop, page_path, map_to_visits, page_visits)
+    visits = _page_table(spark, data_dir, shop, "unique_pages")
     return publish(visits, out_dir, "unique_pages", ["date_ist"])
 
 
@@ -52,6 +55,18 @@ def unique_pages_by_time(
 
 
 def from_numbered_events(spark: SparkSession, data_dir: str, shop: Shop, *steps: Step) -> DataFrame:
-    """Number the export's events and run page ``steps`` on them, all after a single shuffle."""
-    events = load_events(spark, data_dir, shop).select(*PAGE_EVENT)
-    return by_visitor(events, number_events, *steps)
+    """Number the events unless they are, and run page ``steps``, all after a single shuffle."""
+    events = load_events(spark, data_dir, shop)
+    if "event_counter" in events.columns:
+        return by_visitor(events.select(*PAGE_EVENT, "event_counter"), *steps)
+    return by_visitor(events.select(*PAGE_EVENT), number_events, *steps)
+
+
+def _page_table(spark: SparkSession, data_dir: str, shop: Shop, name: str) -> DataFrame:
+    """Start from the nearest stored page table. A range of days cuts sessions, so it cannot."""
+    names, steps = list(PAGE_STEPS), list(PAGE_STEPS.values())
+    end = names.index(name) + 1
+    for start in range(0 if spark.conf.get(DAYS_SETTING, "") else end - 1, 0, -1):
+        if (stored := stored_model(spark, data_dir, names[start - 1])) is not None:
+            return by_visitor(stored, *steps[start:end])
+    return from_numbered_events(spark, data_dir, shop, *steps[:end])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import schemas
+from clickpath.functions.times import today
 from clickpath.operators.sessions import (
     FIRST_EVENT_DETAILS,
     LOOK_BACK_DAYS,
@@ -25,8 +26,6 @@ from clickpath.sources.inputs import read_input
 from clickpath.sources.scratch import stage
 from clickpath.sources.tables import publish
 
-DEFAULT_RUN_DATE = date(2025, 3, 6)
-
 
 def session_first_event(
     spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
@@ -57,7 +56,7 @@ def session_details(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     oldest_days: int = LOOK_BACK_DAYS,
     newest_days: int = REBUILT_DAYS,
 ) -> DataFrame:
@@ -69,7 +68,7 @@ def session_details(
     """
     stored = read_input(spark, data_dir, "stored_sessions")
     new = stage(build_sessions(load_events(spark, data_dir, shop), shop))
-    merged = carry_over(new, look_back(stored, run_date, oldest_days, newest_days))
+    merged = carry_over(new, look_back(stored, run_date or today(), oldest_days, newest_days))
     return publish(merged, out_dir, "session_details", ["date_ist"])
 
 
@@ -79,7 +78,7 @@ def user_details(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Build the user table: first touch, first-visit flag, and how the earliest session began.
 
@@ -87,7 +86,7 @@ def user_details(
     in ``session_details`` is repeated here.
     """
     users = users_of_events(load_events(spark, data_dir, shop), shop)
-    existing = look_back(read_input(spark, data_dir, "stored_sessions"), run_date)
+    existing = look_back(read_input(spark, data_dir, "stored_sessions"), run_date or today())
     # Stored rows give a continued session none of these columns; they only repeat it.
     stored = users.join(existing.groupBy(*SESSION_KEY).count(), SESSION_KEY, "left")
     times = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))

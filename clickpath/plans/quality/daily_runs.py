@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.functions.times import today
 from clickpath.functions.values import is_event
 from clickpath.operators.sessions import KEY_EVENTS, REBUILT_DAYS, look_back
 from clickpath.plans.common import load_events, load_sessions
-from clickpath.plans.models.sessions import DEFAULT_RUN_DATE
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_input
@@ -40,14 +40,14 @@ def carry_over_losses(
     data_dir: str,
     *,
     shop: Shop = DEFAULT_SHOP,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """List the key events that ``session_details`` drops by keeping a stored row's flags.
 
     There is one row per session and kind of event, with the largest value lost.
     """
     new = load_sessions(spark, data_dir, shop)
-    stored = look_back(read_input(spark, data_dir, "stored_sessions"), run_date)
+    stored = look_back(read_input(spark, data_dir, "stored_sessions"), run_date or today())
     lacking = _key_events(stored).where(F.col("happened") == 0).select(*SESSION_KEY, "event")
     happened = _key_events(new).where(F.col("happened") == 1).drop("happened")
     return happened.join(lacking.distinct(), lacking.columns, "semi")

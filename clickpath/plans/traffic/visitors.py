@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.times import day_start
+from clickpath.functions.times import day_start, today
 from clickpath.functions.values import total
 from clickpath.operators.users import first_contact, users_of_events
 from clickpath.plans.common import load_events, load_session_history
@@ -44,13 +44,15 @@ def new_and_returning_users(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    period_start: date = date(2025, 3, 3),
+    period_start: date | None = None,
 ) -> DataFrame:
     """Tell new visitors from returning ones, and store the new ones as the acquisition table.
 
     A visitor returns if the stored users list them or their first touch precedes the period.
-    Otherwise a ``first_visit`` event, or failing that any first touch, makes them new.
+    Otherwise a ``first_visit`` event, or failing that any first touch, makes them new. Unless
+    given, the period starts four weeks ago.
     """
+    period_start = period_start or today() - timedelta(weeks=4)
     stored = read_input(spark, data_dir, "stored_users")
     known = stored.select("user_id", F.lit(True).alias("is_known")).distinct()
     first_touch = F.col("first_touch_ts")

@@ -17,9 +17,9 @@ from clickpath.functions.params import int_param
 from clickpath.functions.times import local_date
 from clickpath.operators.events import EVENT_IDENTITY, with_identity
 from clickpath.settings import DEFAULT_SHOP, Shop
-from clickpath.sources.inputs import read_export, read_input
+from clickpath.sources.inputs import export_shards, read_export, read_input
 from clickpath.sources.scratch import output_folder
-from clickpath.sources.shards import as_shards, list_shards, read_shards
+from clickpath.sources.shards import read_shards
 from clickpath.sources.tables import Table, publish
 
 _SAMPLE_BUCKETS = 2**32
@@ -33,7 +33,7 @@ def export_ingest(
     It loads the ``events_YYYYMMDD`` folders in ``data_dir``. If there are none, the export
     table in ``data_dir`` is first split into such folders.
     """
-    shards = list_shards(spark, data_dir) or as_shards(read_export(spark, data_dir, check=True))
+    shards = export_shards(spark, data_dir)
     accepted, quarantine = ingest_shards(spark, shards, output_folder(spark, out_dir), shop)
     written = accepted.read().withColumn("status", F.lit("accepted")).unionByName(quarantine.read())
     return written.groupBy("shard_date", "date_ist", "status").agg(F.count("*").alias("row_count"))
@@ -105,8 +105,8 @@ def intraday_merge(
     The stored table has the full row from the winning side's earliest shard. The result lists
     each event with its origin and its number of rows on either side.
     """
-    daily = read_export(spark, data_dir, check=True).withColumn("is_live", F.lit(False))
-    live = read_input(spark, data_dir, "ga4_intraday", check=True)
+    daily = read_export(spark, data_dir).withColumn("is_live", F.lit(False))
+    live = read_input(spark, data_dir, "ga4_intraday")
     is_live = F.col("is_live")
     rest = [name for name in schemas.SHARD if name not in EVENT_IDENTITY]
     events = (

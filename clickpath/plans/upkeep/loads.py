@@ -1,4 +1,7 @@
-"""Keeping the event and page visit tables current, shard by shard."""
+"""Keeping the event and page visit tables current, shard by shard.
+
+A load is published at its end, and on the way after each of the shards in ``publish_after``.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import schemas
-from clickpath.functions.times import local_date
+from clickpath.functions.times import local_date, runs_of
+from clickpath.functions.values import any_of
 from clickpath.operators.events import number_by_day, typed_events
+from clickpath.operators.filters import near_values
 from clickpath.operators.joins import rows_with_keys
 from clickpath.operators.ordering import by_visitor
 from clickpath.operators.pages import PAGE_EVENT, map_to_visits, page_path, page_visits
@@ -22,10 +27,7 @@ from clickpath.sources.inputs import read_export
 from clickpath.sources.scratch import output_folder, stage, temporary_stages
 from clickpath.sources.tables import Table
 
-# Shards after which a load is published before it goes on with the later ones.
-DEFAULT_PUBLISH_AFTER = (date(2025, 3, 28), date(2025, 3, 29))
-
-_UNNUMBERED = [name for name in schemas.EVENTS if name != "event_counter"]
+UNNUMBERED = [name for name in schemas.EVENTS if name != "event_counter"]
 
 
 def events_incremental_load(
@@ -34,7 +36,7 @@ def events_incremental_load(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    publish_after: Sequence[date] = DEFAULT_PUBLISH_AFTER,
+    publish_after: Sequence[date] = (),
 ) -> DataFrame:
     """Load the shards that the event table lacks, renumbering the days that they touch."""
     table = event_table(spark, f"{output_folder(spark, out_dir)}/events")
@@ -49,7 +51,7 @@ def page_visits_incremental(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    publish_after: Sequence[date] = DEFAULT_PUBLISH_AFTER,
+    publish_after: Sequence[date] = (),
 ) -> DataFrame:
     """Load the shards that the page visit table lacks, rebuilding only the sessions affected.
 
@@ -72,8 +74,8 @@ def growing_exports(export: DataFrame, publish_after: Sequence[date]) -> Iterato
 
 
 def unloaded(export: DataFrame, table: Table) -> DataFrame:
-    """The rows of the shards that a table's notes do not list."""
-    return export.where(~F.col("shard_date").isin(_loaded_shards(table)))
+    """The rows of the shards that a table's notes do not list. The scan skips the other files."""
+    return export.where(~any_of(run.hold("shard_date") for run in runs_of(_loaded_shards(table))))
 
 
 def with_loaded(table: Table, shards: Sequence[date]) -> list[str]:
@@ -81,51 +83,62 @@ def with_loaded(table: Table, shards: Sequence[date]) -> list[str]:
     return sorted({day.isoformat() for day in [*_loaded_shards(table), *shards]})
 
 
+def new_deliveries(export: DataFrame, table: Table, shop: Shop) -> tuple[list[date], list[date]]:
+    """The shards that a table lacks, and the days on which they have tracked events."""
+    is_tracked = F.col("event_name").isin(*shop.tracked_events)
+    day = F.when(is_tracked, local_date(F.col("event_timestamp"), shop))
+    # The calendar bounds what is collected.
+    shards, days = unloaded(export, table).agg(F.collect_set("shard_date"), F.collect_set(day)).first()
+    return sorted(shards), sorted(days)
+
+
 @temporary_stages()
 def load_new_shards(
-    table: Table, export: DataFrame, shop: Shop, columns: Sequence[str] = _UNNUMBERED
+    table: Table, export: DataFrame, shop: Shop, columns: Sequence[str] = UNNUMBERED
 ) -> None:
     """Add the events of unloaded shards to an event table, rewriting only their days."""
-    fresh = unloaded(export, table)
-    is_tracked = F.col("event_name").isin(*shop.tracked_events)
-    day = F.when(is_tracked, local_date(F.col("event_timestamp"), shop))
-    # One row per shard and day, so the calendar bounds what is collected.
-    deliveries = fresh.select("shard_date", day.alias("day")).distinct().collect()
-    if table.exists and not deliveries:
+    shards, days = new_deliveries(export, table, shop)
+    if table.exists and not shards:
         return
-    days = {f"date_ist={row.day}" for row in deliveries if row.day}
-    events = typed_events(fresh, shop).select(*columns)
+    partitions = {f"date_ist={day}" for day in days}
+    events = typed_events(export.where(F.col("shard_date").isin(shards)), shop).select(*columns)
     if table.exists:
-        events = events.unionByName(table.read(days).select(*columns))
-    shards = with_loaded(table, [row.shard_date for row in deliveries])
-    table.swap(days, number_by_day(events, shop), shards=shards)
+        events = events.unionByName(table.read(partitions).select(*columns))
+    table.swap(partitions, number_by_day(events, shop), shards=with_loaded(table, shards))
 
 
-@temporary_stages()
-def refresh_visits(visits: Table, events: Table) -> None:
-    """Bring a visit table up to the shards of its event table.
+def events_ahead_of(table: Table, events: Table) -> DataFrame:
+    """The stored events from the shards that a later table has not seen."""
+    pending = set(_loaded_shards(events)) - set(_loaded_shards(table))
+    return events.read().where(F.col("shard_date").isin(sorted(pending)))
+
+
+def changed_sessions(table: Table, events: Table) -> DataFrame:
+    """All stored events of the sessions that a page table must rebuild to catch up with them.
 
     A new row renumbers its visitor's whole day, so every session on that day is rebuilt, from
     all its days. Working from the two tables' notes makes a stop between their commits harmless.
     """
+    visitor_days = events_ahead_of(table, events).select("user_id", "date_ist")
+    sessions = stage(events.lookup(visitor_days).select(*SESSION_KEY).distinct())
+    # Files are sorted by session id and ids grow with time, so the scan skips nearly all the past.
+    near = events.read().where(near_values(sessions, "ga_session_id", session_bucket()))
+    return stage(rows_with_keys(near, sessions).select(*PAGE_EVENT, "event_counter"))
+
+
+@temporary_stages()
+def refresh_visits(visits: Table, events: Table) -> None:
+    """Bring a visit table up to the shards of its event table."""
 
     def visits_of(rows: DataFrame) -> DataFrame:
-        built = by_visitor(rows, page_path, map_to_visits, page_visits)
-        return built.withColumn("session_bucket", session_bucket())
+        return by_visitor(rows, page_path, map_to_visits, page_visits).select("*", session_bucket())
 
-    stored, shards = events.read(), events.notes["shards"]
+    shards = events.notes["shards"]
     if not visits.exists:
-        visits.overwrite(visits_of(stored), shards=shards)
+        visits.overwrite(visits_of(events.read()), shards=shards)
     elif visits.notes["shards"] != shards:
-        visitor_days = unloaded(stored, visits).select("user_id", "date_ist")
-        renumbered = rows_with_keys(events.read(events.partitions_of(visitor_days)), visitor_days)
-        sessions = stage(renumbered.select(*SESSION_KEY).distinct())
-        # Session ids grow with time, so this bound lets the scan skip nearly all of the past.
-        session_id = F.col("ga_session_id")
-        (lowest,) = sessions.agg(F.min(session_id)).first()
-        recent = stored.where(session_id.isNull() | (session_id >= lowest))
-        scope = sessions.withColumn("session_bucket", session_bucket())
-        visits.replace(scope, visits_of(rows_with_keys(recent, sessions)), shards=shards)
+        rows = changed_sessions(visits, events)
+        visits.replace(rows.select(*SESSION_KEY, session_bucket()), visits_of(rows), shards=shards)
 
 
 def _loaded_shards(table: Table) -> list[date]:

@@ -5,16 +5,19 @@ Each job starts its table from the stored input table, and from then on upserts
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import schemas
-from clickpath.functions.times import day_start
+from clickpath.functions.times import DAY, Days, runs_of, today
+from clickpath.functions.values import any_of
+from clickpath.operators.events import typed_events
 from clickpath.operators.filters import where_computed
-from clickpath.operators.joins import rows_with_keys, rows_without_keys
+from clickpath.operators.joins import rows_without_keys
 from clickpath.operators.sessions import (
     CARRIED,
     LOOK_BACK_DAYS,
@@ -29,14 +32,28 @@ from clickpath.operators.sessions import (
 )
 from clickpath.operators.users import merge_users, users_of_events
 from clickpath.plans.common import load_events
-from clickpath.plans.models.sessions import DEFAULT_RUN_DATE
+from clickpath.plans.upkeep.loads import new_deliveries, with_loaded
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
-from clickpath.sources.inputs import read_input
+from clickpath.sources.inputs import name_of_run, read_export, read_input
 from clickpath.sources.scratch import output_folder, stage, temporary_stages
 from clickpath.sources.tables import Table
 
-_USER_BUCKET_DAYS = 30
+# Tables of sessions are divided by day for their readers, and by the week of the session id so
+# that a search by key reads only the days on which such ids occur.
+BY_DAY_AND_SESSION = ["date_ist", "session_bucket"]
+_SESSION_BUCKET_SPAN = 7 * DAY
+_USER_BUCKET_SPAN = 30 * DAY
+
+
+def placed_sessions(rows: DataFrame) -> DataFrame:
+    """Rows with their ``session_bucket`` in a table that is divided ``BY_DAY_AND_SESSION``."""
+    return rows.withColumn("session_bucket", session_bucket(_SESSION_BUCKET_SPAN))
+
+
+def placed_users(rows: DataFrame) -> DataFrame:
+    """Rows with their ``session_bucket`` in a table of visitors, where newcomers lie together."""
+    return rows.withColumn("session_bucket", session_bucket(_USER_BUCKET_SPAN))
 
 
 def sessions_daily_upsert(
@@ -45,15 +62,16 @@ def sessions_daily_upsert(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Rebuild the sessions of the three days before the run date and upsert them.
 
     A session that began before those days keeps its stored start, as in ``session_details``.
     """
-    table = _session_table(spark, data_dir, out_dir)
-    apply_daily_runs(table, load_events(spark, data_dir, shop), shop, run_date, run_date)
-    return table.read()
+    table, day = _session_table(spark, data_dir, out_dir), run_date or today()
+    events = load_events(spark, data_dir, shop, rebuilt_days(day, day))
+    apply_daily_runs(table, events, shop, day, day, series=None)
+    return table.read().drop("session_bucket")
 
 
 def sessions_backfill(
@@ -62,46 +80,52 @@ def sessions_backfill(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    first_run: date = date(2025, 3, 4),
-    last_run: date = date(2025, 3, 31),
+    first_run: date | None = None,
+    last_run: date | None = None,
     runs_per_commit: int = 31,
 ) -> DataFrame:
     """Catch up on missed daily runs, each building on the one before.
 
     The table is the one that a run per day would leave, but ``runs_per_commit`` dates share
-    one pass over the events and one write. Started again with the same first run date, the
-    job goes on after the last date that it finished.
+    one pass over the events and one write. Started again with the same first run date and input
+    files, the job goes on after the last date that it finished; with other input it starts over,
+    and so takes in late rows. Unless given, the dates run from after the table's last until today.
     """
     if runs_per_commit < 1:
         raise ValueError("runs_per_commit must be at least 1")
-    table = _session_table(spark, data_dir, out_dir)
-    events = load_events(spark, data_dir, shop)
-    start = first_run
-    if table.notes.get("first_run_date") == first_run.isoformat():
-        start = date.fromisoformat(table.notes["last_run_date"]) + timedelta(1)
+    table, last_run = _session_table(spark, data_dir, out_dir), last_run or today()
+    finished = table.notes.get("last_run_date")
+    due = date.fromisoformat(finished) + timedelta(1) if finished else last_run
+    start = first_run or due
+    series = name_of_run((start, shop), load_events(spark, data_dir, shop, rebuilt_days(start, None)))
+    if table.notes.get("series") == series:
+        start = due
     while start <= last_run:
         end = min(last_run, start + timedelta(runs_per_commit - 1))
-        apply_daily_runs(table, events, shop, start, end, series_from=first_run)
+        events = load_events(spark, data_dir, shop, rebuilt_days(start, end))
+        apply_daily_runs(table, events, shop, start, end, series=series)
         start = end + timedelta(1)
-    return table.read()
+    return table.read().drop("session_bucket")
+
+
+def rebuilt_days(first_run: date, last_run: date | None) -> Days:
+    """The days whose events a series of daily runs reads."""
+    return Days(first_run - timedelta(REBUILT_DAYS), last_run and last_run - timedelta(1))
 
 
 @temporary_stages()
 def apply_daily_runs(
-    table: Table,
-    events: DataFrame,
-    shop: Shop,
-    first: date,
-    last: date,
-    series_from: date | None = None,
+    table: Table, events: DataFrame, shop: Shop, first: date, last: date, **notes
 ) -> None:
     """Upsert what the daily runs from ``first`` through ``last`` change.
 
-    The table notes the unbroken series of run dates that it has now seen.
+    ``events`` are those of their ``rebuilt_days``.
     """
     within_reach = F.col("date_ist").between(first - timedelta(LOOK_BACK_DAYS), last)
     changed = changes_of_runs(events, table.read().where(within_reach), shop, first, last)
-    table.upsert(stage(changed), first_run_date=str(series_from or first), last_run_date=str(last))
+    changed = stage(placed_sessions(changed))
+    scope = changed.select(*SESSION_KEY, "session_bucket")
+    table.replace(scope, changed, last_run_date=str(last), **notes)
 
 
 def changes_of_runs(
@@ -137,10 +161,7 @@ def changes_of_runs(
 
 def _rebuilt_per_run(events: DataFrame, shop: Shop, first: date, last: date) -> DataFrame:
     """Each session as each run sees it: summarised per day, then combined per run date."""
-    since = day_start(F.lit(first - timedelta(REBUILT_DAYS)), shop)
-    until = day_start(F.lit(last), shop)
-    seen = events.where((F.col("event_ts") >= since) & (F.col("event_ts") < until))
-    days = numbered_summaries(seen, shop, by=[*SESSION_KEY, "date_ist"])
+    days = numbered_summaries(events, shop, by=[*SESSION_KEY, "date_ist"])
     run_dates = F.sequence(
         F.greatest(F.date_add("date_ist", 1), F.lit(first)),
         F.least(F.date_add("date_ist", REBUILT_DAYS), F.lit(last)),
@@ -151,56 +172,78 @@ def _rebuilt_per_run(events: DataFrame, shop: Shop, first: date, last: date) ->
 
 def _session_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> Table:
     """The session table. It starts as the stored sessions, each by its most finished row."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/sessions", ["date_ist"], SESSION_KEY)
+    path = f"{output_folder(spark, out_dir)}/sessions"
+    table = Table(spark, path, BY_DAY_AND_SESSION, SESSION_KEY)
     if not table.exists:
         starts_first = F.bitwise_not("session_start_ts")
         ranked = F.struct("session_end_ts", starts_first, F.struct(*schemas.SESSIONS).alias("row"))
         stored = read_input(spark, data_dir, "stored_sessions")
         best = stored.groupBy(*SESSION_KEY).agg(F.max(ranked).alias("best"))
-        table.overwrite(best.select("best.row.*"))
+        table.overwrite(placed_sessions(best.select("best.row.*")))
     return table
 
 
 def sessions_merge_combined(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
-    """Merge stored and new halves of sessions without loss, so a purchase after midnight counts."""
+    """Merge stored and new halves of sessions without loss, so a purchase after midnight counts.
+
+    A later run reads only the days on which new shards have events; the counter needs those whole.
+    """
     folder = output_folder(spark, out_dir)
-    table = Table(spark, f"{folder}/sessions_combined", ["date_ist"], SESSION_KEY)
-    new = build_sessions(load_events(spark, data_dir, shop), shop)
-    _merge_into(table, new, read_input(spark, data_dir, "stored_sessions"), merge_without_loss)
-    return table.read()
+    table = Table(spark, f"{folder}/sessions_combined", BY_DAY_AND_SESSION, SESSION_KEY)
+    export = read_export(spark, data_dir)
+    shards, days = new_deliveries(export, table, shop)
+    touched = export.where(any_of(run.hold_instant("event_timestamp", shop) for run in runs_of(days)))
+
+    def merge(new: DataFrame, stored: DataFrame) -> DataFrame:
+        return placed_sessions(merge_without_loss(new, stored))
+
+    if shards or not table.exists:
+        new = placed_sessions(build_sessions(typed_events(touched, shop), shop))
+        initial = partial(read_input, spark, data_dir, "stored_sessions")
+        keys = [*SESSION_KEY, "session_bucket"]
+        merge_into(table, new, keys, initial, merge, shards=with_loaded(table, shards))
+    return table.read().drop("session_bucket")
 
 
 def users_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
-    """Upsert the export's visitors into the user table, without going back over older events."""
+    """Upsert the visitors of the shards not yet loaded into the user table."""
 
     def merge(new: DataFrame, stored: DataFrame) -> DataFrame:
-        users = merge_users(new, stored.select(*schemas.USERS))
-        return users.withColumn("session_bucket", session_bucket(_USER_BUCKET_DAYS))
+        return placed_users(merge_users(new, stored.select(*schemas.USERS)))
 
     table = Table(spark, f"{output_folder(spark, out_dir)}/users", ["session_bucket"], ["user_id"])
-    new = users_of_events(load_events(spark, data_dir, shop), shop)
-    _merge_into(table, new, read_input(spark, data_dir, "stored_users"), merge)
+    export = read_export(spark, data_dir)
+    shards, _ = new_deliveries(export, table, shop)
+    if shards or not table.exists:
+        events = typed_events(export.where(F.col("shard_date").isin(shards)), shop)
+        new, initial = users_of_events(events, shop), partial(read_input, spark, data_dir, "stored_users")
+        merge_into(table, new, ["user_id"], initial, merge, shards=with_loaded(table, shards))
     return table.read().drop("session_bucket")
 
 
 @temporary_stages()
-def _merge_into(
+def merge_into(
     table: Table,
     new: DataFrame,
-    initial: DataFrame,
+    keys: Sequence[str],
+    initial: Callable[[], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    **notes,
 ) -> None:
-    """Merge ``new`` with the table's rows of the same keys and upsert those that come out changed.
+    """Merge ``new`` with the table's rows of the same ``keys``, and store those that change.
 
-    A table that does not exist yet is made from ``new`` and ``initial``.
+    The table is searched once; the rows found tell which partitions to rewrite. A table that does
+    not exist yet is made from ``new`` and the ``initial`` rows.
     """
     if not table.exists:
-        table.overwrite(merge(new, initial))
+        table.overwrite(merge(new, initial()), **notes)
         return
     new = stage(new)
-    current = stage(rows_with_keys(table.read(), new.select(*table.key)))
-    table.upsert(stage(rows_without_keys(merge(new, current), current)))
+    current = stage(table.lookup(new.select(*keys)))
+    changed = stage(rows_without_keys(merge(new, current), current))
+    outdated = current.join(changed, table.key, "semi").select(*table.key, *table.partition_by)
+    table.replace(outdated, changed, **notes)

@@ -18,12 +18,7 @@ from clickpath.functions.params import (
     string_param,
 )
 from clickpath.functions.times import local_date
-from clickpath.plans.upkeep.loads import (
-    DEFAULT_PUBLISH_AFTER,
-    growing_exports,
-    unloaded,
-    with_loaded,
-)
+from clickpath.plans.upkeep.loads import growing_exports, unloaded, with_loaded
 from clickpath.schemas import SchemaError
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import read_export
@@ -42,7 +37,7 @@ def params_wide_table(
     out_dir: str | None = None,
     *,
     shop: Shop = DEFAULT_SHOP,
-    publish_after: Sequence[date] = DEFAULT_PUBLISH_AFTER,
+    publish_after: Sequence[date] = (),
 ) -> DataFrame:
     """Keep a table of all events with a typed ``param_`` column per key, adding new keys as found.
 

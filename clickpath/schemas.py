@@ -190,6 +190,8 @@ CHANNEL_RULES = {
 }
 
 # A session id is unique only within a visitor.
+ERASURE_REQUESTS = {"login_id": "string"}
+
 SESSION_KEY = ["user_id", "ga_session_id"]
 
 

@@ -30,15 +30,18 @@ def build_session(
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of Spark's own session settings until the block ends."""
-    before = {name: spark.conf.get(name) for name in settings}
+    """Change some session settings until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def tasks_for(spark: SparkSession, work: float, per_task: int) -> int:

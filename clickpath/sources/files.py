@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
+# The full names of the folders that this process has made by ``own_folder``.
+_own_folders: set[str] = set()
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
@@ -20,6 +24,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    system, path = _locate(spark, name)
+    return system.exists(path)
+
+
+def modified(spark: SparkSession, name: str) -> float:
+    """When a file or folder last changed, in seconds since the epoch."""
+    system, path = _locate(spark, name)
+    return system.getFileStatus(path).getModificationTime() / 1000
+
+
 def is_file(spark: SparkSession, name: str) -> bool:
     """Whether a path is a file rather than a folder or missing."""
     system, path = _locate(spark, name)
@@ -76,6 +92,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return full_name(spark, name)
 
 
+def own_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder whose name is ``prefix`` and a new id, so that ``remove_own`` may remove it."""
+    made = new_folder(spark, f"{prefix}{uuid.uuid4().hex}")
+    _own_folders.add(made)
+    return made
+
+
+def remove_own(spark: SparkSession, name: str) -> bool:
+    """Remove a folder if it is, or lies in, one that this process made; say whether it did."""
+    parts = full_name(spark, name).split("/")
+    if _own_folders.isdisjoint(accumulate(parts, "{}/{}".format)):
+        return False
+    system, path = _locate(spark, name)
+    return system.delete(path, True)
+
+
 class TemporaryFolder:
     """A new folder under ``parent`` that goes away when the Spark application ends, or earlier."""
 

@@ -1,19 +1,28 @@
 """The input tables.
 
 Each is a Parquet file or folder named ``<table>.parquet``, or a table named ``<table>`` that
-another job has published, such as a validated or deduplicated export.
+another job has published, such as a validated or deduplicated export. The daily export may also lie
+there as it was delivered, in ``events_YYYYMMDD`` folders.
 """
 
 from __future__ import annotations
 
+import hashlib
 import warnings
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpath import schemas
+from clickpath.functions.times import ALL_DAYS, Days
 from clickpath.sources import files
+from clickpath.sources.shards import as_shards, list_shards, read_shards
 from clickpath.sources.tables import Table
 
+# Session setting: only the shards in this range, such as "2025-03-04..2025-03-06", are read.
+SHARDS_SETTING = "spark.clickpath.shards"
+
 LAYOUTS = {
     "ga4_events": schemas.EXPORT,
     "ga4_intraday": schemas.EXPORT,
@@ -21,6 +30,7 @@ LAYOUTS = {
     "stored_users": schemas.USERS,
     "product_variants": schemas.CATALOG,
     "channel_rules": schemas.CHANNEL_RULES,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 # Tables that do not exist yet on a shop's first run.
@@ -32,11 +42,10 @@ def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str, *, check: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table with its declared schema, or refuse it if its files do not fit that.
 
-    Under a declared schema a missing column reads as nulls. With ``check`` the schema in the
-    files is looked at first, and a table that does not fit is refused.
+    The files' own schema is looked at first, as a declared one reads a missing column as nulls.
     """
     published = Table(spark, f"{data_dir}/{table}")
     if published.exists:
@@ -45,11 +54,58 @@ def read_input(spark: SparkSession, data_dir: str, table: str, *, check: bool =
     if table in HISTORY and not files.glob(spark, path):
         warnings.warn(f"{path} does not exist; starting without that history", stacklevel=2)
         return spark.createDataFrame([], schema).limit(0)
-    if check:
-        schemas.require(spark.read.parquet(path), LAYOUTS[table], table)
+    schemas.require(spark.read.parquet(path), LAYOUTS[table], table)
     return spark.read.schema(schema).parquet(path)
 
 
-def read_export(spark: SparkSession, data_dir: str, *, check: bool = False) -> DataFrame:
-    """The daily export, one row per delivered event."""
-    return read_input(spark, data_dir, "ga4_events", check=check)
+def read_export(spark: SparkSession, data_dir: str, needed: Days = ALL_DAYS) -> DataFrame:
+    """The daily export, one row per delivered event, from the shards that the session allows.
+
+    Of an export that is stored by event date, days far from the ``needed`` ones are left out.
+    """
+    published = Table(spark, f"{data_dir}/ga4_events")
+    if published.exists and "date_ist" in (stored := published.read()).columns:
+        # It may have been stored in another time zone.
+        near = stored.where(needed.widened(2).hold("date_ist"))
+        export = schemas.require(near, schemas.EXPORT, "ga4_events")
+    elif _has_export_table(spark, data_dir) or not list_shards(spark, data_dir):
+        export = read_input(spark, data_dir, "ga4_events")
+    else:
+        return read_shards(spark, export_shards(spark, data_dir))
+    return export.where(_allowed_shards(spark).hold("shard_date"))
+
+
+def export_shards(spark: SparkSession, data_dir: str) -> dict[date, str]:
+    """The allowed shard folders. If there are none, the export table is first split into such."""
+    found = list_shards(spark, data_dir) or list_shards(spark, as_shards(read_export(spark, data_dir)))
+    allowed = _allowed_shards(spark)
+    return {day: path for day, path in found.items() if day in allowed}
+
+
+def stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A model table in a folder that has no export, which would be the fresher source."""
+    table = Table(spark, f"{data_dir}/{name}")
+    if not table.exists or _has_export_table(spark, data_dir) or list_shards(spark, data_dir):
+        return None
+    return table.read()
+
+
+def name_of_run(settings: object, *inputs: DataFrame) -> str:
+    """A digest of a run's settings and of its inputs' files, to tell a restart from a new run."""
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    digests = [
+        rows.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+        for rows in inputs
+        if not rows.isEmpty()
+    ]
+    shards = _allowed_shards(inputs[0].sparkSession)
+    return hashlib.sha256(repr((settings, shards, digests)).encode()).hexdigest()
+
+
+def _has_export_table(spark: SparkSession, data_dir: str) -> bool:
+    is_plain = files.exists(spark, input_path(data_dir, "ga4_events"))
+    return is_plain or Table(spark, f"{data_dir}/ga4_events").exists
+
+
+def _allowed_shards(spark: SparkSession) -> Days:
+    return Days.parse(spark.conf.get(SHARDS_SETTING, ""))

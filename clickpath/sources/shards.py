@@ -28,6 +28,8 @@ def read_shards(spark: SparkSession, shards: Mapping[date, str]) -> DataFrame:
 
     A shard that lacks a needed column, or holds one in another type, raises ``SchemaError``.
     """
+    if not shards:
+        return spark.createDataFrame([], schemas.struct_type(schemas.EXPORT)).limit(0)
 
     @inheritable_thread_target(spark)
     def check(path: str) -> None:
@@ -52,9 +54,9 @@ def write_shards(export: DataFrame, folder: str) -> None:
         files.rename(spark, path, f"{folder}/events_{day:%Y%m%d}")
 
 
-def as_shards(export: DataFrame) -> dict[date, str]:
-    """An export table as shard folders that last until the Spark application ends."""
+def as_shards(export: DataFrame) -> str:
+    """A folder with an export table as shards, which lasts until the Spark application ends."""
     spark = export.sparkSession
     folder = files.TemporaryFolder(spark, shared_folder(spark)).path
     write_shards(export, folder)
-    return list_shards(spark, folder)
+    return folder

@@ -3,16 +3,20 @@
 Every write goes to a new folder, ``data/write=<id>/``. It becomes part of the table only when
 a small JSON file in ``commits/`` names it, together with the older partition folders that stay.
 The same file holds the job's progress notes, so rows and progress cannot disagree. Nothing is
-overwritten or removed, hence a job may read the very table that it is writing. A table has one
-writer at a time.
+overwritten, and only ``clean_up`` removes anything, hence a job may read the very table that it
+is writing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import uuid
+import time
+import warnings
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +62,16 @@ class Table:
         self.sort_by = list(sort_by)
         self.rebalance = rebalance
         self._state = {"version": 0, "folders": [], "notes": {}}
-        if latest := files.last_match(spark, f"{path}/commits/*.json"):
-            self._state = json.loads(files.read_text(spark, latest))
+        if latest := self._latest_version():
+            self._state = self._read_commit(latest)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """A table that any job has published, divided as its folders are."""
+        table = cls(spark, path)
+        levels = min(table.folders, default="").split("/")[1:]
+        table.partition_by = [level.partition("=")[0] for level in levels]
+        return table
 
     @property
     def version(self) -> int:
@@ -88,12 +100,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which ``rows`` belong."""
-        names = [
-            F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)))
-            for c in self.partition_by
-        ]
-        values = rows.select(*self.partition_by).distinct()
-        return {name for (name,) in values.select(F.concat_ws("/", *names)).collect()}
+        return _partition_names(rows, self.partition_by)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, of all partitions or the named ones. Filters prune as usual."""
@@ -103,9 +110,13 @@ class Table:
         chosen = [f for f in self.folders if partitions is None or _partition(f) in partitions]
         return self._scan(chosen, schema)
 
+    def read_all_files(self) -> DataFrame:
+        """The rows of every data file that is still stored, whether current or not."""
+        return self._scan(self._list("write=*"), StructType.fromJson(self._state["schema"]))
+
     def lookup(self, scope: DataFrame) -> DataFrame:
         """The rows that equal a row of ``scope`` in its columns."""
-        return rows_with_keys(self.read(self._partitions_within(scope)), scope)
+        return rows_with_keys(self._candidates(scope), scope)
 
     def create(self, schema: StructType) -> Table:
         """Publish an empty table unless there is one."""
@@ -157,27 +168,72 @@ class Table:
         kept = [folder for folder in self.folders if _partition(folder) in untouched]
         return self._commit(kept + added, rows.schema, notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention policy to clear away."""
-        unused = set(self._list("write=*")) - set(self.folders)
-        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+    def drop(self, partitions: Collection[str], **notes) -> Table:
+        """Take the named partitions out of the table. Their files stay until ``clean_up``."""
+        kept = [folder for folder in self.folders if _partition(folder) not in partitions]
+        return self._commit(kept, StructType.fromJson(self._state["schema"]), notes)
+
+    def unused_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """Folders of dropped, superseded or unfinished writes that nothing used within ``grace``."""
+        since, needed = time.time() - grace.total_seconds(), set(self.folders)
+
+        def is_recent(name: str) -> bool:
+            return bool(grace) and files.modified(self.spark, name) > since
+
+        for version in range(self.version, 1, -1):
+            if not is_recent(self._commit_file(version)):
+                break
+            needed.update(self._read_commit(version - 1)["folders"])
+        writes = {folder.partition("/")[0] for folder in needed}
+        whole = files.glob(self.spark, f"{self.path}/data/write=*")
+        whole = [name for name in whole if name.rpartition("/")[2] not in writes]
+        parts = {folder for write in writes for folder in self._list(write)} - needed
+        unused = [*whole, *(f"{self.path}/data/{folder}" for folder in sorted(parts))]
+        return [name for name in unused if not is_recent(name)]
+
+    def clean_up(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """Remove the ``unused_folders`` that this process wrote, and return the others.
+
+        The library never deletes what another run made. Those folders are named in a new file in
+        ``removable/``, one on each line, for the owner of the storage to delete.
+        """
+        left = [f for f in self.unused_folders(grace) if not files.remove_own(self.spark, f)]
+        text = "".join(f"{files.full_name(self.spark, folder)}\n" for folder in left)
+        listing = f"{self.path}/removable/{hashlib.sha256(text.encode()).hexdigest()[:16]}.txt"
+        if left:
+            if not files.exists(self.spark, listing):
+                files.create_text(self.spark, listing, text)
+            warnings.warn(f"unused data of earlier runs is still stored; see {listing}", stacklevel=2)
+        return left
+
+    def _candidates(self, scope: DataFrame) -> DataFrame:
+        """The rows of the partitions that fit whichever partition columns the scope has."""
+        known = [column for column in self.partition_by if column in scope.columns]
+        if not known or not self.folders:
+            return self.read()
+        wanted, prefixes = _partition_names(scope, known), tuple(f"{column}=" for column in known)
+
+        def fits(partition: str) -> bool:
+            return "/".join(p for p in partition.split("/") if p.startswith(prefixes)) in wanted
+
+        return self.read(set(filter(fits, self.partitions)))
 
     def _partitions_within(self, scope: DataFrame) -> set[str]:
-        """A scope without the partition columns is located by a scan of its columns alone."""
+        """A scope that lacks a partition column is located by a scan of its columns alone."""
         if not self.folders or not self.partition_by:
             return self.partitions
         located = set(self.partition_by) <= set(scope.columns)
-        return self.partitions_of(scope if located else rows_with_keys(self.read(), scope))
+        return self.partitions_of(scope if located else self.lookup(scope))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write={uuid.uuid4().hex}"
+        folder = files.own_folder(self.spark, f"{self.path}/data/write=")
         if self.partition_by and self.rebalance:
             # Gathers each partition into few files, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
-        return self._list(folder)
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
+        return self._list(folder.rpartition("/")[2])
 
     def _list(self, write: str) -> list[str]:
         levels = [write, *(f"{column}=*" for column in self.partition_by)]
@@ -204,11 +260,27 @@ class Table:
             "folders": folders,
             "notes": {**self.notes, **notes},
         }
-        name = f"{self.path}/commits/{state['version']:012d}.json"
-        files.create_text(self.spark, name, json.dumps(state))
+        files.create_text(self.spark, self._commit_file(state["version"]), json.dumps(state))
         self._state = state
         return self
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._commit_file(version)))
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and bisection find the last without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
 
 def publish(
     rows: DataFrame,
@@ -223,5 +295,14 @@ def publish(
     return table.overwrite(rows).read()
 
 
+def _partition_names(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    names = [
+        F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)))
+        for c in columns
+    ]
+    values = rows.select(*columns).distinct()
+    return {name for (name,) in values.select(F.concat_ws("/", *names)).collect()}
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the jobs return under their default settings.
+"""Plain SQL statements of what the jobs return for the demo shop and its dates.
 
 They are written for DuckDB, with no regard for scale, and the tests compare each job with its
 statement. Every ``<name>.sql`` lies beside its job. One that builds on others names them in a
