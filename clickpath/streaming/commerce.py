@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.functions.times import DAY, MINUTE, period
+from clickpath.functions.times import MINUTE, period
 from clickpath.functions.values import is_event, is_usable_id, total
 from clickpath.operators import scans
 from clickpath.operators.joins import rows_with_keys
@@ -27,34 +27,34 @@ def stream_cart_to_purchase(
 ) -> DataFrame:
     """Keep a table that tells for each cart addition whether a purchase followed in time.
 
-    Additions and purchases are kept by day. Each batch has its visitors' additions settled
-    anew, on the days that it can affect, so either side may arrive first.
+    Additions and purchases are kept by period. Each batch has its visitors' additions settled
+    anew, in the periods that it can affect, so either side may arrive first.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_cart_to_purchase"
     feed = open_feed(spark, data_dir, "ga4_events", folder, batches, ACTION_COLUMNS)
-    within, now, day = within_minutes * MINUTE, F.col("event_ts"), F.col("day")
+    within, now, own = within_minutes * MINUTE, F.col("event_ts"), F.col("period")
     actions = (
         feed.rows.withColumnsRenamed(ACTION_COLUMNS)
         .where(F.col("user_id").isNotNull() & is_event("add_to_cart", "purchase"))
-        .withColumn("day", period(now, DAY))
+        .withColumn("period", period(now, feed.span))
     )
     settle = partial(match_purchases, within=within)
-    history = feed.table("cart_actions", ["day"])
-    outcomes = feed.table("cart_outcomes", ["day"]).create(settle(actions, in_whole_groups).schema)
+    history = feed.table("cart_actions", ["period"])
+    outcomes = feed.table("cart_outcomes", ["period"]).create(settle(actions, in_whole_groups).schema)
 
     def resettle(rows: DataFrame, batch: int) -> None:
         if not is_applied(history, batch):
             history.append(rows, batch=batch)
         if not is_applied(outcomes, batch):
-            affected_days = F.explode(F.sequence(period(now - within, DAY), day))
-            affected = rows.select("user_id", affected_days.alias("day"))
-            needed_days = F.explode(F.sequence(day, day + 1 + within // DAY))
-            known = history.lookup(affected.withColumn("day", needed_days))
+            earlier = F.explode(F.sequence(period(now - within, feed.span), own))
+            affected = rows.select("user_id", earlier.alias("period"))
+            later = F.explode(F.sequence(own, own + 1 + within // feed.span))
+            known = history.lookup(affected.withColumn("period", later))
             settled = rows_with_keys(by_visitor(known, settle), affected)
             outcomes.replace(affected, settled, batch=batch)
 
     feed.for_each_batch(actions, resettle, condense=lambda rows: rows.distinct())
-    return outcomes.read().drop("day")
+    return outcomes.read().drop("period")
 
 
 def match_purchases(actions: DataFrame, sort: Sort, within: int) -> DataFrame:
@@ -69,7 +69,7 @@ def match_purchases(actions: DataFrame, sort: Sort, within: int) -> DataFrame:
         now.alias("added_ts"),
         purchased.alias("purchased_ts"),
         purchased.isNull().alias("abandoned"),
-        "day",
+        "period",
     )
 
 
@@ -83,7 +83,7 @@ def stream_product_revenue(
     """Keep running orders, units and revenue per catalog product, counting each line once.
 
     An order may be reported again at any time, so the lines seen are kept in the stream's
-    state, which grows with the orders. Lines of unknown variants add up under a null product.
+    state, which RocksDB holds on disk. Lines of unknown variants add up under a null product.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_product_revenue"
     columns = ["event_name", "ecommerce", "items"]

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import schemas
-from clickpath.functions.times import DAY, MINUTE, period
+from clickpath.functions.times import MINUTE, period
 from clickpath.functions.values import is_event
 from clickpath.operators.events import EVENT_IDENTITY, typed_events, with_identity
+from clickpath.operators.filters import near_values
 from clickpath.operators.joins import rows_with_keys, rows_without_keys
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.scratch import output_folder
@@ -49,17 +50,19 @@ def stream_deduplicate(
 ) -> DataFrame:
     """Append each event of the live feed to a table once, however far apart its copies come.
 
-    Copies share their timestamp, so a batch is checked only against the days that it touches.
+    Copies share their timestamp, so a batch is checked only against the periods that it touches.
     """
     folder = f"{output_folder(spark, out_dir)}/stream_deduplicate"
     feed = open_feed(spark, data_dir, "ga4_intraday", folder, batches)
     events = with_identity(feed.rows, shop)
-    table = feed.table("events", ["date_ist"]).create(events.schema)
+    events = events.withColumn("period", period(F.col("event_timestamp"), feed.span))
+    table = feed.table("events", ["period"]).create(events.schema)
 
     def append_unseen(rows: DataFrame, batch: int) -> None:
         if not is_applied(table, batch):
-            stored = table.read(table.partitions_of(rows)).select(*EVENT_IDENTITY)
-            seen = rows_with_keys(stored, rows.select("event_timestamp"))
+            is_near = near_values(rows, "event_timestamp", F.col("period"))
+            stored = table.lookup(rows.select("period", "event_timestamp")).where(is_near)
+            seen = stored.select(*EVENT_IDENTITY)
             table.append(rows_without_keys(rows.dropDuplicates(EVENT_IDENTITY), seen), batch=batch)
 
     feed.for_each_batch(events, append_unseen)
@@ -83,26 +86,29 @@ def stream_traffic_windows(
     feed = open_feed(spark, data_dir, "ga4_intraday", folder, batches)
     pane = period(F.col("event_ts"), PANE).alias("pane")
     events = typed_events(feed.rows, shop).select(pane, "user_id", "event")
-    panes, windows = feed.table("panes", ["day"]), feed.table("windows", ["day"])
-    windows.create(_count_windows(_into_windows(_count_panes(events))).schema)
+    panes, windows = feed.table("panes", ["period"]), feed.table("windows", ["period"])
+
+    def placed(rows: DataFrame, by: str) -> DataFrame:
+        return rows.withColumn("period", period(F.col(by), feed.span // PANE))
 
     def recount(rows: DataFrame, batch: int) -> None:
         if not is_applied(panes, batch):
-            panes.append(rows, batch=batch)
+            panes.append(placed(rows, "pane"), batch=batch)
         if not is_applied(windows, batch):
-            touched = _into_windows(rows.select("pane").distinct()).select("day", "window")
+            touched = _into_windows(rows.select("pane").distinct()).select("window")
             near = touched.select(_spread("window", 0, PANES_PER_WINDOW - 1).alias("pane"))
-            stored = panes.read(panes.partitions_of(near.select(_day("pane"))))
+            stored = panes.read(panes.partitions_of(placed(near, "pane")))
             counts = _count_windows(rows_with_keys(_into_windows(stored), touched))
-            windows.replace(touched, counts, batch=batch)
+            windows.replace(placed(touched, "window"), placed(counts, "window"), batch=batch)
 
+    windows.create(placed(_count_windows(_into_windows(_count_panes(events))), "window").schema)
     feed.for_each_batch(events, recount, condense=_count_panes)
     start = (F.col("window") * PANE).alias("window_start_ts")
     return windows.read().select(start, "events", "page_views", "purchases", "users")
 
 
 def _count_panes(events: DataFrame) -> DataFrame:
-    return events.groupBy(_day("pane"), "pane", "user_id").agg(
+    return events.groupBy("pane", "user_id").agg(
         F.count("*").alias("events"),
         F.count_if(is_event("page_view")).alias("page_views"),
         F.count_if(is_event("purchase")).alias("purchases"),
@@ -111,12 +117,11 @@ def _count_panes(events: DataFrame) -> DataFrame:
 
 def _into_windows(panes: DataFrame) -> DataFrame:
     """Each row once per window that holds its pane. A window goes by its first pane."""
-    spread = panes.withColumn("window", _spread("pane", 1 - PANES_PER_WINDOW, 0))
-    return spread.withColumn("day", _day("window"))
+    return panes.withColumn("window", _spread("pane", 1 - PANES_PER_WINDOW, 0))
 
 
 def _count_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "window").agg(
+    return rows.groupBy("window").agg(
         *(F.sum(name).alias(name) for name in ("events", "page_views", "purchases")),
         F.count_distinct("user_id").alias("users"),
     )
@@ -124,7 +129,3 @@ def _count_windows(rows: DataFrame) -> DataFrame:
 
 def _spread(pane: str, first: int, last: int) -> Column:
     return F.explode(F.sequence(F.col(pane) + first, F.col(pane) + last))
-
-
-def _day(pane: str) -> Column:
-    return period(F.col(pane), DAY // PANE).alias("day")

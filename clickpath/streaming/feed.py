@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickpath import schemas
+from clickpath.functions.times import DAY, HOUR, period
+from clickpath.session import settings_applied
 from clickpath.sources import files
 from clickpath.sources.inputs import input_path
 from clickpath.sources.scratch import stage, temporary_stages
@@ -22,6 +27,22 @@ DEFAULT_BATCHES = 3
 # A long backlog takes more batches, so that a stop loses little work.
 MAX_FILES_PER_BATCH = 10_000
 
+# A batch rewrites the partitions that it touches. They span the longest of these times in which
+# the feed has at most so many rows, or else the shortest.
+PARTITION_SPANS = (DAY, 6 * HOUR, HOUR)
+MAX_PARTITION_ROWS = 20_000
+
+# How long a job that keeps running leaves superseded files for the readers of its tables.
+READERS_GRACE = timedelta(hours=1)
+
+# State is kept on the executors' disks, not in their memory, and only its changes are uploaded.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # The export's columns for who did what and when, and their names in the event table.
 ACTION_COLUMNS = {"user_pseudo_id": "user_id", "event_name": "event", "event_timestamp": "event_ts"}
 
@@ -31,18 +52,35 @@ class Feed:
     """A stream of export rows, with the folder in which a job keeps its tables and progress."""
 
     rows: DataFrame
+    source: str
     folder: str
     interval: str | None = None
+    _tables: list[Table] = field(default_factory=list)
+
+    @cached_property
+    def span(self) -> int:
+        """The time that a partition of the job's tables spans. The job's first run settles it."""
+        spark, noted = self.rows.sparkSession, f"{self.folder}/partition_span"
+        if not files.exists(spark, noted):
+            times = spark.read.schema("event_timestamp bigint").parquet(self.source)
+            days = times.groupBy(period(F.col("event_timestamp"), DAY)).count()
+            busiest = days.agg(F.max("count")).first()[0] or math.inf
+            fitting = [span for span in PARTITION_SPANS if busiest * span <= MAX_PARTITION_ROWS * DAY]
+            files.create_text(spark, noted, str(max(fitting, default=min(PARTITION_SPANS))))
+        return int(files.read_text(spark, noted))
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         """One of the job's tables."""
-        return Table(self.rows.sparkSession, f"{self.folder}/{name}", partition_by)
+        self._tables.append(Table(self.rows.sparkSession, f"{self.folder}/{name}", partition_by))
+        return self._tables[-1]
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Process the files that have arrived since the last run, once or at every interval."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer.trigger(**trigger).start().awaitTermination()
+        with settings_applied(self.rows.sparkSession, _STATE_ON_DISK):
+            query = writer.trigger(**trigger).start()
+        query.awaitTermination()
 
     def for_each_batch(
         self,
@@ -61,6 +99,8 @@ class Feed:
         def handle(rows: DataFrame, batch: int) -> None:
             with temporary_stages():
                 apply(stage(condense(rows), spark), batch)
+            for table in self._tables if self.interval else ():
+                table.clean_up(READERS_GRACE)
 
         self.drain(changes.writeStream.outputMode(mode).foreachBatch(handle))
 
@@ -85,14 +125,19 @@ def open_feed(
     """
     path = input_path(data_dir, table)
     schema = schemas.struct_type(schemas.subset(schemas.EXPORT, columns))
+    if files.is_file(spark, path) or _count_files(spark, path):
+        schemas.require(spark.read.parquet(path), schemas.subset(schemas.EXPORT, columns), table)
     if files.is_file(spark, path):
         path = _split(spark.read.schema(schema).parquet(path), folder, batches)
     interval, per_batch = spark.conf.get(TRIGGER_INTERVAL_SETTING, None), MAX_FILES_PER_BATCH
     if not interval:
-        present = len(spark.read.schema(schema).parquet(path).inputFiles())
-        per_batch = min(per_batch, max(1, math.ceil(present / batches)))
+        per_batch = min(per_batch, max(1, math.ceil(_count_files(spark, path) / batches)))
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return Feed(reader.parquet(path).select(*schema.names), folder, interval)
+    return Feed(reader.parquet(path).select(*schema.names), path, folder, interval)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return spark.read.format("binaryFile").load(folder).count()
 
 
 def _split(rows: DataFrame, folder: str, batches: int) -> str:

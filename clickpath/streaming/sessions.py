@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath import schemas
-from clickpath.functions.times import DAY, MINUTE, period
+from clickpath.functions.times import MINUTE, period
 from clickpath.functions.values import in_session, is_event
 from clickpath.operators.events import EVENT_ORDER, typed_events
+from clickpath.operators.joins import attach
 from clickpath.operators.ordering import by_visitor, in_whole_groups
 from clickpath.operators.pages import PAGE_EVENT, TIMED_VISIT, timed_visits
 from clickpath.operators.sessions import (
@@ -23,7 +24,7 @@ from clickpath.operators.sessions import (
 )
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
-from clickpath.sources.scratch import output_folder
+from clickpath.sources.scratch import output_folder, stage
 from clickpath.streaming.feed import ACTION_COLUMNS, DEFAULT_BATCHES, is_applied, open_feed
 
 _PLACED_SESSION = ["session_bucket", *SESSION_KEY]
@@ -48,7 +49,7 @@ def stream_sessions(
     events = (
         session_events(typed_events(feed.rows, shop), shop)
         .select("user_id", *EVENT_ORDER, "value", *FIRST_EVENT_DETAILS)
-        .withColumn("session_bucket", session_bucket())
+        .withColumn("session_bucket", session_bucket(feed.span))
     )
 
     def summaries(rows: DataFrame) -> DataFrame:
@@ -90,11 +91,11 @@ def stream_page_visits(
     events = (
         typed_events(feed.rows, shop)
         .where(in_session() & F.col("page_location").isNotNull())
-        .select(*PAGE_EVENT, session_bucket().alias("session_bucket"))
+        .select(*PAGE_EVENT, session_bucket(feed.span))
     )
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.select(*TIMED_VISIT, session_bucket().alias("session_bucket"))
+        return rows.select(*TIMED_VISIT, session_bucket(feed.span))
 
     history = feed.table("page_events", ["session_bucket"])
     visits = feed.table("page_visits", ["session_bucket"])
@@ -131,26 +132,33 @@ def stream_inactivity_sessions(
     pause = pause_minutes * MINUTE
     counts = F.col("user_id").isNotNull() & is_event(*shop.tracked_events)
     events = feed.rows.withColumnsRenamed(ACTION_COLUMNS).where(counts)
-    table = feed.table("sessions", ["end_day"])
-    table.create(join_spans(active_spans(events, pause), pause).schema)
+
+    def as_sessions(spans: DataFrame) -> DataFrame:
+        end_period = period(F.col("session_end_ts"), feed.span)
+        return join_spans(spans, pause).withColumn("end_period", end_period)
+
+    table = feed.table("sessions", ["end_period"])
+    table.create(as_sessions(active_spans(events, pause)).schema)
 
     def merge(spans: DataFrame, batch: int) -> None:
         def fold_in(old: DataFrame) -> DataFrame:
-            return join_spans(spans.unionByName(old.drop("end_day")), pause)
+            return as_sessions(spans.unionByName(old.drop("end_period")))
 
         if not is_applied(table, batch):
-            table.update(_within_reach(table.read(), spans, pause), fold_in, batch=batch)
+            reached = stage(_within_reach(table.read(), spans, pause, feed.span))
+            table.update(reached, fold_in, batch=batch)
 
     feed.for_each_batch(events, merge, condense=partial(active_spans, pause=pause))
-    return table.read().drop("end_day")
+    return table.read().drop("end_period")
 
 
-def _within_reach(stored: DataFrame, spans: DataFrame, pause: int) -> DataFrame:
-    """The visitors and end days of the stored sessions that new spans could extend."""
-    first_day = period(F.min("session_start_ts") - pause, DAY).alias("first_day")
-    recent = stored.where(F.col("end_day") >= spans.agg(first_day).first().first_day)
-    paired = recent.join(spans.groupBy("user_id").agg(first_day), "user_id")
-    return paired.where(F.col("end_day") >= F.col("first_day")).select("end_day", "user_id")
+def _within_reach(stored: DataFrame, spans: DataFrame, pause: int, span: int) -> DataFrame:
+    """The visitors and end periods of the stored sessions that new spans could extend."""
+    since, until = F.min("session_start_ts") - pause, F.max("session_end_ts") + pause
+    recent = stored.where(F.col("end_period") >= spans.agg(period(since, span)).first()[0])
+    reach = spans.groupBy("user_id").agg(since.alias("since"), until.alias("until"))
+    paired = attach(recent, reach, ["user_id"]).where("session_end_ts >= since")
+    return paired.where("session_start_ts <= until").select("end_period", "user_id")
 
 
 def active_spans(events: DataFrame, pause: int) -> DataFrame:
@@ -186,7 +194,6 @@ def join_spans(spans: DataFrame, pause: int) -> DataFrame:
             F.sum("events").alias("events"),
             F.sum("page_views").alias("page_views"),
             F.bool_or("has_purchase").alias("has_purchase"),
-            period(F.max("session_end_ts"), DAY).alias("end_day"),
         )
         .drop("number")
     )
