@@ -8,7 +8,12 @@ from clickpath.plans.commerce.funnels import (
     site_search_terms,
     video_engagement,
 )
-from clickpath.plans.commerce.orders import buyer_value_scores, checkout_progress, transactions
+from clickpath.plans.commerce.orders import (
+    buyer_value_scores,
+    checkout_progress,
+    revenue_reconciliation,
+    transactions,
+)
 from clickpath.plans.commerce.products import product_performance, variant_page_visits
 
 __all__ = [
@@ -20,6 +25,7 @@ __all__ = [
     "product_performance",
     "products_viewed_together",
     "purchase_funnel",
+    "revenue_reconciliation",
     "site_search_terms",
     "transactions",
     "variant_page_visits",

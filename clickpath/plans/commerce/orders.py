@@ -6,10 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.urls import checkout_token, clean_url
-from clickpath.functions.values import fields, flag, is_event, is_usable_id, nulls_last, total
+from clickpath.functions.values import (
+    fields,
+    flag,
+    in_session,
+    is_event,
+    is_usable_id,
+    nulls_last,
+    total,
+)
 from clickpath.operators import scans
 from clickpath.operators.filters import where_computed
+from clickpath.operators.joins import attach
 from clickpath.operators.ordering import Sort, by_key
+from clickpath.operators.sessions import session_events
 from clickpath.plans.common import load_events, load_session_history
 from clickpath.schemas import SESSION_KEY
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -60,6 +70,36 @@ def orders_of(reports: DataFrame) -> DataFrame:
     )
 
 
+def revenue_reconciliation(
+    spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP, tolerance: float = 0.005
+) -> DataFrame:
+    """Compare each buying session's revenue in the session table with its orders, and say why.
+
+    The session table keeps only a session's largest purchase, while the order table counts each
+    order once, for the session that first reported it. Only purchase events are read.
+    """
+    purchases = session_events(load_events(spark, data_dir, shop), shop).where(is_event("purchase"))
+    reports = stage(purchases.select(*SESSION_KEY, "date_ist", "event_ts", "value", "ecommerce.*"))
+    claimed, ordered = F.col("session_revenue"), F.col("order_revenue")
+    sessions = reports.groupBy(*SESSION_KEY).agg(
+        F.max(F.when(in_session(), F.col("value"))).alias("session_revenue")
+    )
+    orders = orders_of(reports).groupBy(*SESSION_KEY)
+    orders = orders.agg(F.count("*").alias("orders"), F.sum("revenue").alias("order_revenue"))
+    difference = F.zeroifnull(ordered) - F.zeroifnull(claimed)
+    status = (
+        F.when(~in_session(), "no_session")
+        .when(F.col("orders").isNull(), "no_order")
+        .when(F.col("orders") > 1, "several_orders")
+        .when(claimed.isNull() | ordered.isNull(), "missing_value")
+        .when(F.abs(difference) > tolerance, "differs")
+        .otherwise("agrees")
+    )
+    compared = attach(sessions, orders, SESSION_KEY, "left")
+    explained = compared.withColumns({"difference": difference, "status": status})
+    return explained.fillna(0, ["orders", "order_revenue"])
+
+
 def checkout_progress(
     spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:

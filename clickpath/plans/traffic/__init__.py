@@ -1,5 +1,6 @@
 """Sessions and visitors by channel, place and time."""
 
+from clickpath.plans.traffic.acquisition import user_acquisition_report
 from clickpath.plans.traffic.channels import (
     daily_channel_report,
     daily_engagement,
@@ -27,6 +28,7 @@ __all__ = [
     "session_attribution_sources",
     "session_channel_by_rules",
     "session_type_mapping",
+    "user_acquisition_report",
     "user_activity",
     "weekly_retention",
 ]
