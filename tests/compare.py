@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 import math
+import os
+from datetime import date, timedelta
 from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from clickpath import sql
+from clickpath import schemas, sql
+from clickpath.functions.times import DAY
+from clickpath.jobs import JOBS
+from clickpath.plans import demo
 from clickpath.sources.inputs import LAYOUTS, input_path
+from tests.made_up import at
+
+# Every job, with the dates that its statement assumes.
+DEMO_JOBS = {name: getattr(demo, name, job) for name, job in JOBS.items()}
+
+KEPT_FROM_STORED = [
+    "session_start_ts",
+    "date_ist",
+    *(name for name in schemas.SESSIONS if "_with_" in name or name.endswith("_value")),
+]
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -18,7 +33,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the input tables as views."""
     database = duckdb.connect()
     for table in LAYOUTS:
-        database.read_parquet(input_path(data_dir, table)).create_view(table)
+        if os.path.exists(path := input_path(data_dir, table)):
+            database.read_parquet(path).create_view(table)
     return database
 
 
@@ -35,6 +51,37 @@ def stated_rows(name: str, data_dir: str) -> list[dict]:
     return [dict(zip(dict(columns), row)) for row in rows]
 
 
+def run_day_by_day(data_dir: str, first: date, last: date, as_delivered=False) -> list[tuple]:
+    """The session table after the daily runs, one at a time, on a dictionary.
+
+    With ``as_delivered`` there is no history, a run sees only earlier shards, and the first run
+    takes all their days.
+    """
+    database = connect(data_dir)
+
+    def records(query):
+        return [dict(zip(schemas.SESSIONS, row)) for row in database.sql(query).fetchall()]
+
+    best_last = "SELECT * FROM stored_sessions ORDER BY session_end_ts, session_start_ts DESC"
+    table = {(row["user_id"], row["ga_session_id"]): row for row in records(best_last)}
+    if as_delivered:
+        table.clear()
+    database.sql("CREATE TABLE whole_export AS SELECT * FROM ga4_events")
+    for run in (first + timedelta(n) for n in range((last - first).days + 1)):
+        until = at(f"{run} 00:00")
+        seen = f"event_timestamp >= {until - 3 * DAY} AND event_timestamp < {until}"
+        if as_delivered:
+            seen = f"shard_date < '{run}' AND ({run == first} OR {seen})"
+        database.table("whole_export").filter(seen).create_view("ga4_events")
+        for row in records(sql.statement("new_sessions")):
+            key = (row["user_id"], row["ga_session_id"])
+            if key in table and (run - table[key]["date_ist"]).days in (3, 4):
+                row.update({name: table[key][name] for name in KEPT_FROM_STORED})
+                row["session_duration_micros"] = row["session_end_ts"] - row["session_start_ts"]
+            table[key] = row
+    return [tuple(row.values()) for row in table.values()]
+
+
 def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     columns, rows = _stated(name, data_dir)

@@ -25,13 +25,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_tables():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_data(sample_tables):
+    return os.path.join(sample_tables, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(sample_tables):
+    return os.path.join(sample_tables, "sf0.1")
 
 
 @pytest.fixture(scope="session")

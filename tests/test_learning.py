@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from clickpath.functions.times import DAY, MINUTE
-from clickpath.plans import learning
+from clickpath.plans import demo, learning
 from clickpath.plans.learning.fitting import load_model
-from tests.compare import assert_same_rows, stated_rows
+from tests.compare import DEMO_JOBS, assert_same_rows, stated_rows
 from tests.made_up import at, event, odd_tables
 
 CUTOFF, CUTOFF_TS = date(2025, 3, 24), at("2025-03-24 00:00")
@@ -32,7 +32,7 @@ def area_under_curve(scored: pd.DataFrame) -> float:
 
 
 def test_purchase_scores_rank_and_are_calibrated(spark, large_data):
-    scored = learning.purchase_propensity(spark, large_data).toPandas()
+    scored = demo.purchase_propensity(spark, large_data).toPandas()
     sessions = stated("new_sessions", large_data)
     later = sessions[sessions.date_ist >= CUTOFF]
     assert_same_frames(scored[[*SESSION, "label"]], later[[*SESSION, "session_with_purchase"]])
@@ -41,7 +41,7 @@ def test_purchase_scores_rank_and_are_calibrated(spark, large_data):
 
 
 def test_return_scores_rank(spark, large_data):
-    scored = learning.return_prediction(spark, large_data).toPandas()
+    scored = demo.return_prediction(spark, large_data).toPandas()
     events = stated("events_all", large_data)
     age = pd.Series([(CUTOFF - day).days for day in events.date_ist])
     absence = age[age > 0].groupby(events.user_id).min()
@@ -51,7 +51,7 @@ def test_return_scores_rank(spark, large_data):
     assert area_under_curve(scored) >= 0.72
 
 
-@pytest.mark.parametrize("job", [learning.purchase_propensity, learning.return_prediction])
+@pytest.mark.parametrize("job", [demo.purchase_propensity, demo.return_prediction])
 def test_later_events_change_labels_but_no_score(spark, inputs, job):
     past = [row for row in odd_tables(seed=1)["ga4_events"] if row["event_timestamp"] < CUTOFF_TS]
     past.append(event(CUTOFF_TS - 9 * DAY, user="rare"))
@@ -70,7 +70,7 @@ def test_later_events_change_labels_but_no_score(spark, inputs, job):
 
 
 def test_next_page_beats_the_overall_shares(spark, small_data):
-    found = learning.next_page_model(spark, small_data).toPandas()
+    found = demo.next_page_model(spark, small_data).toPandas()
     visits = stated("time_on_page", small_data).sort_values("visit_num")
     visits["actual"] = visits.groupby(SESSION).page_type.shift(-1).fillna("exit")
     past, later = visits[visits.page_load_ts < CUTOFF_TS], visits[visits.page_load_ts >= CUTOFF_TS]
@@ -125,7 +125,7 @@ def assert_valid_recommendations(found: pd.DataFrame, seen: pd.Series) -> None:
 
 
 def test_recommendations_beat_the_bestsellers(spark, large_data):
-    found = learning.product_recommendations(spark, large_data).toPandas()
+    found = demo.product_recommendations(spark, large_data).toPandas()
     seen, later = interactions(large_data)
     assert_valid_recommendations(found, seen)
 
@@ -140,12 +140,12 @@ def test_recommendations_beat_the_bestsellers(spark, large_data):
 
 
 def test_a_small_catalog_gives_short_lists(spark, odd_data):
-    found = learning.product_recommendations(spark, odd_data).toPandas()
+    found = demo.product_recommendations(spark, odd_data).toPandas()
     assert_valid_recommendations(found, interactions(odd_data)[0])
 
 
 def test_the_forecast_beats_a_flat_one(spark, large_data):
-    found = learning.traffic_forecast(spark, large_data).toPandas()
+    found = demo.traffic_forecast(spark, large_data).toPandas()
     sessions = stated("new_sessions", large_data)
     sessions["hour_ist"] = (sessions.session_start_ts - CUTOFF_TS) // (60 * MINUTE) % 24
     week = sessions[sessions.date_ist.between(CUTOFF, date(2025, 3, 30))]
@@ -179,5 +179,5 @@ def test_models_cope_with_next_to_no_history(spark, inputs, name):
         return event(CUTOFF_TS + days * DAY, "view_item", user, days, items=[{"item_id": item}])
 
     data = inputs(ga4_events=[view(-9, "a", "1"), view(-9, "b", "2"), view(1, "a", "2")])
-    found = getattr(learning, name)(spark, data).toPandas()
+    found = DEMO_JOBS[name](spark, data).toPandas()
     assert len(found) > 0 and found.notna().all(axis=None)

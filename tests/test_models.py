@@ -12,7 +12,7 @@ from clickpath.functions.times import HOUR, MINUTE
 from clickpath.operators.events import base_events, number_by_day
 from clickpath.operators.ordering import by_visitor
 from clickpath.operators.pages import page_path
-from clickpath.plans import journeys, models, upkeep
+from clickpath.plans import demo, journeys, models, upkeep
 from clickpath.plans.common import load_events
 from clickpath.plans.models.build import build_models
 from clickpath.sources.tables import Table
@@ -68,7 +68,7 @@ def test_a_purchase_after_midnight_survives_only_the_combined_merge(spark, input
         stored_sessions=[stored_session(start=start)] * 2 + [stored_session(user="gone")],
     )
     shown = ["session_with_purchase", "purchase_value", "session_duration_micros"]
-    carried = models.session_details(spark, data)
+    carried = demo.session_details(spark, data)
     assert carried.select(*shown).collect() == [(0, None, HOUR)] * 2
     too_old = models.session_details(spark, data, run_date=date(2025, 3, 7))
     assert too_old.select(*shown).collect() == [(1, 20.0, 0)]
@@ -129,7 +129,7 @@ def test_a_stopped_build_resumes_and_a_new_run_date_rebuilds(spark, inputs, out)
 
     assert versions(date(2025, 3, 6), 2) == [1, 1]
     frame(spark, [event()]).write.parquet(f"{out}/events_mapped/data/write=unfinished")
-    assert_as_stated(models.build_all_models(spark, data, out), "build_all_models", data)
+    assert_as_stated(demo.build_all_models(spark, data, out), "build_all_models", data)
     assert versions(date(2025, 3, 6)) == [1] * 6
     assert versions(date(2025, 3, 7), 1) == [2]
 
@@ -137,7 +137,7 @@ def test_a_stopped_build_resumes_and_a_new_run_date_rebuilds(spark, inputs, out)
 def test_a_first_build_needs_no_history(spark, inputs, out):
     upkeep.export_deduplicate(spark, inputs(ga4_events=[event()] * 2), out)
     with pytest.warns(UserWarning, match="stored_sessions"):
-        built = models.build_all_models(spark, f"{out}/deduplicated")
+        built = demo.build_all_models(spark, f"{out}/deduplicated")
     assert [row.row_count for row in built.collect()] == [1] * 6
 
 

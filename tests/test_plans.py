@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickpath import DEFAULT_SHOP
+from clickpath.functions.times import DAY, SECOND
+from clickpath.operators.filters import near_values
 from clickpath.operators.joins import attach
 from clickpath.operators.ordering import top_rows
 from clickpath.operators.pages import map_to_visits, page_path, page_visits
-from clickpath.operators.sessions import build_sessions, look_back
-from clickpath.plans import journeys, models, quality, traffic
+from clickpath.operators.sessions import build_sessions, look_back, session_bucket
+from clickpath.plans import demo, journeys, models, quality, traffic, upkeep
 from clickpath.plans.common import load_events
 from clickpath.plans.models.pages import from_numbered_events
+from clickpath.plans.upkeep.upserts import placed_sessions, rebuilt_days
 from clickpath.sources.scratch import stage
+from clickpath.sources.tables import Table
+from tests.made_up import NOON, event
 
 
 @pytest.fixture
@@ -73,6 +80,49 @@ def test_the_look_back_reads_only_its_days(spark, odd_data, plan):
     assert re.search(r"PartitionFilters: .*2025-03-02.*2025-03-03", text)
 
 
+def test_a_daily_run_prunes_the_event_scan_and_the_key_search(spark, inputs, out, plan):
+    days = [event(NOON + day * DAY, session=NOON // SECOND + day * 86_400) for day in range(28)]
+    upkeep.export_ingest(spark, inputs(ga4_events=days), out)
+    run = date(2025, 3, 20)
+    events = load_events(spark, f"{out}/accepted", DEFAULT_SHOP, rebuilt_days(run, run))
+    assert re.search(r"PartitionFilters: .*2025-03-15.*2025-03-21", plan(events))
+    assert events.count() == 3
+
+    demo.sessions_backfill(spark, inputs(ga4_events=days), out)
+    table = Table.open(spark, f"{out}/sessions")
+    key = placed_sessions(stage(events.select("user_id", "ga_session_id").limit(1)))
+    searched = [name for name in table.lookup(key).inputFiles() if "/sessions/" in name]
+    assert len(searched) == 7 and table.lookup(key).count() == 1
+
+
+def test_a_stray_id_widens_no_range_of_the_scan(spark, plan):
+    stored = stage(spark.range(0, 10**9, 10**6).toDF("ga_session_id"))
+    wanted = stored.where("ga_session_id = 0 OR ga_session_id >= 950e6")
+    near = stored.where(near_values(wanted, "ga_session_id", session_bucket()))
+    assert near.count() == wanted.count() and "PushedFilters: [Or(" in plan(near)
+
+
+def test_hot_keys_cost_three_scans_of_the_export(spark, odd_data, max_group_rows, plan):
+    scans = []
+
+    def counted(action, rows_of=lambda rows: rows):
+        def act(self, *arguments):
+            text = plan(rows_of(self))
+            scans.append(len(re.findall("^Location: .*ga4_events", text, re.MULTILINE)))
+            return action(self, *arguments)
+
+        return act
+
+    frame, write = type(spark.range(0)), counted(DataFrameWriter.parquet, lambda writer: writer._df)
+    max_group_rows(60)
+    with (
+        mock.patch.multiple(frame, collect=counted(frame.collect), isEmpty=counted(frame.isEmpty)),
+        mock.patch.object(DataFrameWriter, "parquet", write),
+    ):
+        models.new_sessions(spark, odd_data)
+    assert sum(scans) == 3
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

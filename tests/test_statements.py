@@ -11,11 +11,10 @@ from unittest import mock
 import pytest
 
 from clickpath import sql
-from clickpath.jobs import JOBS
 from clickpath.operators.ordering import MAX_GROUP_ROWS_SETTING, Sliced
-from tests.compare import assert_as_stated, assert_same_rows
+from tests.compare import DEMO_JOBS, assert_as_stated, assert_same_rows
 
-STATED = [name for name in JOBS if sql.has_statement(name)]
+STATED = [name for name in DEMO_JOBS if sql.has_statement(name)]
 
 # A job for each step that sorts within a key, and a limit low enough to have its groups sliced.
 HOT_FROM_ROWS = {
@@ -48,7 +47,7 @@ HOT_FROM_ROWS = {
 CASES = [
     *((data, name) for data in ("supplied", "odd") for name in STATED),
     *(("hot", name) for name in HOT_FROM_ROWS),
-    *(("empty", name) for name in JOBS),
+    *(("empty", name) for name in DEMO_JOBS),
 ]
 
 
@@ -67,12 +66,12 @@ def outcomes(request, spark, small_data, odd_data, empty_data):
         session = spark.newSession()
         if data == "hot":
             session.conf.set(MAX_GROUP_ROWS_SETTING, str(HOT_FROM_ROWS[name]))
-        result = JOBS[name](session, folders[data])
+        result = DEMO_JOBS[name](session, folders[data])
         assert (session in sliced_in) == (data == "hot")
         if name in STATED:
             assert_as_stated(result, name, folders[data])
         elif data == "hot":
-            assert_same_rows(result.collect(), JOBS[name](spark, odd_data).collect())
+            assert_same_rows(result.collect(), DEMO_JOBS[name](spark, odd_data).collect())
         else:
             assert result.collect() == []
 

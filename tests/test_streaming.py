@@ -8,9 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from clickpath import streaming
-from clickpath.functions.times import HOUR, MINUTE
+from clickpath.functions.times import HOUR, MINUTE, SECOND
 from clickpath.sources.inputs import LAYOUTS
 from clickpath.sources.tables import Table
+from clickpath.streaming import feed
 from clickpath.streaming.feed import TRIGGER_INTERVAL_SETTING
 from tests.compare import assert_as_stated
 from tests.made_up import at, event, write_file
@@ -98,6 +99,31 @@ def test_a_batch_leaves_older_days_untouched(spark, deliver, out, name):
     assert len(folders_after(deliver("first", FIRST)) & folders_after(deliver("late", LATE))) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_sessions", "sessions"),
+        ("stream_page_visits", "page_visits"),
+        ("stream_inactivity_sessions", "sessions"),
+        ("stream_cart_to_purchase", "cart_outcomes"),
+        ("stream_traffic_windows", "windows"),
+    ],
+)
+def test_one_row_rewrites_a_small_part_of_a_large_day(
+    spark, inputs, deliver, out, monkeypatch, name, table
+):
+    monkeypatch.setattr(feed, "MAX_PARTITION_ROWS", 20)
+    times = range(EDGE, EDGE + 24 * HOUR, 3 * MINUTE)
+    day = [event(ts, "add_to_cart", user=str(ts), session=ts // SECOND) for ts in times]
+    late = {**day[119], "event_name": "purchase", "event_timestamp": times[125]}
+    job, path = getattr(streaming, name), f"{out}/{name}/{table}"
+    job(spark, deliver("first", day), out)
+    before = set(Table(spark, path).folders)
+    result = job(spark, deliver("late", [late]), out)
+    assert len(before) >= 24 and len(before - set(Table(spark, path).folders)) <= 2
+    assert_as_stated(result, name, inputs(ga4_events=[*day, late], ga4_intraday=[*day, late]))
+
+
 def test_with_an_interval_a_job_follows_its_feed_until_stopped(spark, deliver, out):
     session = spark.newSession()
     session.conf.set(TRIGGER_INTERVAL_SETTING, "100 milliseconds")

@@ -12,9 +12,9 @@ from clickpath.operators.ordering import MAX_GROUP_ROWS_SETTING
 from clickpath.operators.sessions import FIRST_EVENT_DETAILS
 from clickpath.operators.users import ACQUISITION
 from clickpath.plans import models
-from clickpath.jobs import JOBS as DEMO_JOBS
 from clickpath.schemas import SESSION_KEY
 from clickpath.sources.tables import Table
+from tests.compare import DEMO_JOBS
 from tests.made_up import NOON, event, write_inputs
 
 # Jobs with a row per session or visitor, and the columns that they share with ``new_sessions``.

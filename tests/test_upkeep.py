@@ -4,50 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
-from clickpath import schemas, sql
+from clickpath import schemas
 from clickpath.functions.times import DAY, MINUTE
-from clickpath.plans import commerce, quality, traffic, upkeep
+from clickpath.plans import commerce, demo, quality, traffic, upkeep
 from clickpath.plans.upkeep import wide_params
 from clickpath.sources.inputs import read_export
 from clickpath.sources.shards import list_shards, read_shards, write_shards
 from clickpath.sources.tables import Table
-from tests.compare import assert_as_stated, assert_same_rows, connect
+from tests.compare import assert_as_stated, assert_same_rows, connect, run_day_by_day
 from tests.made_up import NOON, at, event, param, stored_session, write_file
 from tests.stops import stopping_at_commit
 
-KEPT_FROM_STORED = [
-    "session_start_ts",
-    "date_ist",
-    *(name for name in schemas.SESSIONS if "_with_" in name or name.endswith("_value")),
-]
-
-
-def run_day_by_day(data_dir: str, first: date, last: date) -> list[tuple]:
-    """The session table after the daily runs, one at a time, on a dictionary."""
-    database = connect(data_dir)
-
-    def records(query):
-        return [dict(zip(schemas.SESSIONS, row)) for row in database.sql(query).fetchall()]
-
-    best_last = "SELECT * FROM stored_sessions ORDER BY session_end_ts, session_start_ts DESC"
-    table = {(row["user_id"], row["ga_session_id"]): row for row in records(best_last)}
-    database.sql("CREATE TABLE whole_export AS SELECT * FROM ga4_events")
-    for run in (first + timedelta(n) for n in range((last - first).days + 1)):
-        until = at(f"{run} 00:00")
-        seen = f"event_timestamp >= {until - 3 * DAY} AND event_timestamp < {until}"
-        database.table("whole_export").filter(seen).create_view("ga4_events")
-        for row in records(sql.statement("new_sessions")):
-            key = (row["user_id"], row["ga_session_id"])
-            if key in table and (run - table[key]["date_ist"]).days in (3, 4):
-                row.update({name: table[key][name] for name in KEPT_FROM_STORED})
-                row["session_duration_micros"] = row["session_end_ts"] - row["session_start_ts"]
-            table[key] = row
-    return [tuple(row.values()) for row in table.values()]
-
 
 def folders(spark, path: str) -> set[str]:
     return set(Table(spark, path).folders)
@@ -60,31 +31,58 @@ def rewritten(before: set[str], after: set[str]) -> set[str]:
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 def test_daily_upsert_follows_the_rule_and_can_be_repeated(spark, request, data, out):
     data, day = request.getfixturevalue(data), date(2025, 3, 6)
-    found = upkeep.sessions_daily_upsert(spark, data, out)
+    found = demo.sessions_daily_upsert(spark, data, out)
     assert found.dtypes == list(schemas.SESSIONS.items())
     assert_same_rows(found.collect(), run_day_by_day(data, day, day))
     before = folders(spark, f"{out}/sessions")
-    upkeep.sessions_daily_upsert(spark, data, out)
+    demo.sessions_daily_upsert(spark, data, out)
     assert folders(spark, f"{out}/sessions") == before
 
 
 def test_backfill_equals_a_run_per_day(spark, small_data):
     expected = run_day_by_day(small_data, date(2025, 3, 4), date(2025, 3, 31))
-    assert_same_rows(upkeep.sessions_backfill(spark, small_data).collect(), expected)
+    assert_same_rows(demo.sessions_backfill(spark, small_data).collect(), expected)
 
 
 def test_a_stopped_backfill_resumes_after_its_last_run(spark, odd_data, out):
     with stopping_at_commit(4):
-        upkeep.sessions_backfill(spark, odd_data, out, runs_per_commit=1)
+        upkeep.sessions_backfill(spark, odd_data, out, first_run=demo.FIRST_RUN, runs_per_commit=1)
     assert Table(spark, f"{out}/sessions").notes["last_run_date"] == "2025-03-05"
     expected = run_day_by_day(odd_data, date(2025, 3, 4), date(2025, 3, 31))
-    assert_same_rows(upkeep.sessions_backfill(spark, odd_data, out).collect(), expected)
+    assert_same_rows(demo.sessions_backfill(spark, odd_data, out).collect(), expected)
 
 
 def test_a_later_daily_run_does_not_hide_the_gap_from_a_backfill(spark, inputs, out):
     data = inputs(ga4_events=[event(NOON)])
     assert upkeep.sessions_daily_upsert(spark, data, out, run_date=date(2025, 3, 31)).isEmpty()
-    assert upkeep.sessions_backfill(spark, data, out).count() == 1
+    assert demo.sessions_backfill(spark, data, out).count() == 1
+
+
+def test_a_finished_backfill_takes_in_a_late_shard(spark, tmp_path, out):
+    def backfill(shard, user):
+        write_file(tmp_path / "in" / shard / "part.parquet", [event(user=user)], schemas.SHARD)
+        return demo.sessions_backfill(spark, str(tmp_path / "in"), out).count()
+
+    with pytest.warns(UserWarning, match="stored_sessions"):
+        assert backfill("events_20250304", "punctual") == 1
+    assert backfill("events_20250320", "late") == 2
+    version = Table(spark, f"{out}/sessions").version
+    demo.sessions_backfill(spark, str(tmp_path / "in"), out)
+    assert Table(spark, f"{out}/sessions").version == version
+
+
+def test_users_are_not_read_from_a_loaded_shard_again(spark, inputs, out):
+    upkeep.users_incremental(spark, inputs(ga4_events=[event()]), out)
+    later = inputs(ga4_events=[event(user="in a loaded shard"), event(NOON + DAY, user="new")])
+    assert {row.user_id for row in upkeep.users_incremental(spark, later, out).collect()} == {"u", "new"}
+
+
+def test_a_late_shard_renumbers_the_combined_sessions_of_its_day(spark, inputs, out):
+    late = event(NOON - MINUTE, session=0, shard_date=date(2025, 3, 9))
+    upkeep.sessions_merge_combined(spark, inputs(ga4_events=[event()]), out)
+    data = inputs(ga4_events=[event(), late])
+    merged = upkeep.sessions_merge_combined(spark, data, out)
+    assert_as_stated(merged, "sessions_merge_combined", data)
 
 
 @pytest.mark.parametrize(
@@ -105,11 +103,11 @@ def test_merging_in_two_runs_equals_one_and_a_third_changes_nothing(spark, input
 def test_a_late_row_rewrites_only_its_own_day(spark, inputs, out):
     loaded = [event(NOON), event(NOON + DAY)]
     late = event(NOON - MINUTE, shard_date=date(2025, 3, 9))
-    upkeep.events_incremental_load(spark, inputs(ga4_events=loaded), out, publish_after=())
+    upkeep.events_incremental_load(spark, inputs(ga4_events=loaded), out)
     before, data = folders(spark, f"{out}/events"), inputs(ga4_events=[*loaded, late, late])
     with stopping_at_commit(1):
-        upkeep.events_incremental_load(spark, data, out)
-    assert_as_stated(upkeep.events_incremental_load(spark, data, out), "events_all", data)
+        demo.events_incremental_load(spark, data, out)
+    assert_as_stated(demo.events_incremental_load(spark, data, out), "events_all", data)
     assert rewritten(before, folders(spark, f"{out}/events")) == {"date_ist=2025-03-04"}
 
 
@@ -118,11 +116,11 @@ def test_a_late_row_reorders_its_visitors_other_sessions_even_after_a_stop(spark
     crossing = [event(midnight + n * MINUTE, page=page) for n, page in enumerate("aabb", -2)]
     loaded = [*crossing, event(user="other", session=2**22)]
     late = [event(NOON + n, session=None, shard_date=date(2025, 3, 9)) for n in range(2)]
-    upkeep.page_visits_incremental(spark, inputs(ga4_events=loaded), out, publish_after=())
+    upkeep.page_visits_incremental(spark, inputs(ga4_events=loaded), out)
     before, data = folders(spark, f"{out}/page_visits"), inputs(ga4_events=loaded + late)
     with stopping_at_commit(2):
-        upkeep.page_visits_incremental(spark, data, out)
-    assert_as_stated(upkeep.page_visits_incremental(spark, data, out), "unique_pages", data)
+        demo.page_visits_incremental(spark, data, out)
+    assert_as_stated(demo.page_visits_incremental(spark, data, out), "unique_pages", data)
     assert len(before & folders(spark, f"{out}/page_visits")) == 1
 
 
@@ -192,8 +190,8 @@ def test_the_wide_table_gains_columns_and_loses_no_value(spark, inputs, out):
 
     first = [sent(0, param("size", 1), param("Size", "L"))]
     later = [sent(1, param("size", "big"), param("it's", 0.5), param("it's", 2), param("z", 1))]
-    upkeep.params_wide_table(spark, inputs(ga4_events=first), out, publish_after=())
-    wide = upkeep.params_wide_table(spark, inputs(ga4_events=first + later), out)
+    upkeep.params_wide_table(spark, inputs(ga4_events=first), out)
+    wide = demo.params_wide_table(spark, inputs(ga4_events=first + later), out)
 
     kinds = {name: kind for name, kind in wide.dtypes if name.startswith("param_")}
     assert kinds == {
@@ -213,9 +211,9 @@ def test_every_key_gets_a_column_unless_the_load_is_refused(spark, inputs, out,
     data = inputs(ga4_events=[event(event_params=params)])
     with monkeypatch.context() as patch, pytest.raises(schemas.SchemaError, match="520"):
         patch.setattr(wide_params, "RUNAWAY_KEYS", 520)
-        upkeep.params_wide_table(spark, data, out, publish_after=())
+        upkeep.params_wide_table(spark, data, out)
     assert not Table(spark, f"{out}/events_wide").exists
-    (row,) = upkeep.params_wide_table(spark, data, out, publish_after=()).collect()
+    (row,) = upkeep.params_wide_table(spark, data, out).collect()
     assert [row[f"param_k{number}"] for number in range(520)] == list(range(520))
     assert row.param_unset is row.other_params is None
 
@@ -232,7 +230,7 @@ def test_side_tables_hold_the_rows_set_aside(spark, inputs, out):
 
     commerce.transactions(spark, data, out)
     assert_same_rows(stored("purchase_quarantine", "transaction_id"), [("",), (None,)])
-    traffic.new_and_returning_users(spark, data, out)
+    demo.new_and_returning_users(spark, data, out)
     assert stored("new_users", "user_id") == [("new",)]
     quality.stored_tables_checks(spark, data, out)
     faults = stored("stored_table_faults", "check_name", "ga_session_id")
