@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -21,11 +21,11 @@ from clickpath.sources.tables import publish
 _OPTIONAL_TYPES = {"date | None": date.fromisoformat, "int | None": int}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. A job that keeps no table of its own has its result stored under its name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, data_dir, out_dir, show = map(options.pop, ["job", "data_dir", "out_dir", "show"])
-    job, spark = JOBS[name], build_session(f"clickpath {name}")
+    job, spark = jobs[name], build_session(f"clickpath {name}")
     for option, setting in {"shards": SHARDS_SETTING, "days": DAYS_SETTING}.items():
         if dates := options.pop(option):
             spark.conf.set(setting, dates)
@@ -37,11 +37,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="clickpath", description="Run a clickstream job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")

@@ -28,7 +28,8 @@ class Days:
     def parse(cls, text: str) -> Days:
         """From ``FIRST..LAST``, where either end may be left out, or from a single date."""
         first, dots, last = text.partition("..")
-        return cls(*(date.fromisoformat(end) if end else None for end in (first, last if dots else first)))
+        ends = (first, last if dots else first)
+        return cls(*(date.fromisoformat(end) if end else None for end in ends))
 
     def __contains__(self, day: date) -> bool:
         return (self.first or day) <= day <= (self.last or day)

@@ -119,7 +119,8 @@ def ties_through(*names: str) -> list[str]:
 
 def tie_columns(shop: Shop) -> dict[str, Column]:
     """The columns of ``TIE_ORDER``, from a typed event."""
-    tags = [tag for basis in TRAFFIC_BASES if basis != "event_params" for tag in campaign_tags(basis)]
+    other_bases = [basis for basis in TRAFFIC_BASES if basis != "event_params"]
+    tags = [tag for basis in other_bases for tag in campaign_tags(basis)]
     columns = {
         **{name.removeprefix("geo_"): value for name, value in detail_columns(shop).items()},
         "other_tags": F.array(*tags),

@@ -138,11 +138,11 @@ def _walks(edges: DataFrame, tile_states: int) -> DataFrame:
 
     starts, succeeds = F.col("origin") == START, F.col("target") == SUCCESS
     returns = F.col("origin") == F.col("target")
+    visits = summed(entering.where(starts).join(within, "row"), "origin", "column")
+    prospects = summed(leaving.where(succeeds).join(within, "column"), "row", "target")
     routes = [
-        summed(entering.where(starts).join(within, "row"), "origin", "column").join(leaving, "column"),
-        summed(leaving.where(succeeds).join(within, "column"), "row", "target").join(
-            entering.where(~starts), "row"
-        ),
+        attach(leaving, visits, ["column"]),
+        attach(entering.where(~starts), prospects, ["row"]),
         entering.join(leaving, returns).join(within, ["row", "column"]),
     ]
     walks = numbered.where(from_outside & to_outside).select("origin", "target", "weight")

@@ -29,7 +29,8 @@ def load_events(spark: SparkSession, data_dir: str, shop: Shop, days: Days = ALL
         schemas.require(stored, schemas.EVENTS, "event table")
         return stored.where(days.hold("date_ist") & allowed.hold("date_ist"))
     events = typed_events(read_export(spark, data_dir, allowed if days == ALL_DAYS else days), shop)
-    return events.where(days.hold_instant("event_ts", shop) & allowed.hold_instant("event_ts", shop))
+    in_days, is_allowed = (each.hold_instant("event_ts", shop) for each in (days, allowed))
+    return events.where(in_days & is_allowed)
 
 
 def load_visits(spark: SparkSession, data_dir: str, shop: Shop, *steps: Step) -> DataFrame:

@@ -54,7 +54,9 @@ def sessions_daily_upsert(
 
 def sessions_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All daily runs of the month."""
-    return upkeep.sessions_backfill(spark, data_dir, out_dir, first_run=FIRST_RUN, last_run=LAST_RUN)
+    return upkeep.sessions_backfill(
+        spark, data_dir, out_dir, first_run=FIRST_RUN, last_run=LAST_RUN
+    )
 
 
 def events_incremental_load(

@@ -90,4 +90,5 @@ def user_details(
     # Stored rows give a continued session none of these columns; they only repeat it.
     stored = users.join(existing.groupBy(*SESSION_KEY).count(), SESSION_KEY, "left")
     times = F.explode(F.sequence(F.lit(1), F.coalesce("count", F.lit(1))))
-    return publish(stored.withColumn("count", times).select(*schemas.USERS), out_dir, "user_details")
+    repeated = stored.withColumn("count", times)
+    return publish(repeated.select(*schemas.USERS), out_dir, "user_details")

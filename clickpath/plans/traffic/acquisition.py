@@ -34,13 +34,13 @@ def user_acquisition_report(
         return schemas.require(Table(spark, f"{data_dir}/{name}").read(), layout, name)
 
     in_range = Days(first_day, last_day).hold("date_ist")
-    visits = model("unique_pages", schemas.PAGE_VISITS).where(in_range).groupBy(*SESSION_KEY).count()
+    visits = model("unique_pages", schemas.PAGE_VISITS).where(in_range)
     activity = (
         model("session_details", schemas.SESSIONS)
         .where(in_range)
         .groupBy(*SESSION_KEY)
         .agg(F.max("session_with_purchase").alias("bought"), F.max("purchase_value").alias("value"))
-        .join(visits, SESSION_KEY, "left")
+        .join(visits.groupBy(*SESSION_KEY).count(), SESSION_KEY, "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("sessions"),

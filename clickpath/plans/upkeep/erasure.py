@@ -40,7 +40,10 @@ def erase_accounts(requests: DataFrame, data_dir: str, out_dir: str | None = Non
     """
     spark = requests.sparkSession
     folder = f"{output_folder(spark, out_dir)}/erased"
-    copies = {name: Table(spark, f"{folder}/{name}", by) for name, (_, by) in PERSONAL_TABLES.items()}
+    copies = {
+        name: Table(spark, f"{folder}/{name}", partition_by)
+        for name, (_, partition_by) in PERSONAL_TABLES.items()
+    }
     current = {
         name: copy.read() if copy.exists else _read_original(spark, data_dir, name)
         for name, copy in copies.items()
@@ -60,7 +63,9 @@ def erase_accounts(requests: DataFrame, data_dir: str, out_dir: str | None = Non
 
 
 def _read_original(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_export(spark, data_dir) if name == "ga4_events" else read_input(spark, data_dir, name)
+    if name == "ga4_events":
+        return read_export(spark, data_dir)
+    return read_input(spark, data_dir, name)
 
 
 def _cookies_of(accounts: DataFrame, *exports: DataFrame) -> DataFrame:
@@ -96,6 +101,6 @@ def _erase(copy: Table, rows: DataFrame, *erased: DataFrame) -> None:
 
 
 def _rows_per_cookie(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    cookies = (rows.select(F.lit(table), PERSONAL_TABLES[table][0]) for table, rows in tables.items())
+    cookies = (tables[table].select(F.lit(table), PERSONAL_TABLES[table][0]) for table in tables)
     pooled = reduce(DataFrame.union, cookies).toDF("table_name", "user_id")
     return pooled.groupBy("table_name", "user_id").agg(F.count("*").alias(name))

@@ -88,7 +88,8 @@ def new_deliveries(export: DataFrame, table: Table, shop: Shop) -> tuple[list[da
     is_tracked = F.col("event_name").isin(*shop.tracked_events)
     day = F.when(is_tracked, local_date(F.col("event_timestamp"), shop))
     # The calendar bounds what is collected.
-    shards, days = unloaded(export, table).agg(F.collect_set("shard_date"), F.collect_set(day)).first()
+    fresh = unloaded(export, table)
+    shards, days = fresh.agg(F.collect_set("shard_date"), F.collect_set(day)).first()
     return sorted(shards), sorted(days)
 
 

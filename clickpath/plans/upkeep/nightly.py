@@ -74,7 +74,9 @@ class NightlyModels:
     def __init__(self, spark: SparkSession, folder: str, shop: Shop = DEFAULT_SHOP):
         self.shop = shop
         self.events = event_table(spark, f"{folder}/events_all", sort_by=["ga_session_id"])
-        self.pages = {name: Table(spark, f"{folder}/{name}", BY_DAY_AND_SESSION) for name in PAGE_STEPS}
+        self.pages = {
+            name: Table(spark, f"{folder}/{name}", BY_DAY_AND_SESSION) for name in PAGE_STEPS
+        }
         self.sessions = Table(spark, f"{folder}/session_details", BY_DAY_AND_SESSION, SESSION_KEY)
         self.contacts = Table(spark, f"{folder}/first_contacts", ["session_bucket"], ["user_id"])
         self.users = Table(spark, f"{folder}/user_details", ["session_bucket"], ["user_id"])
@@ -84,7 +86,7 @@ class NightlyModels:
     def run(self, shards: dict[date, str], run_date: date) -> None:
         """One night's run. A shard of the wrong shape is refused before any table changes."""
         loaded = self.events.notes.get("shards", [])
-        new = {day: path for day, path in shards.items() if day < run_date and str(day) not in loaded}
+        new = {day: shards[day] for day in shards if day < run_date and str(day) not in loaded}
         export = read_shards(self.events.spark, new)
         load_new_shards(self.events, export, self.shop, [*UNNUMBERED, "shard_date"])
         self._refresh_pages()
@@ -156,7 +158,7 @@ class NightlyModels:
             self.users.replace(stored.subtract(rebuilt), rebuilt.subtract(stored), **notes)
 
     def _visitors_behind(self, runs: list[str]) -> DataFrame:
-        """The visitors with events that the user table lacks, or in days that were rebuilt since."""
+        """The visitors with events that the user table lacks, or in days rebuilt since."""
         missed = {*runs} - {*self.users.notes["runs"]} | {self.sessions.notes["last_run_date"]}
         days = rebuilt_days(date.fromisoformat(min(missed)), date.fromisoformat(max(missed)))
         recent = self.events.read().where(days.hold("date_ist"))

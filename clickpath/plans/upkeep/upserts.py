@@ -97,7 +97,8 @@ def sessions_backfill(
     finished = table.notes.get("last_run_date")
     due = date.fromisoformat(finished) + timedelta(1) if finished else last_run
     start = first_run or due
-    series = name_of_run((start, shop), load_events(spark, data_dir, shop, rebuilt_days(start, None)))
+    within_reach = load_events(spark, data_dir, shop, rebuilt_days(start, None))
+    series = name_of_run((start, shop), within_reach)
     if table.notes.get("series") == series:
         start = due
     while start <= last_run:
@@ -194,13 +195,13 @@ def sessions_merge_combined(
     table = Table(spark, f"{folder}/sessions_combined", BY_DAY_AND_SESSION, SESSION_KEY)
     export = read_export(spark, data_dir)
     shards, days = new_deliveries(export, table, shop)
-    touched = export.where(any_of(run.hold_instant("event_timestamp", shop) for run in runs_of(days)))
+    is_touched = any_of(run.hold_instant("event_timestamp", shop) for run in runs_of(days))
 
     def merge(new: DataFrame, stored: DataFrame) -> DataFrame:
         return placed_sessions(merge_without_loss(new, stored))
 
     if shards or not table.exists:
-        new = placed_sessions(build_sessions(typed_events(touched, shop), shop))
+        new = placed_sessions(build_sessions(typed_events(export.where(is_touched), shop), shop))
         initial = partial(read_input, spark, data_dir, "stored_sessions")
         keys = [*SESSION_KEY, "session_bucket"]
         merge_into(table, new, keys, initial, merge, shards=with_loaded(table, shards))
@@ -220,7 +221,8 @@ def users_incremental(
     shards, _ = new_deliveries(export, table, shop)
     if shards or not table.exists:
         events = typed_events(export.where(F.col("shard_date").isin(shards)), shop)
-        new, initial = users_of_events(events, shop), partial(read_input, spark, data_dir, "stored_users")
+        new = users_of_events(events, shop)
+        initial = partial(read_input, spark, data_dir, "stored_users")
         merge_into(table, new, ["user_id"], initial, merge, shards=with_loaded(table, shards))
     return table.read().drop("session_bucket")
 

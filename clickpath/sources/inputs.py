@@ -77,7 +77,8 @@ def read_export(spark: SparkSession, data_dir: str, needed: Days = ALL_DAYS) ->
 
 def export_shards(spark: SparkSession, data_dir: str) -> dict[date, str]:
     """The allowed shard folders. If there are none, the export table is first split into such."""
-    found = list_shards(spark, data_dir) or list_shards(spark, as_shards(read_export(spark, data_dir)))
+    if not (found := list_shards(spark, data_dir)):
+        found = list_shards(spark, as_shards(read_export(spark, data_dir)))
     allowed = _allowed_shards(spark)
     return {day: path for day, path in found.items() if day in allowed}
 

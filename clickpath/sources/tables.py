@@ -174,7 +174,7 @@ class Table:
         return self._commit(kept, StructType.fromJson(self._state["schema"]), notes)
 
     def unused_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
-        """Folders of dropped, superseded or unfinished writes that nothing used within ``grace``."""
+        """The folders of dropped, superseded or unfinished writes, unused for ``grace``."""
         since, needed = time.time() - grace.total_seconds(), set(self.folders)
 
         def is_recent(name: str) -> bool:
@@ -203,7 +203,7 @@ class Table:
         if left:
             if not files.exists(self.spark, listing):
                 files.create_text(self.spark, listing, text)
-            warnings.warn(f"unused data of earlier runs is still stored; see {listing}", stacklevel=2)
+            warnings.warn(f"unused data of earlier runs remains; see {listing}", stacklevel=2)
         return left
 
     def _candidates(self, scope: DataFrame) -> DataFrame:

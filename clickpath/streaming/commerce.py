@@ -40,7 +40,8 @@ def stream_cart_to_purchase(
     )
     settle = partial(match_purchases, within=within)
     history = feed.table("cart_actions", ["period"])
-    outcomes = feed.table("cart_outcomes", ["period"]).create(settle(actions, in_whole_groups).schema)
+    outcomes = feed.table("cart_outcomes", ["period"])
+    outcomes.create(settle(actions, in_whole_groups).schema)
 
     def resettle(rows: DataFrame, batch: int) -> None:
         if not is_applied(history, batch):

@@ -65,7 +65,8 @@ class Feed:
             times = spark.read.schema("event_timestamp bigint").parquet(self.source)
             days = times.groupBy(period(F.col("event_timestamp"), DAY)).count()
             busiest = days.agg(F.max("count")).first()[0] or math.inf
-            fitting = [span for span in PARTITION_SPANS if busiest * span <= MAX_PARTITION_ROWS * DAY]
+            longest = MAX_PARTITION_ROWS / busiest * DAY
+            fitting = [span for span in PARTITION_SPANS if span <= longest]
             files.create_text(spark, noted, str(max(fitting, default=min(PARTITION_SPANS))))
         return int(files.read_text(spark, noted))
 

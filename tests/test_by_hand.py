@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -25,6 +26,7 @@ HOME, TEA, INFO, THANKS, SEARCH, ABOUT = (
         *("/search", "/pages/about"),
     )
 )
+ENGINE = "https://WWW.G.example/x"
 PLACE = {"country": "IN", "region": "KA", "city": "Mysuru"}
 ADVERT, UNTAGGED = ("google", "cpc", "spring"), (None, None, None)
 TWO_TEAS = [{"item_id": "1", "item_variant": "11", "price": 5.0, "quantity": 2}]
@@ -59,7 +61,7 @@ EVENTS = [
         0,
         "first_visit",
         "/",
-        dict(zip(["source", "medium", "campaign"], ADVERT), page_referrer="https://WWW.G.example/x"),
+        dict(zip(["source", "medium", "campaign"], ADVERT), page_referrer=ENGINE),
         user_first_touch_timestamp=NOON,
         device={"category": "mobile"},
         geo=PLACE,
@@ -79,7 +81,7 @@ EVENTS = [
         device={"category": "desktop"},
         geo=PLACE,
     ),
-    bob(-10, "video_progress", "/pages/about?ref=search", {"video_title": "B", "video_percent": 50}),
+    bob(-10, "video_progress", "/pages/about?to=search", {"video_title": "B", "video_percent": 50}),
     bob(10, "add_to_cart", "/search", {"value": 3}),
 ]
 STORED_BOB = (5, 1, "bob", 0, "old", None, None, "tablet")
@@ -117,7 +119,7 @@ EXPECTED = {
         ]
     ],
     "session_first_event": [
-        ("ann", 1, NOON, "first_visit", HOME, "https://WWW.G.example/x", "mobile", None)
+        ("ann", 1, NOON, "first_visit", HOME, ENGINE, "mobile", None)
         + ("IN", "Mysuru", "KA", *ADVERT, *ADVERT, None),
         ("bob", 2, midnight(-20), "search", f"{SEARCH}?q=Tea", HOME, "desktop", None)
         + ("IN", "Mysuru", "KA", *UNTAGGED, *UNTAGGED, None),
@@ -145,7 +147,10 @@ EXPECTED = {
         ("search", "search", 2, 2, 1),
         ("search", "generic_page", 1, 1, 1),
     ],
-    "user_first_visit_cases": [("ann", NOON, NOON, 1, "good"), ("bob", None, None, 0, "missing_both")],
+    "user_first_visit_cases": [
+        ("ann", NOON, NOON, 1, "good"),
+        ("bob", None, None, 0, "missing_both"),
+    ],
     "page_exit_rates": [
         (HOME, 1, 1, 1, 0, 0.0, 10.0, 1),
         (TEA, 1, 1, 0, 0, 0.0, 20.0, 1),
@@ -157,7 +162,7 @@ EXPECTED = {
     "page_transitions": [
         *((None, page, 1, 1, 0.5) for page in (HOME, SEARCH)),
         *((SEARCH, page, 1, 1, 0.5) for page in (ABOUT, None)),
-        *((*move, 1, 1, 1.0) for move in [(HOME, TEA), (TEA, INFO), (INFO, THANKS), (THANKS, None)]),
+        *((*move, 1, 1, 1.0) for move in pairwise([HOME, TEA, INFO, THANKS, None])),
         (ABOUT, SEARCH, 1, 1, 1.0),
     ],
     "landing_page_performance": [
@@ -240,7 +245,10 @@ EXPECTED = {
     ],
     "product_performance": [(1, "Tea", 1, 1, 1, 2, 10.0), (2, "Oil", 0, 0, 0, 0, 0.0)],
     "variant_page_visits": [("11", True, 1, "small", 5.0, 1, 1, 1, 20.0)],
-    "stream_cart_to_purchase": [("ann", noon(20), noon(60), False), ("bob", midnight(10), None, True)],
+    "stream_cart_to_purchase": [
+        ("ann", noon(20), noon(60), False),
+        ("bob", midnight(10), None, True),
+    ],
     "stream_product_revenue": [(1, 1, 2, 10.0)],
     "stream_inactivity_sessions": [
         ("ann", NOON, noon(60), 6, 0, True),

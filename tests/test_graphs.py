@@ -103,7 +103,8 @@ def test_many_channels_match_a_direct_solution(spark, channels):
     rng, steps = random.Random(channels), Counter()
     for rare in range(channels):
         touches = [rng.randrange(rng.choice([5, channels])) for _ in range(rng.randrange(4))]
-        path = [START, *rng.sample([rare, *touches], len(touches) + 1), rng.choice([SUCCESS, FAILURE])]
+        journey = rng.sample([rare, *touches], len(touches) + 1)
+        path = [START, *journey, rng.choice([SUCCESS, FAILURE])]
         steps.update(pairwise(path))
     places = {START: channels, SUCCESS: channels + 1, FAILURE: channels + 2}
     moves = np.zeros((channels + 1, channels + 3))

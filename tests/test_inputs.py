@@ -21,7 +21,8 @@ from tests.made_up import NOON, event, write_file
 def test_ranges_of_dates():
     first, second, later = date(2025, 3, 1), date(2025, 3, 2), date(2025, 3, 9)
     texts = ["", "2025-03-01", "2025-03-01..", "..2025-03-02"]
-    assert [*map(Days.parse, texts)] == [Days(), Days(first, first), Days(first), Days(None, second)]
+    ranges = [Days(), Days(first, first), Days(first), Days(None, second)]
+    assert list(map(Days.parse, texts)) == ranges
     assert runs_of([later, second, first]) == [Days(first, second), Days(later, later)]
 
 
@@ -43,7 +44,8 @@ def test_a_range_picks_shards_or_days(spark, inputs, out, setting, users):
     session = spark.newSession()
     session.conf.set(setting, "2025-03-05")
     for folder in (data, out):
-        assert {row.user_id for row in traffic.user_activity(session, folder).collect()} == set(users)
+        active = traffic.user_activity(session, folder).collect()
+        assert {row.user_id for row in active} == set(users)
 
 
 def test_reports_and_models_run_on_stored_models_without_the_export(spark, odd_data, out):

@@ -76,7 +76,8 @@ def test_a_night_touches_only_what_is_new_and_can_be_repeated(spark, deliver, ou
     night = {"run_date": date(2025, 3, 21), "first_shard": date(2025, 3, 20)}
     found = upkeep.nightly_run(spark, data, out, **night)
     shown = found.select("user_id", "page_visits", "session_with_purchase", "in_user_table")
-    assert_same_rows(shown.collect(), [("u", 1, 0, True), ("new", 1, 0, True), ("late", 1, None, False)])
+    expected = [("u", 1, 0, True), ("new", 1, 0, True), ("late", 1, None, False)]
+    assert_same_rows(shown.collect(), expected)
     after = folders(spark, out)
     assert all(before[name] < after[name] for name in TABLES)
     upkeep.nightly_run(spark, data, out, **night)

@@ -32,7 +32,7 @@ def test_old_days_expire_and_only_this_runs_files_go_after_the_grace(spark, inpu
 
     foreign = shutil.copytree(out, str(tmp_path / "of_another_run"))
     with pytest.warns(UserWarning, match="removable"):
-        assert_same_rows(upkeep.table_retention(spark, foreign, grace_hours=0).collect(), hidden[1:])
+        assert upkeep.table_retention(spark, foreign, grace_hours=0).collect() == hidden[1:]
     (listing,) = Path(foreign, "events", "removable").glob("*.txt")
     assert len(listing.read_text().splitlines()) == 2
 
@@ -63,7 +63,8 @@ def test_erasure_spares_shared_devices_and_survives_a_stop(spark, inputs, out):
         "stored_users": [{"user_id": "own"}, {"user_id": "guest"}],
     }
     upkeep.visitor_erasure(spark, inputs(**tables), out)
-    requests = inputs(erasure_requests=[{"login_id": name} for name in ("leaver", "leaver", "", None)])
+    logins = ["leaver", "leaver", "", None]
+    requests = inputs(erasure_requests=[{"login_id": login} for login in logins])
     with stopping_at_commit(3):
         upkeep.visitor_erasure(spark, requests, out)
     upkeep.visitor_erasure(spark, requests, out)

@@ -74,7 +74,8 @@ def test_a_finished_backfill_takes_in_a_late_shard(spark, tmp_path, out):
 def test_users_are_not_read_from_a_loaded_shard_again(spark, inputs, out):
     upkeep.users_incremental(spark, inputs(ga4_events=[event()]), out)
     later = inputs(ga4_events=[event(user="in a loaded shard"), event(NOON + DAY, user="new")])
-    assert {row.user_id for row in upkeep.users_incremental(spark, later, out).collect()} == {"u", "new"}
+    users = upkeep.users_incremental(spark, later, out).collect()
+    assert {row.user_id for row in users} == {"u", "new"}
 
 
 def test_a_late_shard_renumbers_the_combined_sessions_of_its_day(spark, inputs, out):
