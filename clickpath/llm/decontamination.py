@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -189,7 +189,8 @@ class _Searcher:
             row = int(terms.bounds.searchsorted(start, side="right")) - 1
             if start + item.n_words <= terms.bounds[row + 1]:
                 window = words[start : start + item.n_words]
-                shared = np.isin(item.shingles, shingle_hashes(window, self._matching.shingle_words))
+                own = shingle_hashes(window, self._matching.shingle_words)
+                shared = np.isin(item.shingles, own)
                 similarity = item.weights[shared].sum() / item.weights.sum()
                 if round(similarity, 12) >= self._matching.min_similarity:
                     match = (-similarity, start - terms.bounds[row])

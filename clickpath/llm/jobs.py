@@ -144,3 +144,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_rules,
+        line_dedup,
+        simhash_near_dedup,
+        suffix_array_dedup,
+        benchmark_decontamination,
+        toxicity_scores,
+        document_token_counts,
+        sequence_packing,
+        token_id_store,
+        warc_round_trip,
+    )
+}

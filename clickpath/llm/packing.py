@@ -65,7 +65,9 @@ def pack(
     )
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, ``n_tokens`` and the ``offsets`` of its pieces.
 
     Ids are padded to ``capacity``, unless their number is a power of two.

@@ -164,7 +164,7 @@ def _locate_stretches(batches: Batches, min_bytes: int, choices: int) -> Iterato
         data, bounds = arrays.flat_bytes(batch["data"])
         hashes = _substring_hashes(data, min_bytes - choices + 1)
         rows, at, sizes, buckets = _stretches(hashes, bounds, min_bytes, choices)
-        # A stretch can repeat itself only if its chosen substring comes twice; it then counts twice.
+        # A stretch whose chosen substring comes twice may repeat itself, so it counts twice.
         ordered = np.sort(hashes[hashes <= buckets.max(initial=0)])
         weights = 1 + np.isin(buckets, ordered[~arrays.run_starts(ordered)])
         owners = batch.select(["key", "start"]).take(rows)

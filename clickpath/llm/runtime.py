@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickpath.session import settings_applied
 from clickpath.sources import files, scratch
 
 Batches = Iterable[pa.RecordBatch]
@@ -31,12 +33,15 @@ _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_shipping = threading.Lock()
+
 
 def map_batches(
     rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str, **options
 ) -> DataFrame:
     """``mapInArrow`` for a ``function(batches, **options)`` that yields lists of columns."""
-    _ship_package(rows.sparkSession)
+    with _shipping:
+        _ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def task(batches: Batches) -> Batches:
@@ -49,15 +54,8 @@ def map_batches(
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and free the shuffle files that it took."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _STAGING_SETTINGS}
-    try:
-        for name, value in _STAGING_SETTINGS.items():
-            conf.set(name, value)
+    with settings_applied(rows.sparkSession, _STAGING_SETTINGS):
         return scratch.stage(rows)
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
 
 
 def open_file(name: str, buffer_bytes: int = _READ_BUFFER_BYTES) -> BinaryIO:

@@ -125,7 +125,7 @@ def _block_choices(max_distance: int, leaves: int) -> list[int]:
     agreeing = 1
     while leaves > _TYPICAL_LEAVES * 2 ** (_BITS * agreeing / (max_distance + agreeing)):
         agreeing += 1
-    blocks = np.array_split(np.uint64(1) << np.arange(_BITS, dtype=np.uint64), max_distance + agreeing)
+    blocks = np.array_split(1 << np.arange(_BITS, dtype=np.uint64), max_distance + agreeing)
     masks = [np.concatenate(chosen).sum() for chosen in combinations(blocks, agreeing)]
     return np.array(masks).view(np.int64).tolist()
 
@@ -165,7 +165,9 @@ def _child_pairs(pairs: DataFrame, members: DataFrame, max_distance: int) -> Dat
         pairs = pairs.join(nodes.toDF("trie", side, "child", f"{side}_leaves"), ["trie", side])
         pairs = pairs.drop(side).withColumnRenamed("child", side)
     errors = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-    return pairs.where((F.col("left") <= F.col("right")) & (errors <= max_distance)).select(
+    # Flipping the sign bit makes signed numbers compare as unsigned ones.
+    left, right = (F.col(side).bitwiseXOR(-(1 << _BITS - 1)) for side in ("left", "right"))
+    return pairs.where((left <= right) & (errors <= max_distance)).select(
         "trie", "left", "right", F.greatest("left_leaves", "right_leaves").alias("leaves")
     )
 
@@ -184,12 +186,14 @@ def _vote(batches: Batches) -> Iterator[Columns]:
 def _join_nodes(batches: Batches, max_distance: int) -> Iterator[Columns]:
     for block in arrays.whole_groups(batches, "pair", _LEAVES_AT_ONCE):
         keys = block["fingerprint"].to_numpy().view(np.uint64)
-        nodes = 2 * np.cumsum(arrays.run_starts(block["pair"].to_numpy())) + block["side"].to_numpy()
+        pair_numbers = np.cumsum(arrays.run_starts(block["pair"].to_numpy()))
+        nodes = 2 * pair_numbers + block["side"].to_numpy()
         order = np.lexsort([keys, nodes])
         keys, bounds = keys[order], arrays.run_bounds(nodes[order])
         tries = Tries(keys, bounds)
         pairs = arrays.run_bounds(nodes[order][bounds[:-1]] // 2)
-        close = tries.close_leaves(tries.roots[pairs[:-1]], tries.roots[pairs[1:] - 1], max_distance)
+        left_roots, right_roots = tries.roots[pairs[:-1]], tries.roots[pairs[1:] - 1]
+        close = tries.close_leaves(left_roots, right_roots, max_distance)
 
         distinct, numbers = np.unique(keys.view(np.int64), return_inverse=True)
         links = ((numbers[left], numbers[right]) for left, right in close)

@@ -84,7 +84,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384
     with a null or repeated id; other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(row_key().alias("key"), readable_text().alias("text"))
-    first = texts.select("key", F.lit(0).alias("place"), F.left("text", F.lit(chunk_chars)).alias("chunk"))
+    first_chunk = F.left("text", F.lit(chunk_chars))
+    first = texts.select("key", F.lit(0).alias("place"), first_chunk.alias("chunk"))
     all_chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
     later = (
         texts.where(F.octet_length("text") > chunk_chars)

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from typing import BinaryIO
@@ -36,6 +35,7 @@ from clickpath.llm.perfect_hash import PILOT_TYPE
 from clickpath.llm.runtime import Batches, Columns, map_batches, open_file, stage, task_file
 from clickpath.operators.ordering import Sort, by_key
 from clickpath.operators.scans import position
+from clickpath.session import tasks_for
 from clickpath.sources import files
 
 SLOT = np.dtype(
@@ -86,8 +86,9 @@ def write_token_store(
         .withColumn("start", F.col("before") + F.col("offset"))
     )
 
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(entries.count() / index_keys))
-    indexed = map_batches(_by_index_part(entries, parts), _write_indexes, "part long", folder=folder)
+    parts = tasks_for(spark, entries.count(), index_keys)
+    by_part = _by_index_part(entries, parts)
+    indexed = map_batches(by_part, _write_indexes, "part long", folder=folder)
     for empty in spark.range(parts).subtract(stage(indexed)).toLocalIterator():
         files.create_file(spark, _index_file(folder, empty.id), bytes(_COUNT.itemsize))
     entries.select("doc_id", "copy").write.parquet(f"{folder}/keys")
@@ -117,7 +118,8 @@ class TokenStore:
             buckets = perfect_hash.bucket_count(size)
             pilot = _read(index, route % buckets, PILOT_TYPE, skip=_COUNT.itemsize)
             place = perfect_hash.slots(pilot, digest["fingerprint"], size).item()
-            (slot,) = _read(index, place, SLOT, skip=_COUNT.itemsize + buckets * PILOT_TYPE.itemsize)
+            slots_start = _COUNT.itemsize + buckets * PILOT_TYPE.itemsize
+            (slot,) = _read(index, place, SLOT, skip=slots_start)
         if slot["fingerprint"] != fingerprint:
             return None
         with open_file(_shard_file(self.folder, slot["shard"]), SLOT.itemsize) as shard:
@@ -139,8 +141,7 @@ class TokenStore:
         schema = ", ".join(f"{name} long" for name in ("doc_id", "copy", *_LOCATION))
         located = stage(map_batches(by_part, _look_up, schema, folder=self.folder))
         # The rows are tiny but stand for much reading, so their size must not decide the tasks.
-        shards = located.select("shard").distinct().count()
-        tasks = max(shards, keys.sparkSession.sparkContext.defaultParallelism)
+        tasks = tasks_for(keys.sparkSession, located.select("shard").distinct().count(), 1)
         in_order = located.repartitionByRange(tasks, "start").sortWithinPartitions("start")
         schema = "doc_id long, copy long, start long, n_tokens long, ids binary"
         return map_batches(in_order, _read_ids, schema, folder=self.folder, id_type=self.id_type)
@@ -169,7 +170,8 @@ def _write_shard(
         for batch in chain([first], batches):
             ids, bounds = task_encoder(path).encode(batch["text"], end_id)
             file.write(ids.astype(id_type).tobytes())
-            yield batch["doc_id"], np.full(len(batch), shard), written + bounds[:-1], np.diff(bounds)
+            offsets = written + bounds[:-1]
+            yield batch["doc_id"], np.full(len(batch), shard), offsets, np.diff(bounds)
             written += len(ids)
 
 

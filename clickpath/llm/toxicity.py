@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpath.functions.values import total
 from clickpath.llm import arrays, factorization
 from clickpath.llm.columns import readable_text
 from clickpath.llm.factorization import Examples
@@ -91,11 +92,13 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> Mo
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.select("label", readable_text().alias("text"))
-    featured = map_batches(texts, _featurize, "label int, features array<int>", size=training.features)
+    schema = "label int, features array<int>"
+    featured = map_batches(texts, _featurize, schema, size=training.features)
     examples = stage(featured.distinct())
 
-    count, toxic, entries = examples.agg(F.count("*"), F.sum("label"), F.sum(F.size("features"))).first()
-    rate = ((toxic or 0) + _RATE_WITHOUT_LABELS) / (count + 1)
+    totals = examples.agg(F.count("*"), total("label"), total(F.size("features")))
+    count, toxic, entries = totals.first()
+    rate = (toxic + _RATE_WITHOUT_LABELS) / (count + 1)
     model = Model(
         factorization.initial_parameters(training.features, training.factors),
         np.zeros(training.features, np.float32),
@@ -103,7 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> Mo
     model.parameters[_BIAS, 0] = math.log(rate / (1 - rate))
     _fill(model.emphasis[:, None], _emphasis(examples, rate))
 
-    shards = max(1, math.ceil((entries or 0) / training.shard_entries))
+    shards = max(1, math.ceil(entries / training.shard_entries))
     order = F.xxhash64("features", "label")
     sharded = examples.repartition(shards, order % shards).sortWithinPartitions(order)
     for _ in range(training.mixings):
@@ -164,7 +167,8 @@ def _features(texts: pa.Array, size: int) -> pa.ListArray:
     entries = np.concatenate([owners, owners[has_stem]]) * size + features
     entries = np.sort(np.concatenate([rows[:-1] * size + _BIAS, entries]))
     entries = entries[arrays.run_starts(entries)]
-    return pa.ListArray.from_arrays(entries.searchsorted(rows * size), (entries % size).astype(np.int32))
+    bounds = entries.searchsorted(rows * size)
+    return pa.ListArray.from_arrays(bounds, (entries % size).astype(np.int32))
 
 
 def _featurize(batches: Batches, size: int) -> Iterator[Columns]:
@@ -177,7 +181,9 @@ def _train_shard(batches: Batches, model: Broadcast, training: Training) -> Iter
         return
     shard, parameters = pa.concat_batches(batches), model.value.parameters.copy()
     examples, labels = model.value.examples(shard["features"]), shard["label"].to_numpy()
-    factorization.train(parameters, examples, labels, training.passes, training.rate, training.penalty)
+    factorization.train(
+        parameters, examples, labels, training.passes, training.rate, training.penalty
+    )
     seen = np.flatnonzero(np.bincount(examples.features))
     yield seen, *parameters[seen].T
 

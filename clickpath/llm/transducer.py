@@ -60,7 +60,8 @@ class Compiler:
         held = state.special + char
         free = next(at for at in range(len(held) + 1) if held[at:] in self._special_starts)
         is_special = held[free:] in self.specials
-        *rest, tokens = self._split(state.unsplit + held[:free], state.run, state.unmerged, is_special)
+        released = state.unsplit + held[:free]
+        *rest, tokens = self._split(released, state.run, state.unmerged, is_special)
         return (State(), tokens + 1) if is_special else (State(held[free:], *rest), tokens)
 
     def finish(self, state: State) -> int:
@@ -176,7 +177,8 @@ def _require_byte_level(config: dict, path: str) -> None:
     extras = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]
     specials = [token["content"] for token in added]
     if (
-        (splitter.get("type"), splitter.get("use_regex"), model["type"]) != ("ByteLevel", True, "BPE")
+        (splitter.get("type"), model["type"]) != ("ByteLevel", "BPE")
+        or not splitter["use_regex"]
         or config["normalizer"]
         or splitter["add_prefix_space"]
         or any(model.get(extra) for extra in extras)

@@ -35,7 +35,8 @@ class Tries:
         self.roots = nodes = top_nodes(spans)
         while (is_fork := nodes >= size).any():
             parents, (first, last) = nodes[is_fork], spans[is_fork].T
-            spans = np.column_stack([first, parents - size, parents - size + 1, last]).reshape(-1, 2)
+            forks = parents - size
+            spans = np.column_stack([first, forks, forks + 1, last]).reshape(-1, 2)
             nodes = top_nodes(spans)
             self._children[parents] = nodes.reshape(-1, 2)
 

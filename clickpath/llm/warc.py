@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from clickpath.llm.columns import let, whole_text
 from clickpath.llm.runtime import Batches, Columns, map_batches, open_file, stage, task_file
 from clickpath.operators.joins import attach
+from clickpath.session import tasks_for
 from clickpath.sources import files
 
 # Values fixed by the gzip, deflate, base32, URI and WARC 1.1 formats.
@@ -39,6 +40,7 @@ RECORDS = "file string, offset long, headers map<string, string>, payload binary
 
 _READ_BYTES = 1 << 14
 _BATCH_BYTES = 1 << 22
+_MIN_TASK_BYTES = 1 << 20
 
 
 class DamagedArchive(ValueError):
@@ -80,7 +82,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 64 << 20) -> Da
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     splits = listing.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     total_bytes = listing.agg(F.sum("length")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // max(split_bytes, 1 << 20))
+    tasks = tasks_for(spark, total_bytes, max(split_bytes, _MIN_TASK_BYTES))
     spread = splits.repartition(tasks, "path", "start")
     return map_batches(spread, _read_splits, RECORDS, split_bytes=split_bytes)
 
@@ -93,6 +95,7 @@ def list_captures(records: DataFrame) -> DataFrame:
     the stored bytes, and are null for a revisit whose response is not among the records.
     """
     headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
+    holder = F.when(is_revisit, "warc-refers-to").otherwise("warc-record-id")
     captures = stage(
         records.withColumn("record_type", headers["warc-type"])
         .where(F.col("record_type").isin("response", "revisit"))
@@ -100,7 +103,7 @@ def list_captures(records: DataFrame) -> DataFrame:
             headers["page-id"].try_cast("long").alias("page_id"),
             "record_type",
             headers["warc-target-uri"].alias("url"),
-            headers[F.when(is_revisit, "warc-refers-to").otherwise("warc-record-id")].alias("holder"),
+            headers[holder].alias("holder"),
             F.length("payload").cast("long").alias("size"),
             F.sha1("payload").alias("sha1"),
         )

@@ -62,11 +62,14 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each query and fingerprint that are close, once per agreeing block."""
         values = queries.view(np.uint16)
-        flags = self._listed.take(values, mode="wrap").view(np.uint32) & _BLOCK_FLAGS.view(np.uint32)
+        flags = self._listed.take(values, mode="wrap").view(np.uint32)
+        flags &= _BLOCK_FLAGS.view(np.uint32)
         hits = np.flatnonzero(flags.view(np.uint8) != 0)
-        lists = self._keys.searchsorted(values[hits].astype(np.int64) * BLOCKS + (hits & BLOCKS - 1))
+        keys = values[hits].astype(np.int64) * BLOCKS + (hits & (BLOCKS - 1))
+        lists = self._keys.searchsorted(keys)
         counts = self._counts[lists]
-        asked, found = (hits // BLOCKS).repeat(counts), self._owners[ranges(self._firsts[lists], counts)]
+        asked = (hits // BLOCKS).repeat(counts)
+        found = self._owners[ranges(self._firsts[lists], counts)]
         close = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
         return asked[close], found[close]
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = ["key", "doc", "data", "start", "bucket", "spans", "host", "fingerprint", "label", "rank"]
+CLASHING = "key doc data start bucket spans host fingerprint label rank".split()
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu vé wö xa yo zu".split()
 
@@ -30,7 +30,10 @@ ODD_TEXTS = [
     "ab" * 400,
 ]
 
-_TRICKY_PARTS = [*"' s re ll the é 1 - . , < |> <|end <|endoftext|> 😀".split(), *" \n\t\xa0\x1c\u0301"]
+_TRICKY_PARTS = [
+    *"' s re ll the é 1 - . , < |> <|end <|endoftext|> 😀".split(),
+    *" \n\t\xa0\x1c\u0301",
+]
 # Texts that test where a tokenizer splits.
 TRICKY_TEXTS = st.lists(
     st.sampled_from(_TRICKY_PARTS) | st.just(" ") | st.text(max_size=2), max_size=25

@@ -29,7 +29,8 @@ def test_terms_ignore_case_and_punctuation():
 
 def test_window_fingerprints_are_majorities():
     hashes = np.random.default_rng(0).integers(0, 2**64, 400, np.uint64)
-    bits, sizes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), [1, 2, 3, 13, 16, 17, 64, 391]
+    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+    sizes = [1, 2, 3, 13, 16, 17, 64, 391]
     for size, found in zip(sizes, window_fingerprints(hashes, [*sizes, 401]), strict=True):
         votes = [2 * bits[at : at + size].sum(axis=0) > size for at in range(401 - size)]
         assert found.tolist() == np.packbits(votes).view(np.uint64).tolist()
@@ -40,7 +41,8 @@ def test_the_index_finds_all_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     known = rng.integers(0, 2**64, 30, np.uint64)
     known[1] = known[0]
-    queries = rng.choice(known, 5000) ^ np.packbits(rng.random((5000, 64)) < (radius + 1) / 64).view(np.uint64)
+    flips = np.packbits(rng.random((5000, 64)) < (radius + 1) / 64).view(np.uint64)
+    queries = rng.choice(known, 5000) ^ flips
     close = np.nonzero(np.bitwise_count(queries[:, None] ^ known) <= radius)
     assert set(zip(*HammingIndex(known, radius).search(queries))) == set(zip(*close)) != set()
 
@@ -96,7 +98,8 @@ def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
 
 def test_empty_tables(spark):
     rows = [(1, prose(1, 20))]
-    assert decontamination.drop_contaminated(documents(spark, rows), benchmark(spark, [])).count() == 1
+    kept = decontamination.drop_contaminated(documents(spark, rows), benchmark(spark, []))
+    assert kept.count() == 1
     assert decontamination.flag_contaminated(documents(spark, []), benchmark(spark, rows)).isEmpty()
 
 

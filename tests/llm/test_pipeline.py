@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clickpath import cli
 from clickpath.llm.encoding import ID_TYPE
+from clickpath.llm.jobs import JOBS
 from clickpath.sources.scratch import stage
+from clickpath.sources.tables import Table
 from tests.llm.made_up import ODD_TEXTS, bag, documents, prose
 
 MENU, ITEM = "Home About Contact", prose(99, 25)
@@ -25,7 +28,8 @@ def planted(spark, corpus):
         (30, f"{prose(30, 40)} {ITEM} {prose(31, 40)}"),
         *enumerate(ODD_TEXTS, 40),
     ]
-    described = {"lang": F.lit("en"), "source": F.lit("a"), "n_chars": F.length("text").cast("long")}
+    n_chars = F.length("text").cast("long")
+    described = {"lang": F.lit("en"), "source": F.lit("a"), "n_chars": n_chars}
     return corpus(
         documents=documents(spark, rows).withColumns(described),
         benchmark=spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
@@ -54,3 +58,9 @@ def test_empty_tables(spark, corpus):
     nothing = documents(spark, []).withColumn("source", F.lit("a"))
     folder = corpus(documents=nothing, benchmark=nothing.withColumnRenamed("doc_id", "item_id"))
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, planted, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    cli.main(["line_dedup", "--data-dir", planted, "--out-dir", out, "--max-ratio", "0.3"], JOBS)
+    assert Table(spark, f"{out}/line_dedup").read().where("n_removed_lines = 1").count() == 11

@@ -29,7 +29,8 @@ def verdicts(docs, *options) -> dict:
 
 
 def test_counts_worked_out_by_hand(spark, corpus):
-    rows = [(1, "a b c d e X a b c d e f"), (2, "é😀 #<\n\n \né😀 #<\né😀 #<\r\n "), (3, "a " * 6), (4, None)]
+    texts = ["a b c d e X a b c d e f", "é😀 #<\n\n \né😀 #<\né😀 #<\r\n ", "a " * 6, None]
+    rows = enumerate(texts, 1)
     found = jobs.quality_rules(spark, corpus(documents=documents(spark, rows)))
     assert bag(found.drop("kept", "failed_rules")) == bag(
         [

@@ -44,7 +44,7 @@ def test_the_cover_has_every_difference():
 
 @settings(deadline=None, max_examples=60)
 @given(
-    st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=120).map(bytes), min_size=2, max_size=2),
+    st.tuples(*[st.lists(st.sampled_from(b"\0a\xff"), max_size=120).map(bytes)] * 2),
     st.lists(st.integers(0, 1), max_size=40),
     st.integers(1, 3),
 )
@@ -74,7 +74,8 @@ def test_only_whole_matches_within_documents_go(spark):
 def test_odd_rows_overlaps_and_segment_borders(spark):
     long_text, twice = prose(1, 30_000).encode(), prose(11, 50)
     across = long_text[repeats.SEGMENT_SUFFIXES - 150 :][:400].decode(errors="ignore")
-    texts = [across, f"{twice} | {prose(12, 12_000)} {twice}", "q" * 200, "r" * 201, "é" + twice, "©" + twice]
+    far_apart = f"{twice} | {prose(12, 12_000)} {twice}"
+    texts = [across, far_apart, "q" * 200, "r" * 201, "é" + twice, "©" + twice]
     rows = odd_rows() + list(enumerate(texts, 100))
     assert removed(documents(spark, rows)) == bag(brute_force(rows, 200))
 
@@ -96,6 +97,8 @@ def test_the_report_on_sample_documents(spark, sample, corpus):
     expected = []
     for doc_id, kept, spans in brute_force(rows, 200):
         gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert any(row[2] for row in expected)
-    assert bag(jobs.suffix_array_dedup(spark, corpus(documents=documents(spark, rows)))) == bag(expected)
+    folder = corpus(documents=documents(spark, rows))
+    assert bag(jobs.suffix_array_dedup(spark, folder)) == bag(expected)

@@ -14,7 +14,8 @@ from tests.llm.made_up import bag, documents, odd_rows, prose
 def fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - 3, min(len(words), 1)))
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in starts], np.uint64)
+    shingles = [b" ".join(words[at : at + 4]) for at in starts]
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -77,7 +78,7 @@ def test_sample_documents(spark, small_data, sample):
 
 
 def test_odd_rows(spark, corpus):
-    rows = odd_rows() + [(50, "TWO\vWORDS"), (51, "àé"), (52, "ÀÉ"), (53, "a b c d e"), (None, "one")]
+    rows = [*odd_rows(), *enumerate(["TWO\vWORDS", "àé", "ÀÉ", "a b c d e"], 50), (None, "one")]
     found = jobs.simhash_near_dedup(spark, corpus(documents=documents(spark, rows)))
     assert bag(found) == bag(expected_report(rows))
 
@@ -86,7 +87,8 @@ def test_one_row_of_each_group_stays(spark):
     text = prose(7, 5000)
     stay = [(1, text), (1, prose(8, 50)), (5, None), (None, prose(9, 50))]
     go = [(1, text), (2, text), (3, f"{text} more"), (None, text), (6, "")]
-    assert bag(simhash.drop_near_duplicates(documents(spark, go + stay))) == bag(documents(spark, stay))
+    kept = simhash.drop_near_duplicates(documents(spark, go + stay))
+    assert bag(kept) == bag(documents(spark, stay))
 
 
 def test_an_empty_table(spark):

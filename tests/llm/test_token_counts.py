@@ -29,12 +29,13 @@ def test_the_scan_gives_every_prefix(size):
 
 @settings(deadline=None, max_examples=500)
 @given(TRICKY_TEXTS, st.integers(1, 30))
-def test_maps_compose_to_the_count_of_every_prefix(machine, library_ids, byte_vocabulary, text, size):
+def test_maps_compose_to_every_prefixs_count(machine, library_ids, byte_vocabulary, text, size):
     starts = range(0, len(text), size)
     maps = [StateMap.of(machine, text[at : at + size]) for at in starts]
     for at, prefix in zip(starts, prefix_scan(maps, partial(compose, machine))):
         state, tokens = prefix.apply(machine, State())
-        assert tokens + machine.finish(state) == len(library_ids(byte_vocabulary, text[: at + size]))
+        expected = library_ids(byte_vocabulary, text[: at + size])
+        assert tokens + machine.finish(state) == len(expected)
 
 
 @pytest.mark.parametrize("unit", ["a", "-", " ", "\n", "0", "ab", "'s", "<|", "é", "中"])

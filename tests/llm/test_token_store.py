@@ -41,15 +41,16 @@ def test_odd_rows_lie_in_order_and_come_back_by_key(
     for row in rows:
         ids = np.frombuffer(row.ids, ID_TYPE).tolist()
         assert row.start == start
-        assert raw[start:][: row.n_tokens].tolist() == ids == store.get(row.doc_id, row.copy).tolist()
+        assert raw[start : start + row.n_tokens].tolist() == ids
+        assert store.get(row.doc_id, row.copy).tolist() == ids
         start += row.n_tokens
     assert len(shards) > 1 and start == len(raw)
 
 
 def test_unknown_keys_are_told_by_their_fingerprints(spark, out, byte_vocabulary):
-    store = write_token_store(documents(spark, [(n, "a") for n in range(50)]), out, byte_vocabulary, 2)
+    store = write_token_store(documents(spark, enumerate("a" * 50)), out, byte_vocabulary, 2)
     asked = spark.range(45, 2000).toDF("doc_id")
-    assert sorted(row.doc_id for row in store.fetch(asked.union(asked)).collect()) == [*range(45, 50)]
+    assert bag(store.fetch(asked.union(asked)).select("doc_id")) == bag(zip(range(45, 50)))
     assert store.get(3, copy=1) is store.get(None) is store.get(50) is None
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), out, byte_vocabulary, 2)

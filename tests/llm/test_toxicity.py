@@ -33,7 +33,10 @@ def test_the_score_sums_weights_and_all_pairs():
 def test_pairs_are_learnt_where_no_word_tells_anything_alone(spark):
     # Made up: each word offends one invented group only, so no additive weights fit the labels.
     cases = [("grok", "zibs", 1), ("grok", "yols", 0), ("snub", "zibs", 0), ("snub", "yols", 1)]
-    rows = [(n, f"{word} {prose(n, 2)} {group}", toxic) for n, (word, group, toxic) in enumerate(cases * 400)]
+    rows = [
+        (n, f"{word} {prose(n, 2)} {group}", toxic)
+        for n, (word, group, toxic) in enumerate(cases * 400)
+    ]
     docs = documents(spark, (row[:2] for row in rows))
     training = Training(features=1 << 16, shard_entries=4000, mixings=3, passes=4)
     model = toxicity.fit(docs, labels(spark, (row[::2] for row in rows[:1200])), training)
@@ -71,7 +74,9 @@ def test_odd_rows_and_labels(spark):
     assert by_id[0] == by_id[1] and by_id[14] > by_id[15]
 
 
-@pytest.mark.parametrize("given, low, high", [([], 0.05, 0.15), ([(1, 0)], 0, 0.1), ([(1, 1)], 0.5, 1)])
+@pytest.mark.parametrize(
+    "given, low, high", [([], 0.05, 0.15), ([(1, 0)], 0, 0.1), ([(1, 1)], 0.5, 1)]
+)
 def test_missing_classes_and_an_empty_table(spark, given, low, high):
     docs = documents(spark, [(1, prose(1, 20))])
     model = toxicity.fit(docs, labels(spark, given), SMALL)

@@ -49,7 +49,8 @@ def test_odd_pages_and_copies_come_back(spark, out):
     records = warc.read_warc(spark, f"{out} é", split_bytes=500)
     captures = warc.list_captures(records)
     assert bag(captures.drop("url")) == bag(expected_captures(rows))
-    assert {bytes(r.payload) for r in records.collect()} == {(html or "").encode() for _, html in rows}
+    payloads = {bytes(record.payload) for record in records.collect()}
+    assert payloads == {(html or "").encode() for _, html in rows}
     escaped = "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20x"
     assert {row.url for row in captures.collect()} == {"about:blank", escaped, urls[2]}
 
