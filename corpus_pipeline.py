@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath import cli
 from clickpath.llm import boilerplate, decontamination, packing, quality, simhash
 from clickpath.llm.encoding import tokenizer_file
 from clickpath.llm.jobs import PACKING_END_ID, PACKING_VOCABULARY, read_table
@@ -63,3 +64,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         with temporary_stages():
             docs = keep(apply(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"packed_pieces": run})
