@@ -86,10 +86,11 @@ def fit_chain(visits: DataFrame, outcomes: Sequence[str]) -> DataFrame:
 def predict(model: DataFrame, visits: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """``visits`` with ``predicted`` and ``actual_probability``, by their longest known context."""
     known = visits
+    # Contexts are page types: all are hot keys, and the shop's rules bound the model's size.
     for length in (2, 1, 0):
         level = model.where(F.size("context") == length).toDF("prefix", f"chances_{length}")
         known = known.withColumn("prefix", F.slice("context", 1, length)).join(
-            level, "prefix", "left"
+            F.broadcast(level), "prefix", "left"
         )
     uniform = F.map_from_arrays(F.lit(list(outcomes)), F.lit([1 / len(outcomes)] * len(outcomes)))
     chances = F.coalesce("chances_2", "chances_1", "chances_0", uniform)

@@ -1,8 +1,16 @@
--- Typed events with their number in the visitor's day.
+-- Typed events with their number in the visitor's day. Ties go by what sessions show; the rest is open.
 -- uses: typed_events
 SELECT *, row_number() OVER visitor_day AS event_counter
 FROM typed_events
 WINDOW visitor_day AS (
     PARTITION BY user_id, date_ist
-    ORDER BY event_ts, event, ga_session_id NULLS FIRST, page_location NULLS FIRST, page_referrer NULLS FIRST
+    ORDER BY event_ts, event, ga_session_id NULLS FIRST, page_location NULLS FIRST, page_referrer NULLS FIRST,
+        list_max([t.text FOR t IN delivered.texts IF t.key = 'source']) NULLS FIRST,
+        list_max([t.text FOR t IN delivered.texts IF t.key = 'medium']) NULLS FIRST,
+        list_max([t.text FOR t IN delivered.texts IF t.key = 'campaign']) NULLS FIRST,
+        delivered.device.category NULLS FIRST,
+        delivered.geo.country NULLS FIRST, delivered.geo.region NULLS FIRST, delivered.geo.city NULLS FIRST,
+        delivered.traffic_source.source NULLS FIRST, delivered.traffic_source.medium NULLS FIRST,
+        delivered.traffic_source.name NULLS FIRST, delivered.device.web_info.browser NULLS FIRST,
+        list_max([t.text FOR t IN delivered.texts IF t.key = 'campaign_id']) NULLS FIRST
 )

@@ -8,12 +8,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split the hot partitions of a join even where that costs a further shuffle.
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split the hot partitions of a join even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_JOINS: "true",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,6 +30,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expect_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split hot joins too, unless it says otherwise."""
+    if spark.conf.get(SPLIT_HOT_JOINS, None) is None:
+        spark.conf.set(SPLIT_HOT_JOINS, "true")
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some session settings until the block ends."""
