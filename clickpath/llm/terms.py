@@ -32,15 +32,19 @@ class Terms:
 
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of every term, or of its first ``max_bytes`` bytes."""
-        left = self.sizes if max_bytes is None else np.minimum(self.sizes, max_bytes)
-        hashes, terms, at = np.zeros(len(left), np.uint64), np.arange(len(left)), self._starts
-        while len(terms):
-            chunk = self._eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[terms] = arrays.scramble(hashes[terms] ^ chunk)
-            longer = np.flatnonzero(left > 8)
-            terms, at, left = terms[longer], at[longer] + 8, left[longer] - 8
+        sizes = self.sizes if max_bytes is None else np.minimum(self.sizes, max_bytes)
+        hashes = arrays.scramble(self._chunks(self._starts, sizes))
+        # A longer term adds a hash of every further eight bytes and their place in it.
+        longer = np.flatnonzero(sizes > 8)
+        counts = (sizes[longer] - 1) // 8
+        terms, places = longer.repeat(counts), 8 * arrays.ranges(1, counts)
+        chunks = self._chunks(self._starts[terms] + places, sizes[terms] - places)
+        np.add.at(hashes, terms, arrays.scramble(chunks ^ arrays.scramble(places.view(np.uint64))))
         return hashes
 
+    def _chunks(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return self._eight_bytes[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive terms."""

@@ -126,7 +126,8 @@ def _count(machine: Transducer, text: dict) -> tuple:
         StateMap(each["head"], each["tokens"], each["exit"] and State(**each["exit"]))
         for each in (chunk["map"] for chunk in text["chunks"])
     ]
-    ends = [each.apply(machine, State()) for each in prefix_scan(maps, partial(compose, machine))]
-    counts = [tokens + machine.finish(state) for state, tokens in ends]
+    # Led by the start state, every prefix is a constant map, even in a text without any reset.
+    prefixes = prefix_scan([StateMap("", 0, State()), *maps], partial(compose, machine))
+    counts = [prefix.tokens + machine.finish(prefix.exit) for prefix in prefixes[1:]]
     n_bytes = sum(chunk["n_bytes"] for chunk in text["chunks"])
     return text["key"]["doc_id"], n_bytes, counts[-1], counts
