@@ -25,7 +25,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines. Every row stays, and ``n_chars`` follows its text."""
     cleaned = boilerplate.remove_boilerplate(docs, "source")
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
