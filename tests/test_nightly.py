@@ -48,7 +48,7 @@ def test_three_nights_with_a_stop_give_the_stated_tables(spark, odd_data, inputs
     first, *_, last = demo.LAST_NIGHTS
     expected = run_day_by_day(odd_data, first, last, as_delivered=True)
     assert_same_rows(stored["session_details"].collect(), expected)
-    database = connect(odd_data)
+    database = connect(due)
     database.register("sessions", stored["session_details"].toArrow())
     users = f"""
         SELECT touch, flag, user_id, ga_session_id,
