@@ -52,10 +52,10 @@ def shingle_at(words: Column, start: Column, size: int) -> Column:
 def row_key(*more: str) -> Column:
     """What tells rows apart even where ids are null or repeated: the id and a hash of the text.
 
-    It does not depend on the order of rows, so it is the same in every scan and every retry.
+    It does not depend on the order of rows, so it is the same in every scan and every retry. It has
+    the very type of a staged key, or a join to one would cast it and so shuffle the rows anew.
     """
-    digest = F.xxhash64(whole_text(), *more)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+    return F.struct("doc_id", F.xxhash64(whole_text(), *more)).cast(KEY_TYPE)
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:

@@ -91,5 +91,13 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept) == bag(documents(spark, stay))
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    simhash.drop_near_duplicates(documents(session, [(1, "a")])).explain()
+    # One exchange is that of the keys to keep.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
