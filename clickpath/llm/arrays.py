@@ -71,7 +71,8 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive numbers from ``starts[i]`` on, for all i, end to end."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    shifts = (starts + counts - counts.cumsum()).repeat(counts)
+    return shifts + np.arange(len(shifts))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ from clickpath.operators.joins import attach
 
 _MATCHES = f"key {KEY_TYPE}, item_id long, first_word long, similarity double"
 _SCAN_BYTES = 1 << 20
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -189,8 +189,8 @@ class _Searcher:
             row = int(terms.bounds.searchsorted(start, side="right")) - 1
             if start + item.n_words <= terms.bounds[row + 1]:
                 window = words[start : start + item.n_words]
-                own = shingle_hashes(window, self._matching.shingle_words)
-                shared = np.isin(item.shingles, own)
+                own = np.sort(shingle_hashes(window, self._matching.shingle_words))
+                shared = own.take(own.searchsorted(item.shingles), mode="clip") == item.shingles
                 similarity = item.weights[shared].sum() / item.weights.sum()
                 if round(similarity, 12) >= self._matching.min_similarity:
                     match = (-similarity, start - terms.bounds[row])

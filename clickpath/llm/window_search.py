@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from clickpath.llm.arrays import ranges
 
@@ -30,7 +32,8 @@ def window_fingerprints(hashes: np.ndarray, sizes: Iterable[int]) -> Iterator[np
         while covered < size:
             power = (size - covered).bit_length() - 1
             for known in range(len(doublings), power + 1):
-                doublings.append(_add(doublings[-1], doublings[-1], 1 << known - 1, 1 << known))
+                half = [plane.copy() for plane in doublings[-1]]
+                doublings.append(_add(half, doublings[-1], 2 ** (known - 1), 2**known))
             counts = _add(counts, doublings[power], covered, covered + (1 << power))
             covered += 1 << power
         yield _exceeds(counts, size // 2)
@@ -45,16 +48,16 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        self._listed = np.zeros(1 << BLOCK_BITS, np.uint8)
+        listed = np.zeros(1 << BLOCK_BITS, np.uint8)
         keys, owners = [], []
         for block, values in enumerate(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T):
             share = (radius - block) // BLOCKS
             flips = _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= share]
             near = np.bitwise_xor.outer(values, flips).ravel()
-            self._listed[near] |= _BLOCK_FLAGS[block]
+            listed[near] |= _BLOCK_FLAGS[block]
             keys.append(near.astype(np.int64) * BLOCKS + block)
             owners.append(np.repeat(np.arange(len(values), dtype=np.int32), len(flips)))
-        keys = np.concatenate(keys)
+        self._listed, keys = pa.array(listed), np.concatenate(keys)
         self._owners = np.concatenate(owners)[np.argsort(keys)]
         self._keys, self._counts = np.unique(keys, return_counts=True)
         self._firsts = np.cumsum(self._counts) - self._counts
@@ -62,38 +65,41 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each query and fingerprint that are close, once per agreeing block."""
         values = queries.view(np.uint16)
-        flags = self._listed.take(values, mode="wrap").view(np.uint32)
-        flags &= _BLOCK_FLAGS.view(np.uint32)
-        hits = np.flatnonzero(flags.view(np.uint8) != 0)
-        keys = values[hits].astype(np.int64) * BLOCKS + (hits & (BLOCKS - 1))
+        # Unlike NumPy, Arrow looks up 16-bit indices without first widening them all.
+        flags = pc.array_take(self._listed, pa.array(values), boundscheck=False).to_numpy()
+        flags = flags.view(np.uint32) & _BLOCK_FLAGS.view(np.uint32)
+        (flagged,) = (flags != 0).nonzero()
+        (hits,) = (flags[flagged].view(np.uint8) != 0).nonzero()
+        keys = queries[flagged].view(np.uint16)[hits].astype(np.int64) * BLOCKS + hits % BLOCKS
         lists = self._keys.searchsorted(keys)
         counts = self._counts[lists]
-        asked = (hits // BLOCKS).repeat(counts)
+        asked = flagged[hits // BLOCKS].repeat(counts)
         found = self._owners[ranges(self._firsts[lists], counts)]
         close = np.bitwise_count(queries[asked] ^ self._fingerprints[found]) <= self._radius
         return asked[close], found[close]
 
 
-def _add(first: Planes, second: Planes, shift: int, largest: int) -> Planes:
-    """Add to each window's counts those of the window ``shift`` further on."""
-    windows, total, carry = len(second[0]) - shift, [], []
-    for place in range(largest.bit_length()):
-        one, *others = (
-            [plane[:windows] for plane in first[place : place + 1]]
-            + [plane[shift:] for plane in second[place : place + 1]]
-            + carry
-        )
-        carry = []
-        for other in others:
-            carry = [carry[0] | one & other] if carry else [one & other]
-            one = one ^ other
-        total.append(one)
-    return total
+def _add(counts: Planes, more: Planes, shift: int, largest: int) -> Planes:
+    """Add to each window's counts, in place, those of the window ``shift`` further on."""
+    more = [plane[shift:] for plane in more]
+    counts = [plane[: len(more[0])] for plane in counts]
+    counts += [np.zeros_like(more[0]) for _ in range(len(counts), largest.bit_length())]
+    carry, onward = counts[0] & more[0], np.empty_like(more[0])
+    counts[0] ^= more[0]
+    for place, plane in enumerate(counts[1:], 1):
+        np.bitwise_and(plane, carry, out=onward)
+        plane ^= carry
+        if place < len(more):
+            onward |= plane & more[place]
+            plane ^= more[place]
+        carry, onward = onward, carry
+    return counts
 
 
 def _exceeds(counts: Planes, limit: int) -> np.ndarray:
-    """The bits whose count is above ``limit``, compared from the lowest digit up."""
-    above = np.zeros_like(counts[0])
-    for place, plane in enumerate(counts):
+    """The bits whose count is above ``limit``, compared upwards from its lowest zero digit."""
+    lowest = (~limit & limit + 1).bit_length() - 1
+    above = counts[lowest].copy()
+    for place, plane in enumerate(counts[lowest + 1 :], lowest + 1):
         (np.bitwise_and if limit >> place & 1 else np.bitwise_or)(above, plane, out=above)
     return above

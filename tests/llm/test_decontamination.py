@@ -53,7 +53,7 @@ def test_leaks_are_found_wherever_they_lie(spark, part_words):
     words = long.split()
     docs = [
         (1, short),
-        (2, f"{prose(60, 16_380)} {middle} {prose(61, 9)}"),
+        (2, f"{prose(60, 32_740)} {middle} {prose(61, 9)}"),
         (3, f"{prose(62, 5)} “{middle.upper().replace(' ', ',  ')}” {short}"),
         (4, " ".join([*words[:100], "changed", *words[101:]])),
         (5, " ".join(words[:200])),
@@ -67,7 +67,7 @@ def test_leaks_are_found_wherever_they_lie(spark, part_words):
     )
     assert {(r.key.doc_id, r.item_id, r.first_word): r.similarity for r in leaks.collect()} == {
         (1, 10, 0): 1,
-        (2, 11, 16_380): 1,
+        (2, 11, 32_740): 1,
         (3, 11, 5): 1,
         (3, 10, 65): 1,
         (4, 12, 0): pytest.approx(391 / 396),
