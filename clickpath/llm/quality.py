@@ -53,6 +53,7 @@ RULES = (
     Rule("bullet_line_ratio", high=0.9, min_words=50),
     Rule("ellipsis_line_ratio", high=0.3, min_words=50),
     Rule("repeat_word_ratio", high=0.2),
+    Rule("echo_word_ratio", high=0.4),
 )
 
 
@@ -101,6 +102,7 @@ def _verdict(
 def _counts(parts: Column, stop_words: Sequence[str], has_list: Column) -> Column:
     words, lines = parts["words"], parts["lines"]
     stops = F.filter(words, lambda word: F.lower(word).isin(*stop_words))
+    echoes = F.filter(words, lambda word, place: word == F.get(words, place - 1))
     return _struct(
         words=F.size(words),
         word_chars=F.length(F.array_join(words, "")),
@@ -112,6 +114,7 @@ def _counts(parts: Column, stop_words: Sequence[str], has_list: Column) -> Colum
         bullet_lines=_count_matching(lines, BULLET_LINE),
         ellipsis_lines=_count_matching(lines, ELLIPSIS_LINE),
         repeat_words=_repeat_words(words),
+        echo_words=F.size(echoes),
     )
 
 
@@ -133,6 +136,7 @@ def _measures(counts: Column) -> Column:
         bullet_line_ratio=ratio("bullet_lines", "lines"),
         ellipsis_line_ratio=ratio("ellipsis_lines", "lines"),
         repeat_word_ratio=ratio("repeat_words", "words"),
+        echo_word_ratio=ratio("echo_words", "words"),
     )
 
 

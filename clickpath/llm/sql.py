@@ -39,6 +39,7 @@ WITH parts AS (
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(repeats.n, 0) AS n_repeat_words,
+        len(list_filter(list_zip(words, words[2:]), lambda p: p[1] = p[2])) AS echoes,
         len(lines) AS n_lines,
         len(list_filter(words, lambda w: regexp_matches(w, '\pL'))) AS alphabetic,
         len(list_filter(words, lambda w: lower(w) IN {_STOP_WORDS})) AS stop_words,
@@ -56,7 +57,8 @@ WITH parts AS (
         if(10 * n_dup_lines > 4 * n_lines, 'dup_line_ratio', NULL),
         if(n_words >= 50 AND 10 * bullets > 9 * n_lines, 'bullet_line_ratio', NULL),
         if(n_words >= 50 AND 10 * ellipses > 3 * n_lines, 'ellipsis_line_ratio', NULL),
-        if(5 * n_repeat_words > n_words, 'repeat_word_ratio', NULL)
+        if(5 * n_repeat_words > n_words, 'repeat_word_ratio', NULL),
+        if(10 * echoes > 4 * n_words, 'echo_word_ratio', NULL)
     ) AS failed_rules
     FROM measures
 )

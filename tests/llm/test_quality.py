@@ -21,6 +21,7 @@ JUNK = {
     "bullet_line_ratio": "\n".join(f"- {prose(n, 12)}" for n in range(6)),
     "ellipsis_line_ratio": "\n".join(f"{prose(n, 12)}… " for n in range(6)),
     "repeat_word_ratio": f"{prose(3, 30)} {prose(3, 10)}",
+    "echo_word_ratio": " ".join(f"{word} {word}" for word in prose(4, 8).split()),
 }
 
 
