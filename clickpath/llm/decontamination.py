@@ -44,7 +44,7 @@ class Matching:
     """
 
     fingerprint_words: int = 2
-    radius: int = 10
+    radius: int = 11
     shingle_words: int = 5
     min_similarity: float = 0.8
 

@@ -36,7 +36,7 @@ def test_window_fingerprints_are_majorities():
         assert found.tolist() == np.packbits(votes).view(np.uint64).tolist()
 
 
-@pytest.mark.parametrize("radius", [0, 2, 3, 7, 10])
+@pytest.mark.parametrize("radius", [0, 2, 3, 7, 10, 11])
 def test_the_index_finds_all_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     known = rng.integers(0, 2**64, 30, np.uint64)
@@ -74,6 +74,16 @@ def test_leaks_are_found_wherever_they_lie(spark, part_words):
     }
 
 
+def test_nearly_all_edited_items_stay_within_the_radius(spark):
+    items, docs = [(n, prose(200 + n, 30 + n % 30)) for n in range(300)], []
+    for n, item in items:
+        words = item.split()
+        words[5 + n % 20] = "edited"
+        docs.append((n, " ".join([prose(600 + n, 20), *words, prose(900 + n, 20)])))
+    flagged = decontamination.flag_contaminated(documents(spark, docs), benchmark(spark, items))
+    assert flagged.where("contaminated").count() >= 0.95 * len(docs)
+
+
 def test_a_shared_template_weighs_less(spark):
     template = prose(70, 40)
     items = [(n, f"{template} {prose(100 + n, 6)}x{n}") for n in range(1, 2)]
