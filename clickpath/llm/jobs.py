@@ -21,6 +21,8 @@ from clickpath.llm import (
     warc,
 )
 from clickpath.llm.encoding import tokenizer_file
+from clickpath.llm.runtime import spread
+from clickpath.sources import files
 from clickpath.sources.inputs import input_path
 from clickpath.sources.scratch import output_folder
 
@@ -35,9 +37,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, table))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents``, for work that is done where the texts lie.
+
+    A row group cannot be split between tasks, so a lone file of few row groups is spread first.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return spread(docs) if files.is_file(spark, input_path(data_dir, "documents")) else docs
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 200) -> DataFrame:
     """Cut repeated passages from all documents; report what went and a digest of what is left."""
-    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes)
+    cleaned = repeats.remove_repeats(read_documents(spark, data_dir), min_bytes)
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
@@ -52,7 +63,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 2
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it contains a benchmark item, and how closely."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     benchmark = read_table(spark, data_dir, "benchmark")
     return decontamination.flag_contaminated(docs, benchmark).drop("text")
 
@@ -68,7 +79,7 @@ def simhash_near_dedup(
     spark: SparkSession, data_dir: str, *, max_distance: int = simhash.MAX_DISTANCE
 ) -> DataFrame:
     """Give every document its SimHash and the smallest id in its group of near duplicates."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return simhash.near_duplicates(docs, max_distance=max_distance).select(
         "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
     )
@@ -78,14 +89,14 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, *, limit: int = 1024, tokenizer_dir: str = ""
 ) -> DataFrame:
     """Count every document's bytes and tokens, and mark those with more tokens than the limit."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     counts = token_counts.count_tokens(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     return counts.drop("prefix_tokens").withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; list each piece's place and checksum."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_documents(docs, vocabulary, PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -96,7 +107,7 @@ def line_dedup(
     spark: SparkSession, data_dir: str, *, max_ratio: float = boilerplate.MAX_RATIO
 ) -> DataFrame:
     """Return all documents without the lines that are boilerplate within their source."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
     return boilerplate.remove_boilerplate(docs, "source", max_ratio, count_as="n_removed_lines")
 
 
@@ -119,7 +130,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``base_failed`` marks those that are too short or too repetitive, whatever else they are.
     """
-    assessed = quality.assess(read_table(spark, data_dir, "documents"))
+    assessed = quality.assess(read_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     measures = F.col("quality.measures")
     base_failed = (measures.n_words < 10) | (100 * measures.n_repeat_words > 20 * measures.n_words)
@@ -137,7 +148,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.
 
     A quarter of the ids is ``held_out``: their labels are never read, so they can test the model.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int")

@@ -15,9 +15,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickpath.functions.values import total
 from clickpath.session import settings_applied
 from clickpath.sources import files, scratch
 
@@ -26,6 +28,7 @@ Columns = Sequence[object]
 
 _PACKAGE_ARCHIVE = "clickpath-code.zip"
 _READ_BUFFER_BYTES = 1 << 20
+_ROWS_WORTH_A_CORE = 1_000
 
 # Staged text is bulky, and once it is written nothing reads the shuffle files that led to it.
 _STAGING_SETTINGS = {
@@ -58,6 +61,17 @@ def stage(rows: DataFrame) -> DataFrame:
         return scratch.stage(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt out to the cores if their scan would leave half or more of them idle.
+
+    They are staged, since Spark would push a costly filter below a mere shuffle.
+    """
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    busy, count = per_task.agg(F.count("*"), total("count")).first()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_WORTH_A_CORE)
+    return stage(rows.repartition(tasks)) if 0 < 2 * busy <= tasks else rows
+
+
 def open_file(name: str, buffer_bytes: int = _READ_BUFFER_BYTES) -> BinaryIO:
     """Open a shared file for reading at any offset. It needs no Spark session."""
     system, path = _locate(name)
