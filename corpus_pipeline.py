@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickpath import cli
 from clickpath.llm import boilerplate, decontamination, packing, quality, simhash
 from clickpath.llm.encoding import tokenizer_file
-from clickpath.llm.jobs import PACKING_END_ID, PACKING_VOCABULARY, read_table
+from clickpath.llm.jobs import PACKING_END_ID, PACKING_VOCABULARY, read_documents, read_table
 from clickpath.sources.scratch import RollingStage, temporary_stages
 
 
@@ -61,7 +61,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     Each result is written to the shared folder and read back, which frees all that led to it.
     Further columns, whatever their names, pass through every stage but the last.
     """
-    docs, keep = read_table(spark, data_dir, "documents"), RollingStage()
+    docs, keep = read_documents(spark, data_dir), RollingStage()
     for _, apply in STAGES:
         with temporary_stages():
             docs = keep(apply(spark, docs, data_dir))
