@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.functions.values import total
-from clickpath.llm.columns import attach_per_row, indices, keyed, let, row_key, unkeyed, whole_text
+from clickpath.llm.columns import (
+    BLANKS,
+    attach_per_row,
+    indices,
+    keyed,
+    let,
+    row_key,
+    unkeyed,
+    whole_text,
+)
 from clickpath.llm.runtime import stage
 from clickpath.operators.joins import attach
 
@@ -23,8 +32,6 @@ MIN_PAGES = 5
 MAX_SENT_LINES = 1_000_000
 MAX_SENT_LINES_PER_HOST = 1_000
 
-_BLANKS = " \t\v\f\r"
-
 
 def boilerplate_lines(
     docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
@@ -107,5 +114,5 @@ def _mark_by_joins(docs: DataFrame, host: str, boilerplate: DataFrame) -> DataFr
 
 def _line_hashes(text: str = "text") -> Column:
     """A hash for every line of the text, and null for a blank one."""
-    lines = F.transform(F.split(whole_text(text), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    lines = F.transform(F.split(whole_text(text), "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))

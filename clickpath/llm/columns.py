@@ -11,6 +11,8 @@ from clickpath.operators.joins import attach
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# The white space that can lie within a line.
+BLANKS = " \t\v\f\r"
 
 KEY_TYPE = "struct<doc_id: long, digest: long>"
 

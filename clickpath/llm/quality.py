@@ -1,24 +1,28 @@
 """Quality rules: a table of thresholds, compiled into one expression of built-in functions.
 
 Nothing is shuffled and no Python runs on the executors. Every measure takes time in proportion to
-the text, apart from one sort in texts that repeat themselves.
+the text, apart from sorting in texts that repeat themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.columns import WORD, indices, let, shingle_at, whole_text, words_of
+from clickpath.llm.columns import BLANKS, WORD, indices, let, shingle_at, whole_text, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•]"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
 REPEAT_WINDOW_WORDS = 5
 
+# Steps over one word and captures the window that begins there, in words joined by spaces.
+_WINDOW = f"(?<![^ ])(?=({' '.join(['[^ ]++'] * REPEAT_WINDOW_WORDS)}))[^ ]++ "
+# Enough for any place in an array.
+_START_BITS = 31
+
 # The commonest function words of each language.
 STOP_WORDS = {
     "de": "auf das dem den der des die ein eine für im in ist mit nicht sich und von zu".split(),
@@ -112,7 +116,7 @@ def _counts(parts: Column, stop_words: Sequence[str], has_list: Column) -> Colum
         lines=F.size(lines),
         dup_lines=F.size(lines) - F.size(F.array_distinct(lines)),
         bullet_lines=_count_matching(lines, BULLET_LINE),
-        ellipsis_lines=_count_matching(lines, ELLIPSIS_LINE),
+        ellipsis_lines=F.size(F.filter(lines, _trails_off)),
         repeat_words=_repeat_words(words),
         echo_words=F.size(echoes),
     )
@@ -144,25 +148,51 @@ def _repeat_words(words: Column) -> Column:
     """The number of words that lie in a window which the text has more than once."""
 
     def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: _struct(window=window, start=start))
+        places = F.transform(
+            _repeated_starts(windows),
+            lambda start: F.sequence(start, start + REPEAT_WINDOW_WORDS - 1),
+        )
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(F.sort_array(placed), _words_in_equal_neighbours))
+        return F.when(has_repeats, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
-    starts = indices(F.size(words) - REPEAT_WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: shingle_at(words, start, REPEAT_WINDOW_WORDS))
-    return F.coalesce(let(windows, covered), F.lit(0))
+    return let(F.regexp_extract_all(F.array_join(words, " "), F.lit(_WINDOW), 1), covered)
 
 
-def _words_in_equal_neighbours(ordered: Column) -> Column:
-    def is_repeated(entry: Column, place: Column) -> Column:
-        before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-        return entry["window"].isin(before, after)
+def _repeated_starts(windows: Column) -> Column:
+    """The places of the windows that equal another.
 
-    places = F.transform(
-        F.filter(ordered, is_repeated),
-        lambda entry: F.sequence(entry["start"], entry["start"] + REPEAT_WINDOW_WORDS - 1),
-    )
-    return F.size(F.array_distinct(F.flatten(places)))
+    Windows are first sorted as numbers, each its hash above its place. Only those that share a
+    hash are compared as text, so a collision costs time and never changes the result.
+    """
+
+    def hashed(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), _START_BITS).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return _struct(window=windows[start], start=start)
+
+    numbers = F.transform(windows, hashed)
+    suspects = _with_shared_key(numbers, lambda number: F.shiftright(number, _START_BITS))
+    return _with_shared_key(F.transform(suspects, spelled), lambda entry: entry["window"])["start"]
+
+
+def _with_shared_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Entries must sort by their keys first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def is_shared(entry: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, is_shared)
+
+    return let(F.sort_array(entries), beside_an_equal)
+
+
+def _trails_off(line: Column) -> Column:
+    bare = F.rtrim(line, F.lit(BLANKS))
+    return bare.endswith("...") | bare.endswith("…")
 
 
 def _count_matching(strings: Column, pattern: str) -> Column:

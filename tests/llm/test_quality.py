@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpath.llm import jobs, quality, sql
@@ -43,6 +46,23 @@ def test_counts_worked_out_by_hand(spark, corpus):
     )
 
 
+@pytest.mark.parametrize("start_bits", [31, 62], ids=["wide hashes", "colliding hashes"])
+def test_repeated_words_match_a_plain_count(spark, monkeypatch, start_bits):
+    def repeated(words: list[str]) -> int:
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        times = Counter(windows)
+        starts = [at for at, window in enumerate(windows) if times[window] > 1]
+        return len({at + step for at in starts for step in range(5)})
+
+    monkeypatch.setattr(quality, "_START_BITS", start_bits)
+    rng = random.Random(0)
+    texts = [rng.choices(["a", "a😀", "\x85"], k=size) for size in range(80)]
+    texts.append([*"abcdeabcde", "x" * 1_000_000, "y"])
+    found = verdicts(documents(spark, enumerate(" \t\n".join(words) for words in texts)))
+    counts = [found[n].measures.n_repeat_words for n in range(len(texts))]
+    assert counts == [repeated(words) for words in texts]
+
+
 def test_each_rule_catches_its_junk(spark):
     found = verdicts(documents(spark, enumerate(JUNK.values())))
     assert [found[n].failed_rules for n in range(len(JUNK))] == [[r.measure] for r in quality.RULES]
