@@ -15,6 +15,9 @@ BLOCKS, BLOCK_BITS = 4, 16
 # For every window, 64 counters at once: bit j of plane p is digit p of the count for hash bit j.
 Planes = list[np.ndarray]
 
+# Comparing a query with this many fingerprints costs less than finding its lists.
+_FEW_FINGERPRINTS = 32
+
 _BLOCK_VALUES = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
 _BLOCK_FLAGS = (1 << np.arange(BLOCKS)).astype(np.uint8)
 
@@ -69,6 +72,11 @@ class HammingIndex:
         flags = pc.array_take(self._listed, pa.array(values), boundscheck=False).to_numpy()
         flags = flags.view(np.uint32) & _BLOCK_FLAGS.view(np.uint32)
         (flagged,) = (flags != 0).nonzero()
+        if len(self._fingerprints) <= _FEW_FINGERPRINTS:
+            distances = np.bitwise_count(self._fingerprints[:, None] ^ queries[flagged])
+            flagged = flagged[(distances <= self._radius).any(axis=0)]
+        if not len(flagged):
+            return flagged, flagged
         (hits,) = (flags[flagged].view(np.uint8) != 0).nonzero()
         keys = queries[flagged].view(np.uint16)[hits].astype(np.int64) * BLOCKS + hits % BLOCKS
         lists = self._keys.searchsorted(keys)

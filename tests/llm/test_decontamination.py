@@ -37,9 +37,10 @@ def test_window_fingerprints_are_majorities():
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3, 7, 10, 11])
-def test_the_index_finds_all_within_the_radius(radius):
+@pytest.mark.parametrize("size", [30, 100])
+def test_the_index_finds_all_within_the_radius(radius, size):
     rng = np.random.default_rng(radius)
-    known = rng.integers(0, 2**64, 30, np.uint64)
+    known = rng.integers(0, 2**64, size, np.uint64)
     known[1] = known[0]
     flips = np.packbits(rng.random((5000, 64)) < (radius + 1) / 64).view(np.uint64)
     queries = rng.choice(known, 5000) ^ flips
