@@ -23,6 +23,7 @@ from clickpath.llm.columns import (
     whole_text,
 )
 from clickpath.llm.runtime import stage
+from clickpath.llm.salting import attach_salted
 from clickpath.operators.joins import attach
 
 MAX_RATIO = 0.02
@@ -37,7 +38,7 @@ def boilerplate_lines(
     docs: DataFrame, host: str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """Each ``host`` and ``line_hash`` that is boilerplate, with its ``pages`` and ``ratio``."""
-    totals = docs.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("host_pages"))
+    hosts = stage(docs.groupBy(F.col(host).alias("host")).count())
     distinct_lines = F.array_distinct(F.array_compact(_line_hashes()))
     frequent = (
         docs.select(F.col(host).alias("host"), F.explode(distinct_lines).alias("line_hash"))
@@ -46,7 +47,7 @@ def boilerplate_lines(
         .where(F.col("pages") >= min_pages)
     )
     return (
-        attach(frequent, totals, ["host"])
+        attach_salted(frequent, hosts.withColumnRenamed("count", "host_pages"), hosts)
         .withColumn("ratio", F.col("pages") / F.col("host_pages"))
         .where(F.col("ratio") > max_ratio)
     )
@@ -103,8 +104,9 @@ def _mark_by_joins(docs: DataFrame, host: str, boilerplate: DataFrame) -> DataFr
     lines = docs.select(row_key(host).alias("key"), F.col(host).alias("host"), "text").select(
         "key", "host", F.posexplode(_line_hashes()).alias("number", "line_hash")
     )
+    sizes = boilerplate.select("host", "line_hash", F.col("pages").alias("count"))
     edits = (
-        attach(lines.dropna(subset="line_hash"), boilerplate, ["host", "line_hash"], "semi")
+        attach_salted(lines.dropna(subset="line_hash"), boilerplate, sizes, "semi")
         .groupBy("key")
         .agg(F.collect_set("number").alias("dropped"))
     )

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from clickpath.llm import arrays
 from clickpath.llm.columns import KEY_TYPE, attach_per_row, keyed, row_key, unkeyed, whole_text
 from clickpath.llm.runtime import Batches, Columns, map_batches, stage
+from clickpath.llm.salting import attach_salted
 from clickpath.llm.suffix_array import repeated_prefixes
-from clickpath.operators.joins import attach
 
 SEGMENT_SUFFIXES = 1 << 16
 MAX_STRETCH_SUFFIXES = 512
@@ -106,9 +106,9 @@ def _shared_stretches(segments: DataFrame, min_bytes: int, choices: int) -> Data
     """The ``key``, ``start``, ``bucket`` and ``data`` of the stretches that may hold a repeat."""
     schema = f"key {KEY_TYPE}, start long, offset int, size int, bucket long, weight int"
     located = map_batches(segments, _locate_stretches, schema, min_bytes=min_bytes, choices=choices)
-    shared = located.groupBy("bucket").agg(F.sum("weight").alias("total")).where("total > 1")
+    shared = stage(located.groupBy("bucket").agg(F.sum("weight").alias("count")).where("count > 1"))
     wanted = stage(
-        attach(located, shared, ["bucket"], "semi")
+        attach_salted(located, shared, shared, "semi", attach_per_row)
         .groupBy("key", "start")
         .agg(F.sort_array(F.collect_set(F.struct("offset", "size", "bucket"))).alias("places"))
     )
@@ -134,19 +134,20 @@ def _divide_crowded(
     small, copies = [], []
     while True:
         crowded = stage(stretches.groupBy("bucket").count().where(F.col("count") > max_bucket))
-        small.append(attach(stretches, crowded, ["bucket"], "anti"))
+        small.append(attach_salted(stretches, crowded, crowded, "anti"))
         if crowded.isEmpty():
             break
-        members = attach(stretches, crowded, ["bucket"], "semi")
+        members = attach_salted(stretches, crowded, crowded, "semi")
         variants = stage(
             members.groupBy("bucket", "data").agg(
-                F.min(F.struct("key", "start")).alias("first"), (F.count("*") > 1).alias("copied")
+                F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("count")
             )
         )
         end = F.col("start") + F.length("data")
-        copied = attach(members, variants.where("copied"), ["bucket", "data"], "semi")
+        repeated = variants.where("count > 1").drop("first")
+        copied = attach_salted(members, repeated, repeated, "semi")
         copies.append(copied.select("key", "start", end.alias("end")))
-        key = F.when(~F.col("copied"), F.col("first.key"))
+        key = F.when(F.col("count") == 1, F.col("first.key"))
         stretches = variants.select(key.alias("key"), "first.start", "bucket", "data")
         if choices == 1:
             small.append(stretches)

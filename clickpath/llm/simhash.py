@@ -32,6 +32,7 @@ from clickpath.llm.columns import (
     words_of,
 )
 from clickpath.llm.runtime import Batches, Columns, map_batches, stage
+from clickpath.llm.salting import attach_salted
 from clickpath.llm.trie import Tries, lowest_linked
 from clickpath.operators.graphs import component_roots
 from clickpath.operators.joins import attach
@@ -83,14 +84,17 @@ def near_duplicates(
     """
     prints = stage(fingerprints(docs, shingle_words))
     rank = F.struct(F.isnull("key.doc_id").alias("last"), "key")
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+    distinct = stage(
+        prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("count"))
+    )
     links = hamming_links(distinct.select("fingerprint"), max_distance, max_leaves)
     roots = component_roots(links).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first"
     )
     keepers = rooted.groupBy("root").agg(F.min("first")["key"].alias("keeper"))
-    return attach(prints, attach(rooted, keepers, ["root"]), ["fingerprint"]).select(
+    grouped = attach_salted(rooted, keepers, roots.groupBy("root").count())
+    return attach_salted(prints, grouped, distinct.drop("first")).select(
         "key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "keeper"
     )
 

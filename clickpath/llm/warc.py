@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm.columns import let, whole_text
+from clickpath.llm.columns import attach_per_row, let, whole_text
 from clickpath.llm.runtime import Batches, Columns, map_batches, open_file, stage, task_file
-from clickpath.operators.joins import attach
+from clickpath.llm.salting import attach_salted
 from clickpath.session import tasks_for
 from clickpath.sources import files
 
@@ -64,10 +64,13 @@ def write_warc(
     identity = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
     page = F.struct(F.isnull("page_id").alias("last"), "page_id", "url", identity.alias("identity"))
     rows = rows.select("digest", "payload", page.alias("page"))
-    originals = rows.groupBy("digest").agg(F.min("page").alias("original"))
+    payloads = stage(
+        rows.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("count"))
+    )
+    originals, sizes = payloads.drop("count"), payloads.drop("original")
+    records = attach_salted(rows, originals, sizes, join=attach_per_row)
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     options = {"folder": folder, "date": date, "level": compression_level}
-    records = attach(rows, originals, ["digest"])
     return stage(map_batches(records, _write_archive, "file string, records long", **options))
 
 
@@ -113,7 +116,8 @@ def list_captures(records: DataFrame) -> DataFrame:
         .groupBy("holder")
         .agg(F.min(F.struct("page_id", "size", "sha1")).alias("response"))
     )
-    return attach(captures, responses, ["holder"], "left").select(
+    revisits = captures.where(is_revisit).groupBy("holder").count()
+    return attach_salted(captures, responses, revisits, "left").select(
         "page_id",
         F.col("response.size").alias("payload_bytes"),
         let(F.col("response.sha1"), _base32).alias("payload_digest"),
