@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     SPLIT_HOT_JOINS: "true",
+    # Without this, a shuffle of over 2,000 partitions reports average sizes, which hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -123,8 +123,10 @@ def test_hot_keys_cost_three_scans_of_the_export(spark, odd_data, max_group_rows
     assert sum(scans) == 3
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan):
+@pytest.mark.parametrize("partitions", [8, 2500])
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, plan, partitions):
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
