@@ -39,11 +39,14 @@ def attach_salted(
     share = max(MIN_ROWS_PER_SALT, math.ceil(counted / partitions))
     if (largest or 0) <= share:
         return join(rows, per_key, keys, how)
-    hot = sizes.select(*keys, F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1")
+    sized = sizes.withColumn("_salts", F.ceil(F.col("count") / share))
+    hot = F.broadcast(sized.drop("count").where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return attach(side, F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+        # A join would hide from Spark that a staged table of sizes is small enough to broadcast.
+        marked = sized if side is sizes else attach(side, hot, keys, "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
 
     # Unlike a random salt this is the same on a retry, and unlike a hash it parts equal rows.
     dealt = with_salt(rows, F.spark_partition_id() % salts)

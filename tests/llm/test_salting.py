@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm import boilerplate, jobs, repeats, salting
 from clickpath.llm.columns import attach_per_row
+from clickpath.llm.runtime import stage
 from clickpath.llm.salting import attach_salted
 from clickpath.operators.joins import attach
 from clickpath.session import settings_applied
@@ -41,6 +42,14 @@ def test_salts_change_no_row_of_a_join(spark, how):
     assert bag(salted) == bag(attach(rows, per_key, ["key"], how))
 
 
+def test_rows_are_not_shuffled_to_meet_a_small_table_of_sizes(spark, capsys):
+    rows = skewed(spark, 0)
+    sizes = stage(rows.groupBy("key").count())
+    attach_salted(rows, sizes, sizes, "anti").explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "hashpartitioning" not in plan
+
+
 def repeats_in_tiny_buckets(spark, data_dir):
     cleaned = repeats.remove_repeats(jobs.read_documents(spark, data_dir), 20, max_bucket=5)
     return cleaned.select("doc_id", "text")
