@@ -8,7 +8,8 @@ sample and runs the same steps in two ways:
 * The rows of hot keys are cut into consecutive slices of bounded size. Each slice gets its own
   window, and a table with one row per slice carries results across the cuts.
 
-Both ways give the same rows, so the sample affects only how evenly the work is spread.
+The sample also tells how many tasks the rows need, so more input makes more tasks and not larger
+ones. Both ways give the same rows, so the sample affects only how evenly the work is spread.
 """
 
 from __future__ import annotations
@@ -23,11 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clickpath.operators.scans import Scan, position
+from clickpath.session import tasks_for
 from clickpath.sources.scratch import stage
 
+# Session setting: a task sorts about this many rows. Spark would go by their compressed size,
+# which is a small fraction of what a chain of sorts holds in memory.
+TASK_ROWS_SETTING = "spark.clickpath.taskRows"
+DEFAULT_TASK_ROWS = 100_000
 # Session setting: a key with more rows than this is always sliced.
 MAX_GROUP_ROWS_SETTING = "spark.clickpath.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
+DEFAULT_MAX_GROUP_ROWS = 3 * DEFAULT_TASK_ROWS
 # Below that, slicing pays for keys with more than this many rows and this many cores' shares.
 MIN_HOT_ROWS = 100_000
 MIN_HOT_SHARES = 2
@@ -66,8 +72,14 @@ class Ordered:
         return replace(self, frame=self.frame.withColumns(columns))
 
 
+@dataclass(frozen=True)
 class Sliced(Ordered):
-    """``Ordered`` for groups that are cut up. The struct ``_part`` names each row's slice."""
+    """``Ordered`` for groups that are cut up. The struct ``_part`` names each row's slice.
+
+    The first scan deals the slices to ``tasks`` tasks, if given. Later ones find them in place.
+    """
+
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
@@ -76,12 +88,13 @@ class Sliced(Ordered):
 
     def scan(self, **scans: Scan) -> Ordered:
         own = {name: s.within(_window(["_part"], self.order, s)) for name, s in scans.items()}
-        joined = self.frame.withColumns(own).join(self._inheritance(scans), "_part", "left")
+        dealt = self.frame.repartition(self.tasks, "_part") if self.tasks else self.frame
+        joined = dealt.withColumns(own).join(self._inheritance(scans), "_part", "left")
         merged = {
             name: scan.finish(scan.merged(F.col(name), F.col("_inherited")[name]))
             for name, scan in scans.items()
         }
-        return replace(self, frame=joined.withColumns(merged).drop("_inherited"))
+        return replace(self, frame=joined.withColumns(merged).drop("_inherited"), tasks=None)
 
     def _inheritance(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a cut group inherits from the group's other slices."""
@@ -112,13 +125,17 @@ def in_whole_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 Step = Callable[[DataFrame, Sort], DataFrame]
 
+# A shuffle that keeps every group whole: from the rows and the number of tasks that they need.
+Deal = Callable[[DataFrame, int], DataFrame]
+
 
-def by_key(rows: DataFrame, key: str, *steps: Step) -> DataFrame:
+def by_key(rows: DataFrame, key: str, *steps: Step, deal: Deal | None = None) -> DataFrame:
     """Run ``steps`` one after the other on the rows of each value of ``key``.
 
     A step is called as ``step(rows, sort)`` and gets ordered groups from
     ``sort(rows, keys, order)``. All its groups must lie within one value of ``key``. Pass only
-    the columns that are needed, because the rows of hot keys are written out.
+    the columns that are needed, because the rows of hot keys are written out. The other rows are
+    shuffled by a hash of ``key``, or by ``deal``.
     """
 
     def run(part: DataFrame, sort: Sort) -> DataFrame:
@@ -126,21 +143,27 @@ def by_key(rows: DataFrame, key: str, *steps: Step) -> DataFrame:
             part = step(part, sort)
         return part
 
-    limit, hot_keys = _find_hot_keys(rows, key)
+    def dealt(part: DataFrame) -> DataFrame:
+        tasks = _tasks_to_sort(rows, ordinary_rows)
+        if deal:
+            return deal(part, tasks or 1)
+        return part.repartition(tasks, key) if tasks else part.repartition(key)
+
+    limit, hot_keys, ordinary_rows = _find_hot_keys(rows, key)
     if not hot_keys:
-        return run(rows.repartition(key), in_whole_groups)
+        return run(dealt(rows), in_whole_groups)
     in_slices = partial(_in_slices, limit=limit)
     if len(hot_keys) > MAX_LISTED_KEYS:
         return run(rows, in_slices)
     named = [value for value in hot_keys if value is not None]
     is_hot = F.when(F.col(key).isNull(), None in hot_keys).otherwise(F.col(key).isin(named))
-    ordinary = run(rows.where(~is_hot).repartition(key), in_whole_groups)
+    ordinary = run(dealt(rows.where(~is_hot)), in_whole_groups)
     return ordinary.unionByName(run(rows.where(is_hot), in_slices))
 
 
-def by_visitor(rows: DataFrame, *steps: Step) -> DataFrame:
+def by_visitor(rows: DataFrame, *steps: Step, deal: Deal | None = None) -> DataFrame:
     """``by_key`` on ``user_id``: days, sessions and visits all lie within one visitor."""
-    return by_key(rows, "user_id", *steps)
+    return by_key(rows, "user_id", *steps, deal=deal)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -167,27 +190,38 @@ def top_rows(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list]:
-    """The most rows that one task should sort, and the keys that have more."""
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _tasks_to_sort(rows: DataFrame, count: float) -> int | None:
+    """The tasks for ``count`` rows. Rows that fit a single task are left to Spark."""
+    per_task = _task_rows(rows)
+    return tasks_for(rows.sparkSession, count, per_task) if count > per_task else None
+
+
+def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list, float]:
+    """The most rows of a key that one task should sort, the keys with more, and the rows left."""
     spark = rows.sparkSession
     most = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     least = min(most, MIN_HOT_ROWS)
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
+    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min(least, _task_rows(rows)))
     sizes = (
         rows.select(key)
         .sample(rate, seed=0)
         .rollup(key)
         .agg((F.count("*") / rate).alias("_size"), F.grouping(key).alias("_is_total"))
-        .where(F.col("_size") > least)
+        .where((F.col("_size") > least) | (F.col("_is_total") == 1))
         .orderBy(F.desc("_is_total"), F.desc("_size"))
         .take(MAX_LISTED_KEYS + 2)
     )
     if not sizes:
-        return least, []
+        return least, [], 0
     everything, *largest = sizes
     share = everything["_size"] / spark.sparkContext.defaultParallelism
     limit = min(most, max(least, int(MIN_HOT_SHARES * share)))
-    return limit, [row[key] for row in largest if row["_size"] > limit]
+    hot = [row for row in largest if row["_size"] > limit]
+    return limit, [row[key] for row in hot], everything["_size"] - sum(row["_size"] for row in hot)
 
 
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> Ordered:
@@ -203,13 +237,14 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit
     count, low, high = rows.agg(F.count("*"), F.min(lead), F.max(lead) + 1).first()
     if count <= limit:
         return Ordered(rows, keys, order)
-    limits = math.ceil(count / limit)
+    limits, tasks = math.ceil(count / limit), _tasks_to_sort(rows, count)
     steps = F.width_bucket(lead, F.lit(low), F.lit(high), limits * _EVEN_SLICES_PER_LIMIT)
     even = rows.withColumn("_slice", steps)
     if even.groupBy(*keys, "_slice").count().where(F.col("count") > limit).isEmpty():
-        return Sliced.of(even, keys, order)
+        return replace(Sliced.of(even, keys, order), tasks=tasks)
     ranges = rows.repartitionByRange(limits * _RANGE_SLICES_PER_LIMIT, *keys, *order)
-    return Sliced.of(stage(ranges.withColumn("_slice", F.spark_partition_id())), keys, order)
+    cut = stage(ranges.withColumn("_slice", F.spark_partition_id()))
+    return replace(Sliced.of(cut, keys, order), tasks=tasks)
 
 
 def _window(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
