@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,8 @@ EVENT_IDENTITY = [
 TYPED_IDENTITY = ["user_id", "event_ts", "event", "ga_session_id", "page_location"]
 
 # Files of the event table hold at most about this many rows, and fewer to keep all cores busy.
-EVENTS_PER_FILE = 1_000_000
+# A task sorts one file's events, which take about 3 kB each in memory.
+EVENTS_PER_FILE = 80_000
 _EVENTS_WORTH_A_CORE = 20_000
 
 _PARAMETER_READERS = {"bigint": int_param, "double": number_param, "string": string_param}
@@ -99,7 +100,7 @@ def typed_events(export: DataFrame, shop: Shop) -> DataFrame:
         F.col("event_name").alias("event"),
         F.col("event_timestamp").alias("event_ts"),
         "event_value_in_usd",
-        *(_PARAMETER_READERS[schemas.EVENTS[key]](key).alias(key) for key in PARAMETERS),
+        *_parameter_columns(),
         *schemas.NESTED,
         "shard_date",
     )
@@ -111,6 +112,10 @@ def typed_events(export: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
+def _parameter_columns() -> list[Column]:
+    return [_PARAMETER_READERS[schemas.EVENTS[key]](key).alias(key) for key in PARAMETERS]
+
+
 def ties_through(*names: str) -> list[str]:
     """As much of ``TIE_ORDER`` as settles the named columns."""
     places = [TIE_ORDER.index(name) + 1 for name in names if name in TIE_ORDER]
@@ -145,18 +150,43 @@ def number_events(
 def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER_FILE) -> DataFrame:
     """Number events and leave them gathered by day, so that storing them needs no second shuffle.
 
-    Each day's visitors are dealt into lanes of about one file's size, and lanes are shuffled.
+    Each day's visitors are dealt into lanes of about one file's size, and each lane gets a task.
+    Whole events travel without their ``PARAMETERS`` columns, which are then read from the list.
     """
-    busiest_day = events.groupBy("date_ist").count().agg(F.max("count")).first()[0] or 1
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(busiest_day / _EVENTS_WORTH_A_CORE))
-    lanes = max(busy_cores, math.ceil(busiest_day / rows_per_file))
-    lane = F.unix_date("date_ist").cast("long") * lanes + F.pmod(F.hash("user_id"), F.lit(lanes))
+    lane, lanes = _lanes(events, rows_per_file)
     # What no other table shows goes by a hash, so that a rerun numbers those events alike too.
     is_whole = set(schemas.NESTED) <= set(events.columns)
     ties = [*tie_columns(shop).values(), F.xxhash64(*sorted(events.columns))] if is_whole else []
-    number = partial(number_events, ties=ties, within=["_lane"])
-    return by_key(events.withColumn("_lane", lane), "_lane", number).drop("_lane")
+
+    def deal(rows: DataFrame, tasks: int) -> DataFrame:
+        # A visitor's events are much alike, so side by side they compress better in the shuffle.
+        return rows.sortWithinPartitions("user_id", "event_ts").repartitionById(lanes, "_lane")
+
+    def number(rows: DataFrame, sort: Sort) -> DataFrame:
+        typed = rows.select("*", *_parameter_columns()) if is_whole else rows
+        return number_events(typed, sort, ties, within=["_lane"])
+
+    sent = events.drop(*PARAMETERS) if is_whole else events
+    numbered = by_key(sent.withColumn("_lane", lane), "_lane", number, deal=deal)
+    return numbered.select(*dict.fromkeys([*events.columns, "event_counter"]))
+
+
+def _lanes(events: DataFrame, rows_per_file: int) -> tuple[Column, int]:
+    """An event's lane, counted from 0, and the tasks for all lanes. Small inputs share tasks."""
+    day = F.coalesce(F.unix_date("date_ist"), F.lit(0))
+    # The calendar bounds what is collected.
+    sizes = dict(sorted(events.groupBy(day).count().collect())) or {0: 1}
+    total, cores = sum(sizes.values()), events.sparkSession.sparkContext.defaultParallelism
+    per_lane = min(rows_per_file, max(_EVENTS_WORTH_A_CORE, total / cores))
+    widths = [math.ceil(size / per_lane) for size in sizes.values()]
+
+    def listed(numbers: Iterable[int]) -> Column:
+        return F.expr(f"array({', '.join(map(str, numbers))})")
+
+    place = F.array_position(listed(sizes), day).cast("int") - 1
+    first = F.get(listed(accumulate(widths, initial=0)), place)
+    lane = first + F.pmod(F.hash("user_id"), F.get(listed(widths), place))
+    return lane, sum(widths) if total > rows_per_file else min(sum(widths), cores)
 
 
 def base_events(export: DataFrame, shop: Shop) -> DataFrame:

@@ -200,6 +200,11 @@ def merge_without_loss(new: DataFrame, stored: DataFrame) -> DataFrame:
     return flat.withColumn("session_duration_micros", duration()).select(*columns)
 
 
+def in_session_ranges(rows: DataFrame, tasks: int) -> DataFrame:
+    """A ``Deal`` for steps within sessions, which leaves each task with few ``session_bucket``s."""
+    return rows.repartitionByRange(tasks, "ga_session_id", "user_id")
+
+
 def session_bucket(span: int = DAY) -> Column:
     """A partition for a session that depends on its key alone, so its rows never move.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.times import Days, today
 from clickpath.operators.joins import attach
 from clickpath.operators.ordering import by_visitor
-from clickpath.operators.sessions import build_sessions
+from clickpath.operators.sessions import build_sessions, in_session_ranges
 from clickpath.operators.users import combine_contacts, contacts_of, users_of_contacts
 from clickpath.plans.models.events import event_table
 from clickpath.plans.models.pages import PAGE_STEPS
@@ -115,8 +115,11 @@ class NightlyModels:
         shards, source, scopes = self.events.notes["shards"], self.events, {}
         for name, step in PAGE_STEPS.items():
             table = self.pages[name]
+            # The first build leaves its rows gathered by partition; later changes do not.
+            table.rebalance = table.exists
             if not table.exists:
-                table.overwrite(placed_sessions(by_visitor(source.read(), step)), shards=shards)
+                rows = by_visitor(source.read(), step, deal=in_session_ranges)
+                table.overwrite(placed_sessions(rows), shards=shards)
             elif (seen := tuple(table.notes["shards"])) != tuple(shards):
                 if seen not in scopes:
                     scopes[seen] = placed_sessions(changed_sessions(table, self.events))

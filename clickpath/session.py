@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 # Split the hot partitions of a join even where that costs a further shuffle.
 SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+# The bytes of files that one task reads. Events take some thirty times as much in memory, where
+# a task that sorts or groups what it reads holds them.
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+EVENT_SCAN_BYTES = "16m"
+
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +43,12 @@ def expect_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(SPLIT_HOT_JOINS, "true")
 
 
+def expect_dense_files(spark: SparkSession) -> None:
+    """Have a session read files in pieces that fit a task unpacked, unless it says otherwise."""
+    if spark.conf.get(SCAN_BYTES, None) is None:
+        spark.conf.set(SCAN_BYTES, EVENT_SCAN_BYTES)
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some session settings until the block ends."""

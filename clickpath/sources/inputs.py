@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions.times import ALL_DAYS, Days
-from clickpath.session import expect_hot_keys
+from clickpath.session import expect_dense_files, expect_hot_keys
 from clickpath.sources import files
 from clickpath.sources.shards import as_shards, list_shards, read_shards
 from clickpath.sources.tables import Table
@@ -65,6 +65,7 @@ def read_export(spark: SparkSession, data_dir: str, needed: Days = ALL_DAYS) ->
     Of an export that is stored by event date, days far from the ``needed`` ones are left out.
     """
     expect_hot_keys(spark)
+    expect_dense_files(spark)
     published = Table(spark, f"{data_dir}/ga4_events")
     if published.exists and "date_ist" in (stored := published.read()).columns:
         # It may have been stored in another time zone.
@@ -91,6 +92,7 @@ def stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame | N
     if not table.exists or _has_export_table(spark, data_dir) or list_shards(spark, data_dir):
         return None
     expect_hot_keys(spark)
+    expect_dense_files(spark)
     return table.read()
 
 

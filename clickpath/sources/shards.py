@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import schemas
+from clickpath.session import expect_dense_files
 from clickpath.sources import files
 from clickpath.sources.scratch import shared_folder
+from clickpath.sources.writing import write_files
 
 _PARALLEL_SCHEMA_CHECKS = 8
 
@@ -28,6 +30,7 @@ def read_shards(spark: SparkSession, shards: Mapping[date, str]) -> DataFrame:
 
     A shard that lacks a needed column, or holds one in another type, raises ``SchemaError``.
     """
+    expect_dense_files(spark)
     if not shards:
         return spark.createDataFrame([], schemas.struct_type(schemas.EXPORT)).limit(0)
 
@@ -47,8 +50,7 @@ def write_shards(export: DataFrame, folder: str) -> None:
     """Lay an export table out as shard folders. A shard that is already there is an error."""
     spark = export.sparkSession
     draft = files.TemporaryFolder(spark, folder).path
-    by_day = export.hint("rebalance", "shard_date").write.partitionBy("shard_date")
-    by_day.mode("append").parquet(draft)
+    write_files(export, draft, ["shard_date"])
     for path in files.glob(spark, f"{draft}/shard_date=*"):
         day = date.fromisoformat(path.rpartition("=")[2])
         files.rename(spark, path, f"{folder}/events_{day:%Y%m%d}")

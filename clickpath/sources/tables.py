@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from clickpath.operators.joins import rows_with_keys, rows_without_keys
 from clickpath.sources import files
 from clickpath.sources.scratch import output_folder
+from clickpath.sources.writing import write_files
 
 # A partition's folders are merged when it has this many, to keep small files few.
 MAX_FOLDERS_PER_PARTITION = 16
@@ -230,9 +231,7 @@ class Table:
         if self.partition_by and self.rebalance:
             # Gathers each partition into few files, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
+        write_files(rows, folder, self.partition_by, self.sort_by)
         return self._list(folder.rpartition("/")[2])
 
     def _list(self, write: str) -> list[str]:
