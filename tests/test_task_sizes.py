@@ -15,6 +15,7 @@ from tests.made_up import NOON, event
 SORTING_JOBS = [
     "missing_page_views",
     "unique_pages_by_time",
+    "unique_pages",
 ]
 
 
