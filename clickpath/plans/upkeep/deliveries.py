@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickpath import schemas
 from clickpath.functions.params import int_param
 from clickpath.functions.times import local_date
+from clickpath.operators.copies import split_off_single
 from clickpath.operators.events import EVENT_IDENTITY, with_identity
 from clickpath.settings import DEFAULT_SHOP, Shop
 from clickpath.sources.inputs import export_shards, read_export, read_input
@@ -24,6 +25,9 @@ from clickpath.sources.tables import Table, publish
 
 _SAMPLE_BUCKETS = 2**32
 
+# The plain columns in which all deliveries of an event agree.
+_DELIVERY_KEY = ["user_pseudo_id", "event_timestamp", "event_name"]
+
 
 def export_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
@@ -78,16 +82,14 @@ def export_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None =
     Copies are rows equal in everything but ``shard_date``. The result lists every event with
     its first and last shard and its number of copies.
     """
-    events = (
-        read_export(spark, data_dir)
-        .groupBy(*schemas.SHARD)
-        .agg(
-            F.min("shard_date").alias("shard_date"),
-            F.max("shard_date").alias("last_shard_date"),
-            F.count("*").alias("copies"),
-        )
+    single, others = split_off_single(read_export(spark, data_dir), _DELIVERY_KEY)
+    single = single.withColumns({"last_shard_date": F.col("shard_date"), "copies": F.lit(1)})
+    merged = others.groupBy(*schemas.SHARD).agg(
+        F.min("shard_date").alias("shard_date"),
+        F.max("shard_date").alias("last_shard_date"),
+        F.count("*").alias("copies"),
     )
-    return publish(events, out_dir, "deduplicated/ga4_events", ["shard_date"]).select(
+    return _publish_events(single, merged, out_dir, "deduplicated", "shard_date").select(
         "user_pseudo_id",
         "event_timestamp",
         "event_name",
@@ -97,6 +99,16 @@ def export_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def _publish_events(
+    single: DataFrame, merged: DataFrame, out_dir: str | None, folder: str, day: str
+) -> DataFrame:
+    """Store an export table by ``day``. Single rows are written by the tasks that read them."""
+    spark = single.sparkSession
+    path = f"{output_folder(spark, out_dir)}/{folder}/ga4_events"
+    events = merged.hint("rebalance", day).unionByName(single)
+    return Table(spark, path, [day], rebalance=False).overwrite(events).read()
+
+
 def intraday_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
