@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickpath import schemas
 from clickpath.functions.params import int_param
 from clickpath.functions.times import local_date
+from clickpath.functions.values import flag
 from clickpath.operators.copies import split_off_single
 from clickpath.operators.events import EVENT_IDENTITY, with_identity
 from clickpath.settings import DEFAULT_SHOP, Shop
@@ -121,8 +122,14 @@ def intraday_merge(
     live = read_input(spark, data_dir, "ga4_intraday")
     is_live = F.col("is_live")
     rest = [name for name in schemas.SHARD if name not in EVENT_IDENTITY]
-    events = (
-        with_identity(daily.unionByName(live.withColumn("is_live", F.lit(True))), shop)
+    origin = F.when(is_live, "intraday").otherwise("daily")
+    pool = daily.unionByName(live.withColumn("is_live", F.lit(True)))
+    single, others = split_off_single(pool, _DELIVERY_KEY)
+    single = with_identity(single, shop).withColumns(
+        {"daily_rows": flag(~is_live), "intraday_rows": flag(is_live), "origin": origin}
+    )
+    merged = (
+        with_identity(others, shop)
         .groupBy(*EVENT_IDENTITY, "date_ist")
         .agg(
             F.min(F.struct("is_live", "shard_date", *rest)).alias("winner"),
@@ -130,10 +137,10 @@ def intraday_merge(
             F.count_if(is_live).alias("intraday_rows"),
         )
         .select("*", "winner.*")
-        .withColumn("origin", F.when(is_live, "intraday").otherwise("daily"))
+        .withColumn("origin", origin)
         .drop("winner", "is_live")
     )
-    stored = publish(events, out_dir, "current/ga4_events", ["date_ist"])
+    stored = _publish_events(single.drop("is_live"), merged, out_dir, "current", "date_ist")
     return stored.select(*EVENT_IDENTITY, "origin", "shard_date", "daily_rows", "intraday_rows")
 
 

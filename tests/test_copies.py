@@ -22,7 +22,7 @@ def test_a_crowded_bitmap_never_parts_copies(spark, words):
     assert_same_rows(single + others, rows)
 
 
-@pytest.mark.parametrize("name", ["export_deduplicate"])
+@pytest.mark.parametrize("name", ["export_deduplicate", "intraday_merge"])
 def test_events_delivered_once_are_not_grouped(spark, inputs, name):
     frame, grouped = type(spark.range(0)), []
     group = frame.groupBy
