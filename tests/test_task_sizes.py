@@ -16,6 +16,7 @@ SORTING_JOBS = [
     "missing_page_views",
     "unique_pages_by_time",
     "unique_pages",
+    "events_mapped",
 ]
 
 
