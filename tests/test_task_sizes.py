@@ -17,6 +17,7 @@ SORTING_JOBS = [
     "unique_pages_by_time",
     "unique_pages",
     "events_mapped",
+    "new_sessions",
 ]
 
 
