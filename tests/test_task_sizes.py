@@ -18,6 +18,7 @@ SORTING_JOBS = [
     "unique_pages",
     "events_mapped",
     "new_sessions",
+    "session_details",
 ]
 
 
