@@ -22,6 +22,7 @@ SORTING_JOBS = [
     "page_visits_incremental",
     "sessions_merge_combined",
     "sessions_backfill",
+    "navigation_trees",
 ]
 
 
