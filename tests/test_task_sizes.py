@@ -23,6 +23,7 @@ SORTING_JOBS = [
     "sessions_merge_combined",
     "sessions_backfill",
     "navigation_trees",
+    "event_items",
 ]
 
 
