@@ -24,6 +24,7 @@ SORTING_JOBS = [
     "sessions_backfill",
     "navigation_trees",
     "event_items",
+    "all_pages",
 ]
 
 
