@@ -25,6 +25,7 @@ SORTING_JOBS = [
     "navigation_trees",
     "event_items",
     "all_pages",
+    "page_transitions",
 ]
 
 
