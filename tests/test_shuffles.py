@@ -40,7 +40,7 @@ def test_a_first_night_shuffles_no_shard_and_each_table_once(shuffles):
     assert [len(found[name]) for name in tables] == [1, 1, 1, 1]
 
 
-@pytest.mark.parametrize("name", ["build_all_models"])
+@pytest.mark.parametrize("name", ["build_all_models", "user_acquisition_report"])
 def test_parameters_are_shuffled_only_in_their_list(shuffles, name):
     (sent,) = shuffles(name)["events_all"]
     assert "event_params" in sent and not {"page_location", "page_title"} & set(sent)
