@@ -23,3 +23,19 @@ def test_ingesting_keeps_files_open_instead_of_sorting(spark, inputs):
     with mock.patch.object(DataFrameWriter, "parquet", noted):
         assert_as_stated(DEMO_JOBS["export_ingest"](spark, data), "export_ingest", data)
     assert min(open_files) > 3 and spark.conf.get(setting) == "0"
+
+
+def test_session_reports_read_small_pieces_unless_told_otherwise(spark, tmp_path):
+    for n in range(12):
+        made_up.write_file(tmp_path / f"ga4_events.parquet/{n}.parquet", [made_up.event(session=n)])
+
+    def scan_tasks(settings: dict) -> int:
+        session = spark.newSession()
+        for name, value in {"spark.sql.files.minPartitionNum": "1", **settings}.items():
+            session.conf.set(name, value)
+        assert DEMO_JOBS["session_attribution_sources"](session, str(tmp_path)).count() == 48
+        return session.read.parquet(f"{tmp_path}/ga4_events.parquet").rdd.getNumPartitions()
+
+    # Spark counts 4 MB for opening a file.
+    assert scan_tasks({}) == 3
+    assert scan_tasks({"spark.sql.files.maxPartitionBytes": "1g"}) == 1
