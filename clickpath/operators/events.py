@@ -14,7 +14,8 @@ from clickpath.functions import urls
 from clickpath.functions.channels import TRAFFIC_BASES, campaign_tags
 from clickpath.functions.params import DOUBLE_FIRST, int_param, number_param, string_param
 from clickpath.functions.times import local_date
-from clickpath.operators.ordering import Sort, by_key
+from clickpath.operators.compact import CompactColumns, is_packed
+from clickpath.operators.ordering import Ordered, Sort, by_key
 from clickpath.operators.scans import position
 from clickpath.settings import Shop
 
@@ -151,23 +152,36 @@ def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER
     """Number events and leave them gathered by day, so that storing them needs no second shuffle.
 
     Each day's visitors are dealt into lanes of about one file's size, and each lane gets a task.
-    Whole events travel without their ``PARAMETERS`` columns, which are then read from the list.
+    Whole events travel with their nested columns packed and without their ``PARAMETERS`` columns,
+    which are then read from the list.
     """
     lane, lanes = _lanes(events, rows_per_file)
     # What no other table shows goes by a hash, so that a rerun numbers those events alike too.
     is_whole = set(schemas.NESTED) <= set(events.columns)
     ties = [*tie_columns(shop).values(), F.xxhash64(*sorted(events.columns))] if is_whole else []
+    nested = CompactColumns(events.schema, schemas.NESTED if is_whole else ())
+
+    def sent(rows: DataFrame) -> DataFrame:
+        return nested.pack(rows.drop(*PARAMETERS)) if is_whole else rows
+
+    def received(rows: DataFrame) -> DataFrame:
+        return nested.unpack(rows).select("*", *_parameter_columns()) if is_packed(rows) else rows
 
     def deal(rows: DataFrame, tasks: int) -> DataFrame:
         # A visitor's events are much alike, so side by side they compress better in the shuffle.
-        return rows.sortWithinPartitions("user_id", "event_ts").repartitionById(lanes, "_lane")
+        gathered = sent(rows).sortWithinPartitions("user_id", "event_ts")
+        return gathered.repartitionById(lanes, "_lane")
 
     def number(rows: DataFrame, sort: Sort) -> DataFrame:
-        typed = rows.select("*", *_parameter_columns()) if is_whole else rows
-        return number_events(typed, sort, ties, within=["_lane"])
+        def sort_packed(tied: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+            return sort(sent(tied), keys, order)
+
+        if is_packed(rows):
+            return number_events(received(rows), sort, ties, within=["_lane"])
+        # Hot lanes are not dealt; it is their sort that moves them.
+        return received(number_events(rows, sort_packed, ties, within=["_lane"]))
 
-    sent = events.drop(*PARAMETERS) if is_whole else events
-    numbered = by_key(sent.withColumn("_lane", lane), "_lane", number, deal=deal)
+    numbered = by_key(events.withColumn("_lane", lane), "_lane", number, deal=deal)
     return numbered.select(*dict.fromkeys([*events.columns, "event_counter"]))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from clickpath.functions.values import flag, is_event
 from clickpath.operators import scans
 from clickpath.operators.events import NUMBERING
 from clickpath.operators.filters import in_sessions
-from clickpath.operators.ordering import Ordered, Sort
+from clickpath.operators.ordering import Ordered, Sort, by_visitor
 from clickpath.schemas import SESSION_KEY
 
 # The columns of typed events that pages are built from.
@@ -105,9 +106,14 @@ def map_to_visits(path: DataFrame, sort: Sort, order: Sequence[str] = BY_COUNTER
     return mapped.rows.select(*SESSION_KEY, *own, "page_num", "opening.*", "closing.*")
 
 
-def page_visits(mapped: DataFrame, sort: Sort | None = None) -> DataFrame:
-    """One row per visit of the mapped events: its first. Needs no ordered groups."""
-    key = [*SESSION_KEY, "page_num"]
+def page_visits(
+    mapped: DataFrame, sort: Sort | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per visit of the mapped events: its first. Needs no ordered groups.
+
+    ``within`` names further columns that a visit's events share, and by which they were dealt.
+    """
+    key = [*SESSION_KEY, "page_num", *within]
     left_out = (*key, "event_counter", "page_referrer", "first_event", "first_event_ts")
     rest = [name for name in schemas.MAPPED_EVENTS if name not in left_out]
     return (
@@ -128,6 +134,18 @@ def page_visits(mapped: DataFrame, sort: Sort | None = None) -> DataFrame:
     )
 
 
+def page_visits_by_day(mapped: DataFrame) -> DataFrame:
+    """``page_visits``, left gathered by day, so that storing them needs no second shuffle.
+
+    Every mapped event carries the date on which its visit opened, so no visit is torn apart.
+    """
+
+    def deal(rows: DataFrame, tasks: int) -> DataFrame:
+        return rows.repartitionByRange(tasks, "date_ist", "user_id")
+
+    return by_visitor(mapped, partial(page_visits, within=["date_ist"]), deal=deal)
+
+
 def timed_visits(events: DataFrame, sort: Sort) -> DataFrame:
     """Visits in true time order, from the events that have a visitor, a session and a URL.
 

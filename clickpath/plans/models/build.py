@@ -13,7 +13,7 @@ from clickpath.functions.times import today
 from clickpath.functions.values import in_session, total
 from clickpath.operators.events import base_events
 from clickpath.operators.ordering import by_visitor
-from clickpath.operators.pages import map_to_visits, page_path, page_visits
+from clickpath.operators.pages import map_to_visits, page_path, page_visits_by_day
 from clickpath.operators.sessions import build_sessions, carry_over, look_back
 from clickpath.operators.users import build_users
 from clickpath.plans.models.events import event_table
@@ -55,11 +55,12 @@ def build_models(
         return carry_over(new, look_back(stored, run_date))
 
     by_day = partial(Table, partition_by=["date_ist"])
+    gathered = partial(by_day, rebalance=False)
     models: list[tuple[str, Callable[..., Table], Callable[[], DataFrame]]] = [
         ("events_all", event_table, lambda: base_events(export, shop)),
         ("all_pages", Table, lambda: by_visitor(built["events_all"], page_path)),
         ("events_mapped", Table, lambda: by_visitor(built["all_pages"], map_to_visits)),
-        ("unique_pages", by_day, lambda: page_visits(built["events_mapped"])),
+        ("unique_pages", gathered, lambda: page_visits_by_day(built["events_mapped"])),
         ("session_details", by_day, sessions),
         ("user_details", Table, lambda: build_users(built["events_all"], built["session_details"])),
     ]
