@@ -161,11 +161,14 @@ def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER
     ties = [*tie_columns(shop).values(), F.xxhash64(*sorted(events.columns))] if is_whole else []
     nested = CompactColumns(events.schema, schemas.NESTED if is_whole else ())
 
-    def sent(rows: DataFrame) -> DataFrame:
-        return nested.pack(rows.drop(*PARAMETERS)) if is_whole else rows
+    def sent(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+        spare = [name for name in PARAMETERS if name not in kept]
+        return nested.pack(rows.drop(*spare)) if is_whole else rows
 
     def received(rows: DataFrame) -> DataFrame:
-        return nested.unpack(rows).select("*", *_parameter_columns()) if is_packed(rows) else rows
+        if not is_packed(rows):
+            return rows
+        return nested.unpack(rows).drop(*PARAMETERS).select("*", *_parameter_columns())
 
     def deal(rows: DataFrame, tasks: int) -> DataFrame:
         # A visitor's events are much alike, so side by side they compress better in the shuffle.
@@ -174,7 +177,7 @@ def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER
 
     def number(rows: DataFrame, sort: Sort) -> DataFrame:
         def sort_packed(tied: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-            return sort(sent(tied), keys, order)
+            return sort(sent(tied, kept=order), keys, order)
 
         if is_packed(rows):
             return number_events(received(rows), sort, ties, within=["_lane"])

@@ -44,3 +44,10 @@ def test_a_first_night_shuffles_no_shard_and_each_table_once(shuffles):
 def test_parameters_are_shuffled_only_in_their_list(shuffles, name):
     (sent,) = shuffles(name)["events_all"]
     assert "event_params" in sent and not {"page_location", "page_title"} & set(sent)
+
+
+@pytest.mark.parametrize("name", ["build_all_models", "user_acquisition_report"])
+def test_models_shuffle_events_packed_and_each_page_table_once(shuffles, name):
+    found = shuffles(name)
+    assert "_verbatim" in found["events_all"][0]
+    assert [len(found[t]) for t in ("all_pages", "events_mapped", "unique_pages")] == [1, 1, 1]
