@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath import schemas
 from clickpath.functions import urls
-from clickpath.functions.channels import TRAFFIC_BASES, campaign_tags
+from clickpath.functions.channels import TRAFFIC_BASES, Tags, campaign_tags
 from clickpath.functions.params import DOUBLE_FIRST, int_param, number_param, string_param
 from clickpath.functions.times import local_date
 from clickpath.operators.compact import CompactColumns, is_packed
@@ -64,6 +64,9 @@ TIE_ORDER = [
     "ecommerce",
 ]
 
+# The traffic bases whose tags make up ``other_tags``.
+_OTHER_BASES = [basis for basis in TRAFFIC_BASES if basis != "event_params"]
+
 # The columns that ``number_events`` needs.
 NUMBERING = ["user_id", "date_ist", *EVENT_ORDER]
 
@@ -125,8 +128,7 @@ def ties_through(*names: str) -> list[str]:
 
 def tie_columns(shop: Shop) -> dict[str, Column]:
     """The columns of ``TIE_ORDER``, from a typed event."""
-    other_bases = [basis for basis in TRAFFIC_BASES if basis != "event_params"]
-    tags = [tag for basis in other_bases for tag in campaign_tags(basis)]
+    tags = [tag for basis in _OTHER_BASES for tag in campaign_tags(basis)]
     columns = {
         **{name.removeprefix("geo_"): value for name, value in detail_columns(shop).items()},
         "other_tags": F.array(*tags),
@@ -135,6 +137,15 @@ def tie_columns(shop: Shop) -> dict[str, Column]:
     return {name: columns.get(name, F.col(name)).alias(name) for name in TIE_ORDER}
 
 
+def tags_among_ties(ties: Column, basis: str) -> Tags:
+    """``campaign_tags``, from a struct of the ``tie_columns`` through ``other_tags``."""
+    if basis not in _OTHER_BASES:
+        return Tags(*(ties[f"ep_{name}"] for name in Tags._fields))
+    width = len(Tags._fields)
+    start = _OTHER_BASES.index(basis) * width
+    return Tags(*(ties["other_tags"][start + n] for n in range(width)))
+
+
 def number_events(
     events: DataFrame, sort: Sort, ties: Sequence[Column | str] = (), within: Sequence[str] = ()
 ) -> DataFrame:

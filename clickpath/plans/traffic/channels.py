@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions import urls
-from clickpath.functions.channels import TRAFFIC_BASES, campaign_tags, session_type
+from clickpath.functions.channels import TRAFFIC_BASES, session_type
 from clickpath.functions.times import SECOND
 from clickpath.functions.values import is_event, total
 from clickpath.operators.channel_rules import with_channel
-from clickpath.operators.events import TYPED_IDENTITY
+from clickpath.operators.events import TYPED_IDENTITY, tags_among_ties
 from clickpath.operators.sessions import (
     CAMPAIGN,
     combine_summaries,
@@ -45,17 +45,18 @@ def session_attribution_sources(
     spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP
 ) -> DataFrame:
     """Attribute each session by all four of the export's traffic sources, to compare them."""
+    # The columns that decide the first event hold every tag, so no event is sorted with a copy.
+    first = F.col("first")
     attributions = [
         F.struct(
             F.lit(basis).alias("basis"),
-            *(tag.alias(name) for name, tag in campaign_tags(basis)._asdict().items()),
+            *(tag.alias(name) for name, tag in tags_among_ties(first, basis)._asdict().items()),
         )
         for basis in TRAFFIC_BASES
     ]
-    events = load_events(spark, data_dir, shop).withColumn("attributions", F.array(*attributions))
     return (
-        summarise(session_events(events, shop), ["other_tags", "attributions"])
-        .select(*SESSION_KEY, F.inline("first.attributions"))
+        summarise(session_events(load_events(spark, data_dir, shop), shop), ["other_tags"])
+        .select(*SESSION_KEY, F.inline(F.array(*attributions)))
         .withColumn("session_type", session_type(F.col("source"), F.col("medium"), shop))
     )
 

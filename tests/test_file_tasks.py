@@ -39,3 +39,21 @@ def test_session_reports_read_small_pieces_unless_told_otherwise(spark, tmp_path
     # Spark counts 4 MB for opening a file.
     assert scan_tasks({}) == 3
     assert scan_tasks({"spark.sql.files.maxPartitionBytes": "1g"}) == 1
+
+
+def test_attribution_sorts_each_tag_of_an_event_once(spark, inputs, capsys):
+    events = [
+        made_up.event(
+            made_up.NOON + n // 2,
+            params={"source": "s", "medium": "m", "campaign": "c"},
+            traffic_source={"source": "ts", "medium": "tm", "name": "tc"},
+            collected_traffic_source={"manual_source": f"s{9 - n}", "manual_medium": f"m{n}"},
+            session_traffic_source_last_click={"manual_campaign": {"campaign_name": f"c{n}"}},
+        )
+        for n in range(4)
+    ]
+    data = inputs(ga4_events=events)
+    result = DEMO_JOBS["session_attribution_sources"](spark, data)
+    result.explain("formatted")
+    assert capsys.readouterr().out.count(".manual_source") == 1
+    assert_as_stated(result, "session_attribution_sources", data)
