@@ -149,7 +149,7 @@ def by_key(rows: DataFrame, key: str, *steps: Step, deal: Deal | None = None) ->
             return deal(part, tasks or 1)
         return part.repartition(tasks, key) if tasks else part.repartition(key)
 
-    limit, hot_keys, ordinary_rows = _find_hot_keys(rows, key)
+    limit, hot_keys, ordinary_rows = _find_hot_keys(rows, key, is_hashed=not deal)
     if not hot_keys:
         return run(dealt(rows), in_whole_groups)
     in_slices = partial(_in_slices, limit=limit)
@@ -200,18 +200,19 @@ def _tasks_to_sort(rows: DataFrame, count: float) -> int | None:
     return tasks_for(rows.sparkSession, count, per_task) if count > per_task else None
 
 
-def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list, float]:
-    """The most rows of a key that one task should sort, the keys with more, and the rows left."""
-    spark = rows.sparkSession
+def _find_hot_keys(rows: DataFrame, key: str, is_hashed: bool) -> tuple[int, list, float]:
+    """The most rows of a key that one task should sort, the keys to slice, and the rows left."""
+    spark, per_task = rows.sparkSession, _task_rows(rows)
     most = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     least = min(most, MIN_HOT_ROWS)
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min(least, _task_rows(rows)))
+    large = min(least, per_task)
+    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / large)
     sizes = (
         rows.select(key)
         .sample(rate, seed=0)
         .rollup(key)
         .agg((F.count("*") / rate).alias("_size"), F.grouping(key).alias("_is_total"))
-        .where((F.col("_size") > least) | (F.col("_is_total") == 1))
+        .where((F.col("_size") > large) | (F.col("_is_total") == 1))
         .orderBy(F.desc("_is_total"), F.desc("_size"))
         .take(MAX_LISTED_KEYS + 2)
     )
@@ -221,6 +222,9 @@ def _find_hot_keys(rows: DataFrame, key: str) -> tuple[int, list, float]:
     share = everything["_size"] / spark.sparkContext.defaultParallelism
     limit = min(most, max(least, int(MIN_HOT_SHARES * share)))
     hot = [row for row in largest if row["_size"] > limit]
+    if hot and is_hashed:
+        # A hash can put several large keys in one task, and the passes that slice one serve all.
+        hot = [row for row in largest if row["_size"] > min(limit, per_task)]
     return limit, [row[key] for row in hot], everything["_size"] - sum(row["_size"] for row in hot)
 
 

@@ -79,3 +79,11 @@ def test_a_job_sorts_its_visitors_in_small_tasks(session, inputs, name):
         assert_same_rows(result.collect(), run_day_by_day(data, demo.FIRST_RUN, demo.LAST_RUN))
     else:
         assert_as_stated(result, name, data)
+
+
+def test_keys_larger_than_a_task_are_sliced_along_with_a_hot_one(session):
+    session.conf.set(ordering.MAX_GROUP_ROWS_SETTING, "300")
+    rows = session.range(1000).withColumn("key", F.when(F.col("id") % 2 == 0, F.col("id") % 4))
+    numbered = ordering.by_key(rows, "key", number)
+    assert largest_task(numbered.where("number > 0")) <= 100
+    assert numbered.where("number = id div if(key IS NULL, 2, 4) + 1").count() == 1000
