@@ -154,8 +154,10 @@ def number_events(
     A job that shows more of an event than follows from ``NUMBERING`` gives as ``ties`` the part of
     ``TIE_ORDER`` that it needs. ``within`` names the key of ``by_key`` if that is not the visitor.
     """
-    tied = events.withColumn("_tie", F.struct(*ties) if ties else F.lit(0))
-    days = sort(tied, ["user_id", "date_ist", *within], [*EVENT_ORDER, "_tie"])
+    # Named columns are compared in place; with a struct of them the sort would hold each twice.
+    if not all(isinstance(tie, str) for tie in ties):
+        events, ties = events.withColumn("_tie", F.struct(*ties)), ["_tie"]
+    days = sort(events, ["user_id", "date_ist", *within], [*EVENT_ORDER, *ties])
     return days.scan(event_counter=position()).rows.drop("_tie")
 
 

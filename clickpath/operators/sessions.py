@@ -145,7 +145,7 @@ def numbered_summaries(events: DataFrame, shop: Shop, by: Sequence[str] = SESSIO
     if "event_counter" in events.columns:
         return summarise(details, from_first, by=by)
     return by_visitor(
-        details.select(*NUMBERING, "value", *FIRST_EVENT_DETAILS),
+        details.where(F.isnotnull("user_id")).select(*NUMBERING, "value", *FIRST_EVENT_DETAILS),
         partial(number_events, ties=ties_through(*from_first)),
         lambda numbered, sort: summarise(numbered, from_first, by=by),
     )

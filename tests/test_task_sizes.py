@@ -87,3 +87,21 @@ def test_keys_larger_than_a_task_are_sliced_along_with_a_hot_one(session):
     numbered = ordering.by_key(rows, "key", number)
     assert largest_task(numbered.where("number > 0")) <= 100
     assert numbered.where("number = id div if(key IS NULL, 2, 4) + 1").count() == 1000
+
+
+@pytest.mark.parametrize("name", ["new_sessions", "event_items"])
+def test_numbering_sorts_each_detail_of_an_event_once(session, inputs, name):
+    held = []
+
+    def noted(rows, keys, order):
+        held.extend(map(str, rows.collect()))
+        return ordering.Ordered(rows, keys, order)
+
+    events = [
+        event(NOON, "view_item", geo={"city": f"Town {9 - n}"}, items=[{"item_id": str(n)}])
+        for n in range(3)
+    ]
+    data = inputs(ga4_events=events)
+    with mock.patch.object(ordering, "in_whole_groups", noted):
+        assert_as_stated(DEMO_JOBS[name](session, data), name, data)
+    assert [row.count("Town") for row in held] == [1, 1, 1]
