@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -135,19 +135,25 @@ def session_facts(events: DataFrame, shop: Shop, *from_first: str) -> DataFrame:
     return describe(summarise(session_events(events, shop), from_first), shop)
 
 
-def numbered_summaries(events: DataFrame, shop: Shop, by: Sequence[str] = SESSION_KEY) -> DataFrame:
+def numbered_summaries(
+    events: DataFrame,
+    shop: Shop,
+    by: Sequence[str] = SESSION_KEY,
+    then: Callable[[DataFrame], DataFrame] = lambda summaries: summaries,
+) -> DataFrame:
     """Summaries with every detail and the first event's counter.
 
     Events without a counter are numbered on the way, which needs each visitor's days whole.
+    ``then`` is further work within sessions, for the tasks that hold them after that.
     """
     details = session_events(events, shop)
     from_first = ["event_counter", *FIRST_EVENT_DETAILS]
     if "event_counter" in events.columns:
-        return summarise(details, from_first, by=by)
+        return then(summarise(details, from_first, by=by))
     return by_visitor(
         details.where(F.isnotnull("user_id")).select(*NUMBERING, "value", *FIRST_EVENT_DETAILS),
         partial(number_events, ties=ties_through(*from_first)),
-        lambda numbered, sort: summarise(numbered, from_first, by=by),
+        lambda numbered, sort: then(summarise(numbered, from_first, by=by)),
     )
 
 

@@ -137,13 +137,8 @@ def changes_of_runs(
     Runs depend on each other only within a session, through the carried columns. So each
     session's rebuilt rows, at most one per run date, are folded in date order.
     """
-    rebuilt = _rebuilt_per_run(events, shop, first, last)
-    renewed = [name for name in schemas.SESSIONS if name not in (*SESSION_KEY, *CARRIED)]
-    run = F.struct("run_date", F.struct(*CARRIED).alias("own"))
-    runs = rebuilt.groupBy(*SESSION_KEY).agg(
-        F.sort_array(F.collect_list(run)).alias("runs"),
-        F.max_by(F.struct(*renewed), "run_date").alias("renewed"),
-    )
+    per_session = partial(_runs_per_session, shop=shop, first=first, last=last)
+    runs = numbered_summaries(events, shop, by=[*SESSION_KEY, "date_ist"], then=per_session)
 
     def after_run(kept: Column, run: Column) -> Column:
         age = F.datediff(run["run_date"], kept["date_ist"])
@@ -160,15 +155,20 @@ def changes_of_runs(
     return where_computed(after, ~whole_row.eqNullSafe(F.col("old"))).select(*schemas.SESSIONS)
 
 
-def _rebuilt_per_run(events: DataFrame, shop: Shop, first: date, last: date) -> DataFrame:
-    """Each session as each run sees it: summarised per day, then combined per run date."""
-    days = numbered_summaries(events, shop, by=[*SESSION_KEY, "date_ist"])
+def _runs_per_session(days: DataFrame, shop: Shop, first: date, last: date) -> DataFrame:
+    """Each session as its ``runs`` see it and as the last has ``renewed`` it, from its days."""
     run_dates = F.sequence(
         F.greatest(F.date_add("date_ist", 1), F.lit(first)),
         F.least(F.date_add("date_ist", REBUILT_DAYS), F.lit(last)),
     )
     per_run = days.withColumn("run_date", F.explode(run_dates))
-    return describe(combine_summaries(per_run, [*SESSION_KEY, "run_date"]), shop)
+    rebuilt = describe(combine_summaries(per_run, [*SESSION_KEY, "run_date"]), shop)
+    renewed = [name for name in schemas.SESSIONS if name not in (*SESSION_KEY, *CARRIED)]
+    run = F.struct("run_date", F.struct(*CARRIED).alias("own"))
+    return rebuilt.groupBy(*SESSION_KEY).agg(
+        F.sort_array(F.collect_list(run)).alias("runs"),
+        F.max_by(F.struct(*renewed), "run_date").alias("renewed"),
+    )
 
 
 def _session_table(spark: SparkSession, data_dir: str, out_dir: str | None) -> Table:

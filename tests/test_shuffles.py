@@ -8,7 +8,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.compare import DEMO_JOBS
+from clickpath.plans import demo
+from tests.compare import DEMO_JOBS, assert_same_rows, run_day_by_day
 from tests.made_up import NOON, event
 
 
@@ -51,3 +52,34 @@ def test_models_shuffle_events_packed_and_each_page_table_once(shuffles, name):
     found = shuffles(name)
     assert "_verbatim" in found["events_all"][0]
     assert [len(found[t]) for t in ("all_pages", "events_mapped", "unique_pages")] == [1, 1, 1]
+
+
+@pytest.fixture
+def hot_visitor(inputs, max_group_rows):
+    """An export in which one of several visitors is sliced."""
+    max_group_rows(8)
+    users = ["robot"] * 12 + ["a", "b"] * 4
+    events = [event(NOON + n, user=user, page=f"/{n % 4}") for n, user in enumerate(users)]
+    return inputs(ga4_events=events)
+
+
+@pytest.fixture
+def regrouped(capsys):
+    """Gathers the keys by which rows are grouped once sliced and other visitors are united."""
+    found, write = set(), DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        above, _, below = capsys.readouterr().out.partition("Union")
+        if "Window" in below:
+            found.update(re.findall(r"(\w+)#", " ".join(re.findall(r"keys?=\[(.*?)\]", above))))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explained):
+        yield found
+
+
+def test_daily_runs_are_folded_in_the_tasks_that_sort_visitors(spark, hot_visitor, regrouped):
+    result = demo.sessions_backfill(spark, hot_visitor)
+    assert "ga_session_id" not in regrouped
+    assert_same_rows(result.collect(), run_day_by_day(hot_visitor, demo.FIRST_RUN, demo.LAST_RUN))
