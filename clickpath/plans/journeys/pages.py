@@ -55,25 +55,27 @@ def page_exit_rates(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_
 
 def page_transitions(spark: SparkSession, data_dir: str, *, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """Count the moves from page to page. Entrances come from null and exits go to null."""
-    moves = stage(count_moves(load_visits(spark, data_dir, shop)))
+    moves = stage(count_moves(load_visits(spark, data_dir, shop, session_moves)))
     # A join rather than a window: one page can lead to as many pages as there are checkouts.
     leaving = moves.groupBy("from_page").agg(F.sum("moves").alias("out"))
     share = (F.col("moves") / F.col("out")).alias("share")
     return attach(moves, leaving, ["from_page"]).select(*moves.columns, share)
 
 
-def count_moves(visits: DataFrame) -> DataFrame:
-    """Each pair of ``from_page`` and ``to_page`` with its moves and the sessions making them."""
+def session_moves(visits: DataFrame, sort: Sort) -> DataFrame:
+    """Step that counts each session's moves by ``from_page`` and ``to_page``."""
     page = F.col("page_location")
     onward = F.struct(page.alias("from_page"), F.col("next_page_location").alias("to_page"))
     entrance = F.struct(F.lit(None).cast("string").alias("from_page"), page.alias("to_page"))
     moves = F.when(F.col("visit_num") == 1, F.array(entrance, onward)).otherwise(F.array(onward))
-    return (
-        visits.select(*SESSION_KEY, F.inline(moves))
-        .groupBy(*SESSION_KEY, "from_page", "to_page")
-        .count()
-        .groupBy("from_page", "to_page")
-        .agg(F.sum("count").alias("moves"), F.count("*").alias("sessions"))
+    listed = visits.select(*SESSION_KEY, F.inline(moves))
+    return listed.groupBy(*SESSION_KEY, "from_page", "to_page").count()
+
+
+def count_moves(per_session: DataFrame) -> DataFrame:
+    """Each pair of pages in ``session_moves`` with its moves and the sessions making them."""
+    return per_session.groupBy("from_page", "to_page").agg(
+        F.sum("count").alias("moves"), F.count("*").alias("sessions")
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickpath.plans import demo
-from tests.compare import DEMO_JOBS, assert_same_rows, run_day_by_day
+from tests.compare import DEMO_JOBS, assert_as_stated, assert_same_rows, run_day_by_day
 from tests.made_up import NOON, event
 
 
@@ -83,3 +83,9 @@ def test_daily_runs_are_folded_in_the_tasks_that_sort_visitors(spark, hot_visito
     result = demo.sessions_backfill(spark, hot_visitor)
     assert "ga_session_id" not in regrouped
     assert_same_rows(result.collect(), run_day_by_day(hot_visitor, demo.FIRST_RUN, demo.LAST_RUN))
+
+
+def test_moves_are_counted_in_the_tasks_that_sort_visitors(spark, hot_visitor, regrouped):
+    result = DEMO_JOBS["page_transitions"](spark, hot_visitor)
+    assert regrouped == {"from_page", "to_page"}
+    assert_as_stated(result, "page_transitions", hot_visitor)
