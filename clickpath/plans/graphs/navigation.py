@@ -78,8 +78,11 @@ def trace_across_blocks(visits: DataFrame) -> DataFrame:
     """Complete the open trails. The visits that they end at double their reach with each pass."""
     is_open = ~F.col("trail.is_root")
     ends = visits.where(is_open).select(*SESSION_KEY, F.col("trail.ancestor").alias("visit_num"))
+    # Only the few sessions longer than a block have open trails; no other visit needs a shuffle.
+    long_sessions = stage(ends.select(*SESSION_KEY).distinct())
+    candidates = visits.join(long_sessions, SESSION_KEY, "semi")
     keep = RollingStage()
-    waypoints = keep(visits.join(ends.distinct(), [*SESSION_KEY, "visit_num"], "semi"))
+    waypoints = keep(candidates.join(ends.distinct(), [*SESSION_KEY, "visit_num"], "semi"))
     while not waypoints.where(is_open).isEmpty():
         waypoints = keep(_extend(waypoints, waypoints))
     return _extend(visits, waypoints)

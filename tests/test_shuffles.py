@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickpath.plans import demo
+from clickpath.plans.graphs.navigation import trace_across_blocks
+from clickpath.sources.scratch import stage
 from tests.compare import DEMO_JOBS, assert_as_stated, assert_same_rows, run_day_by_day
 from tests.made_up import NOON, event
 
@@ -89,3 +91,29 @@ def test_moves_are_counted_in_the_tasks_that_sort_visitors(spark, hot_visitor, r
     result = DEMO_JOBS["page_transitions"](spark, hot_visitor)
     assert regrouped == {"from_page", "to_page"}
     assert_as_stated(result, "page_transitions", hot_visitor)
+
+
+def test_open_trails_are_followed_without_shuffling_short_sessions(spark, capsys):
+    session, write, plans = spark.newSession(), DataFrameWriter.parquet, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    # One session is a chain of five visits; all others have a single visit.
+    traced = session.range(1, 20_001).selectExpr(
+        "if(id <= 5, 'robot', string(id)) AS user_id",
+        "1L AS ga_session_id",
+        "if(id <= 5, id, 1L) AS visit_num",
+        "struct(greatest(visit_num - 1, 1L) AS ancestor, least(visit_num - 1, 1L) AS depth,"
+        " visit_num = 1 AS is_root) AS trail",
+    )
+    visits = stage(traced)
+
+    def explained(writer, path):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explained):
+        result = trace_across_blocks(visits)
+    search = next(plan for plan in plans if "LeftSemi" in plan)
+    above_visits = re.findall(r"Exchange|BroadcastHashJoin", search.partition("FileScan")[0])
+    assert above_visits[-1] == "BroadcastHashJoin"
+    assert result.where("trail.ancestor = 1 AND trail.depth = visit_num - 1").count() == 20_000
