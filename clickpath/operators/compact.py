@@ -6,7 +6,7 @@ offsets that compress badly. As JSON with numbered fields and without nulls, eve
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +26,41 @@ from clickpath.functions.values import any_of
 _REPLACEMENT = "�"
 _READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
+# JSON escapes all control characters, so they are free to stand for frequent phrases.
+_SIGNS = [chr(code) for code in range(1, 32)]
+# What stands between the entries of a key-value list, and between a key and its text or integer.
+_PUNCTUATION = ['}},{"0":"', '","1":{"0":"', '","1":{"1":']
+
 
 class CompactColumns:
-    """Packs the named lists and structs without loss. Types that JSON might alter are left out."""
+    """Packs the named lists and structs without loss. Types that JSON might alter are left out.
+
+    ``usual_keys`` gives, for key-value lists among them, the keys that are worth abbreviating.
+    """
 
-    def __init__(self, schema: StructType, names: Iterable[str]):
+    def __init__(
+        self,
+        schema: StructType,
+        names: Iterable[str],
+        usual_keys: Mapping[str, Sequence[str]] | None = None,
+    ):
         types = {name: schema[name].dataType.toNullable() for name in names}
         self._types = {name: kind for name, kind in types.items() if _suits_json(kind)}
+        self._abbreviations = {
+            name: list(zip([*_PUNCTUATION, *keys], _SIGNS, strict=False))
+            for name, keys in (usual_keys or {}).items()
+        }
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """The rows with those columns as text."""
-        texts = {
-            name: F.to_json(F.col(name).cast(_numbered(kind))) for name, kind in self._types.items()
-        }
+
+        def written(name: str, kind: DataType) -> Column:
+            text = F.to_json(F.col(name).cast(_numbered(kind)))
+            for phrase, sign in self._abbreviations.get(name, []):
+                text = F.replace(text, F.lit(phrase), F.lit(sign))
+            return text
+
+        texts = {name: written(name, kind) for name, kind in self._types.items()}
         packed = rows.withColumns({"_verbatim": F.struct(*self._types), **texts})
         is_altered = any_of(F.col(name).contains(_REPLACEMENT) for name in texts)
         return packed.withColumn("_verbatim", F.when(is_altered, F.col("_verbatim")))
@@ -47,7 +69,10 @@ class CompactColumns:
         """The rows as they were before ``pack``."""
 
         def restored(name: str, kind: DataType) -> Column:
-            parsed = F.from_json(name, _numbered(kind), _READING).cast(kind)
+            text = F.col(name)
+            for phrase, sign in reversed(self._abbreviations.get(name, [])):
+                text = F.replace(text, F.lit(sign), F.lit(phrase))
+            parsed = F.from_json(text, _numbered(kind), _READING).cast(kind)
             return F.coalesce(F.col("_verbatim")[name], parsed)
 
         columns = {name: restored(name, kind) for name, kind in self._types.items()}

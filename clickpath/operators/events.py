@@ -86,6 +86,26 @@ TYPED_IDENTITY = ["user_id", "event_ts", "event", "ga_session_id", "page_locatio
 EVENTS_PER_FILE = 80_000
 _EVENTS_WORTH_A_CORE = 20_000
 
+# The columns of events and page paths that vary within a session, the most changeable last.
+_CHANGEABLE = [
+    "ecommerce",
+    "event_value_in_usd",
+    "collected_traffic_source",
+    "external_page_referral",
+    "page_type",
+    "items",
+    "page_location",
+    "page_referrer",
+    "next_page",
+    "landing_page",
+    "exit_page",
+    "new_page",
+    "event",
+    "event_params",
+    "event_counter",
+    "event_ts",
+]
+
 _PARAMETER_READERS = {"bigint": int_param, "double": number_param, "string": string_param}
 
 
@@ -161,6 +181,15 @@ def number_events(
     return days.scan(event_counter=position()).rows.drop("_tie")
 
 
+def steady_columns_first(events: DataFrame) -> DataFrame:
+    """The same rows, laid out to compress well in a shuffle.
+
+    A shuffled row holds the offset of each text, so a text of another length alters all after it.
+    """
+    last = [name for name in _CHANGEABLE if name in events.columns]
+    return events.select(*(name for name in events.columns if name not in last), *last)
+
+
 def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER_FILE) -> DataFrame:
     """Number events and leave them gathered by day, so that storing them needs no second shuffle.
 
@@ -172,11 +201,14 @@ def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER
     # What no other table shows goes by a hash, so that a rerun numbers those events alike too.
     is_whole = set(schemas.NESTED) <= set(events.columns)
     ties = [*tie_columns(shop).values(), F.xxhash64(*sorted(events.columns))] if is_whole else []
-    nested = CompactColumns(events.schema, schemas.NESTED if is_whole else ())
+    usual_keys = {"event_params": PARAMETERS}
+    nested = CompactColumns(events.schema, schemas.NESTED if is_whole else (), usual_keys)
 
     def sent(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         spare = [name for name in PARAMETERS if name not in kept]
-        return nested.pack(rows.drop(*spare)) if is_whole else rows
+        packed = nested.pack(rows.drop(*spare)) if is_whole else rows
+        # A visitor's events are much alike, so side by side they compress better in the shuffle.
+        return steady_columns_first(packed).sortWithinPartitions("user_id", "event_ts")
 
     def received(rows: DataFrame) -> DataFrame:
         if not is_packed(rows):
@@ -184,9 +216,7 @@ def number_by_day(events: DataFrame, shop: Shop, rows_per_file: int = EVENTS_PER
         return nested.unpack(rows).drop(*PARAMETERS).select("*", *_parameter_columns())
 
     def deal(rows: DataFrame, tasks: int) -> DataFrame:
-        # A visitor's events are much alike, so side by side they compress better in the shuffle.
-        gathered = sent(rows).sortWithinPartitions("user_id", "event_ts")
-        return gathered.repartitionById(lanes, "_lane")
+        return sent(rows).repartitionById(lanes, "_lane")
 
     def number(rows: DataFrame, sort: Sort) -> DataFrame:
         def sort_packed(tied: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:

@@ -235,7 +235,8 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit
     too much for that, as in a burst or a heap of copies, Spark's range partitioning cuts them.
     """
     # Ids break ties for good. They are written before use, as a retry could change them.
-    rows, order = stage(rows.withColumn("_row", F.monotonically_increasing_id())), [*order, "_row"]
+    rows = stage(rows.withColumn("_row", F.monotonically_increasing_id()), compression="zstd")
+    order = [*order, "_row"]
     is_number = isinstance(rows.schema[order[0]].dataType, IntegralType)
     lead = F.col(order[0]).cast("double") if is_number else F.lit(0.0)
     count, low, high = rows.agg(F.count("*"), F.min(lead), F.max(lead) + 1).first()
@@ -247,7 +248,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit
     if even.groupBy(*keys, "_slice").count().where(F.col("count") > limit).isEmpty():
         return replace(Sliced.of(even, keys, order), tasks=tasks)
     ranges = rows.repartitionByRange(limits * _RANGE_SLICES_PER_LIMIT, *keys, *order)
-    cut = stage(ranges.withColumn("_slice", F.spark_partition_id()))
+    cut = stage(ranges.withColumn("_slice", F.spark_partition_id()), compression="zstd")
     return replace(Sliced.of(cut, keys, order), tasks=tasks)
 
 

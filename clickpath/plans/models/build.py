@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.times import today
 from clickpath.functions.values import in_session, total
-from clickpath.operators.events import base_events
+from clickpath.operators.events import base_events, steady_columns_first
 from clickpath.operators.ordering import by_visitor
 from clickpath.operators.pages import map_to_visits, page_path, page_visits_by_day
 from clickpath.operators.sessions import build_sessions, carry_over, look_back
@@ -50,16 +50,20 @@ def build_models(
     run = name_of_run((run_date, shop), export, stored)
     built: dict[str, DataFrame] = {}
 
+    def sent(name: str) -> DataFrame:
+        return steady_columns_first(built[name])
+
     def sessions() -> DataFrame:
         new = stage(build_sessions(built["events_all"], shop))
-        return carry_over(new, look_back(stored, run_date))
+        # Unstaged, these few days would count as the whole history when Spark picks the joins.
+        return carry_over(new, stage(look_back(stored, run_date)))
 
     by_day = partial(Table, partition_by=["date_ist"])
     gathered = partial(by_day, rebalance=False)
     models: list[tuple[str, Callable[..., Table], Callable[[], DataFrame]]] = [
         ("events_all", event_table, lambda: base_events(export, shop)),
-        ("all_pages", Table, lambda: by_visitor(built["events_all"], page_path)),
-        ("events_mapped", Table, lambda: by_visitor(built["all_pages"], map_to_visits)),
+        ("all_pages", Table, lambda: by_visitor(sent("events_all"), page_path)),
+        ("events_mapped", Table, lambda: by_visitor(sent("all_pages"), map_to_visits)),
         ("unique_pages", gathered, lambda: page_visits_by_day(built["events_mapped"])),
         ("session_details", by_day, sessions),
         ("user_details", Table, lambda: build_users(built["events_all"], built["session_details"])),

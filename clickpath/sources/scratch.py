@@ -31,13 +31,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or files.TemporaryFolder(spark, shared_folder(spark)).path
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once, write them as Parquet and read them back, in ``spark`` if given.
 
     That cuts the lineage like a checkpoint. Unlike one, it keeps column pruning and tells the
     optimizer the true size, so that Spark broadcasts the result only if it is really small.
+    ``options`` go to the Parquet writer.
     """
-    return _write(rows, spark or rows.sparkSession, _scope.get([]))[0]
+    return _write(rows, spark or rows.sparkSession, _scope.get([]), **options)[0]
 
 
 class RollingStage:
@@ -72,9 +73,9 @@ def temporary_stages() -> Iterator[None]:
 
 
 def _write(
-    rows: DataFrame, spark: SparkSession, scope: list[files.TemporaryFolder]
+    rows: DataFrame, spark: SparkSession, scope: list[files.TemporaryFolder], **options: str
 ) -> tuple[DataFrame, files.TemporaryFolder]:
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     scope.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**options).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder

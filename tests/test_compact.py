@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from clickpath.operators.compact import CompactColumns
+from tests.made_up import event, frame, param
 
 LAYOUT = "entries array<struct<text:string,whole:bigint,real:double>>"
 
@@ -26,6 +27,21 @@ def test_odd_values_come_back_unchanged(spark):
     assert sorted(map(repr, columns.unpack(packed).collect())) == sorted(map(repr, rows.collect()))
 
 
+def test_abbreviated_lists_come_back_unchanged(spark):
+    keys = ["page", "page_title", "0", "\x01", "", *(f"key{n}" for n in range(40))]
+    texts = [*keys, "".join(map(chr, range(33))), '}},{"0":"', '","1":{"1":', "\\u0001", "�"]
+    lists = [
+        None,
+        [],
+        [None, param(None), {"key": "page", "value": None}],
+        *([param(text, text), param(text, 7), param(text, 0.5, int_value=1)] for text in texts),
+    ]
+    rows = frame(spark, [event(event_params=entries) for entries in lists])
+    columns = CompactColumns(rows.schema, ["event_params"], {"event_params": keys})
+    restored = columns.unpack(columns.pack(rows).repartition(2))
+    assert sorted(map(repr, restored.collect())) == sorted(map(repr, rows.collect()))
+
+
 def test_bytes_that_are_no_text_come_back_unchanged(spark):
     broken = spark.createDataFrame([(b"a\xff\xc3",)], "raw binary")
     rows = broken.select(F.struct(F.col("raw").cast("string").alias("city")).alias("geo"))

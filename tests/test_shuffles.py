@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from clickpath.functions.times import DAY
 from clickpath.plans import demo
 from clickpath.plans.graphs.navigation import trace_across_blocks
+from clickpath.session import settings_applied
 from clickpath.sources.scratch import stage
 from tests.compare import DEMO_JOBS, assert_as_stated, assert_same_rows, run_day_by_day
-from tests.made_up import NOON, event
+from tests.made_up import NOON, event, stored_session
 
 
 @pytest.fixture
@@ -27,8 +31,8 @@ def shuffles(spark, inputs, capsys):
         found.setdefault(table and table[1], [re.findall(r"(\w+)#", names) for names in sent])
         write(writer, path)
 
-    def run(name: str) -> dict:
-        data = inputs(ga4_events=[event(NOON + n, user=f"u{n}") for n in range(3)])
+    def run(name: str, **tables) -> dict:
+        data = inputs(ga4_events=[event(NOON + n, user=f"u{n}") for n in range(3)], **tables)
         with mock.patch.object(DataFrameWriter, "parquet", explained):
             DEMO_JOBS[name](spark, data)
         return found
@@ -56,6 +60,21 @@ def test_models_shuffle_events_packed_and_each_page_table_once(shuffles, name):
     assert [len(found[t]) for t in ("all_pages", "events_mapped", "unique_pages")] == [1, 1, 1]
 
 
+def test_models_shuffle_steady_columns_before_changeable_ones(shuffles):
+    found = shuffles("user_acquisition_report")
+    (events,), (path,), (mapped,) = (found[t] for t in ("events_all", "all_pages", "events_mapped"))
+    assert events.index("geo") < events.index("event") < events.index("event_params")
+    assert all(sent.index("page_location") < sent.index("event") for sent in (path, mapped))
+
+
+def test_a_long_history_adds_no_shuffle_of_new_sessions(spark, shuffles):
+    history = [stored_session(f"u{n}", n, NOON - 30 * DAY + n) for n in range(20_000)]
+    history.append(stored_session("u0", start=NOON - DAY))
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        found = shuffles("user_acquisition_report", stored_sessions=history)
+    assert sum("landing_page" in sent for sent in found["session_details"]) == 1
+
+
 @pytest.fixture
 def hot_visitor(inputs, max_group_rows):
     """An export in which one of several visitors is sliced."""
@@ -65,6 +84,24 @@ def hot_visitor(inputs, max_group_rows):
     return inputs(ga4_events=events)
 
 
+def test_sliced_events_are_staged_abbreviated_and_by_visitor(spark, hot_visitor):
+    staged, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        write(writer, path)
+        if "_verbatim" in writer._df.columns:
+            found = Path(path.removeprefix("file:")).glob("*.parquet")
+            staged.extend((file.name, pq.read_table(file).to_pydict()) for file in found)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noted):
+        result = demo.user_acquisition_report(spark, hot_visitor)
+    assert all(name.endswith(".zstd.parquet") for name, _ in staged)
+    _, events = staged[0]
+    assert events["user_id"] == ["a"] * 4 + ["b"] * 4 + ["robot"] * 12
+    assert not any("page_location" in text for text in events["event_params"])
+    assert_as_stated(result, "user_acquisition_report", hot_visitor)
+
+
 @pytest.fixture
 def regrouped(capsys):
     """Gathers the keys by which rows are grouped once sliced and other visitors are united."""
